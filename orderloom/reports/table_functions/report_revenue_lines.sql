@@ -1,0 +1,20 @@
+CREATE OR REPLACE TEMPORARY FUNCTION report_revenue_lines(
+  from_date DATE,
+  to_date DATE,
+  seller BIGINT,
+  brand BIGINT,
+  category BIGINT,
+  customer BIGINT
+)
+RETURNS TABLE
+COMMENT 'Lines of paid, shipped and delivered orders that pass all filters that are not null'
+RETURN
+  SELECT order_id, order_date, customer_id, product_id, seller_id, brand_id, quantity, subtotal
+  FROM report_lines_between(from_date, to_date)
+  JOIN report_products USING (product_id)
+  JOIN report_orders_between(from_date, to_date) USING (order_id, order_date)
+  WHERE status IN ('PAID', 'SHIPPED', 'DELIVERED')
+    AND nvl2(seller, seller_id = seller, true)
+    AND nvl2(brand, brand_id = brand, true)
+    AND nvl2(category, category_id = category, true)
+    AND nvl2(customer, customer_id = customer, true)
