@@ -1,0 +1,78 @@
+"""PageRank over the co-purchase network, computed on the baskets without building that network.
+
+A basket of n products stands for n * (n - 1) edges. Passing scores from products to baskets and back gives
+the same result at a cost that is linear in the lines.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.analytics.baskets import products_by
+from orderloom.operators.frames import union_all
+from orderloom.operators.overlap import NARROW_GROUP_SIZE, with_count
+from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import Source, open_tables
+
+ITERATIONS_PER_CHECKPOINT = 4
+
+
+def neighbour_counts(members: DataFrame, narrow_size: int = NARROW_GROUP_SIZE) -> DataFrame:
+    """The exact number of other items that each ``item`` shares a ``group`` with, given each group's ``size``.
+
+    Only narrow groups are paired out. Items in the same wide groups reach the same items through them, so
+    that reach is worked out once per combination of wide groups, which a 128-bit fingerprint names.
+    """
+    narrow = members.where(F.col("size") <= narrow_size).select("item", "group")
+    wide = members.where(F.col("size") > narrow_size).select("item", "group")
+    near = narrow.join(narrow.toDF("other", "group"), "group").select("item", "other").distinct()
+    if wide.isEmpty():
+        reached = near.groupBy("item").count()
+    else:
+        circle = ["circle_high", "circle_low"]
+        fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in circle]
+        circles = materialize(wide.groupBy("item").agg(*fingerprint))
+        delegates = materialize(circles.groupBy(circle).agg(F.min("item").alias("item")))
+        far = wide.join(delegates, "item").join(wide.toDF("other", "group"), "group")
+        far = materialize(far.select(*circle, "other").distinct())
+        only_near = near.join(circles, "item", "left").join(far, [*circle, "other"], "left_anti")
+        through_wide = circles.join(materialize(far.groupBy(circle).count()), circle).drop(*circle)
+        reached = union_all([only_near.groupBy("item").count(), through_wide])
+    # Every item has also reached itself, once.
+    return reached.groupBy("item").agg((F.sum("count") - 1).alias("neighbour_count"))
+
+
+def _conduits(members: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``share`` of its score that an item pays into each pool, and the ``weight`` with which it draws.
+
+    Each basket is a pool that pays its whole content to each member. A member must not get its own
+    payments back, so it has one more pool, to itself, from which it draws them negatively.
+    """
+    shared = members.join(items, "item").select("item", "group", F.lit(False), "share", F.lit(1.0))
+    private = items.select("item", "item", F.lit(True), "share", -F.col("groups").cast("double"))
+    return shared.union(private).toDF("item", "pool", "is_private", "share", "weight")
+
+
+def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each ``item`` with its ``score``, where the weight between two items is their number of shared groups."""
+    strengths = members.groupBy("item").agg((1 / F.sum(F.col("size") - 1)).alias("share"), F.count("*").alias("groups"))
+    items = materialize(strengths)
+    even_share = 1 / max(items.count(), 1)
+    conduits, pool = materialize(_conduits(members, items)), ["pool", "is_private"]
+    paid = F.sum(F.col("score") * F.col("share")).alias("content")
+    drawn = ((1 - damping) * even_share + damping * F.sum(F.col("content") * F.col("weight"))).alias("score")
+
+    scores = items.select("item", F.lit(even_share).alias("score"))
+    for _ in range(iterations):
+        pools = materialize(conduits.join(scores, "item").groupBy(pool).agg(paid))
+        scores = materialize(conduits.join(pools, pool).groupBy("item").agg(drawn))
+    return scores
+
+
+def product_centrality(
+    spark: SparkSession, source: Source, *, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """Score how central each product is among those bought together, to find the ones that anchor baskets."""
+    baskets = products_by(open_tables(spark, source), "order_id")
+    members = materialize(with_count(baskets, "group", "size", at_least=2))
+    scored = neighbour_counts(members).join(page_rank(members, iterations, damping), "item")
+    return scored.withColumnRenamed("item", "product_id")
