@@ -19,12 +19,18 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# These can only be set when the session is created.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("orderloom").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("orderloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     spark = builder.getOrCreate()
