@@ -29,14 +29,20 @@ def _scaled_points(customers: DataFrame) -> DataFrame:
 def segment_customers(
     spark: SparkSession, source: Source, *, as_of: date = SEASON_END, segments: int = 5, seed: int = 42
 ) -> DataFrame:
-    """Cluster the customers who have spent anything. Segments are numbered from 0 by rising spend."""
+    """Cluster the customers who have spent anything. Segments are numbered from 0 by rising spend.
+
+    There are fewer than ``segments`` only if there are fewer different customers.
+    """
     customers = materialize(purchase_summaries(open_tables(spark, source), as_of).where(F.col("spend") > 0))
-    if customers.isEmpty():
+    segments = customers.drop("customer_id").distinct().limit(segments).count()
+    if segments < 2:
         return customers.withColumn("segment", F.lit(0))
     points = _scaled_points(customers)
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed + start, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+        # One seeding pass per centre finds enough distinct ones even among very few points.
+        means = KMeans(k=segments, initSteps=segments, seed=seed + start, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        return means.fit(points)
 
     model = min(run_concurrently(spark, fit, range(STARTS)), key=lambda fitted: fitted.summary.trainingCost)
     centres = model.clusterCenters()
