@@ -2,11 +2,11 @@
 
 from orderloom.analytics.baskets import (
     frequent_product_sets,
+    product_centrality,
     product_families,
     products_bought_together,
     similar_products_by_buyers,
 )
-from orderloom.analytics.centrality import product_centrality
 from orderloom.analytics.customers import customer_cohort_retention, customer_value_scores, linked_customer_accounts
 from orderloom.analytics.estimates import approx_best_sellers, approx_order_value_quantiles, approx_seller_customers
 from orderloom.analytics.lifecycle import order_status_history, status_transition_times

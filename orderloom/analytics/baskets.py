@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
 from orderloom.operators.frames import union_all
+from orderloom.operators.network import Network
 from orderloom.operators.overlap import Overlap, lower_item_first, overlapping_pairs
 from orderloom.operators.sales_lines import revenue_lines
 from orderloom.sources.scratch import materialize
@@ -21,13 +22,13 @@ def products_by(tables: Tables, group: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source: Source, *, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
     baskets = products_by(open_tables(spark, source), "order_id")
-    basket_count = baskets.agg(F.count_distinct("group")).scalar()
+    basket_count = baskets.agg(F.count_distinct("group").cast("double")).scalar()
     return (
         lower_item_first(overlapping_pairs(baskets, Overlap(min_shared=min_orders)))
         .select("item_a", "item_b", "shared", "groups_a", "groups_b")
         .toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
         .withColumn("confidence", F.col("pair_orders") / F.col("orders_a"))
-        .withColumn("lift", F.col("confidence") * basket_count / F.col("orders_b"))
+        .withColumn("lift", F.col("pair_orders") * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b")))
     )
 
 
@@ -45,6 +46,15 @@ def product_families(
     return families.toDF("product_id", "family_id", "family_size")
 
 
+def product_centrality(
+    spark: SparkSession, source: Source, *, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """PageRank in the network of products bought together, to find the ones that anchor baskets."""
+    network = Network.of(products_by(open_tables(spark, source), "order_id"))
+    scored = network.neighbour_counts().join(network.page_rank(iterations, damping), "item")
+    return scored.withColumnRenamed("item", "product_id")
+
+
 def similar_products_by_buyers(
     spark: SparkSession, source: Source, *, min_buyers: int = 5, min_percent: int = 20
 ) -> DataFrame:

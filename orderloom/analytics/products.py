@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant
-from orderloom.functions.money import money, money_sum, ratio
+from orderloom.functions.money import cents_sum, money, ratio
 from orderloom.model.business import SEASON_END
 from orderloom.operators.ordered import OrderedRows
 from orderloom.operators.sales_lines import revenue_lines
@@ -21,7 +21,7 @@ SALES_RATE_DAYS = 30
 def product_revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all selling products by revenue, and class them A, B or C by the cumulative share they bring."""
     per_product = (
-        revenue_lines(open_tables(spark, source)).groupBy("product_id").agg(money_sum("subtotal").alias("revenue"))
+        revenue_lines(open_tables(spark, source)).groupBy("product_id").agg(cents_sum().alias("revenue"))
     )
     best_first = OrderedRows.sort(per_product.withColumn("negated", -F.col("revenue")), ["negated", "product_id"])
     total = best_first.rows.agg(F.sum("revenue")).scalar()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of
-from orderloom.functions.money import CENT, money_or_zero, percent_change
+from orderloom.functions.money import CENT, from_cents, percent_change
 from orderloom.model.tables import STORED_MONEY
 from orderloom.operators.frames import union_all
 from orderloom.operators.sales_lines import revenue_lines, sum_lines
@@ -30,21 +30,21 @@ def promotion_sales_uplift(spark: SparkSession, source: Source) -> DataFrame:
     facts = [
         tables["promotion"].select("promotion_id"),
         offers.select("promotion_id", "product_id"),
-        sales.select("promotion_id", "quantity", "subtotal", (F.col("day") >= F.col("start_date")).alias("running")),
+        sales.select("promotion_id", "quantity", "cents", (F.col("day") >= F.col("start_date")).alias("running")),
     ]
 
     def total(column: str, running: bool) -> Column:
-        return F.sum(F.when(F.col("running") == running, F.col(column)))
+        return F.sum(F.when(F.col("running") == running, F.col(column)).otherwise(0))
 
     return (
         union_all(facts)
         .groupBy("promotion_id")
         .agg(
             F.count("product_id").alias("product_count"),
-            F.zeroifnull(total("quantity", running=True)).alias("units_during"),
-            money_or_zero(total("subtotal", running=True)).alias("revenue_during"),
-            F.zeroifnull(total("quantity", running=False)).alias("units_before"),
-            money_or_zero(total("subtotal", running=False)).alias("revenue_before"),
+            total("quantity", running=True).alias("units_during"),
+            from_cents(total("cents", running=True)).alias("revenue_during"),
+            total("quantity", running=False).alias("units_before"),
+            from_cents(total("cents", running=False)).alias("revenue_before"),
         )
         .withColumn("uplift_pct", percent_change("units_during", "units_before"))
     )

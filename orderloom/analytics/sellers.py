@@ -1,12 +1,12 @@
 """How sellers develop over time, and how much of their sales they lose."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of, each_day, month_of, months_overlapping
-from orderloom.functions.money import money, money_or_zero, money_sum, percent_change, percent_of
+from orderloom.functions.money import cents_sum, from_cents, money, money_or_zero, percent_change, percent_of
 from orderloom.model.business import SEASON_END, SEASON_LAST_DAY, SEASON_START
 from orderloom.operators.sales_lines import ORDER_KEY, is_revenue, revenue_lines, sales_lines, sum_lines
 from orderloom.sources.scratch import materialize
@@ -26,7 +26,7 @@ def seller_monthly_growth(
     among_sellers = Window.partitionBy("month_start").orderBy(F.desc("revenue"))
     return (
         monthly.groupBy("seller_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "subtotal"))).alias("by_month"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", from_cents("cents")))).alias("by_month"))
         .withColumn("month_start", F.explode(F.lit(months_overlapping(start, end)).cast("array<date>")))
         .select("seller_id", "month_start", money_or_zero(F.col("by_month")[F.col("month_start")]).alias("revenue"))
         .withColumns(
@@ -48,8 +48,8 @@ def _daily_changes(lines: DataFrame) -> DataFrame:
     purchases = sum_lines(lines, "seller_id", "customer_id", day_of("order_date").alias("day"))
     next_purchase = F.lead("day").over(Window.partitionBy("seller_id", "customer_id").orderBy("day"))
     lapses = purchases.withColumn("lapse", F.least(F.date_add("day", CUSTOMER_SPAN_DAYS), next_purchase))
-    steps = lapses.selectExpr("seller_id", "stack(2, day, subtotal, 1, lapse, NULL, -1) AS (report_date, amount, step)")
-    return steps.groupBy("seller_id", "report_date").agg(money_sum("amount").alias("amount"), F.sum("step").alias("step"))
+    steps = lapses.selectExpr("seller_id", "stack(2, day, cents, 1, lapse, NULL, -1) AS (report_date, cents, step)")
+    return steps.groupBy("seller_id", "report_date").agg(cents_sum().alias("amount"), F.sum("step").alias("step"))
 
 
 def seller_rolling_revenue(
@@ -79,7 +79,7 @@ def seller_cancel_return_rates(spark: SparkSession, source: Source) -> DataFrame
     """Explain the gap between each seller's sales and revenue by unpaid, cancelled and returned orders."""
 
     def value_of(condition: Column) -> Column:
-        return money_or_zero(F.sum(F.when(condition, F.col("subtotal"))))
+        return money_or_zero(cents_sum(F.when(condition, F.col("cents"))))
 
     def has(status: str) -> Column:
         return F.col("status") == status
@@ -90,7 +90,7 @@ def seller_cancel_return_rates(spark: SparkSession, source: Source) -> DataFrame
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("order_count"),
-            money_sum("subtotal").alias("gross_value"),
+            cents_sum().alias("gross_value"),
             value_of(is_revenue()).alias("revenue"),
             value_of(has("PLACED")).alias("placed_value"),
             value_of(has("CANCELLED")).alias("cancelled_value"),

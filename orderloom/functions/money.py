@@ -18,12 +18,28 @@ def money(value: Column | str) -> Column:
     return _column(value).cast(REPORTED_MONEY)
 
 
-def money_sum(value: Column | str) -> Column:
-    return money(F.sum(value))
+def to_cents(amount: Column | str) -> Column:
+    return (_column(amount) * 100).cast("long")
 
 
-def money_or_zero(value: Column | str) -> Column:
-    return money(F.zeroifnull(value))
+def from_cents(cents: Column | str) -> Column:
+    return money(_column(cents) * CENT)
+
+
+def cents_sum(cents: Column | str = "cents") -> Column:
+    """The sum of whole cents as money.
+
+    Spark adds integers much faster than wide decimals, and every reportable amount fits in one.
+    """
+    return from_cents(F.sum(cents))
+
+
+def money_sum(amount: Column | str) -> Column:
+    return cents_sum(to_cents(amount))
+
+
+def money_or_zero(amount: Column | str) -> Column:
+    return money(F.zeroifnull(amount))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -35,7 +51,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     top = _column(numerator).cast("decimal(28,2)")
     bottom = F.nullifzero(_column(denominator).cast("decimal(28,2)"))
     hundredths = F.call_function("div", F.abs(top) * 200 + F.abs(bottom), F.abs(bottom) * 2)
-    return money(F.when((top < 0) == (bottom < 0), hundredths).otherwise(-hundredths) * CENT)
+    return from_cents(F.when((top < 0) == (bottom < 0), hundredths).otherwise(-hundredths))
 
 
 def percent_of(part: Column | str, whole: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.functions.money import ratio
+from orderloom.functions.money import from_cents, ratio
 from orderloom.model.business import SEASON_END, SEASON_START
 from orderloom.operators.sales_lines import revenue_lines, sum_lines
 from orderloom.sources.tables import Source, open_tables
@@ -20,11 +20,11 @@ def estimate_price_elasticity(
     This is the slope of log units on log price over product months, with one intercept per product, so only
     changes of a product's own price count. Products that kept one price are left out.
     """
-    lines = revenue_lines(open_tables(spark, source), start, end).where("quantity > 0 AND subtotal > 0")
+    lines = revenue_lines(open_tables(spark, source), start, end).where("quantity > 0 AND cents > 0")
     observations = sum_lines(lines, "category_id", "product_id", month_of("order_date").alias("month"))
     log_price, log_units = F.log("price"), F.log(F.col("quantity") / F.dayofmonth(F.last_day("month")))
     return (
-        observations.withColumn("price", ratio("subtotal", "quantity"))
+        observations.withColumn("price", ratio(from_cents("cents"), "quantity"))
         .groupBy("category_id", "product_id")
         .agg(
             F.count("*").alias("months"),

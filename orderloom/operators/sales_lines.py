@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import money_sum
+from orderloom.functions.money import cents_sum, to_cents
 from orderloom.model.business import REVENUE_STATUSES
+from orderloom.operators.frames import where_equal
 from orderloom.operators.partitions import during
 from orderloom.sources.tables import Tables
 
@@ -18,20 +19,30 @@ def is_revenue() -> Column:
     return F.col("status").isin(*REVENUE_STATUSES)
 
 
+def plain_lines(tables: Tables, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The lines of a half-open period, with their subtotal in ``cents``."""
+    lines = during(tables["order_item"], start, end)
+    return lines.select(*ORDER_KEY, "product_id", "quantity", to_cents("subtotal").alias("cents"))
+
+
+def _with_product(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The catalogue can be large, so nothing forces its broadcast.
+
+    Spark does that below its size limit, and otherwise splits the partitions of hot products.
+    """
+    return rows.join(tables["product"].select("product_id", "seller_id", "brand_id", "category_id"), "product_id")
+
+
+def _with_order(rows: DataFrame, tables: Tables, start: date | None, end: date | None) -> DataFrame:
+    return rows.join(during(tables["shop_order"], start, end).select(*ORDER_KEY, "customer_id", "status"), ORDER_KEY)
+
+
 def sales_lines(tables: Tables, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The lines of a half-open period whose product and order exist, whatever the order's status.
+    """The lines of a period whose product and order exist, whatever the order's status.
 
-    The catalogue can be large, so nothing forces its broadcast: Spark does that below its size limit and
-    otherwise splits the partitions of hot products. The order is joined last, which lets a following
-    roll-up per order use the same shuffle.
+    The order is joined last, which lets a following roll-up per order use the same shuffle.
     """
-    lines = during(tables["order_item"], start, end)
-    orders = during(tables["shop_order"], start, end)
-    return (
-        lines.select("order_item_id", *ORDER_KEY, "product_id", "quantity", "subtotal")
-        .join(tables["product"].select("product_id", "seller_id", "brand_id", "category_id"), "product_id")
-        .join(orders.select(*ORDER_KEY, "customer_id", "status"), ORDER_KEY)
-    )
+    return _with_order(_with_product(plain_lines(tables, start, end), tables), tables, start, end)
 
 
 def revenue_lines(tables: Tables, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -39,9 +50,17 @@ def revenue_lines(tables: Tables, start: date | None = None, end: date | None =
     return sales_lines(tables, start, end).where(is_revenue())
 
 
+def revenue_per_order(
+    tables: Tables, start: date | None = None, end: date | None = None, **product_filters: int | None
+) -> DataFrame:
+    """Each order's revenue lines of the wanted products, summed before they are shuffled to meet it."""
+    lines = where_equal(_with_product(plain_lines(tables, start, end), tables), **product_filters)
+    return _with_order(sum_lines(lines, *ORDER_KEY), tables, start, end).where(is_revenue())
+
+
 def sum_lines(lines: DataFrame, *keys: Column | str) -> DataFrame:
-    """Collapse lines to one row per key that still has ``quantity`` and ``subtotal``."""
-    return lines.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), money_sum("subtotal").alias("subtotal"))
+    """Collapse lines to one row per key that still has ``quantity`` and ``cents``."""
+    return lines.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.sum("cents").alias("cents"))
 
 
 def sales_figures() -> list[Column]:
@@ -49,8 +68,4 @@ def sales_figures() -> list[Column]:
 
     Counting rows after ``sum_lines`` is exact, and cheaper than a distinct count.
     """
-    return [
-        F.count("*").alias("order_count"),
-        F.sum("quantity").alias("units_sold"),
-        money_sum("subtotal").alias("revenue"),
-    ]
+    return [F.count("*").alias("order_count"), F.sum("quantity").alias("units_sold"), cents_sum().alias("revenue")]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import seconds
+from orderloom.functions.fingerprints import FINGERPRINT, set_fingerprint
 from orderloom.model.tables import PRODUCT
 from orderloom.operators.conform import conform_payloads
 from orderloom.operators.frames import union_all
@@ -11,15 +12,6 @@ from orderloom.operators.messages import messages_for
 from orderloom.operators.ordered import OrderedRows
 from orderloom.sources.tables import Source, open_tables
 
-BASKET_FINGERPRINT = ["basket_high", "basket_low"]
-
-
-def _basket_fingerprints(lines: DataFrame) -> DataFrame:
-    """128 bits per order that stand for its units per product, so that no basket is gathered in one row."""
-    units = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "product_id", "units")).alias(half) for half in BASKET_FINGERPRINT]
-    return units.groupBy("order_id").agg(*halves)
-
 
 def double_submitted_orders(spark: SparkSession, source: Source, *, within_seconds: int = 60) -> DataFrame:
     """Orders that repeat the same customer's identical basket within a minute, each with the order before.
@@ -28,8 +20,10 @@ def double_submitted_orders(spark: SparkSession, source: Source, *, within_secon
     """
     tables = open_tables(spark, source)
     listing = ["order_id", "customer_id", "order_date", "total_amount"]
-    baskets = tables["shop_order"].select(listing).join(_basket_fingerprints(tables["order_item"]), "order_id")
-    in_sequence = OrderedRows.sort(baskets, ["order_date", "order_id"], ["customer_id", *BASKET_FINGERPRINT])
+    units = tables["order_item"].groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
+    baskets = units.groupBy("order_id").agg(*set_fingerprint("product_id", "units"))
+    orders = tables["shop_order"].select(listing).join(baskets, "order_id")
+    in_sequence = OrderedRows.sort(orders, ["order_date", "order_id"], ["customer_id", *FINGERPRINT])
     return (
         in_sequence.scan(previous={"before": F.struct("order_id", "order_date")})
         .rows.where(F.col("order_date") - F.col("before.order_date") <= seconds(within_seconds))

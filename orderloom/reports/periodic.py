@@ -7,21 +7,21 @@ statuses without sales have no row.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of, month_of
-from orderloom.functions.money import money_sum, percent_of, ratio
+from orderloom.functions.money import cents_sum, money_sum, percent_of, ratio
 from orderloom.model.business import FOCUS_LAST_DAY, FOCUS_START, SEASON_LAST_DAY, SEASON_START
 from orderloom.operators.frames import where_equal
 from orderloom.operators.partitions import during, whole_days
-from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, sales_figures, sum_lines
+from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, revenue_per_order, sales_figures, sum_lines
 from orderloom.sources.tables import Source, open_tables
 
 
-def revenue_by_period(lines: DataFrame, period: Column) -> DataFrame:
-    """Orders, units and revenue of revenue lines per ``period``, an expression of ``order_date``."""
-    return sum_lines(lines, *ORDER_KEY).groupBy(period).agg(*sales_figures())
+def revenue_by_month(orders: DataFrame) -> DataFrame:
+    """The monthly report's figures from rows of ``revenue_per_order``."""
+    return orders.groupBy(month_of("order_date").alias("month_start")).agg(*sales_figures())
 
 
 def with_share_of_orders(per_status: DataFrame) -> DataFrame:
@@ -46,14 +46,9 @@ def monthly_revenue_report(
     Only the lines that match the filters count, not the rest of their orders. A category does not include
     its children.
     """
-    lines = where_equal(
-        revenue_lines(open_tables(spark, source), *whole_days(from_date, to_date)),
-        seller_id=seller_id,
-        brand_id=brand_id,
-        category_id=category_id,
-        customer_id=customer_id,
-    )
-    return revenue_by_period(lines, month_of("order_date").alias("month_start")).orderBy("month_start")
+    tables, period = open_tables(spark, source), whole_days(from_date, to_date)
+    orders = revenue_per_order(tables, *period, seller_id=seller_id, brand_id=brand_id, category_id=category_id)
+    return revenue_by_month(where_equal(orders, customer_id=customer_id)).orderBy("month_start")
 
 
 def daily_revenue_report(
@@ -67,13 +62,9 @@ def daily_revenue_report(
     category_id: int | None = None,
 ) -> DataFrame:
     """Orders, units and revenue per day. The days of a month add up to its row in the monthly report."""
-    lines = where_equal(
-        revenue_lines(open_tables(spark, source), *whole_days(from_date, to_date)),
-        seller_id=seller_id,
-        brand_id=brand_id,
-        category_id=category_id,
-    )
-    return revenue_by_period(lines, day_of("order_date").alias("report_date")).orderBy("report_date")
+    tables, period = open_tables(spark, source), whole_days(from_date, to_date)
+    orders = revenue_per_order(tables, *period, seller_id=seller_id, brand_id=brand_id, category_id=category_id)
+    return orders.groupBy(day_of("order_date").alias("report_date")).agg(*sales_figures()).orderBy("report_date")
 
 
 def seller_performance_report(
@@ -130,7 +121,7 @@ def top_products_per_brand(
     return (
         where_equal(lines, brand_id=brand_id)
         .groupBy("brand_id", "product_id")
-        .agg(F.sum("quantity").alias("quantity_sold"), money_sum("subtotal").alias("revenue"))
+        .agg(F.sum("quantity").alias("quantity_sold"), cents_sum().alias("revenue"))
         .withColumn("rank_in_brand", F.dense_rank().over(best_first))
         .where(F.col("rank_in_brand") <= max(top_n or 1, 1))
         .withColumn("rank_in_brand", F.col("rank_in_brand").cast("long"))

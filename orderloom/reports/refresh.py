@@ -11,8 +11,8 @@ from orderloom.functions.money import money_or_zero
 from orderloom.operators.frames import union_all
 from orderloom.operators.messages import CHANGE_ORDER, newest_per_key, status_messages
 from orderloom.operators.partitions import in_partitions, partitions_of
-from orderloom.operators.sales_lines import is_revenue, revenue_lines
-from orderloom.reports.periodic import revenue_by_period
+from orderloom.operators.sales_lines import is_revenue, revenue_per_order
+from orderloom.reports.periodic import revenue_by_month
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
 from orderloom.sources.warehouse import Draft
 
@@ -20,10 +20,6 @@ MONTHLY_REVENUE = "monthly_revenue"
 APPLIED_STATUSES = "monthly_revenue_applied_status"
 
 
-def _monthly_figures(lines: DataFrame) -> DataFrame:
-    return revenue_by_period(lines, month_of("order_date").alias("month_start"))
-
-
 def _with_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     newer = statuses.select("order_id", F.col("status").alias("newer_status"))
     joined = orders.join(newer, "order_id", "left")
@@ -32,8 +28,8 @@ def _with_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def _restate(draft: Draft, tables: Tables, months: list[date]) -> None:
     """Compute ``months`` again, keeping the revenue that was stored for them as ``previous_revenue``."""
-    lines = revenue_lines(tables, min(months), month_start(max(months) + timedelta(days=31)))
-    fresh = _monthly_figures(lines.where(month_of("order_date").isin(months)))
+    orders = revenue_per_order(tables, min(months), month_start(max(months) + timedelta(days=31)))
+    fresh = revenue_by_month(orders.where(month_of("order_date").isin(months)))
     stored = draft[MONTHLY_REVENUE].where(in_partitions("month_start", months))
     restated = fresh.join(stored.select("month_start", F.col("revenue").alias("stored")), "month_start", "full")
     draft.replace_partitions(
@@ -60,7 +56,7 @@ def refresh_monthly_revenue(spark: SparkSession, source: Source, target: Target
     messages = status_messages(tables["order_feed"])
     if MONTHLY_REVENUE not in warehouse:
         with warehouse.change() as draft:
-            figures = _monthly_figures(revenue_lines(tables))
+            figures = revenue_by_month(revenue_per_order(tables))
             draft.replace(MONTHLY_REVENUE, figures.withColumn("previous_revenue", F.col("revenue")), "month_start")
             draft.create(APPLIED_STATUSES, messages.schema)
 

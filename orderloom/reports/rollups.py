@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.functions.money import money_or_zero, money_sum
+from orderloom.functions.money import cents_sum, money_or_zero, money_sum
 from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, sales_figures, sum_lines
 from orderloom.sources.tables import Source, open_tables
 
@@ -51,9 +51,9 @@ def category_tree_revenue(spark: SparkSession, source: Source) -> DataFrame:
         revenue_lines(tables)
         .join(categories.select("category_id", F.explode(trees).alias("tree_id")), "category_id")
         .groupBy(*ORDER_KEY, "tree_id")
-        .agg(money_sum(F.when(is_own, F.col("subtotal"))).alias("own"), money_sum("subtotal").alias("tree"))
+        .agg(F.sum(F.when(is_own, F.col("cents"))).alias("own"), F.sum("cents").alias("tree"))
         .groupBy(F.col("tree_id").alias("category_id"))
-        .agg(money_sum("own").alias("own"), money_sum("tree").alias("tree"), F.count("*").alias("orders"))
+        .agg(cents_sum("own").alias("own"), cents_sum("tree").alias("tree"), F.count("*").alias("orders"))
     )
     return categories.join(figures, "category_id", "left").select(
         *categories.columns,

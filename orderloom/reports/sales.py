@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.functions.money import money_sum
+from orderloom.functions.money import cents_sum, money_sum
 from orderloom.model.business import FOCUS_END, FOCUS_START
 from orderloom.model.tables import LINE
 from orderloom.operators.partitions import during
-from orderloom.operators.sales_lines import ORDER_KEY, is_revenue, sales_figures, sales_lines, sum_lines
+from orderloom.operators.sales_lines import ORDER_KEY, is_revenue, plain_lines, sales_figures, sales_lines, sum_lines
 from orderloom.sources.tables import Source, open_tables
 
 ORDER_LISTING = ["order_id", "customer_id", "order_date", "status", "total_amount"]
@@ -70,9 +70,14 @@ def items_by_product(
 
 
 def highest_value_order(spark: SparkSession, source: Source, *, count: int = 1) -> DataFrame:
-    """The ``count`` orders with the largest totals; ties go to the lower id."""
+    """The ``count`` orders with the largest totals; ties go to the lower id.
+
+    Only the totals are read in full. Whole rows come from the few row groups that can hold such a total.
+    """
     orders = open_tables(spark, source)["shop_order"]
-    return orders.select(ORDER_LISTING).orderBy(F.desc("total_amount"), "order_id").limit(count)
+    largest = orders.select("total_amount").orderBy(F.desc("total_amount")).limit(count)
+    contenders = orders.where(F.col("total_amount") >= largest.agg(F.min("total_amount")).scalar())
+    return contenders.select(ORDER_LISTING).orderBy(F.desc("total_amount"), "order_id").limit(count)
 
 
 def top_products_by_quantity(spark: SparkSession, source: Source, *, count: int = 20) -> DataFrame:
@@ -118,13 +123,13 @@ def products_sold_per_seller(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     return (
-        sum_lines(tables["order_item"], "product_id")
+        sum_lines(plain_lines(tables), "product_id")
         .join(tables["product"], "product_id")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("distinct_products_sold"),
             F.sum("quantity").alias("units_sold"),
-            money_sum("subtotal").alias("revenue"),
+            cents_sum().alias("revenue"),
         )
         .orderBy(F.desc("revenue"), "seller_id")
     )

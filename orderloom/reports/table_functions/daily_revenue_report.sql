@@ -9,6 +9,6 @@ RETURNS TABLE (report_date DATE, order_count BIGINT, units_sold BIGINT, revenue
 COMMENT 'Orders, units and revenue per day'
 RETURN
   FROM report_revenue_lines(from_date, to_date, seller_id, brand_id, category_id, NULL)
-  |> AGGREGATE sum(quantity) AS units, sum(subtotal) AS amount GROUP BY order_id, order_date
-  |> AGGREGATE count(*), sum(units), sum(amount) GROUP BY CAST(order_date AS DATE) AS report_date
+  |> AGGREGATE sum(quantity) AS units, sum(cents) AS cents GROUP BY order_id, order_date
+  |> AGGREGATE count(*), sum(units), sum(cents) * 0.01 GROUP BY CAST(order_date AS DATE) AS report_date
   |> ORDER BY report_date

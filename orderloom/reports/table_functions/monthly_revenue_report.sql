@@ -10,6 +10,7 @@ RETURNS TABLE (month_start DATE, order_count BIGINT, units_sold BIGINT, revenue
 COMMENT 'Orders, units and revenue per month'
 RETURN
   FROM report_revenue_lines(from_date, to_date, seller_id, brand_id, category_id, customer_id)
-  |> AGGREGATE sum(quantity) AS units, sum(subtotal) AS amount GROUP BY order_id, order_date
-  |> AGGREGATE count(*), sum(units), sum(amount) GROUP BY trunc(CAST(order_date AS DATE), 'month') AS month_start
+  |> AGGREGATE sum(quantity) AS units, sum(cents) AS cents GROUP BY order_id, order_date
+  |> AGGREGATE count(*), sum(units), sum(cents) * 0.01
+     GROUP BY trunc(CAST(order_date AS DATE), 'month') AS month_start
   |> ORDER BY month_start

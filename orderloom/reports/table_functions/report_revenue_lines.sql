@@ -9,7 +9,7 @@ CREATE OR REPLACE TEMPORARY FUNCTION report_revenue_lines(
 RETURNS TABLE
 COMMENT 'Lines of paid, shipped and delivered orders that pass all filters that are not null'
 RETURN
-  SELECT order_id, order_date, customer_id, product_id, seller_id, brand_id, quantity, subtotal
+  SELECT order_id, order_date, customer_id, product_id, seller_id, brand_id, quantity, cents
   FROM report_lines_between(from_date, to_date)
   JOIN report_products USING (product_id)
   JOIN report_orders_between(from_date, to_date) USING (order_id, order_date)

@@ -15,10 +15,10 @@ RETURNS TABLE (
 COMMENT 'Orders, customers, products, units and revenue per seller; products count whatever the status'
 RETURN
   FROM report_revenue_lines(from_date, to_date, seller_id, NULL, NULL, NULL) AS sold
-  |> AGGREGATE sum(quantity) AS units, sum(subtotal) AS amount
+  |> AGGREGATE sum(quantity) AS units, sum(cents) AS cents
      GROUP BY order_id, order_date, customer_id, sold.seller_id AS seller
   |> AGGREGATE count(*) AS orders, count(DISTINCT customer_id) AS customers, sum(units) AS units_sold,
-               CAST(sum(amount) AS DECIMAL(18, 2)) AS revenue
+               CAST(sum(cents) * 0.01 AS DECIMAL(18, 2)) AS revenue
      GROUP BY seller
   |> JOIN (
        FROM report_lines_between(from_date, to_date)

@@ -8,7 +8,7 @@ RETURNS TABLE (brand_id BIGINT, product_id BIGINT, quantity_sold BIGINT, revenue
 COMMENT 'The best products of each brand by units, then revenue; ties share a rank'
 RETURN
   FROM report_revenue_lines(from_date, to_date, NULL, brand_id, NULL, NULL) AS sold
-  |> AGGREGATE sum(quantity) AS units, sum(subtotal) AS amount GROUP BY sold.brand_id AS brand, product_id
+  |> AGGREGATE sum(quantity) AS units, sum(cents) * 0.01 AS amount GROUP BY sold.brand_id AS brand, product_id
   |> EXTEND dense_rank() OVER (PARTITION BY brand ORDER BY units DESC, amount DESC) AS place
   |> WHERE place <= greatest(top_n, 1)
   |> ORDER BY brand, place, product_id

@@ -4,6 +4,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A row group is the unit that Spark can skip or give to another task. These rows are so narrow that a file
+# would otherwise be a single group of many millions.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import NoSharedFolder
-from orderloom.sources.files import TemporaryFolder
+from orderloom.sources.files import PARQUET_OPTIONS, TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +28,7 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

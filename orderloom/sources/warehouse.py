@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.errors import ConcurrentChange
 from orderloom.sources import files
+from orderloom.sources.files import PARQUET_OPTIONS
 
 MANIFESTS = "_manifests"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -80,11 +81,7 @@ class WarehouseState(Mapping[str, DataFrame]):
         reader = self.spark.read.schema(schema)
         if folders:
             reader = reader.option("basePath", base)
-        rows = reader.parquet(*[f"{base}/{folder}" for folder in folders])
-        # Spark drops the metadata of partition columns, so it is put back.
-        return rows.select(
-            [F.col(f.name).alias(f.name, metadata=f.metadata) if f.metadata else f.name for f in schema]
-        )
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).to(schema)
 
 
 class Draft(WarehouseState):
@@ -92,7 +89,7 @@ class Draft(WarehouseState):
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Start an empty table unless there is one of that name."""
-        entry = {"schema": schema.jsonValue(), "partition_by": partition_by, "folders": []}
+        entry = {"schema": schema.toNullable().jsonValue(), "partition_by": partition_by, "folders": []}
         self._entries.setdefault(table, entry)
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -126,8 +123,7 @@ class Draft(WarehouseState):
         folder = f"write_id=w{uuid4().hex}"
         path = f"{self.root}/{table}/{folder}"
         partition_by = self.partition_column(table)
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema(table)])
-        typed.write.parquet(path, partitionBy=partition_by)
+        rows.to(self._schema(table)).write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
         if partition_by is None:
             return [folder]
         return [f"{folder}/{partition}" for partition in sorted(files.list_folder(self.spark, path))]

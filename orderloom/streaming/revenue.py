@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import day_of, month_of
+from orderloom.functions.money import from_cents
 from orderloom.model.tables import LINE
 from orderloom.operators.frames import union_all
 from orderloom.operators.partitions import ORDER_MONTH, arrange_for_write, during, in_partitions, partitions_of
-from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, sum_lines
+from orderloom.operators.sales_lines import ORDER_KEY, revenue_per_order
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Folder, Target, open_tables, open_target
 from orderloom.sources.warehouse import Draft
@@ -33,13 +34,13 @@ def _add_batch(draft: Draft, lines: DataFrame, source: Folder) -> None:
     span = first, last + timedelta(microseconds=1)
     tables = ChainMap({LINE.name: lines}, open_tables(draft.spark, source))
     counted = during(draft[COUNTED_ORDERS], *span).select(*ORDER_KEY, F.lit(0).alias("order_count"))
-    per_order = sum_lines(revenue_lines(tables, *span), *ORDER_KEY).join(counted, ORDER_KEY, "left")
+    per_order = revenue_per_order(tables, *span).join(counted, ORDER_KEY, "left")
 
     with staged(draft.spark, per_order.fillna({"order_count": 1})) as orders:
         newcomers = orders.where(F.col("order_count") == 1).withColumn(ORDER_MONTH, month_of("order_date"))
         draft.append(COUNTED_ORDERS, arrange_for_write(newcomers, ORDER_MONTH, ["order_date"]))
 
-        gains = orders.select(day_of("order_date"), "order_count", "quantity", "subtotal", month_of("order_date"))
+        gains = orders.select(day_of("order_date"), "order_count", "quantity", from_cents("cents"), month_of("order_date"))
         gains = gains.toDF("report_date", *FIGURES, ORDER_MONTH)
         months = partitions_of(gains, ORDER_MONTH)
         stored = draft[DAILY_REVENUE].where(in_partitions(ORDER_MONTH, months))

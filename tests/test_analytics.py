@@ -7,9 +7,8 @@ from collections import Counter
 import pytest
 
 from orderloom import analytics
-from orderloom.analytics.centrality import neighbour_counts
 from orderloom.definitions import sql_definition
-from orderloom.operators.overlap import with_count
+from orderloom.operators.network import Network
 from orderloom.session import run_concurrently
 from tests.support import brute_force
 from tests.support.checks import assert_same_rows, contents, duck
@@ -60,7 +59,7 @@ def test_neighbours_in_huge_baskets_are_counted_without_pairing_them(spark):
     first = spark.range(0, 150_000).selectExpr("id AS item", "1L AS group")
     second = spark.range(100_000, 200_000).selectExpr("id AS item", "2L AS group")
     bridge = spark.range(0, 200_000, 199_999).selectExpr("id AS item", "3L AS group")
-    counts = neighbour_counts(with_count(first.union(second).union(bridge), "group", "size"))
+    counts = Network.of(first.union(second).union(bridge)).neighbour_counts()
     expected = ["100000 1", "149999 99999", "150000 1", "199999 50000", "99999 49999"]
     assert contents(counts.groupBy("neighbour_count").count()) == expected
 
