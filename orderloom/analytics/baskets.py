@@ -23,12 +23,13 @@ def products_bought_together(spark: SparkSession, source: Source, *, min_orders:
     """Pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
     baskets = products_by(open_tables(spark, source), "order_id")
     basket_count = baskets.agg(F.count_distinct("group").cast("double")).scalar()
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return (
         lower_item_first(overlapping_pairs(baskets, Overlap(min_shared=min_orders)))
         .select("item_a", "item_b", "shared", "groups_a", "groups_b")
         .toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
         .withColumn("confidence", F.col("pair_orders") / F.col("orders_a"))
-        .withColumn("lift", F.col("pair_orders") * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b")))
+        .withColumn("lift", F.col("pair_orders") * basket_count / by_chance)
     )
 
 
@@ -105,5 +106,7 @@ def frequent_product_sets(spark: SparkSession, source: Source, *, min_orders: in
         holders = materialize(grow(holders, candidates))
         levels.append(holders.groupBy("items").count().where(F.col("count") >= min_orders))
     return union_all(levels).select(
-        F.sort_array("items").alias("product_ids"), F.size("items").alias("set_size"), F.col("count").alias("order_count")
+        F.sort_array("items").alias("product_ids"),
+        F.size("items").alias("set_size"),
+        F.col("count").alias("order_count"),
     )

@@ -54,7 +54,9 @@ def status_transition_times(spark: SparkSession, source: Source) -> DataFrame:
             (F.col("next.changed_at") - F.col("changed_at")).cast("long").alias("seconds"),
         )
     )
-    totals = moves.groupBy(MOVE).agg(F.count("*").alias("transitions"), F.count_distinct("order_id").alias("order_count"))
+    totals = moves.groupBy(MOVE).agg(
+        F.count("*").alias("transitions"), F.count_distinct("order_id").alias("order_count")
+    )
     durations = OrderedRows.sort(moves.groupBy(*MOVE, "seconds").count(), ["seconds"], MOVE)
 
     def percentile(percent: int) -> Column:

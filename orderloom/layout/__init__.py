@@ -1,15 +1,18 @@
-"""How tables lie in files: monthly partitions, clustering in place of indexes, compaction and CSV."""
+"""How tables lie in files: monthly partitions, clustering and bucketing in place of indexes, compaction and CSV."""
 
+from orderloom.layout.bucketing import bucket_facts_by_order
 from orderloom.layout.clustering import cluster_tables_for_lookup
-from orderloom.layout.compaction import compact_order_partitions
+from orderloom.layout.compaction import compact_order_partitions, superseded_folders
 from orderloom.layout.csv_transfer import export_and_import_csv
 from orderloom.layout.monthly import migrate_to_monthly_partitions, partition_row_counts, split_default_partition
 
 __all__ = [
+    "bucket_facts_by_order",
     "cluster_tables_for_lookup",
     "compact_order_partitions",
     "export_and_import_csv",
     "migrate_to_monthly_partitions",
     "partition_row_counts",
     "split_default_partition",
+    "superseded_folders",
 ]

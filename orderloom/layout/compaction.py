@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import money_sum
 from orderloom.layout.monthly import LOOKUP_ORDER
 from orderloom.model.tables import CONTROL_AMOUNTS
-from orderloom.operators.frames import literal_rows, union_all
+from orderloom.operators.frames import literal_rows
 from orderloom.operators.partitions import ORDER_MONTH, in_partitions, partition_name
+from orderloom.session import run_concurrently
 from orderloom.sources import files
 from orderloom.sources.tables import Folder, open_target
 from orderloom.sources.warehouse import Partition, Warehouse
@@ -47,19 +48,16 @@ def compact_order_partitions(
     A partition whose files already average half that size is left alone, so running again does nothing.
     """
     warehouse = open_target(spark, target)
-    before = measure_partitions(warehouse, table)
-    order = [ORDER_MONTH, *LOOKUP_ORDER[table]]
-    merged = {
-        partition: warehouse[table]
-        .where(in_partitions(ORDER_MONTH, [partition]))
-        .coalesce(footprint.files_needed(file_bytes))
-        .sortWithinPartitions(*order)
-        for partition, footprint in before.items()
-        if footprint.files > footprint.files_needed(file_bytes / 2)
-    }
-    if merged:
-        with warehouse.change() as draft:
-            draft.replace_partitions(table, merged.keys(), union_all(merged.values()))
+    stored, sort_by, before = warehouse[table], LOOKUP_ORDER[table], measure_partitions(warehouse, table)
+    fragmented = [partition for partition, size in before.items() if size.files > size.files_needed(file_bytes / 2)]
+    with warehouse.change() as draft:
+
+        def compact(partition: Partition) -> None:
+            rows = stored.where(in_partitions(ORDER_MONTH, [partition]))
+            merged = rows.coalesce(before[partition].files_needed(file_bytes))
+            draft.replace_partitions(table, [partition], merged.sortWithinPartitions(ORDER_MONTH, *sort_by))
+
+        run_concurrently(spark, compact, fragmented)
 
     after = measure_partitions(warehouse, table)
     footprints = literal_rows(
@@ -75,3 +73,12 @@ def compact_order_partitions(
         .select(partition_name(table).alias("partition_name"), "*")
         .drop(ORDER_MONTH, "month")
     )
+
+
+def superseded_folders(spark: SparkSession, target: Folder | Warehouse) -> DataFrame:
+    """The data folders that compactions, merges and stopped jobs have left unused.
+
+    The library never deletes from a warehouse. These folders are safe to remove while no job is using it.
+    """
+    folders = open_target(spark, target).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")

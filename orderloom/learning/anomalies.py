@@ -25,9 +25,10 @@ def _daily_series(lines: DataFrame, start: date, end: date) -> DataFrame:
         .groupBy("seller_id", day_of("order_date").alias("report_date"))
         .agg(*sales_figures())
     )
+    order_value = F.median(F.abs("revenue") / F.col("order_count"))
     return (
         sold.groupBy("seller_id")
-        .agg(F.min("report_date").alias("first_day"), F.median(F.abs("revenue") / F.col("order_count")).alias("order_value"))
+        .agg(F.min("report_date").alias("first_day"), order_value.alias("order_value"))
         .withColumn("report_date", each_day(start, end - timedelta(days=1)))
         .where(F.col("report_date") >= F.col("first_day"))
         .join(sold, ["seller_id", "report_date"], "left")

@@ -137,7 +137,7 @@ def predict_order_loss(
 ) -> DataFrame:
     """Train on the orders before ``as_of``, save the model, and score every order from then on.
 
-    ``is_lost`` is the true outcome, for judging the model. No scored order's status is used.
+    ``is_lost`` is the true outcome, for testing the model. No scored order's status is used.
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     with warehouse.change() as draft:

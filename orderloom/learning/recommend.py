@@ -22,11 +22,15 @@ MARKET_WEIGHT = 8
 PLACES_PER_BLOCK = 10_000
 
 
-def _with_places(rows: DataFrame, depth: Column) -> DataFrame:
-    """One row for each ``place`` from 1 to ``depth``. A deep list is dealt out to many tasks in blocks."""
+def _chart_leaders(rows: DataFrame, chart: DataFrame, keys: list[str], depth: Column) -> DataFrame:
+    """Each row with the products at places 1 to ``depth`` of its chart.
+
+    A deep list is dealt out to many tasks in blocks. Every place exists; the join is an outer one so that
+    the expanded side, whose size Spark underestimates, can never be the one that is broadcast.
+    """
     blocks = rows.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
-    places = F.sequence("first", F.least(depth, F.col("first") + (PLACES_PER_BLOCK - 1)))
-    return blocks.repartition("customer_id", "first").withColumn("place", F.explode(places)).drop("first")
+    places = F.explode(F.sequence("first", F.least(depth, F.col("first") + (PLACES_PER_BLOCK - 1))))
+    return blocks.repartition("customer_id", "first").withColumn("place", places).join(chart, [*keys, "place"], "left")
 
 
 def _product_charts(purchases: DataFrame) -> DataFrame:
@@ -48,19 +52,25 @@ def _candidates(purchases: DataFrame, count: int) -> DataFrame:
     charts = materialize(_product_charts(purchases))
     tastes = materialize(purchases.groupBy("customer_id", "category_id").agg(F.count("*").alias("in_category")))
     customers = materialize(tastes.groupBy("customer_id").agg(F.sum("in_category").alias("bought")))
-    categories = materialize(charts.groupBy("category_id").agg(F.sum("buyers").alias("category_buyers")))
-
-    familiar = (
-        _with_places(tastes.join(categories, "category_id").join(customers, "customer_id"), F.col("in_category") + count)
-        .join(charts.withColumnRenamed("category_place", "place"), ["category_id", "place"])
+    categories = materialize(
+        charts.groupBy("category_id").agg(F.sum("buyers").alias("category_buyers"), F.count("*").alias("on_offer"))
     )
-    unfamiliar = (
-        _with_places(customers, F.col("bought") + count)
-        .join(charts.withColumnRenamed("market_place", "place"), "place")
-        .join(tastes, ["customer_id", "category_id"], "left_anti")
+    product_count, purchase_count = charts.agg(F.count("*"), F.sum("buyers")).first()
+
+    familiar = _chart_leaders(
+        tastes.join(categories, "category_id").join(customers, "customer_id"),
+        charts.withColumnRenamed("category_place", "place"),
+        ["category_id"],
+        depth=F.least(F.col("in_category") + count, "on_offer"),
     )
+    unfamiliar = _chart_leaders(
+        customers,
+        charts.withColumnRenamed("market_place", "place"),
+        [],
+        depth=F.least(F.col("bought") + count, F.lit(product_count)),
+    ).join(tastes, ["customer_id", "category_id"], "left_anti")
     own_pull = F.zeroifnull(F.col("in_category") / F.col("category_buyers"))
-    market_pull = MARKET_WEIGHT / max(purchases.count(), 1)
+    market_pull = MARKET_WEIGHT / (purchase_count or 1)
     score = F.col("buyers") * (own_pull + market_pull) / (F.col("bought") + MARKET_WEIGHT)
     return union_all([familiar, unfamiliar]).select("customer_id", "product_id", score.alias("score"))
 

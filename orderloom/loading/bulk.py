@@ -11,7 +11,7 @@ from orderloom.layout.monthly import append_by_month
 from orderloom.model.declarations import Table
 from orderloom.model.tables import DIMENSION_TIERS, DIMENSIONS, FACTS
 from orderloom.operators.frames import side_by_side, union_labelled
-from orderloom.operators.rules import accepted, judge_rows, reject_repeated_keys, rejected, strictest_unique_keys
+from orderloom.operators.rules import accepted, screen_rows, reject_repeated_keys, rejected, strictest_unique_keys
 from orderloom.session import run_concurrently
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
@@ -50,16 +50,16 @@ def load_table(draft: Draft, table: Table, rows: DataFrame) -> None:
     if missing:
         raise InputNotReady(f"Load {' and '.join(missing)} before {table.name}")
 
-    judged = judge_rows(rows, table, parents)
+    screened = screen_rows(rows, table, parents)
     for key in strictest_unique_keys(table):
         if stored is not None or key.columns != (table.id_column,):
-            judged = reject_repeated_keys(judged, key.columns, table.id_column, stored, key.name)
-    with staged(draft.spark, judged) as judged:
+            screened = reject_repeated_keys(screened, key.columns, table.id_column, stored, key.name)
+    with staged(draft.spark, screened) as screened:
         if table in FACTS and (stored is None or draft.partition_column(table.name)):
-            append_by_month(draft, table.name, accepted(judged))
+            append_by_month(draft, table.name, accepted(screened))
         else:
-            draft.append(table.name, accepted(judged))
-        draft.append(rejects_of(table), rejected(judged))
+            draft.append(table.name, accepted(screened))
+        draft.append(rejects_of(table), rejected(screened))
 
 
 def _load_dimensions(draft: Draft, tables: Tables) -> None:

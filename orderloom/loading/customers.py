@@ -33,9 +33,9 @@ def register_customers(spark: SparkSession, source: Source, target: Target = Non
     feed = messages_for(tables[DIMENSION_FEED.name], "customer")
     records = conform_payloads(unseen_messages(feed, warehouse, REGISTERED, QUARANTINE), CUSTOMER.fields[1:])
     with staged(spark, records) as conformed, warehouse.change() as draft:
-        judged = reject_repeated_keys(conformed, ["email"], "feed_id", stored, DUPLICATE)
-        draft.append(QUARANTINE, rejected(judged).select(*DIMENSION_FEED.columns, REJECT_REASON))
-        newcomers = accepted(judged).select("feed_id", *CUSTOMER.columns[1:])
+        screened = reject_repeated_keys(conformed, ["email"], "feed_id", stored, DUPLICATE)
+        draft.append(QUARANTINE, rejected(screened).select(*DIMENSION_FEED.columns, REJECT_REASON))
+        newcomers = accepted(screened).select("feed_id", *CUSTOMER.columns[1:])
         numbered = number_rows(newcomers, ["feed_id"], "customer_id", next_free_id("customer_id", stored))
         registered = draft.append(REGISTERED, numbered.rows)
         draft.append(CUSTOMER.name, registered)

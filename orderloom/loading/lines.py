@@ -11,7 +11,7 @@ from orderloom.operators.frames import union_all
 from orderloom.operators.keys import fill_missing_ids, next_free_id
 from orderloom.operators.messages import unseen_messages
 from orderloom.operators.partitions import merge_rows
-from orderloom.operators.rules import accepted, judge_rows, reject_repeated_keys, rejected
+from orderloom.operators.rules import accepted, screen_rows, reject_repeated_keys, rejected
 from orderloom.operators.sales_lines import ORDER_KEY
 from orderloom.sources.scratch import materialize, staged
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
@@ -30,17 +30,17 @@ def assign_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
     return fill_missing_ids(feed.distinct(), LINE_ID, ["feed_id"], next_free_id(LINE_ID, feed, tables[LINE.name]))
 
 
-def _judge_lines(messages: DataFrame, tables: Tables) -> DataFrame:
+def _screen_lines(messages: DataFrame, tables: Tables) -> DataFrame:
     """A line can arrive ahead of its order, so an order that is still in its own feed counts as a parent."""
     orders = union_all(tables[table.name].select(ORDER_KEY) for table in (ORDER, ORDER_FEED))
     wanted = orders.join(messages.select(ORDER_KEY).distinct(), ORDER_KEY, "left_semi").distinct()
     parents = {"product": tables["product"], ORDER.name: materialize(wanted)}
-    return judge_rows(messages, LINE, parents, exempt=[LINE_ID])
+    return screen_rows(messages, LINE, parents, exempt=[LINE_ID])
 
 
 def _update_totals(draft: Draft, appended: DataFrame) -> None:
     """Recompute the totals of the orders that gained lines, in the order table too if there is one."""
-    gains = appended.groupBy("order_id").agg(F.count("*").alias("lines_added"))
+    gains = materialize(appended.groupBy("order_id").agg(F.count("*").alias("lines_added")))
     lines = draft[LINE.name].join(gains, "order_id", "left_semi")
     sums = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), money_sum("subtotal").alias("total_amount"))
     totals = gains.join(sums, "order_id")
@@ -70,10 +70,10 @@ def append_order_items(spark: SparkSession, source: Source, target: Target = Non
     ensure_partitioned(warehouse, tables, [LINE, ORDER] if ORDER.name in warehouse else [LINE])
     feed, stored = tables[LINE_FEED.name], warehouse[LINE.name]
     messages = unseen_messages(feed, warehouse, APPENDED_MESSAGES, QUARANTINE)
-    with staged(spark, _judge_lines(messages, tables)) as judged, warehouse.change() as draft:
-        judged = reject_repeated_keys(judged, [LINE_ID], "feed_id", stored, reason=LINE_ID)
-        draft.append(QUARANTINE, rejected(judged))
-        keyed = fill_missing_ids(accepted(judged), LINE_ID, ["feed_id"], next_free_id(LINE_ID, feed, stored))
+    with staged(spark, _screen_lines(messages, tables)) as screened, warehouse.change() as draft:
+        screened = reject_repeated_keys(screened, [LINE_ID], "feed_id", stored, reason=LINE_ID)
+        draft.append(QUARANTINE, rejected(screened))
+        keyed = fill_missing_ids(accepted(screened), LINE_ID, ["feed_id"], next_free_id(LINE_ID, feed, stored))
         appended = draft.append(APPENDED_MESSAGES, keyed)
         append_by_month(draft, LINE.name, appended.select(LINE.columns))
         _update_totals(draft, appended)

@@ -8,7 +8,7 @@ from orderloom.model.tables import ORDER, ORDER_FEED
 from orderloom.operators.frames import union_all
 from orderloom.operators.messages import CHANGE_ORDER, newer_than_applied, unseen_messages
 from orderloom.operators.partitions import merge_rows, partitioned_months, with_order_month
-from orderloom.operators.rules import REJECT_REASON, accepted, judge_rows, rejected
+from orderloom.operators.rules import REJECT_REASON, accepted, screen_rows, rejected
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
 
@@ -17,21 +17,21 @@ QUARANTINE = "order_feed_quarantine"
 APPLIED_MESSAGES = "order_feed_applied"
 
 
-def _judge_unseen(tables: Tables, target: Tables, *logs: str) -> DataFrame:
+def _screen_unseen(tables: Tables, target: Tables, *logs: str) -> DataFrame:
     messages = unseen_messages(tables[ORDER_FEED.name], target, *logs)
-    return judge_rows(messages, ORDER, {"shop_customer": tables["shop_customer"]})
+    return screen_rows(messages, ORDER, {"shop_customer": tables["shop_customer"]})
 
 
 def quarantine_order_feed(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Put each order message through every order rule, and file it as accepted or in quarantine.
 
-    Returns the verdict on every message filed so far; ``reject_reason`` lists the failing columns.
+    Returns the finding on every message filed so far; ``reject_reason`` lists the failing columns.
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
-    verdicts = _judge_unseen(tables, warehouse, ACCEPTED_MESSAGES, QUARANTINE)
-    with staged(spark, verdicts) as judged, warehouse.change() as draft:
-        draft.append(ACCEPTED_MESSAGES, accepted(judged))
-        draft.append(QUARANTINE, rejected(judged))
+    findings = _screen_unseen(tables, warehouse, ACCEPTED_MESSAGES, QUARANTINE)
+    with staged(spark, findings) as screened, warehouse.change() as draft:
+        draft.append(ACCEPTED_MESSAGES, accepted(screened))
+        draft.append(QUARANTINE, rejected(screened))
     filed = union_all([warehouse[ACCEPTED_MESSAGES], warehouse[QUARANTINE]])
     return filed.select("feed_id", "order_id", REJECT_REASON)
 
@@ -45,9 +45,9 @@ def upsert_orders(spark: SparkSession, source: Source, target: Target = None) ->
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     ensure_partitioned(warehouse, tables, [ORDER])
     stored = warehouse[ORDER.name]
-    with staged(spark, _judge_unseen(tables, warehouse, QUARANTINE)) as judged, warehouse.change() as draft:
-        draft.append(QUARANTINE, rejected(judged))
-        winners = newer_than_applied(accepted(judged), warehouse.get(APPLIED_MESSAGES), "order_id", CHANGE_ORDER)
+    with staged(spark, _screen_unseen(tables, warehouse, QUARANTINE)) as screened, warehouse.change() as draft:
+        draft.append(QUARANTINE, rejected(screened))
+        winners = newer_than_applied(accepted(screened), warehouse.get(APPLIED_MESSAGES), "order_id", CHANGE_ORDER)
         versions = draft.append(APPLIED_MESSAGES, winners).select(ORDER.columns)
         stored_values = stored.select("order_id", F.struct(*ORDER.columns).alias("stored"))
         changed = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.model.tables import DIMENSION_FEED, PRODUCT
 from orderloom.operators.conform import conform_payloads
 from orderloom.operators.messages import messages_for, newer_than_applied, newest_per_key, unseen_messages
-from orderloom.operators.rules import REJECT_REASON, accepted, judge_further, rejected
+from orderloom.operators.rules import REJECT_REASON, accepted, screen_further, rejected
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Source, Target, open_tables, open_target
 
@@ -36,14 +36,15 @@ def upsert_product_catalog(spark: SparkSession, source: Source, target: Target =
     stored = warehouse[PRODUCT.name] if PRODUCT.name in warehouse else tables[PRODUCT.name]
     messages = unseen_messages(messages_for(tables[DIMENSION_FEED.name], "product"), warehouse, QUARANTINE)
     parents = {key.parent: tables[key.parent] for key in PRODUCT.foreign_keys}
-    verdicts = judge_further(conform_payloads(messages, PRODUCT.fields), PRODUCT, parents)
+    findings = screen_further(conform_payloads(messages, PRODUCT.fields), PRODUCT, parents)
 
-    with staged(spark, verdicts) as judged, warehouse.change() as draft:
-        draft.append(QUARANTINE, rejected(judged).select(*DIMENSION_FEED.columns, REJECT_REASON))
-        valid = accepted(judged).select(*VERSION_ORDER, *PRODUCT.columns)
+    with staged(spark, findings) as screened, warehouse.change() as draft:
+        draft.append(QUARANTINE, rejected(screened).select(*DIMENSION_FEED.columns, REJECT_REASON))
+        valid = accepted(screened).select(*VERSION_ORDER, *PRODUCT.columns)
         winners = newer_than_applied(valid, warehouse.get(APPLIED_MESSAGES), "product_id", VERSION_ORDER)
         known = stored.select("product_id", F.lit("replaced").alias("outcome"))
-        applied = draft.append(APPLIED_MESSAGES, winners.join(known, "product_id", "left").fillna({"outcome": "inserted"}))
+        classified = winners.join(known, "product_id", "left").fillna({"outcome": "inserted"})
+        applied = draft.append(APPLIED_MESSAGES, classified)
         kept = stored.join(applied, "product_id", "left_anti")
         draft.replace(PRODUCT.name, kept.unionByName(applied.select(PRODUCT.columns)))
 

@@ -17,7 +17,7 @@ FOCUS_START = date(2025, 3, 1)
 FOCUS_LAST_DAY = date(2025, 3, 31)
 FOCUS_END = date(2025, 4, 1)
 
-# Models learn from earlier orders only, which leaves the season's last month to judge them by.
+# Models learn from earlier orders only, which leaves the season's last month to test them on.
 HOLDOUT_START = date(2025, 5, 1)
 
 # An order holds up to this many distinct products when it is generated.

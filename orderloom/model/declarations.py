@@ -60,6 +60,9 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     checks: tuple[Check, ...] = ()
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     @property
     def id_column(self) -> str:
         return self.fields[0].name

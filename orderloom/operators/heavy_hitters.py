@@ -1,11 +1,14 @@
 """The heaviest items of each group, without shuffling the long tail."""
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BATCHES_PER_MERGE = 50
+
 
 def heavy_hitter_summary(rows: DataFrame, counters: int) -> DataFrame:
     """Estimate the summed ``weight`` per ``group`` and ``item``, all three being whole numbers.
@@ -16,20 +19,24 @@ def heavy_hitter_summary(rows: DataFrame, counters: int) -> DataFrame:
     The row of each group whose ``item`` is null holds the group's exact weight.
     """
 
+    # Everything that tasks run is nested here, so executors need no copy of the library.
+    def merge(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        """Add parts up, and take the first weight that has no counter off all the others of its group."""
+        summary = pd.concat(parts).groupby(["group", "item"], as_index=False, sort=False)["weight"].sum()
+        cut = summary.groupby("group")["weight"].transform(
+            lambda weights: weights.nlargest(counters + 1).iloc[-1] if len(weights) > counters else 0
+        )
+        summary["weight"] -= cut
+        return summary[summary["weight"] > 0]
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[int, pd.Series] = {}
-        totals: dict[int, int] = {}
+        parts, totals = [], Counter()
         for batch in batches:
-            for group, members in batch.groupby("group"):
-                totals[group] = totals.get(group, 0) + int(members["weight"].sum())
-                weights = members.set_index("item")["weight"]
-                merged = pd.concat([summaries.get(group), weights]).groupby(level=0, sort=False).sum()
-                if len(merged) > counters:
-                    merged -= merged.nlargest(counters + 1).iloc[-1]
-                summaries[group] = merged[merged > 0]
-        for group, summary in summaries.items():
-            items = pd.array([None, *summary.index], dtype="Int64")
-            yield pd.DataFrame({"group": group, "item": items, "weight": [totals[group], *summary]})
+            totals.update(batch.groupby("group")["weight"].sum().to_dict())
+            parts = [merge(parts), batch] if len(parts) >= BATCHES_PER_MERGE else [*parts, batch]
+        if totals:
+            yield merge(parts)
+            yield pd.DataFrame({"group": list(totals), "item": None, "weight": list(totals.values())})
 
     columns = [F.col(name).cast("long") for name in ("group", "item", "weight")]
     partial = rows.select(columns).mapInPandas(summarise, "group long, item long, weight long")

@@ -35,7 +35,8 @@ class Overlap:
 
     def required(self, groups_a: Column, groups_b: Column) -> Column:
         """The groups that two items in so many groups each must share."""
-        return F.greatest(F.lit(self.min_shared), _ceil_times(groups_a + groups_b, self.min_jaccard / (1 + self.min_jaccard)))
+        share_of_both = self.min_jaccard / (1 + self.min_jaccard)
+        return F.greatest(F.lit(self.min_shared), _ceil_times(groups_a + groups_b, share_of_both))
 
     def required_with_anyone(self, groups: Column) -> Column:
         return F.greatest(F.lit(self.min_shared), _ceil_times(groups, self.min_jaccard))

@@ -1,6 +1,6 @@
 """Holding rows to a table's declared rules before they are written.
 
-A verdict is a column ``reject_reason`` that names the failing columns, and is null for a good row.
+The finding is a column ``reject_reason`` that names the failing columns, and is null for a good row.
 """
 
 from collections.abc import Collection, Sequence
@@ -17,12 +17,12 @@ from orderloom.sources.tables import Tables
 REJECT_REASON = "reject_reason"
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col(REJECT_REASON).isNotNull())
+def rejected(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col(REJECT_REASON).isNotNull())
 
 
 def too_long(field: Field, value: Column) -> Column:
@@ -49,7 +49,7 @@ def strictest_unique_keys(table: Table) -> list[UniqueKey]:
     return [key for key in keys if not any(set(other.columns) < set(key.columns) for other in keys)]
 
 
-def judge_rows(rows: DataFrame, table: Table, parents: Tables, exempt: Collection[str] = ()) -> DataFrame:
+def screen_rows(rows: DataFrame, table: Table, parents: Tables, exempt: Collection[str] = ()) -> DataFrame:
     """Test each row against the not-null, length, value and foreign key rules of ``table``.
 
     ``parents`` holds the tables to look keys up in, each key once; foreign keys to other tables are not
@@ -74,20 +74,20 @@ def judge_rows(rows: DataFrame, table: Table, parents: Tables, exempt: Collectio
     return probed.select(*rows.columns, F.nullif(F.concat_ws(",", *failing), F.lit("")).alias(REJECT_REASON))
 
 
-def judge_further(judged: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """``judge_rows`` for rows that already carry a verdict; an earlier reason stands."""
-    again = judge_rows(judged.withColumnRenamed(REJECT_REASON, "_earlier"), table, parents)
+def screen_further(screened: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """``screen_rows`` for rows that have been screened before; an earlier reason stands."""
+    again = screen_rows(screened.withColumnRenamed(REJECT_REASON, "_earlier"), table, parents)
     return again.withColumn(REJECT_REASON, F.coalesce("_earlier", REJECT_REASON)).drop("_earlier")
 
 
 def reject_repeated_keys(
-    judged: DataFrame, key: Sequence[str], arrival: str, stored: DataFrame | None, reason: str
+    screened: DataFrame, key: Sequence[str], arrival: str, stored: DataFrame | None, reason: str
 ) -> DataFrame:
     """Reject good rows whose ``key`` is already ``stored``, or is claimed by a good row of lower ``arrival``.
 
     ``arrival`` must be unique. A key with a null repeats nothing.
     """
-    claims = accepted(judged).select(*key, F.col(arrival).alias("_first"), F.lit(False).alias("_stored"))
+    claims = accepted(screened).select(*key, F.col(arrival).alias("_first"), F.lit(False).alias("_stored"))
     if stored is not None:
         claims = claims.unionByName(stored.select(*key, F.lit(True).alias("_stored")), allowMissingColumns=True)
     contested = (
@@ -98,7 +98,7 @@ def reject_repeated_keys(
     )
     loses = F.col("_stored") | (F.col(arrival) > F.col("_first"))
     return (
-        judged.join(materialize(contested), list(key), "left")
+        screened.join(materialize(contested), list(key), "left")
         .withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, F.when(loses, reason)))
-        .select(judged.columns)
+        .select(screened.columns)
     )

@@ -33,9 +33,9 @@ def double_submitted_orders(spark: SparkSession, source: Source, *, within_secon
 
 def _price_notices(dimension_feed: DataFrame) -> DataFrame:
     """Product messages with a readable, positive price, whatever else they hold."""
-    price = [field for field in PRODUCT.fields if field.name == "price"]
-    messages = conform_payloads(messages_for(dimension_feed, "product").dropna(subset="product_id"), price)
-    return messages.where(F.col("price") > 0).select("product_id", "received_at", "feed_id", "price").distinct()
+    messages = messages_for(dimension_feed, "product").dropna(subset="product_id")
+    priced = conform_payloads(messages, [PRODUCT.field("price")]).where(F.col("price") > 0)
+    return priced.select("product_id", "received_at", "feed_id", "price").distinct()
 
 
 def line_price_audit(spark: SparkSession, source: Source) -> DataFrame:

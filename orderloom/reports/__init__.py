@@ -20,7 +20,12 @@ from orderloom.reports.sales import (
     seller_sales_in_period,
     top_products_by_quantity,
 )
-from orderloom.reports.snapshots import snapshot_history, snapshot_monthly_revenue
+from orderloom.reports.snapshots import (
+    read_snapshots,
+    snapshot_history,
+    snapshot_monthly_revenue,
+    take_revenue_snapshot,
+)
 from orderloom.reports.sql_functions import filtered_revenue_report_from_sql
 
 __all__ = [
@@ -35,6 +40,7 @@ __all__ = [
     "orders_by_seller_and_date",
     "product_monthly_revenue",
     "products_sold_per_seller",
+    "read_snapshots",
     "refresh_monthly_revenue",
     "revenue_cube",
     "revenue_per_month",
@@ -42,6 +48,7 @@ __all__ = [
     "seller_sales_in_period",
     "snapshot_history",
     "snapshot_monthly_revenue",
+    "take_revenue_snapshot",
     "top_products_by_quantity",
     "top_products_per_brand",
 ]

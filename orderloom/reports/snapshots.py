@@ -50,6 +50,25 @@ def read_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def take_revenue_snapshot(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    snapshot_at: datetime | None = None,
+    from_date: date = SEASON_START,
+    to_date: date = SEASON_LAST_DAY,
+) -> DataFrame:
+    """Append the monthly report to the history under one capture time, by default now; return the history.
+
+    All of the report's rows are appended or none, and earlier snapshots never change.
+    """
+    warehouse = open_target(spark, target)
+    with warehouse.change() as draft:
+        append_snapshot(draft, open_tables(spark, source), snapshot_at, from_date, to_date)
+    return warehouse[HISTORY]
+
+
 def snapshot_monthly_revenue(
     spark: SparkSession,
     source: Source,
@@ -59,15 +78,14 @@ def snapshot_monthly_revenue(
     from_date: date = SEASON_START,
     to_date: date = SEASON_LAST_DAY,
 ) -> DataFrame:
-    """Append the monthly report to the history under each capture time, and return the whole history.
+    """Take a snapshot for each scheduled capture time, and return the whole history.
 
-    With no capture times, one snapshot is taken now. A time that is already stored appends nothing, so a
-    scheduler can retry the job safely.
+    A time that is already stored appends nothing, so a scheduler can retry the job safely.
     """
-    tables, warehouse = open_tables(spark, source), open_target(spark, target)
-    for snapshot_at in capture_times or [None]:
-        with suppress(SnapshotExists), warehouse.change() as draft:
-            append_snapshot(draft, tables, snapshot_at, from_date, to_date)
+    warehouse = open_target(spark, target)
+    for time in capture_times:
+        with suppress(SnapshotExists):
+            take_revenue_snapshot(spark, source, warehouse, snapshot_at=time, from_date=from_date, to_date=to_date)
     return warehouse[HISTORY]
 
 

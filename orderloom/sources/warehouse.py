@@ -11,11 +11,11 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.errors import ConcurrentChange
@@ -23,6 +23,7 @@ from orderloom.sources import files
 from orderloom.sources.files import PARQUET_OPTIONS
 
 MANIFESTS = "_manifests"
+WRITE_PREFIX = "write_id=w"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Tables are partitioned by a date column; rows where it is null form the default partition.
@@ -85,7 +86,14 @@ class WarehouseState(Mapping[str, DataFrame]):
 
 
 class Draft(WarehouseState):
-    """A change in the making. It sees its own writes; nobody else does until it is published."""
+    """A change in the making. It sees its own writes; nobody else does until it is published.
+
+    Several threads may write to one draft.
+    """
+
+    def __init__(self, published: WarehouseState):
+        super().__init__(published.spark, published.root, deepcopy(published.manifest))
+        self._lock = Lock()
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Start an empty table unless there is one of that name."""
@@ -96,7 +104,8 @@ class Draft(WarehouseState):
         """Add ``rows`` and return them as written. ``partition_by`` only matters for a new table."""
         self.create(table, rows.schema, partition_by)
         folders = self._write(table, rows)
-        self._entries[table]["folders"] += folders
+        with self._lock:
+            self._entries[table]["folders"] += folders
         return self._read(table, folders)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -106,9 +115,10 @@ class Draft(WarehouseState):
 
     def replace_partitions(self, table: str, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the given partitions. The files of all others stay as they are."""
-        entry = self._entries[table]
-        kept = [folder for folder in entry["folders"] if _partition_of(folder) not in partitions]
-        entry["folders"] = kept + self._write(table, rows)
+        written, entry = self._write(table, rows), self._entries[table]
+        with self._lock:
+            kept = [folder for folder in entry["folders"] if _partition_of(folder) not in partitions]
+            entry["folders"] = kept + written
 
     def annotate(self, table: str, column: str, metadata: dict[str, Any]) -> None:
         """Set the metadata that a column is read with."""
@@ -120,7 +130,7 @@ class Draft(WarehouseState):
         self._entries.pop(table, None)
 
     def _write(self, table: str, rows: DataFrame) -> list[str]:
-        folder = f"write_id=w{uuid4().hex}"
+        folder = WRITE_PREFIX + uuid4().hex
         path = f"{self.root}/{table}/{folder}"
         partition_by = self.partition_column(table)
         rows.to(self._schema(table)).write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
@@ -143,10 +153,23 @@ class Warehouse(WarehouseState):
         if published:
             self.manifest = json.loads(files.read_text(self.spark, f"{folder}/{max(published)}"))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no current table refers to."""
+        unused = []
+        for table in files.list_folder(self.spark, self.root):
+            base = f"{self.root}/{table}"
+            current = set(self._entries[table]["folders"]) if table in self else set()
+            for write in files.list_folder(self.spark, base):
+                if write.startswith(WRITE_PREFIX) and write not in current:
+                    parts = {f"{write}/{part}" for part in files.list_folder(self.spark, f"{base}/{write}")}
+                    spare = parts - current if parts & current else [write]
+                    unused += [f"{base}/{folder}" for folder in spare]
+        return sorted(unused)
+
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """Publish all that the ``with`` block writes to the draft, or nothing if the block fails."""
-        draft = Draft(self.spark, self.root, deepcopy(self.manifest))
+        draft = Draft(self)
         yield draft
         if draft.manifest != self.manifest:
             self._publish({**draft.manifest, "version": draft.manifest["version"] + 1})

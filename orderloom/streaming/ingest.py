@@ -13,7 +13,7 @@ from orderloom.operators.partitions import (
     partition_name,
     with_order_month,
 )
-from orderloom.operators.rules import accepted, judge_rows, rejected
+from orderloom.operators.rules import accepted, screen_rows, rejected
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Folder, Target, open_tables, open_target
 from orderloom.sources.warehouse import Draft
@@ -29,18 +29,18 @@ def _receipts(messages: DataFrame) -> DataFrame:
     return messages.select("feed_id", "received_at")
 
 
-def _routed(judged: DataFrame) -> DataFrame:
-    return with_order_month(accepted(judged), SEASON_MONTHS)
+def _routed(screened: DataFrame) -> DataFrame:
+    return with_order_month(accepted(screened), SEASON_MONTHS)
 
 
 def _land(draft: Draft, batch: DataFrame) -> None:
     span = arrival_span(batch)
     if span is None:
         return
-    with staged(draft.spark, not_yet_logged(draft, RECEIPTS, batch, span)) as judged:
-        draft.append(LANDED, arrange_for_write(_routed(judged), ORDER_MONTH))
-        draft.append(QUARANTINE, rejected(judged))
-        append_to_log(draft, RECEIPTS, _receipts(judged))
+    with staged(draft.spark, not_yet_logged(draft, RECEIPTS, batch, span)) as screened:
+        draft.append(LANDED, arrange_for_write(_routed(screened), ORDER_MONTH))
+        draft.append(QUARANTINE, rejected(screened))
+        append_to_log(draft, RECEIPTS, _receipts(screened))
 
 
 def stream_ingest_order_items(
@@ -52,12 +52,12 @@ def stream_ingest_order_items(
     """
     warehouse = open_target(spark, target)
     parents = {"product": open_tables(spark, source)["product"]}
-    judged = judge_rows(read_stream(spark, source, LINE_FEED, pace), LINE, parents, exempt=[LINE.id_column])
+    screened = screen_rows(read_stream(spark, source, LINE_FEED, pace), LINE, parents, exempt=[LINE.id_column])
     with warehouse.change() as draft:
-        draft.create(LANDED, _routed(judged).schema, ORDER_MONTH)
-        draft.create(QUARANTINE, judged.schema)
-        draft.create(RECEIPTS, with_arrival_month(_receipts(judged)).schema, ARRIVAL_MONTH)
-    run_stream(judged, warehouse, "line_ingest", _land, pace)
+        draft.create(LANDED, _routed(screened).schema, ORDER_MONTH)
+        draft.create(QUARANTINE, screened.schema)
+        draft.create(RECEIPTS, with_arrival_month(_receipts(screened)).schema, ARRIVAL_MONTH)
+    run_stream(screened, warehouse, "line_ingest", _land, pace)
 
     written = [
         warehouse[LANDED].withColumn("destination", partition_name(LINE.name)),

@@ -40,8 +40,13 @@ def _add_batch(draft: Draft, lines: DataFrame, source: Folder) -> None:
         newcomers = orders.where(F.col("order_count") == 1).withColumn(ORDER_MONTH, month_of("order_date"))
         draft.append(COUNTED_ORDERS, arrange_for_write(newcomers, ORDER_MONTH, ["order_date"]))
 
-        gains = orders.select(day_of("order_date"), "order_count", "quantity", from_cents("cents"), month_of("order_date"))
-        gains = gains.toDF("report_date", *FIGURES, ORDER_MONTH)
+        gains = orders.select(
+            day_of("order_date").alias("report_date"),
+            "order_count",
+            F.col("quantity").alias("units_sold"),
+            from_cents("cents").alias("revenue"),
+            month_of("order_date").alias(ORDER_MONTH),
+        )
         months = partitions_of(gains, ORDER_MONTH)
         stored = draft[DAILY_REVENUE].where(in_partitions(ORDER_MONTH, months))
         days = union_all([stored, gains]).groupBy(ORDER_MONTH, "report_date")

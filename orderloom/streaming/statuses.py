@@ -74,7 +74,7 @@ def _advance_clock(draft: Draft, orders: DataFrame) -> datetime | None:
 
 
 def _update_alerts(draft: Draft, orders: DataFrame) -> None:
-    """Judge the touched orders, and the silent ones whose deadline was still ahead, against the clock."""
+    """Check the touched orders, and the silent ones whose deadline was still ahead, against the clock."""
     clock = _advance_clock(draft, orders)
     if clock is None:
         return

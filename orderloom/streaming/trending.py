@@ -15,7 +15,9 @@ from orderloom.sources.warehouse import Draft
 from orderloom.streaming.runner import CATCH_UP, Pace, first_per_key, read_stream, run_stream
 
 RANKING = "trending_product"
-RANKING_COLUMNS = "window_start timestamp_ntz, product_id long, quantity_sold long, rank_in_window int, window_month date"
+RANKING_COLUMNS = (
+    "window_start timestamp_ntz, product_id long, quantity_sold long, rank_in_window int, window_month date"
+)
 WINDOW_MONTH = "window_month"
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"

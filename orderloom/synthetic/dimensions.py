@@ -151,7 +151,7 @@ def _default_tree(spark: SparkSession) -> DataFrame:
 def generate_categories(spark: SparkSession, source: Source, *, seed: int = SEED, today: date = TODAY) -> DataFrame:
     """The source's category tree, or the standard one, under new ids with the roots first.
 
-    A category whose parent is unknown becomes a root.
+    A category whose parent is unknown becomes a root, and a name that is too long for the column is shortened.
     """
     tables = open_tables(spark, source)
     tree = tables[CATEGORY.name] if CATEGORY.name in tables else _default_tree(spark)
@@ -163,7 +163,7 @@ def generate_categories(spark: SparkSession, source: Source, *, seed: int = SEED
     return as_table(
         renumbered.join(new_parents, "old_parent", "left"),
         CATEGORY,
-        category_name=F.col("name"),
+        category_name=F.left("name", F.lit(CATEGORY.field("category_name").max_length)),
         created_at=Dice(seed, CATEGORY.name, "category_id").time("created", year_start(today), today),
     )
 

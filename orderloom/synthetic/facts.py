@@ -15,7 +15,7 @@ from orderloom.loading.totals import with_totals_from_lines
 from orderloom.model.business import MAX_GENERATED_LINES, SEASON_END, SEASON_START
 from orderloom.model.tables import LINE, ORDER
 from orderloom.operators.ordered import Numbered, number_rows
-from orderloom.operators.rules import REJECT_REASON, judge_rows
+from orderloom.operators.rules import REJECT_REASON, screen_rows
 from orderloom.operators.sales_lines import ORDER_KEY
 from orderloom.quality.readiness import priced_products, require_priced_products, require_rows
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
@@ -105,7 +105,7 @@ def audit_generated_facts(facts: Tables, dimensions: Tables) -> DataFrame:
     prices = priced_products(dimensions).select("product_id", "price")
     is_bad_line = F.col(REJECT_REASON).isNotNull() | ~F.col("unit_price").eqNullSafe(F.col("price"))
     baskets = (
-        judge_rows(facts[LINE.name], LINE, {})
+        screen_rows(facts[LINE.name], LINE, {})
         .join(prices, "product_id", "left")
         .groupBy(ORDER_KEY)
         .agg(
@@ -124,7 +124,7 @@ def audit_generated_facts(facts: Tables, dimensions: Tables) -> DataFrame:
         & ~F.col("has_bad_line")
     )
     return (
-        judge_rows(facts[ORDER.name], ORDER, dimensions)
+        screen_rows(facts[ORDER.name], ORDER, dimensions)
         .join(baskets, ORDER_KEY, "full")
         .groupBy(month_of("order_date").alias("month_start"))
         .agg(

@@ -7,6 +7,7 @@ from orderloom.functions.dates import month_of
 from orderloom.functions.draws import Dice
 from orderloom.model.tables import CUSTOMER, LINE, ORDER, PRODUCT
 from orderloom.reports.sales import ORDER_LISTING
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, Target, open_tables, open_target
 from orderloom.synthetic.settings import SEED
 
@@ -27,7 +28,7 @@ def stratified_orders(orders: DataFrame, share: float, seed: int) -> DataFrame:
     lots = Window.partitionBy(stratum)
     quota = F.greatest(F.round(F.sum("count").over(lots) * share), F.lit(1))
     in_earlier_lots = F.sum("count").over(lots.orderBy("_lot")) - F.col("count")
-    winning_lots = (
+    winning_lots = materialize(
         ticketed.groupBy(*stratum, "_lot")
         .count()
         .select(*stratum, "_lot", (quota - in_earlier_lots).alias("_places_left"))

@@ -11,7 +11,7 @@ from orderloom.loading.bulk import reset_dimensions
 from orderloom.model.declarations import Table
 from orderloom.model.tables import CATEGORY, DIMENSION_TIERS, DIMENSIONS
 from orderloom.operators.frames import union_all, union_labelled
-from orderloom.operators.rules import REJECT_REASON, judge_rows
+from orderloom.operators.rules import REJECT_REASON, screen_rows
 from orderloom.quality.constraints import count_repeated_keys
 from orderloom.quality.readiness import input_readiness
 from orderloom.session import run_concurrently
@@ -62,13 +62,15 @@ def _expectations(today: date) -> dict[str, Column]:
 def audit_seeded_table(tables: Tables, table: Table, expectation: Column) -> DataFrame:
     """``row_count``, ``min_id``, ``max_id``, and ``bad_rows``: those that break a rule or repeat a key."""
     rows = tables[table.name]
-    own = judge_rows(rows, table, tables).agg(
+    own = screen_rows(rows, table, tables).agg(
         F.count("*").alias("row_count"),
         F.min(table.id_column).alias("min_id"),
         F.max(table.id_column).alias("max_id"),
         F.count_if(F.col(REJECT_REASON).isNotNull() | ~expectation).alias("bad_rows"),
     )
-    repeats = [count_repeated_keys(rows, key.columns).select("surplus_rows").toDF("bad_rows") for key in table.unique_keys]
+    repeats = [
+        count_repeated_keys(rows, key.columns).selectExpr("surplus_rows AS bad_rows") for key in table.unique_keys
+    ]
     return union_all([own, *repeats]).agg(*[F.sum(column).alias(column) for column in own.columns])
 
 

@@ -7,8 +7,6 @@ from orderloom.session import build_session
 from tests.support.shop import corner_shop, write_shop
 from tests.support.unruly import UnrulyShop
 
-pytest.register_assert_rewrite("tests.support.checks")
-
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",

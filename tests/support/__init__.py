@@ -1 +1,5 @@
 """Made-up data and assertions that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.checks")

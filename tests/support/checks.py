@@ -26,6 +26,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, sql: str) -> list[tuple]:
+    return duck(folder).sql(sql).fetchall()
+
+
 def _in_order(rows: list[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
@@ -42,7 +46,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
     expected = duck(folder).sql(sql_definition(name))
     types = [str(kind).lower() for kind in expected.types]
-    assert result.dtypes == [(column, _SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
+    assert result.dtypes == list(zip(expected.columns, [_SPARK_TYPE_NAMES.get(kind, kind) for kind in types]))
     assert_same_rows(result.collect(), expected.fetchall())
 
 

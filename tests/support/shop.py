@@ -109,13 +109,3 @@ def corner_shop() -> dict[str, list[dict]]:
             for product_id, quantity in basket.items()
         ],
     }
-
-
-def basket_shop(baskets: list[list[int]]) -> dict[str, list[dict]]:
-    """One paid order, of a customer of its own, for each list of product ids."""
-    numbered = list(enumerate(baskets, 1))
-    return {
-        "product": [{"product_id": product} for product in sorted(set().union(*baskets))],
-        "shop_order": [{"customer_id": number} for number, _ in numbered],
-        "order_item": [{"order_id": number, "product_id": product} for number, basket in numbered for product in basket],
-    }

@@ -25,8 +25,10 @@ EDGE_TIMES = [
     datetime(1969, 12, 31, 23),
     datetime(2052, 2, 29),
 ]
-BAD_NUMBERS = ["", " 1", "1\n", "1e2", "+1", ".5", "1.", "١٢", "-5", "0", "2.5", "0.004", "9.95", "9999999999.995", None]
-BAD_TIMES = ["2025-02-30 00:00:00", "2025-03-09 02:30:00", "2025-01-01T00:00:00", "2025-01-01 24:00:00", "2025-01-01", None]
+BAD_NUMBERS = ["", " 1", "1\n", "1e2", "+1", ".5", "1.", "١٢"]
+BAD_NUMBERS += ["-5", "0", "2.5", "0.004", "9.95", "9999999999.995", None]
+BAD_TIMES = ["2025-02-30 00:00:00", "2025-03-09 02:30:00", "2025-01-01T00:00:00"]
+BAD_TIMES += ["2025-01-01 24:00:00", "2025-01-01", None]
 BAD_PAYLOADS = [None, "", "[]", "null", "{}", "{'price': '1'}", product_payload()[:-1], product_payload() + " x"]
 UNKNOWN_ID = 777_777
 
@@ -65,14 +67,26 @@ class UnrulyShop:
         starts = [date(2025, 1, 1) + timedelta(days=12 * number) for number in range(12)]
         return {
             "brand": [
-                {"brand_id": key, "brand_name": self.name() if key else "x" * 101, "country": self.mostly("A", None, odds=2)}
+                {
+                    "brand_id": key,
+                    "brand_name": self.name() if key else "x" * 101,
+                    "country": self.mostly("A", None, odds=2),
+                }
                 for key in self.ids["brand"]
             ],
             "category": [
-                {"category_id": key, "category_name": self.name(), "parent_category_id": parent, "level": 3 if key == 5 else 2}
+                {
+                    "category_id": key,
+                    "category_name": self.name(),
+                    "parent_category_id": parent,
+                    "level": 3 if key == 5 else 2,
+                }
                 for key, parent in parents.items()
             ],
-            "seller": [{"seller_id": key, "seller_name": self.name(), "rating": 5 if key else "5.1"} for key in self.ids["seller"]],
+            "seller": [
+                {"seller_id": key, "seller_name": self.name(), "rating": 5 if key else "5.1"}
+                for key in self.ids["seller"]
+            ],
             "shop_customer": [self.customer(number, key) for number, key in enumerate(self.ids["customer"])],
             "product": [self.product(key) for key in self.ids["product"]],
             "promotion": [
@@ -93,10 +107,11 @@ class UnrulyShop:
     def customer(self, number: int, key: int) -> dict:
         """Emails pair each account with one neighbour and phones with the other, which makes chains."""
         email, phone = f"person{number // 2}@shop.example", f"{(number + 1) // 2:04d}"
+        variant = f" {email.upper()}" if number % 2 else email
         return {
             "customer_id": key,
             "customer_name": self.name(),
-            "email": self.mostly(f" {email.upper()}" if number % 2 else email, email, "", "  ", "É@x.example", "é@x.example"),
+            "email": self.mostly(variant, email, "", "  ", "É@x.example", "é@x.example"),
             "phone": "555" if number > 60 else self.mostly(f"({phone})" if number % 2 else phone, None, "", "00-00"),
             "country": self.mostly("A", "B", "x" * 51),
             "is_active": self.one_in(2),
@@ -116,7 +131,8 @@ class UnrulyShop:
 
     def line(self, order: dict, product_id: int, quantity: int) -> dict:
         price = self.mostly(self.price(), 0, Decimal("-2.50"), odds=30)
-        order_date = order["order_date"] + self.mostly(timedelta(), timedelta(microseconds=1), timedelta(days=-1), odds=30)
+        drift = self.mostly(timedelta(), timedelta(microseconds=1), timedelta(days=-1), odds=30)
+        order_date = order["order_date"] + drift
         return {
             "order_id": order["order_id"],
             "product_id": product_id,
@@ -171,13 +187,19 @@ class UnrulyShop:
 
     def line_message(self, orders: list[dict]) -> dict:
         line = self.line(orders[0] if self.one_in(3) else self.random.choice(orders), self.some_id("product"), 2)
-        line["order_item_id"] = self.random.choice([None, self.random.randrange(9000, 9200), self.mostly(2**36, 5, odds=2)])
-        return {**line, "quantity": self.mostly(2, 0, 2**31 - 1), "order_id": self.mostly(line["order_id"], -99, odds=30)}
+        ids = [None, self.random.randrange(9000, 9200), self.mostly(2**36, 5, odds=2)]
+        return {
+            **line,
+            "order_item_id": self.random.choice(ids),
+            "quantity": self.mostly(2, 0, 2**31 - 1),
+            "order_id": self.mostly(line["order_id"], -99, odds=30),
+        }
 
     def product_message(self) -> dict:
         flaws = [{name: self.random.choice(BAD_NUMBERS)} for name in ("price", "discount_price", "stock_qty", "rating")]
         flaws += [{"created_at": self.random.choice(BAD_TIMES)}, {"note": "ignored"}]
-        flaws += [{"product_name": "🛒" * self.random.choice([200, 201])}, {"is_active": self.random.choice(["FALSE", "1", None])}]
+        flaws += [{"product_name": "🛒" * self.random.choice([200, 201])}]
+        flaws += [{"is_active": self.random.choice(["FALSE", "1", None])}]
         payload = product_payload(**{"price": str(self.price()), **self.mostly({}, *flaws, odds=2)})
         return {
             "target_table": self.mostly("product", "Product"),
@@ -189,7 +211,8 @@ class UnrulyShop:
     def customer_message(self) -> dict:
         flaws = [{"is_active": None}, {"is_active": "False"}, {"phone": ""}, {"phone": "1" * 21}, {"phone": None}]
         flaws += [{"join_date": "2025-6-1"}, {"country": None}, {"created_at": self.random.choice(BAD_TIMES)}]
-        payload = customer_payload(f"person{self.random.randrange(35, 110)}@shop.example", **self.mostly({}, *flaws, odds=2))
+        email = f"person{self.random.randrange(35, 110)}@shop.example"
+        payload = customer_payload(email, **self.mostly({}, *flaws, odds=2))
         ids = dict.fromkeys(["product_id", "category_id", "brand_id", "seller_id"])
         return {"target_table": "customer", **ids, "payload": self.mostly(payload, *BAD_PAYLOADS)}
 
@@ -198,9 +221,10 @@ class UnrulyShop:
         changing = stored["shop_order"][10:70]
         changing += [{**order, "order_id": order["order_id"] + 10_000} for order in changing]
         dimension_messages = [self.customer_message() if self.one_in(3) else self.product_message() for _ in range(500)]
+        line_columns = list(stored["order_item"][0])
         return {
             **stored,
             "order_feed": self.deliver([self.order_message(changing) for _ in range(400)], list(changing[0])),
-            "order_item_feed": self.deliver([self.line_message(changing) for _ in range(400)], list(stored["order_item"][0])),
+            "order_item_feed": self.deliver([self.line_message(changing) for _ in range(400)], line_columns),
             "dimension_feed": self.deliver(dimension_messages, ["target_table", "product_id", "brand_id"]),
         }

@@ -3,6 +3,7 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -11,7 +12,7 @@ from orderloom.definitions import sql_definition
 from orderloom.operators.network import Network
 from orderloom.session import run_concurrently
 from tests.support import brute_force
-from tests.support.checks import assert_same_rows, contents, duck
+from tests.support.checks import assert_same_rows, contents, fetch
 
 REVENUE_LINES = f"({sql_definition('revenue_lines')})"
 
@@ -23,7 +24,7 @@ def on_each_export(spark, medium_export, unruly_export, unopened_export):
     def run(job):
         folders = [medium_export, unruly_export, unopened_export]
         results = run_concurrently(spark, lambda folder: job(spark, folder).collect(), folders)
-        return [(rows, lambda sql, folder=folder: duck(folder).sql(sql).fetchall()) for rows, folder in zip(results, folders)]
+        return [(rows, partial(fetch, folder)) for rows, folder in zip(results, folders)]
 
     return run
 

@@ -11,7 +11,7 @@ from orderloom.layout.clustering import SortKey, count_overlapping_files
 from orderloom.layout.monthly import append_by_month
 from orderloom.sources.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
-from tests.support.checks import contents, duck, killed_at_publish, text
+from tests.support.checks import contents, fetch, killed_at_publish, text
 
 
 def test_a_migration_keeps_every_row_reports_orphans_and_can_be_rerun(spark, unruly_export, target):
@@ -69,7 +69,7 @@ def test_clustered_copies_hold_everything_in_files_that_do_not_overlap(spark, un
         ("shop_order", "(status, order_date)", "total_amount"),
         ("product", "product_id", "price"),
     ]:
-        [totals] = duck(unruly_export).sql(f"SELECT count(*), count(DISTINCT {key}), sum({amount}) FROM {table}").fetchall()
+        [totals] = fetch(unruly_export, f"SELECT count(*), count(DISTINCT {key}), sum({amount}) FROM {table}")
         assert described[table] == (*totals, 4, 0)
 
 
@@ -86,6 +86,16 @@ def test_clustering_follows_the_given_directions(spark, unruly_export, target):
 def test_overlapping_files_are_counted_in_pairs(spark, descending):
     random = Random(6)
     files = [[random.randrange(6) for _ in range(random.randint(1, 3))] for _ in range(25)]
-    rows = spark.createDataFrame([(str(n), key) for n, keys in enumerate(files) for key in keys], "file string, key int")
+    keyed = [(str(number), key) for number, keys in enumerate(files) for key in keys]
+    rows = spark.createDataFrame(keyed, "file string, key int")
     expected = sum(min(a) < max(b) and min(b) < max(a) for a, b in combinations(files, 2))
     assert text(count_overlapping_files(rows, [SortKey("key", descending)])) == [f"25 {expected}"]
+
+
+def test_superseded_folders_are_those_that_no_table_reads(spark, corner_export, target):
+    layout.migrate_to_monthly_partitions(spark, corner_export, target)
+    assert layout.superseded_folders(spark, target).isEmpty()
+    migrated = Warehouse(spark, target)
+    layout.split_default_partition(spark, corner_export, target)
+    old_defaults = [migrated.partition_folders(table)[None][0] for table in ("order_item", "shop_order")]
+    assert contents(layout.superseded_folders(spark, target)) == old_defaults

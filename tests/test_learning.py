@@ -1,4 +1,4 @@
-"""The models, judged on a month that they have not seen and on small cases with a known answer."""
+"""The models, tested on a month that they have not seen and on small cases with a known answer."""
 
 from collections import ChainMap, Counter, defaultdict
 from datetime import date, timedelta
@@ -131,7 +131,7 @@ def test_segments_are_tight_and_numbered_by_spend(spark, medium_export):
     assert_same_rows(result.drop("segment").collect(), summaries.fetchall())
 
     customers = result.toPandas()
-    raw = np.column_stack([customers.recency_days, np.log(customers.order_count), np.log(customers.spend.astype(float))])
+    raw = np.column_stack([customers.recency_days, np.log(customers[["order_count", "spend"]].astype(float))])
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     means = np.array([points[customers.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -148,7 +148,9 @@ def test_anomalies_are_the_planted_days_and_not_the_trend_or_the_weekends(spark,
         busy_seller = {date(2025, 3, 8): 0, date(2025, 4, 15): 3 * usual}.get(day, usual)
         for product in [1] * busy_seller + [2] * (number % 17 == 0):
             orders.append({"order_date": str(day)})
-            lines.append({**orders[-1], "order_id": len(orders), "product_id": product, "subtotal": random.randint(5, 15)})
+            subtotal = random.randint(5, 15)
+            lines.append({**orders[-1], "order_id": len(orders), "product_id": product, "subtotal": subtotal})
     source = export(product=[{"seller_id": 1}, {"seller_id": 2}], shop_order=orders, order_item=lines)
     flagged = learning.detect_seller_revenue_anomalies(spark, source).dropna()
-    assert contents(flagged.select("seller_id", "report_date", "anomaly")) == ["1 2025-03-08 drop", "1 2025-04-15 spike"]
+    expected = ["1 2025-03-08 drop", "1 2025-04-15 spike"]
+    assert contents(flagged.select("seller_id", "report_date", "anomaly")) == expected

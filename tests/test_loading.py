@@ -25,7 +25,7 @@ def everything_in(spark, target):
         (loading.register_customers, 2),
     ],
 )
-def test_a_feed_load_survives_a_stop_and_repeating_it_changes_nothing(spark, unruly_export, target, job, last_publication):
+def test_a_feed_load_survives_a_stop_and_a_repeat(spark, unruly_export, target, job, last_publication):
     with killed_at_publish(last_publication):
         job(spark, unruly_export, target)
     job(spark, unruly_export, target)

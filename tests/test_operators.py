@@ -89,7 +89,7 @@ def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
 
 def test_heavy_hitter_estimates_stay_within_their_bound(spark):
     session, random, counters = spark.newSession(), Random(5), 20
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     rows = [(step % 2, 2**60 + int(random.paretovariate(0.4)) % 900, random.randint(1, 9)) for step in range(6000)]
     frame = session.createDataFrame(rows, "group long, item long, weight long").repartition(3)
     estimates = {(group, item): weight for group, item, weight in heavy_hitter_summary(frame, counters).collect()}

@@ -5,9 +5,7 @@ import pytest
 from orderloom import reports
 from orderloom.errors import SnapshotExists
 from orderloom.reports.refresh import MONTHLY_REVENUE
-from orderloom.reports.snapshots import append_snapshot
 from orderloom.reports.sql_functions import call_report, register_report_functions
-from orderloom.sources.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
 from tests.support.checks import contents, text
 from tests.support.shop import corner_shop, rows_of
@@ -32,7 +30,7 @@ TIED_LEADERS = ["1 1 4 40.00 1", "1 2 4 40.00 1"]
         (reports.monthly_revenue_report, {"category_id": 1}, ["2025-01-01 1 4 40.00"]),
         (reports.monthly_revenue_report, {"customer_id": 2, "seller_id": 2}, ["2025-02-01 1 2 10.02"]),
         (reports.monthly_revenue_report, {"from_date": None}, []),
-        (reports.monthly_revenue_report, {"from_date": date(2025, 3, 1), "to_date": date.max}, ["2025-06-01 1 2 107.00"]),
+        (reports.daily_revenue_report, {"to_date": date.max}, ["2025-06-01 1 2 107.00"]),
         (reports.daily_revenue_report, dict.fromkeys(SEASON, date(2025, 1, 31)), ["2025-01-31 1 5 45.01"]),
         (reports.seller_performance_report, {}, ["1 2 2 2 8 80.00 40.00", "2 2 2 2 3 15.03 7.52"]),
         (reports.top_products_per_brand, {"top_n": 0}, TIED_LEADERS),
@@ -76,10 +74,14 @@ def test_sql_functions_agree_with_the_python_reports(spark, unruly_export, repor
 
 def test_a_snapshot_defaults_to_one_reading_of_the_clock(spark, corner_export, target):
     before = datetime.now()
-    january, february = reports.snapshot_monthly_revenue(spark, corner_export, target, capture_times=[]).collect()
+    january, february = reports.take_revenue_snapshot(spark, corner_export, target).collect()
     assert before <= january.snapshot_at == february.snapshot_at <= datetime.now()
-    with pytest.raises(SnapshotExists), Warehouse(spark, target).change() as draft:
-        append_snapshot(draft, open_tables(spark, corner_export), january.snapshot_at)
+    with pytest.raises(SnapshotExists):
+        reports.take_revenue_snapshot(spark, corner_export, target, snapshot_at=january.snapshot_at)
+
+    reports.take_revenue_snapshot(spark, corner_export, target, to_date=date(2025, 1, 31))
+    newest_first = reports.read_snapshots(spark, target).select("month_start", "revenue_change")
+    assert text(newest_first) == ["2025-01-01 0.00", "2025-01-01 None", "2025-02-01 None"]
 
 
 def test_a_refresh_rewrites_only_restated_months_and_ignores_older_messages(spark, export, target):

@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -10,6 +11,7 @@ from orderloom.errors import ConcurrentChange, NoSharedFolder
 from orderloom.model.tables import BRAND
 from orderloom.session import RUNTIME_DEFAULTS
 from orderloom.sources.csv_files import read_csv
+from orderloom.sources.jdbc import JdbcDatabase
 from orderloom.sources.scratch import shared_folder, staged
 from orderloom.sources.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
@@ -102,3 +104,12 @@ def test_csv_that_does_not_fit_the_schema_fails(spark, tmp_path, lines):
 def test_csv_tells_null_from_empty_text(spark, tmp_path):
     (tmp_path / "part.csv").write_text(f'{HEADER}\n1,"",,2025-01-01 00:00:00.5\n')
     assert text(read_csv(spark, str(tmp_path), BRAND)) == ["1  None 2025-01-01 00:00:00.500000"]
+
+
+def test_a_database_table_is_read_in_ranges_of_its_id_and_given_its_declared_types(spark):
+    # No database runs in the tests: the reader is a stand-in that answers the two requests.
+    session, url = Mock(), "jdbc:postgresql://db.example/shop"
+    session.read.jdbc.side_effect = [spark.sql("SELECT 5, 900"), spark.sql("SELECT 'PAID' AS status, 5 AS order_id")]
+    orders = JdbcDatabase(session, url, connections=4)["shop_order"]
+    assert session.read.jdbc.call_args.args == (url, '"order"', "order_id", 5, 900, 4)
+    assert orders.dtypes == [("order_id", "bigint"), ("status", "string")]

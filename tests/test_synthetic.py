@@ -55,7 +55,8 @@ def test_products(spark, unruly_export, unruly_tables):
     assert all(Decimal("0.7") * row.price <= row.discount_price <= row.price for row in products)
     assert_even([row.stock_qty for row in products], range(501))
     assert_even([row.rating * 10 for row in products], range(30, 51))
-    assert_even([(row.created_at.year, row.is_active) for row in products], [(y, a) for y in (2022, 2023, 2024) for a in (0, 1)])
+    years_and_flags = [(year, active) for year in (2022, 2023, 2024) for active in (False, True)]
+    assert_even([(row.created_at.year, row.is_active) for row in products], years_and_flags)
 
 
 def test_promotion_pairs_are_distinct_up_to_the_last_possible_one(spark, unruly_export, unruly_tables):
