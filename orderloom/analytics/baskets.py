@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
-from orderloom.operators.frames import union_all
+from orderloom.operators.itemsets import frequent_sets
 from orderloom.operators.network import Network
 from orderloom.operators.overlap import Overlap, lower_item_first, overlapping_pairs
 from orderloom.operators.sales_lines import revenue_lines
@@ -73,39 +73,9 @@ def similar_products_by_buyers(
     )
 
 
-def _longer_candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each frequent set with each ``item`` that could follow it.
-
-    The item must pair with the set's last one, and the longer set must be frequent without its first.
-    """
-    followers = pairs.select("item_a", "item_b").toDF("last", "item")
-    longer = frequent.select("items", F.element_at("items", -1).alias("last")).join(followers, "last")
-    tail = F.array_append(F.slice("items", 2, F.size("items")), F.col("item"))
-    frequent_tails = frequent.select(F.col("items").alias("tail"))
-    return longer.withColumn("tail", tail).join(frequent_tails, "tail", "left_semi").select("items", "item")
-
-
 def frequent_product_sets(spark: SparkSession, source: Source, *, min_orders: int = 20) -> DataFrame:
-    """All sets of two or more products that at least ``min_orders`` baskets hold, as bundle candidates.
-
-    Sets grow by one product at a time, rarest first, and each carries only the baskets that hold it
-    (Zaki, "Scalable Algorithms for Association Mining", 2000). No basket is gathered or expanded into its
-    subsets, so the work follows the size of the result and not that of the largest basket.
-    """
-    baskets = products_by(open_tables(spark, source), "order_id")
-    pairs = materialize(overlapping_pairs(baskets, Overlap(min_shared=min_orders)))
-
-    def grow(holders: DataFrame, candidates: DataFrame) -> DataFrame:
-        grown = holders.join(candidates, "items").join(baskets, ["group", "item"], "left_semi")
-        return grown.select(F.array_append("items", F.col("item")).alias("items"), "group")
-
-    singles = baskets.select(F.array("item").alias("items"), "group")
-    holders = grow(singles, pairs.select(F.array("item_a"), "item_b").toDF("items", "item"))
-    levels = [pairs.select(F.array("item_a", "item_b"), "shared").toDF("items", "count")]
-    while not (candidates := materialize(_longer_candidates(levels[-1], pairs))).isEmpty():
-        holders = materialize(grow(holders, candidates))
-        levels.append(holders.groupBy("items").count().where(F.col("count") >= min_orders))
-    return union_all(levels).select(
+    """All sets of two or more products that at least ``min_orders`` baskets hold, as bundle candidates."""
+    return frequent_sets(products_by(open_tables(spark, source), "order_id"), min_orders).select(
         F.sort_array("items").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("count").alias("order_count"),

@@ -41,7 +41,7 @@ def _quintile_scores(customers: DataFrame, merits: dict[str, Column]) -> dict[st
     """
     values = customers.select([money(merit).alias(name) for name, merit in merits.items()])
     frequencies = values.unpivot([], list(merits), "name", "merit").groupBy("name", "merit").count()
-    ranked = OrderedRows.sort(frequencies, ["merit"], ["name"]).scan(running_sum={"reached": F.col("count")}).rows
+    ranked = OrderedRows.sort(frequencies, ["merit"], ["name"]).with_running_sum("reached", F.col("count")).rows
     fifths = F.call_function("div", (F.col("reached") - F.col("count")) * TOP_SCORE, F.lit(max(customers.count(), 1)))
     scores = {name: F.lit(1) for name in merits}
     for name, score, lowest in sorted(ranked.groupBy("name", fifths + 1).agg(F.min("merit")).collect()):

@@ -15,16 +15,15 @@ MOVE = ["from_status", "to_status"]
 def status_changes(order_feed: DataFrame) -> OrderedRows:
     """Each order's messages in the order of their changes, without those that repeat the status before."""
     messages = OrderedRows.sort(status_messages(order_feed).distinct(), CHANGE_ORDER, ["order_id"])
-    compared = messages.scan(previous={"status_before": F.col("status")})
+    compared = messages.with_previous("status_before", F.col("status"))
     return compared.where(~F.col("status").eqNullSafe(F.col("status_before")))
 
 
 def order_status_history(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Write each order's status periods, which neither overlap nor leave gaps, as a history table."""
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
-    periods = status_changes(tables["order_feed"]).scan(
-        running_sum={"version": F.lit(1)}, following={"valid_to": F.col("changed_at")}
-    )
+    changes = status_changes(tables["order_feed"])
+    periods = changes.with_running_sum("version", F.lit(1)).with_following("valid_to", F.col("changed_at"))
     history = periods.rows.select(
         "order_id",
         F.col("version").cast("int"),
@@ -45,7 +44,7 @@ def status_transition_times(spark: SparkSession, source: Source) -> DataFrame:
     """
     changes = status_changes(open_tables(spark, source)["order_feed"])
     moves = materialize(
-        changes.scan(following={"next": F.struct("status", "changed_at")})
+        changes.with_following("next", F.struct("status", "changed_at"))
         .rows.where(F.col("next").isNotNull())
         .select(
             "order_id",
@@ -64,7 +63,7 @@ def status_transition_times(spark: SparkSession, source: Source) -> DataFrame:
 
     # Six statuses make at most thirty moves, so their totals are safe to broadcast.
     return (
-        durations.scan(running_sum={"reached": F.col("count")})
+        durations.with_running_sum("reached", F.col("count"))
         .rows.join(F.broadcast(totals), MOVE)
         .groupBy(totals.columns)
         .agg(

@@ -27,7 +27,8 @@ def product_revenue_concentration(spark: SparkSession, source: Source) -> DataFr
     total = best_first.rows.agg(F.sum("revenue")).scalar()
     ahead = F.col("running") - F.col("revenue")
     classes = [F.when(ahead * 100 < total * percent, name) for name, percent in REVENUE_CLASSES.items()]
-    return best_first.scan(running_sum={"revenue_rank": F.lit(1), "running": F.col("revenue")}).rows.select(
+    ranked = best_first.with_running_sum("revenue_rank", F.lit(1)).with_running_sum("running", F.col("revenue"))
+    return ranked.rows.select(
         "product_id",
         "revenue",
         "revenue_rank",

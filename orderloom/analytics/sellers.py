@@ -19,7 +19,10 @@ CUSTOMER_SPAN_DAYS = 28
 def seller_monthly_growth(
     spark: SparkSession, source: Source, *, start: date = SEASON_START, end: date = SEASON_END
 ) -> DataFrame:
-    """Each selling seller's revenue, growth, running total and rank in every month of a period."""
+    """Each selling seller's revenue, growth, running total and rank in every month of a period.
+
+    Lines are first summed to one row per seller and month, which is all that the list and windows here see.
+    """
     lines = revenue_lines(open_tables(spark, source), start, end)
     monthly = sum_lines(lines, "seller_id", month_of("order_date").alias("month"))
     over_time = Window.partitionBy("seller_id").orderBy("month_start")

@@ -1,7 +1,4 @@
-"""Merging the small files that repeated appends leave in a partition."""
-
-from dataclasses import dataclass
-from math import ceil
+"""Housekeeping of a warehouse's files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +7,15 @@ from orderloom.functions.money import money_sum
 from orderloom.layout.monthly import LOOKUP_ORDER
 from orderloom.model.tables import CONTROL_AMOUNTS
 from orderloom.operators.frames import literal_rows
-from orderloom.operators.partitions import ORDER_MONTH, in_partitions, partition_name
-from orderloom.session import run_concurrently
-from orderloom.sources import files
+from orderloom.operators.partitions import ORDER_MONTH, partition_name
+from orderloom.operators.small_files import TARGET_FILE_BYTES, Footprint, measure_folders, merge_small_files
 from orderloom.sources.tables import Folder, open_target
 from orderloom.sources.warehouse import Partition, Warehouse
 
-TARGET_FILE_BYTES = 128 * 1024**2
-
-
-@dataclass(frozen=True)
-class Footprint:
-    files: int
-    bytes: int
-
-    def files_needed(self, file_bytes: float) -> int:
-        return max(1, ceil(self.bytes / file_bytes))
 
-
-def measure_partitions(warehouse: Warehouse, table: str) -> dict[Partition, Footprint]:
-    footprints = {}
-    for partition, folders in warehouse.partition_folders(table).items():
-        sizes = [size for folder in folders for size in files.list_folder(warehouse.spark, folder).values()]
-        footprints[partition] = Footprint(len(sizes), sum(sizes))
-    return footprints
+def _measure_partitions(warehouse: Warehouse, table: str) -> dict[Partition, Footprint]:
+    partitions = measure_folders(warehouse, table)
+    return {partition: Footprint.total(folders.values()) for partition, folders in partitions.items()}
 
 
 def compact_order_partitions(
@@ -43,33 +25,26 @@ def compact_order_partitions(
     table: str = "order_item",
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite a fact table's fragmented partitions into files of about ``file_bytes``, changing no row.
+    """Merge the small files that appends have left in a fact table's partitions, changing no row.
 
-    A partition whose files already average half that size is left alone, so running again does nothing.
+    Returns each partition's rows and amount with its files before and after.
     """
     warehouse = open_target(spark, target)
-    stored, sort_by, before = warehouse[table], LOOKUP_ORDER[table], measure_partitions(warehouse, table)
-    fragmented = [partition for partition, size in before.items() if size.files > size.files_needed(file_bytes / 2)]
+    before = _measure_partitions(warehouse, table)
     with warehouse.change() as draft:
+        merge_small_files(draft, table, LOOKUP_ORDER[table], file_bytes)
+    after = _measure_partitions(warehouse, table)
 
-        def compact(partition: Partition) -> None:
-            rows = stored.where(in_partitions(ORDER_MONTH, [partition]))
-            merged = rows.coalesce(before[partition].files_needed(file_bytes))
-            draft.replace_partitions(table, [partition], merged.sortWithinPartitions(ORDER_MONTH, *sort_by))
-
-        run_concurrently(spark, compact, fragmented)
-
-    after = measure_partitions(warehouse, table)
     footprints = literal_rows(
         spark,
         [(partition, before[partition].files, now.files, now.bytes) for partition, now in after.items()],
         "month date, files_before long, files_after long, bytes_after long",
     )
-    contents = warehouse[table].groupBy(ORDER_MONTH).agg(
-        F.count("*").alias("row_count"), money_sum(CONTROL_AMOUNTS[table]).alias("amount")
-    )
     return (
-        contents.join(footprints, F.col(ORDER_MONTH).eqNullSafe(F.col("month")))
+        warehouse[table]
+        .groupBy(ORDER_MONTH)
+        .agg(F.count("*").alias("row_count"), money_sum(CONTROL_AMOUNTS[table]).alias("amount"))
+        .join(footprints, F.col(ORDER_MONTH).eqNullSafe(F.col("month")))
         .select(partition_name(table).alias("partition_name"), "*")
         .drop(ORDER_MONTH, "month")
     )

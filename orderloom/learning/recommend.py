@@ -38,7 +38,7 @@ def _product_charts(purchases: DataFrame) -> DataFrame:
     products = purchases.groupBy("category_id", "product_id").agg(F.count("*").alias("buyers"))
     best_first = ["negated", "product_id"]
     overall = number_rows(products.withColumn("negated", -F.col("buyers")), best_first, "market_place").rows
-    charts = OrderedRows.sort(overall, best_first, ["category_id"]).scan(running_sum={"category_place": F.lit(1)})
+    charts = OrderedRows.sort(overall, best_first, ["category_id"]).with_running_sum("category_place", F.lit(1))
     return charts.rows.drop("negated")
 
 

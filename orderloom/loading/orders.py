@@ -1,7 +1,6 @@
 """Loading the order feed, whose messages each hold a whole order as it stood after a change."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.layout.monthly import LOOKUP_ORDER, ensure_partitioned
 from orderloom.model.tables import ORDER, ORDER_FEED
@@ -49,12 +48,8 @@ def upsert_orders(spark: SparkSession, source: Source, target: Target = None) ->
         draft.append(QUARANTINE, rejected(screened))
         winners = newer_than_applied(accepted(screened), warehouse.get(APPLIED_MESSAGES), "order_id", CHANGE_ORDER)
         versions = draft.append(APPLIED_MESSAGES, winners).select(ORDER.columns)
-        stored_values = stored.select("order_id", F.struct(*ORDER.columns).alias("stored"))
-        changed = (
-            versions.join(stored_values, "order_id", "left")
-            .where(~F.struct(*ORDER.columns).eqNullSafe(F.col("stored")))
-            .drop("stored")
-        )
+        replaced = stored.select(ORDER.columns).join(versions.select("order_id"), "order_id", "left_semi")
+        changed = versions.exceptAll(replaced)
         with staged(spark, with_order_month(changed, partitioned_months(stored))) as changed:
             merge_rows(draft, ORDER.name, "order_id", changed, sort_by=LOOKUP_ORDER[ORDER.name])
     return warehouse[ORDER.name]

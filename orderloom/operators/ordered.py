@@ -2,22 +2,23 @@
 
 A window sends a whole group to one task. Here the rows are range-partitioned by group and order into
 slices of even size, so a large group simply spans many slices. Windows then run within a slice, and what
-crosses a slice boundary is handed over through a table of at most one row per slice.
+crosses a slice boundary is handed over through a broadcast of at most two rows per slice.
 
 The group and order columns together must identify a row and hold no nulls. The order is ascending.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import materialize
 
 SLICE = "_slice"
+HANDED_OVER = "_handed_over"
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 POSITION_BITS = 33
@@ -67,41 +68,55 @@ class OrderedRows:
         return self.sliced.drop(SLICE)
 
     def where(self, condition: Column) -> "OrderedRows":
-        """Drop rows ahead of another ``scan``, without sorting again."""
+        """Drop rows, so that later steps no longer see them, without sorting again."""
         return replace(self, sliced=materialize(self.sliced.where(condition)))
 
-    def scan(
-        self,
-        running_sum: Mapping[str, Column] | None = None,
-        previous: Mapping[str, Column] | None = None,
-        following: Mapping[str, Column] | None = None,
-    ) -> "OrderedRows":
-        """Add columns by name: sums up to and including each row, and the nearest non-null value before
-        or after it in its group."""
-        pieces = [*self.group_by, SLICE]
-        in_slice = Window.partitionBy(pieces).orderBy(*self.order_by)
-        across = Window.partitionBy(*self.group_by).orderBy(SLICE)
-        summaries, handovers, results = {}, {}, {}
-
-        for name, value in (running_sum or {}).items():
-            summaries[name] = F.sum(value)
-            handovers[name] = F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
-            so_far = F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            results[name] = F.zeroifnull(so_far) + F.zeroifnull(name)
-        for values, outermost, shift in ((previous, F.max_by, "lag"), (following, F.min_by, "lead")):
-            for name, value in (values or {}).items():
-                summaries[name] = outermost(value, F.when(value.isNotNull(), F.struct(*self.order_by)))
-                handovers[name] = F.expr(f"{shift}({name}) IGNORE NULLS").over(across)
-                results[name] = F.coalesce(F.expr(f"{shift}(_{name}) IGNORE NULLS").over(in_slice), F.col(name))
-
-        at_edges = self.sliced
-        if self.group_by:
-            at_edges = at_edges.join(F.broadcast(self.edge_groups), pieces, "left_semi")
-        handed = (
-            at_edges.groupBy(pieces)
-            .agg(*[summary.alias(name) for name, summary in summaries.items()])
-            .select(*pieces, *[handover.alias(name) for name, handover in handovers.items()])
+    def with_running_sum(self, name: str, value: Column) -> "OrderedRows":
+        """Add the sum of ``value`` from the start of the group through each row."""
+        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        rows_so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._extend(
+            name,
+            value,
+            summary=F.sum(name),
+            handover=F.sum(name).over(earlier_slices),
+            result=F.zeroifnull(F.sum(name).over(rows_so_far)) + F.zeroifnull(HANDED_OVER),
         )
-        shifted = {f"_{name}": value for name, value in {**(previous or {}), **(following or {})}.items()}
-        joined = self.sliced.withColumns(shifted).join(F.broadcast(handed), pieces, "left")
-        return replace(self, sliced=joined.withColumns(results).drop(*shifted))
+
+    def with_previous(self, name: str, value: Column) -> "OrderedRows":
+        """Add the nearest non-null ``value`` before each row in its group."""
+        return self._with_neighbour(name, value, "lag", F.max_by)
+
+    def with_following(self, name: str, value: Column) -> "OrderedRows":
+        """Add the nearest non-null ``value`` after each row in its group."""
+        return self._with_neighbour(name, value, "lead", F.min_by)
+
+    @property
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.group_by, SLICE).orderBy(*self.order_by)
+
+    @property
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.group_by).orderBy(SLICE)
+
+    def _with_neighbour(self, name: str, value: Column, shift: str, outermost: Callable[..., Column]) -> "OrderedRows":
+        neighbour = F.expr(f"{shift}({name}) IGNORE NULLS")
+        return self._extend(
+            name,
+            value,
+            summary=outermost(name, F.when(F.col(name).isNotNull(), F.struct(*self.order_by))),
+            handover=neighbour.over(self._across_slices),
+            result=F.coalesce(neighbour.over(self._within_slice), HANDED_OVER),
+        )
+
+    def _extend(self, name: str, value: Column, summary: Column, handover: Column, result: Column) -> "OrderedRows":
+        """Add a column ``name`` that starts as ``value`` and ends as ``result``.
+
+        In between, ``summary`` reduces it per slice, and ``handover`` turns the summaries of the other slices
+        into the column that ``result`` can read as ``HANDED_OVER``.
+        """
+        pieces, rows = [*self.group_by, SLICE], self.sliced.withColumn(name, value)
+        at_edges = rows.join(F.broadcast(self.edge_groups), pieces, "left_semi") if self.group_by else rows
+        handed = at_edges.groupBy(pieces).agg(summary.alias(name)).select(*pieces, handover.alias(HANDED_OVER))
+        extended = rows.join(F.broadcast(handed), pieces, "left").withColumn(name, result)
+        return replace(self, sliced=extended.drop(HANDED_OVER))

@@ -2,9 +2,9 @@
 
 The input has one row per ``item`` and ``group``. A narrow group is paired out directly, which costs a
 bounded number of rows per member. Wide groups, such as a bulk order or the guest account, are handled by
-prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007): two items that
-must share k groups share one that is not among the k - 1 widest of either. So the widest groups propose no
-pairs; they are only looked up for pairs found elsewhere. Nothing is capped and all counts are exact.
+prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007): an item that must
+share k groups with a partner can set its k - 1 widest aside and still meet that partner in another. The groups
+set aside are then only looked up for the pairs that have met. Nothing is capped and all counts are exact.
 """
 
 from dataclasses import dataclass
@@ -38,9 +38,6 @@ class Overlap:
         share_of_both = self.min_jaccard / (1 + self.min_jaccard)
         return F.greatest(F.lit(self.min_shared), _ceil_times(groups_a + groups_b, share_of_both))
 
-    def required_with_anyone(self, groups: Column) -> Column:
-        return F.greatest(F.lit(self.min_shared), _ceil_times(groups, self.min_jaccard))
-
 
 def with_count(rows: DataFrame, key: str, name: str, at_least: int = 1) -> DataFrame:
     """Keep the rows whose ``key`` occurs ``at_least`` so often, with that number in a column ``name``."""
@@ -48,32 +45,25 @@ def with_count(rows: DataFrame, key: str, name: str, at_least: int = 1) -> DataF
     return rows.join(materialize(counts), key)
 
 
-def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-    return rows.select(*columns, F.col("item").alias(f"item_{side}"), F.col("groups").alias(f"groups_{side}"))
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.selectExpr("group", f"item AS item_{side}", f"groups AS groups_{side}")
 
 
-def _pairs_within_groups(rarer: DataFrame, commoner: DataFrame, overlap: Overlap) -> DataFrame:
-    """Pairs in which ``item_a`` is the one in fewer groups, and in enough of them to qualify."""
+def _meetings(seeking: DataFrame, members: DataFrame, overlap: Overlap) -> DataFrame:
+    """How often each ``seeking`` item shares a group with a commoner one, unless that is too common to qualify."""
     groups_a, groups_b = F.col("groups_a"), F.col("groups_b")
     is_rarer = (groups_a < groups_b) | ((groups_a == groups_b) & (F.col("item_a") < F.col("item_b")))
-    pairs = _side(rarer, "a", "group").join(_side(commoner, "b", "group"), "group")
-    return pairs.where(is_rarer & (groups_a >= overlap.required(groups_a, groups_b))).select(PAIR)
-
-
-def _proposed_by_wide_groups(wide: DataFrame, overlap: Overlap) -> DataFrame:
-    """A superset of the pairs that qualify through wide groups alone."""
-    widest_first = OrderedRows.sort(wide.withColumn("narrowness", -F.col("size")), ["narrowness", "group"], ["item"])
-    ranked = widest_first.scan(running_sum={"place": F.lit(1)}).rows
-    place, groups = F.col("place"), F.col("groups")
-    return _pairs_within_groups(
-        ranked.where(place >= overlap.required(groups, groups)),
-        ranked.where(place >= overlap.required_with_anyone(groups)),
-        overlap,
-    )
+    is_comparable = groups_a * overlap.min_jaccard.denominator >= groups_b * overlap.min_jaccard.numerator
+    pairs = _side(seeking, "a").join(_side(members, "b"), "group").where(is_rarer & is_comparable)
+    return pairs.groupBy(PAIR).agg(F.count("*").alias("shared"))
 
 
-def _tally(*sightings: DataFrame) -> DataFrame:
-    return union_all(sightings).groupBy(PAIR).agg(F.sum("shared").alias("shared"))
+def _mark_set_aside(wide: DataFrame, overlap: Overlap) -> DataFrame:
+    """Flag as many of each item's widest groups as it can spare with a partner at least as common."""
+    ordered = OrderedRows.sort(wide.withColumn("negated", -F.col("size")), ["negated", "group"], ["item"])
+    can_spare = F.col("place") < overlap.required(F.col("groups"), F.col("groups"))
+    ranked = ordered.with_running_sum("place", F.lit(1)).rows
+    return ranked.select(*wide.columns, can_spare.alias("set_aside"))
 
 
 def overlapping_pairs(members: DataFrame, overlap: Overlap, narrow_size: int = NARROW_GROUP_SIZE) -> DataFrame:
@@ -85,24 +75,23 @@ def overlapping_pairs(members: DataFrame, overlap: Overlap, narrow_size: int = N
     sized = materialize(with_count(frequent, "group", "size", at_least=2))
     narrow, wide = sized.where(F.col("size") <= narrow_size), sized.where(F.col("size") > narrow_size)
     required = overlap.required(F.col("groups_a"), F.col("groups_b"))
-    seen_in_narrow = _pairs_within_groups(narrow, narrow, overlap).withColumn("shared", F.lit(1))
     if wide.isEmpty():
-        return _tally(seen_in_narrow).where(F.col("shared") >= required)
+        return _meetings(sized, sized, overlap).where(F.col("shared") >= required)
 
-    proposed = _proposed_by_wide_groups(wide, overlap).withColumn("shared", F.lit(0))
-    wide_counts = wide.groupBy(F.col("item").alias("item_a")).count()
-    candidates = materialize(
-        _tally(seen_in_narrow, proposed)
-        .join(materialize(wide_counts), "item_a", "left")
+    wide = materialize(_mark_set_aside(wide, overlap))
+    set_aside = wide.where("set_aside").selectExpr("item AS item_a", "group")
+    within_reach = materialize(
+        _meetings(union_all([narrow, wide.where("NOT set_aside")]), sized, overlap)
+        .join(materialize(set_aside.groupBy("item_a").count()), "item_a", "left")
         .where(F.col("shared") + F.zeroifnull("count") >= required)
-        .drop("count")
     )
-    seen_in_wide = (
-        candidates.join(wide.select("item", "group").toDF("item_a", "group"), "item_a")
-        .join(wide.select("item", "group").toDF("item_b", "group"), ["item_b", "group"], "left_semi")
-        .select(*PAIR, F.lit(1).alias("shared"))
+    looked_up = (
+        within_reach.join(set_aside, "item_a")
+        .join(wide.selectExpr("item AS item_b", "group"), ["item_b", "group"], "left_semi")
+        .withColumn("shared", F.lit(1))
     )
-    return _tally(candidates, seen_in_wide).where(F.col("shared") >= required)
+    totals = union_all([within_reach, looked_up]).groupBy(PAIR).agg(F.sum("shared").alias("shared"))
+    return totals.where(F.col("shared") >= required)
 
 
 def lower_item_first(pairs: DataFrame) -> DataFrame:

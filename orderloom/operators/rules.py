@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model.declarations import Field, ForeignKey, Table, UniqueKey
+from orderloom.operators.frames import union_all
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
@@ -89,7 +90,8 @@ def reject_repeated_keys(
     """
     claims = accepted(screened).select(*key, F.col(arrival).alias("_first"), F.lit(False).alias("_stored"))
     if stored is not None:
-        claims = claims.unionByName(stored.select(*key, F.lit(True).alias("_stored")), allowMissingColumns=True)
+        taken = stored.join(claims.select(*key).distinct(), list(key), "left_semi")
+        claims = union_all([claims, taken.select(*key, F.lit(True).alias("_stored"))])
     contested = (
         claims.dropna(subset=list(key))
         .groupBy(*key)

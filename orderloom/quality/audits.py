@@ -25,7 +25,7 @@ def double_submitted_orders(spark: SparkSession, source: Source, *, within_secon
     orders = tables["shop_order"].select(listing).join(baskets, "order_id")
     in_sequence = OrderedRows.sort(orders, ["order_date", "order_id"], ["customer_id", *FINGERPRINT])
     return (
-        in_sequence.scan(previous={"before": F.struct("order_id", "order_date")})
+        in_sequence.with_previous("before", F.struct("order_id", "order_date"))
         .rows.where(F.col("order_date") - F.col("before.order_date") <= seconds(within_seconds))
         .select(*listing, F.col("before.order_id").alias("previous_order_id"))
     )
@@ -56,7 +56,7 @@ def line_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
     timeline = OrderedRows.sort(union_all([lines, notices]), ["order_date", "is_line", "feed_id"], ["product_id"])
     return (
-        timeline.scan(previous={"in_force": F.col("notice")})
+        timeline.with_previous("in_force", F.col("notice"))
         .rows.where("is_line")
         .join(tables["product"].select("product_id", "price"), "product_id", "left")
         .select(

@@ -56,6 +56,8 @@ def orders_by_seller_and_date(
         during(tables["shop_order"], start, end)
         .join(lines.select(ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
         .select(ORDER_LISTING)
+        # A sort reads its input twice. Behind this shuffle that is just the result, not the join.
+        .repartition("order_id")
         .orderBy("order_date", "order_id")
     )
 

@@ -23,6 +23,9 @@ RUNTIME_DEFAULTS = {
 STARTUP_SETTINGS = {
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A workflow runs hundreds of stages, many of them alike. These let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

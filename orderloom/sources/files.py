@@ -19,13 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of each entry that Spark does not treat as hidden; empty for a missing folder."""
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark treats as hidden; none if it is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
-        return {}
-    sizes = {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
-    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+        return []
+    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

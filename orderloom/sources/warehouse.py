@@ -7,7 +7,7 @@ readable and can simply be run again. One job may write to a warehouse at a time
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
@@ -31,8 +31,8 @@ Partition = date | None
 
 
 def _partition_of(folder: str) -> Partition:
-    value = folder.rpartition("=")[2]
-    return None if value == NULL_PARTITION else date.fromisoformat(value)
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", NULL_PARTITION) else date.fromisoformat(value)
 
 
 class WarehouseState(Mapping[str, DataFrame]):
@@ -68,21 +68,24 @@ class WarehouseState(Mapping[str, DataFrame]):
         return self._entries[table]["partition_by"]
 
     def partition_folders(self, table: str) -> dict[Partition, list[str]]:
-        """The folders that hold each partition of a partitioned table."""
+        """The folders that hold each partition. A flat table has only the default one."""
         partitions: dict[Partition, list[str]] = {}
         for folder in self._entries[table]["folders"]:
-            partitions.setdefault(_partition_of(folder), []).append(f"{self.root}/{table}/{folder}")
+            partitions.setdefault(_partition_of(folder), []).append(folder)
         return partitions
 
+    def path(self, table: str, folder: str = "") -> str:
+        return f"{self.root}/{table}/{folder}"
+
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._entries[table]["schema"])
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
-        base, schema = f"{self.root}/{table}", self._schema(table)
+        schema = self._schema(table)
         reader = self.spark.read.schema(schema)
         if folders:
-            reader = reader.option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).to(schema)
+            reader = reader.option("basePath", self.path(table))
+        return reader.parquet(*[self.path(table, folder) for folder in folders]).to(schema)
 
 
 class Draft(WarehouseState):
@@ -103,10 +106,7 @@ class Draft(WarehouseState):
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as written. ``partition_by`` only matters for a new table."""
         self.create(table, rows.schema, partition_by)
-        folders = self._write(table, rows)
-        with self._lock:
-            self._entries[table]["folders"] += folders
-        return self._read(table, folders)
+        return self._read(table, self._exchange(table, [], rows))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -115,10 +115,12 @@ class Draft(WarehouseState):
 
     def replace_partitions(self, table: str, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the given partitions. The files of all others stay as they are."""
-        written, entry = self._write(table, rows), self._entries[table]
-        with self._lock:
-            kept = [folder for folder in entry["folders"] if _partition_of(folder) not in partitions]
-            entry["folders"] = kept + written
+        outgoing = [folder for folder in self._entries[table]["folders"] if _partition_of(folder) in partitions]
+        self._exchange(table, outgoing, rows)
+
+    def rewrite_folders(self, table: str, folders: list[str], reshape: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some of a table's folders by what ``reshape`` makes of their rows."""
+        self._exchange(table, folders, reshape(self._read(table, folders)))
 
     def annotate(self, table: str, column: str, metadata: dict[str, Any]) -> None:
         """Set the metadata that a column is read with."""
@@ -129,14 +131,16 @@ class Draft(WarehouseState):
     def drop(self, table: str) -> None:
         self._entries.pop(table, None)
 
-    def _write(self, table: str, rows: DataFrame) -> list[str]:
-        folder = WRITE_PREFIX + uuid4().hex
-        path = f"{self.root}/{table}/{folder}"
-        partition_by = self.partition_column(table)
+    def _exchange(self, table: str, outgoing: list[str], rows: DataFrame) -> list[str]:
+        """Write ``rows`` to new folders, list those in place of the ``outgoing`` ones, and return them."""
+        write, partition_by = WRITE_PREFIX + uuid4().hex, self.partition_column(table)
+        path = self.path(table, write)
         rows.to(self._schema(table)).write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
-        if partition_by is None:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in sorted(files.list_folder(self.spark, path))]
+        written = [f"{write}/{part}" for part in files.list_folder(self.spark, path)] if partition_by else [write]
+        with self._lock:
+            entry = self._entries[table]
+            entry["folders"] = [folder for folder in entry["folders"] if folder not in outgoing] + written
+        return written
 
 
 class Warehouse(WarehouseState):
@@ -157,13 +161,12 @@ class Warehouse(WarehouseState):
         """The data folders that no current table refers to."""
         unused = []
         for table in files.list_folder(self.spark, self.root):
-            base = f"{self.root}/{table}"
             current = set(self._entries[table]["folders"]) if table in self else set()
-            for write in files.list_folder(self.spark, base):
+            for write in files.list_folder(self.spark, self.path(table)):
                 if write.startswith(WRITE_PREFIX) and write not in current:
-                    parts = {f"{write}/{part}" for part in files.list_folder(self.spark, f"{base}/{write}")}
+                    parts = {f"{write}/{part}" for part in files.list_folder(self.spark, self.path(table, write))}
                     spare = parts - current if parts & current else [write]
-                    unused += [f"{base}/{folder}" for folder in spare]
+                    unused += [self.path(table, folder) for folder in spare]
         return sorted(unused)
 
     @contextmanager

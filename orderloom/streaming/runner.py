@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.model.declarations import Table
+from orderloom.operators.small_files import merge_small_files
 from orderloom.session import temporary_defaults
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Folder, ParquetExport
@@ -27,11 +28,13 @@ class Pace:
     """How a stream is consumed.
 
     By default a run takes in the files that are there and ends, and the next run goes on from that point.
-    With ``every``, such as ``"1 minute"``, it keeps looking for new files until it is stopped.
+    With ``every``, such as ``"1 minute"``, it keeps looking for new files until it is stopped. The small
+    files that batches leave are merged as the stream goes.
     """
 
     files_per_batch: int = 1000
     every: str | None = None
+    batches_per_compaction: int = 30
 
 
 CATCH_UP = Pace()
@@ -51,6 +54,12 @@ def first_per_key(stream: DataFrame, key: Sequence[str], salt: Column) -> DataFr
     return in_lanes.drop("_lane").dropDuplicates(list(key))
 
 
+def _compact_changed_tables(draft: Draft, published: Warehouse) -> None:
+    for table in published:
+        if draft.partition_folders(table) != published.partition_folders(table):
+            merge_small_files(draft, table)
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -72,6 +81,8 @@ def run_stream(
             if batch_id != draft.notes.get(note):
                 apply_batch(draft, rows)
                 draft.notes[note] = batch_id
+                if (batch_id + 1) % pace.batches_per_compaction == 0:
+                    _compact_changed_tables(draft, warehouse)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)

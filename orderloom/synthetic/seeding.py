@@ -76,7 +76,7 @@ def audit_seeded_table(tables: Tables, table: Table, expectation: Column) -> Dat
 
 def seed_dimension_tables(
     spark: SparkSession,
-    source: Source,
+    source: Source | None = None,
     target: Target = None,
     *,
     sizes: Mapping[str, int] | None = None,
@@ -90,7 +90,7 @@ def seed_dimension_tables(
     With ``reset`` the tables are made anew, which is refused while the target holds facts; without it only
     the missing ones are made. Nothing is published unless there is enough to generate orders from.
     """
-    tables, warehouse = open_tables(spark, source), open_target(spark, target)
+    tables, warehouse = open_tables(spark, {} if source is None else source), open_target(spark, target)
     with warehouse.change() as draft:
 
         def seed_table(table: Table) -> None:

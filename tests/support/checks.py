@@ -17,7 +17,7 @@ from orderloom.sources.warehouse import Warehouse
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def _connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each table of an export."""
     connection = duckdb.connect()
     for table in (*STORED_TABLES, *FEEDS):
@@ -27,7 +27,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def fetch(folder: str, sql: str) -> list[tuple]:
-    return duck(folder).sql(sql).fetchall()
+    with _connect(folder) as connection:
+        return connection.sql(sql).fetchall()
 
 
 def _in_order(rows: list[tuple]) -> list[tuple]:
@@ -44,10 +45,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
-    expected = duck(folder).sql(sql_definition(name))
-    types = [str(kind).lower() for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, [_SPARK_TYPE_NAMES.get(kind, kind) for kind in types]))
-    assert_same_rows(result.collect(), expected.fetchall())
+    statement = sql_definition(name)
+    columns = [(column, kind.lower()) for column, kind, *_ in fetch(folder, f"DESCRIBE {statement}")]
+    assert result.dtypes == [(column, _SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in columns]
+    assert_same_rows(result.collect(), fetch(folder, statement))
 
 
 def assert_near_chance(count: int, trials: int, chance: float) -> None:

@@ -95,7 +95,7 @@ def test_overlapping_files_are_counted_in_pairs(spark, descending):
 def test_superseded_folders_are_those_that_no_table_reads(spark, corner_export, target):
     layout.migrate_to_monthly_partitions(spark, corner_export, target)
     assert layout.superseded_folders(spark, target).isEmpty()
-    migrated = Warehouse(spark, target)
+    migrated, facts = Warehouse(spark, target), ["order_item", "shop_order"]
     layout.split_default_partition(spark, corner_export, target)
-    old_defaults = [migrated.partition_folders(table)[None][0] for table in ("order_item", "shop_order")]
+    old_defaults = [migrated.path(fact, *migrated.partition_folders(fact)[None]) for fact in facts]
     assert contents(layout.superseded_folders(spark, target)) == old_defaults

@@ -14,7 +14,7 @@ from orderloom import learning
 from orderloom.definitions import sql_definition
 from orderloom.learning.recommend import MARKET_WEIGHT
 from orderloom.sources.tables import open_tables
-from tests.support.checks import assert_same_rows, contents, duck
+from tests.support.checks import assert_same_rows, contents, fetch
 
 REVENUE_LINES = f"({sql_definition('revenue_lines')})"
 
@@ -28,7 +28,7 @@ def with_may_cancelled(spark, folder):
 
 def purchases(folder, condition):
     sql = f"SELECT DISTINCT customer_id, category_id, product_id FROM {REVENUE_LINES} WHERE order_day {condition}"
-    return duck(folder).sql(sql).fetchall()
+    return fetch(folder, sql)
 
 
 @pytest.mark.parametrize(
@@ -57,15 +57,16 @@ def test_the_forecast_beats_a_flat_baseline(spark, medium_export, large_export):
 
 def test_the_forecast_covers_every_known_category_and_ignores_the_future(spark, unruly_export):
     forecast = learning.forecast_category_demand(spark, unruly_export)
-    expected = duck(unruly_export).sql(f"""
+    history = f"""
         WITH known AS (
             SELECT category_id, sum(quantity) / 120 AS baseline FROM {REVENUE_LINES}
             WHERE order_day BETWEEN '2025-01-01' AND '2025-04-30' GROUP BY ALL
         )
         SELECT category_id, order_day, coalesce(sum(quantity), 0), baseline
         FROM (SELECT *, DATE '2025-05-01' + unnest(range(31))::INTEGER AS order_day FROM known)
-        LEFT JOIN {REVENUE_LINES} USING (category_id, order_day) GROUP BY ALL""")
-    assert_same_rows(forecast.where("forecast_units >= 0").drop("forecast_units").collect(), expected.fetchall())
+        LEFT JOIN {REVENUE_LINES} USING (category_id, order_day) GROUP BY ALL"""
+    plausible = forecast.where("forecast_units >= 0").drop("forecast_units")
+    assert_same_rows(plausible.collect(), fetch(unruly_export, history))
     blind = learning.forecast_category_demand(spark, with_may_cancelled(spark, unruly_export))
     assert_same_rows(blind.drop("actual_units").collect(), forecast.drop("actual_units").collect())
 
@@ -81,7 +82,7 @@ def test_loss_probabilities_rank_well_and_are_calibrated(spark, medium_export):
 def test_the_loss_model_scores_every_order_without_seeing_its_status(spark, unruly_export, target):
     scored = learning.predict_order_loss(spark, unruly_export).where("loss_probability BETWEEN 0 AND 1")
     expected = "SELECT order_id, status IN ('CANCELLED', 'RETURNED') FROM shop_order WHERE order_date >= '2025-05-01'"
-    assert_same_rows(scored.drop("loss_probability").collect(), duck(unruly_export).sql(expected).fetchall())
+    assert_same_rows(scored.drop("loss_probability").collect(), fetch(unruly_export, expected))
 
     learning.predict_order_loss(spark, with_may_cancelled(spark, unruly_export), target)
     from_saved_model = learning.score_order_loss(spark, unruly_export, target)
@@ -127,8 +128,8 @@ def test_recommendations_are_the_best_of_all_new_products(spread_spark, unruly_e
 
 def test_segments_are_tight_and_numbered_by_spend(spark, medium_export):
     result = learning.segment_customers(spark, medium_export)
-    summaries = duck(medium_export).sql(f"FROM ({sql_definition('purchase_summaries')}) WHERE spend > 0")
-    assert_same_rows(result.drop("segment").collect(), summaries.fetchall())
+    summaries = fetch(medium_export, f"FROM ({sql_definition('purchase_summaries')}) WHERE spend > 0")
+    assert_same_rows(result.drop("segment").collect(), summaries)
 
     customers = result.toPandas()
     raw = np.column_stack([customers.recency_days, np.log(customers[["order_count", "spend"]].astype(float))])

@@ -37,7 +37,7 @@ def test_scans_cross_slices_but_not_groups(spread_spark):
     frame = spread_spark.createDataFrame(random.sample(rows, len(rows)), "key int, step int, value int")
     ordered = OrderedRows.sort(frame, ["step"], ["key"])
     value = F.col("value")
-    scanned = ordered.scan(running_sum={"total": value}, previous={"before": value}, following={"after": value})
+    scanned = ordered.with_running_sum("total", value).with_previous("before", value).with_following("after", value)
 
     expected = []
     for _, group in groupby(rows, key=lambda row: row[0]):

@@ -7,7 +7,7 @@ from orderloom.streaming.runner import Pace
 from tests.support.checks import assert_matches_definition, contents, killed_at_publish
 from tests.support.shop import add_file, rows_of
 
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(files_per_batch=1, batches_per_compaction=2)
 
 
 @pytest.mark.parametrize(
