@@ -1,6 +1,7 @@
 """Moving the facts into monthly partitions, and adding months later."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -13,7 +14,7 @@ from orderloom.model.business import SEASON_END
 from orderloom.model.declarations import Table
 from orderloom.model.tables import CONTROL_AMOUNTS, FACTS, LINE, ORDER
 from orderloom.operators.frames import union_all
-from orderloom.operators.keys import next_free_id
+from orderloom.operators.keys import note_ids_in_use
 from orderloom.operators.partitions import (
     ORDER_MONTH,
     SEASON_MONTHS,
@@ -35,31 +36,35 @@ ORPHAN_REPORT = "orphan_order_item"
 LOOKUP_ORDER = {ORDER.name: ["order_date"], LINE.name: ["product_id"]}
 
 
-def next_id_note(table: Table) -> str:
-    """The name of the warehouse note that holds the table's next free id."""
-    return f"next {table.id_column}"
+def append_facts(draft: Draft, fact: Table, rows: DataFrame) -> DataFrame:
+    """Add rows to a fact table in the layout that it has, and return them as written."""
+    if draft.partition_column(fact.name):
+        routed = with_order_month(rows, partitioned_months(draft[fact.name]))
+        rows = arrange_for_write(routed, ORDER_MONTH, LOOKUP_ORDER[fact.name])
+    written = draft.append(fact.name, rows)
+    note_ids_in_use(draft, fact.id_column, written)
+    return written
 
 
-def write_by_month(draft: Draft, table: str, rows: DataFrame, months: Collection[date] = SEASON_MONTHS) -> None:
+def write_by_month(draft: Draft, fact: Table, rows: DataFrame, months: Collection[date] = SEASON_MONTHS) -> None:
     """Replace a fact table by ``rows``, with a partition for each of ``months`` and a default one."""
-    routed = with_order_month(rows, months)
-    draft.replace(table, arrange_for_write(routed, ORDER_MONTH, LOOKUP_ORDER[table]), ORDER_MONTH)
+    draft.drop(fact.name)
+    draft.create(fact.name, with_order_month(rows, months).schema, ORDER_MONTH)
+    append_facts(draft, fact, rows)
 
 
-def append_by_month(draft: Draft, table: str, rows: DataFrame) -> None:
-    """Add ``rows`` to the partitions that a fact table has, or to the season's if it is new."""
-    routed = with_order_month(rows, partitioned_months(draft[table]) if table in draft else SEASON_MONTHS)
-    draft.append(table, arrange_for_write(routed, ORDER_MONTH, LOOKUP_ORDER[table]), ORDER_MONTH)
+def migrate_facts(
+    draft: Draft, tables: Tables, facts: Sequence[Table] = FACTS, months: Collection[date] = SEASON_MONTHS
+) -> None:
+    """Write the facts of ``tables`` by month, side by side."""
+    run_concurrently(draft.spark, lambda fact: write_by_month(draft, fact, tables[fact.name], months), facts)
 
 
 def ensure_partitioned(warehouse: Warehouse, tables: Tables, facts: Sequence[Table]) -> None:
     """Give the warehouse these facts in monthly partitions, from ``tables`` if it does not hold them yet."""
-    pending = [
-        fact.name for fact in facts if fact.name not in warehouse or not warehouse.partition_column(fact.name)
-    ]
-    rows = {table: warehouse[table] if table in warehouse else tables[table] for table in pending}
+    pending = [fact for fact in facts if fact.name not in warehouse or not warehouse.partition_column(fact.name)]
     with warehouse.change() as draft:
-        run_concurrently(draft.spark, lambda table: write_by_month(draft, table, rows[table]), pending)
+        migrate_facts(draft, ChainMap(warehouse, tables), pending)
 
 
 def _partition_summary(tables: Tables, fact: Table) -> DataFrame:
@@ -87,28 +92,19 @@ def partition_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     return partition_summary(open_tables(spark, source)).select("partition_name", "row_count")
 
 
-def migrate_facts(draft: Draft, tables: Tables, months: Collection[date] = SEASON_MONTHS) -> None:
-    """Write both facts by month and note their next free ids."""
-
-    def migrate(fact: Table) -> None:
-        write_by_month(draft, fact.name, tables[fact.name], months)
-        draft.notes[next_id_note(fact)] = next_free_id(fact.id_column, draft[fact.name])
-
-    run_concurrently(draft.spark, migrate, FACTS)
-
-
 def migrate_to_monthly_partitions(
     spark: SparkSession, source: Source, target: Target = None, *, months: Sequence[date] = SEASON_MONTHS
 ) -> DataFrame:
     """Copy orders and lines, ids and all, into monthly partitions, and show where the rows went.
 
     Dates outside ``months`` go to a default partition. Lines without an order of equal id and date are
-    copied too, and listed in the table ``orphan_order_item``. Both tables change together or not at all.
+    copied too, and listed in the table ``orphan_order_item``. Both tables, and the notes of their next
+    free ids, change together or not at all.
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     with warehouse.change() as draft:
         orphans = draft.replace(ORPHAN_REPORT, orphan_order_items(spark, tables)).count()
-        migrate_facts(draft, tables, months)
+        migrate_facts(draft, tables, months=months)
     if orphans:
         log.warning("%d lines have no order of equal id and date; see the table %s", orphans, ORPHAN_REPORT)
     return partition_summary(warehouse)

@@ -34,7 +34,7 @@ def segment_customers(
     There are fewer than ``segments`` only if there are fewer different customers.
     """
     customers = materialize(purchase_summaries(open_tables(spark, source), as_of).where(F.col("spend") > 0))
-    segments = customers.drop("customer_id").distinct().limit(segments).count()
+    segments = min(segments, customers.drop("customer_id").distinct().count())
     if segments < 2:
         return customers.withColumn("segment", F.lit(0))
     points = _scaled_points(customers)

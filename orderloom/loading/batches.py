@@ -6,8 +6,10 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.model.tables import FACTS
+from orderloom.model.tables import LINE, ORDER
+from orderloom.operators.keys import next_id_note
 from orderloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,7 @@ def in_id_range(batch: IdRange) -> Column:
 def load_in_batches(
     warehouse: Warehouse,
     identity: dict[str, Any],
+    order_schema: StructType,
     plan_batches: Callable[[], Sequence[IdRange]],
     write_batch: Callable[[Draft, IdRange], None],
     max_batches: int | None = None,
@@ -41,8 +44,10 @@ def load_in_batches(
     if not (progress and progress["identity"] == identity and progress["pending"]):
         with warehouse.change() as draft:
             draft.notes[PROGRESS_NOTE] = {"identity": identity, "finished": [], "pending": list(plan_batches())}
-            for fact in FACTS:
+            for fact, schema in ((ORDER, order_schema), (LINE, LINE.schema)):
                 draft.drop(fact.name)
+                draft.create(fact.name, schema)
+                draft.notes[next_id_note(fact.id_column)] = 1
 
     for low, high in warehouse.notes[PROGRESS_NOTE]["pending"][:max_batches]:
         with warehouse.change() as draft:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import InputNotReady, ResetRefused
-from orderloom.layout.monthly import append_by_month
+from orderloom.layout.monthly import append_facts, write_by_month
 from orderloom.model.declarations import Table
 from orderloom.model.tables import DIMENSION_TIERS, DIMENSIONS, FACTS
 from orderloom.operators.frames import side_by_side, union_labelled
@@ -44,7 +44,9 @@ def load_table(draft: Draft, table: Table, rows: DataFrame) -> None:
     """
     rows = rows.select(table.columns)
     stored = draft.get(table.name)
-    own_ids = rows if stored is None else rows.select(table.id_column).union(stored.select(table.id_column)).distinct()
+    own_ids = rows.select(table.id_column)
+    if stored is not None:
+        own_ids = own_ids.union(stored.select(table.id_column)).distinct()
     parents = ChainMap({table.name: own_ids}, draft)
     missing = sorted({key.parent for key in table.foreign_keys if key.parent not in parents})
     if missing:
@@ -55,10 +57,12 @@ def load_table(draft: Draft, table: Table, rows: DataFrame) -> None:
         if stored is not None or key.columns != (table.id_column,):
             screened = reject_repeated_keys(screened, key.columns, table.id_column, stored, key.name)
     with staged(draft.spark, screened) as screened:
-        if table in FACTS and (stored is None or draft.partition_column(table.name)):
-            append_by_month(draft, table.name, accepted(screened))
-        else:
+        if table not in FACTS:
             draft.append(table.name, accepted(screened))
+        elif stored is None:
+            write_by_month(draft, table, accepted(screened))
+        else:
+            append_facts(draft, table, accepted(screened))
         draft.append(rejects_of(table), rejected(screened))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import money_sum
-from orderloom.layout.monthly import LOOKUP_ORDER, append_by_month, ensure_partitioned
+from orderloom.layout.monthly import LOOKUP_ORDER, append_facts, ensure_partitioned
 from orderloom.loading.totals import with_totals_from_lines
 from orderloom.model.tables import LINE, LINE_FEED, ORDER, ORDER_FEED
 from orderloom.operators.frames import union_all
@@ -75,6 +75,6 @@ def append_order_items(spark: SparkSession, source: Source, target: Target = Non
         draft.append(QUARANTINE, rejected(screened))
         keyed = fill_missing_ids(accepted(screened), LINE_ID, ["feed_id"], next_free_id(LINE_ID, feed, stored))
         appended = draft.append(APPENDED_MESSAGES, keyed)
-        append_by_month(draft, LINE.name, appended.select(LINE.columns))
+        append_facts(draft, LINE, appended.select(LINE.columns))
         _update_totals(draft, appended)
     return warehouse[ORDER_TOTALS]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.layout.monthly import LOOKUP_ORDER, ensure_partitioned
 from orderloom.model.tables import ORDER, ORDER_FEED
 from orderloom.operators.frames import union_all
+from orderloom.operators.keys import note_ids_in_use
 from orderloom.operators.messages import CHANGE_ORDER, newer_than_applied, unseen_messages
 from orderloom.operators.partitions import merge_rows, partitioned_months, with_order_month
 from orderloom.operators.rules import REJECT_REASON, accepted, screen_rows, rejected
@@ -48,6 +49,7 @@ def upsert_orders(spark: SparkSession, source: Source, target: Target = None) ->
         draft.append(QUARANTINE, rejected(screened))
         winners = newer_than_applied(accepted(screened), warehouse.get(APPLIED_MESSAGES), "order_id", CHANGE_ORDER)
         versions = draft.append(APPLIED_MESSAGES, winners).select(ORDER.columns)
+        note_ids_in_use(draft, "order_id", versions)
         replaced = stored.select(ORDER.columns).join(versions.select("order_id"), "order_id", "left_semi")
         changed = versions.exceptAll(replaced)
         with staged(spark, with_order_month(changed, partitioned_months(stored))) as changed:

@@ -1,11 +1,13 @@
 """Emptying the fact tables and loading them again."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import money
+from orderloom.layout.monthly import append_facts
 from orderloom.loading.batches import IdRange, in_id_range, load_in_batches
 from orderloom.loading.totals import with_totals_from_lines
 from orderloom.model.tables import LINE, ORDER
@@ -27,7 +29,7 @@ def _even_batches(orders: DataFrame, count: int) -> list[IdRange]:
 def reload_facts(
     warehouse: Warehouse, tables: Tables, batch_count: int = BATCH_COUNT, max_batches: int | None = None
 ) -> bool:
-    """Start or continue a reload, and say whether it is complete.
+    """Start a reload, or continue one from the same ``tables``, and say whether it is complete.
 
     Totals are stored with reporting precision, so that the sum of any order's lines fits.
     """
@@ -35,12 +37,11 @@ def reload_facts(
     lines = tables[LINE.name].select(LINE.columns)
 
     def write_batch(draft: Draft, batch: IdRange) -> None:
-        written = draft.append(LINE.name, lines.where(in_id_range(batch)))
-        draft.append(ORDER.name, with_totals_from_lines(orders.where(in_id_range(batch)), written))
+        written = append_facts(draft, LINE, lines.where(in_id_range(batch)))
+        append_facts(draft, ORDER, with_totals_from_lines(orders.where(in_id_range(batch)), written))
 
-    return load_in_batches(
-        warehouse, {"job": "reload"}, lambda: _even_batches(orders, batch_count), write_batch, max_batches
-    )
+    plan_batches = partial(_even_batches, orders, batch_count)
+    return load_in_batches(warehouse, {"job": "reload"}, orders.schema, plan_batches, write_batch, max_batches)
 
 
 def reload_facts_in_batches(

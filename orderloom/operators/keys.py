@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import single_value, union_all
 from orderloom.operators.ordered import number_rows
+from orderloom.sources.warehouse import Draft
 
 
 def next_free_id(key: str, *holders: DataFrame) -> int:
@@ -15,6 +16,17 @@ def next_free_id(key: str, *holders: DataFrame) -> int:
     return 1 if highest is None else highest + 1
 
 
+def next_id_note(key: str) -> str:
+    """The name of the warehouse note from which other systems can read the next free ``key``."""
+    return f"next {key}"
+
+
+def note_ids_in_use(draft: Draft, key: str, rows: DataFrame) -> None:
+    """Move the noted next free id past those of ``rows``. Like a sequence, it never goes back."""
+    note = next_id_note(key)
+    draft.notes[note] = max(draft.notes.get(note, 1), next_free_id(key, rows))
+
+
 def fill_missing_ids(rows: DataFrame, key: str, order_by: Sequence[str], first_id: int) -> DataFrame:
     """Keep supplied ids and number the other rows from ``first_id``; ``assigned`` tells them apart."""
     supplied = rows.where(F.col(key).isNotNull())

@@ -1,10 +1,11 @@
 """The eight sales queries as a suite, and the proof that partitioning changes none of their answers."""
 
 from collections import ChainMap
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.layout.monthly import write_by_month
+from orderloom.layout.monthly import migrate_facts
 from orderloom.model.tables import FACTS
 from orderloom.operators.frames import compare_rows, union_labelled
 from orderloom.reports import sales
@@ -27,7 +28,7 @@ SALES_QUERIES = (
 def write_sales_queries(draft: Draft, tables: Tables, suffix: str = "") -> dict[str, DataFrame]:
     """Write each query's result as the table ``<query><suffix>``, and return the results by query."""
 
-    def write(query) -> tuple[str, DataFrame]:
+    def write(query: Callable[..., DataFrame]) -> tuple[str, DataFrame]:
         return query.__name__, draft.replace(query.__name__ + suffix, query(draft.spark, tables))
 
     return dict(run_concurrently(draft.spark, write, SALES_QUERIES))
@@ -38,7 +39,7 @@ def query_suite_on_both_layouts(spark: SparkSession, source: Source, target: Tar
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     with warehouse.change() as draft:
         flat = write_sales_queries(draft, tables, "_flat")
-        run_concurrently(spark, lambda fact: write_by_month(draft, fact.name, tables[fact.name]), FACTS)
+        migrate_facts(draft, tables)
         by_month = ChainMap({fact.name: draft[fact.name] for fact in FACTS}, tables)
         partitioned = write_sales_queries(draft, by_month, "_partitioned")
     comparisons = union_labelled("query_name", {query: compare_rows(flat[query], partitioned[query]) for query in flat})

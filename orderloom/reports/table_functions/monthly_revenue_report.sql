@@ -9,8 +9,9 @@ CREATE OR REPLACE TEMPORARY FUNCTION monthly_revenue_report(
 RETURNS TABLE (month_start DATE, order_count BIGINT, units_sold BIGINT, revenue DECIMAL(18, 2))
 COMMENT 'Orders, units and revenue per month'
 RETURN
-  FROM report_revenue_lines(from_date, to_date, seller_id, brand_id, category_id, customer_id)
+  FROM report_product_lines(from_date, to_date, seller_id, brand_id, category_id)
   |> AGGREGATE sum(quantity) AS units, sum(cents) AS cents GROUP BY order_id, order_date
+  |> JOIN report_revenue_orders(from_date, to_date, customer_id) USING (order_id, order_date)
   |> AGGREGATE count(*), sum(units), sum(cents) * 0.01
      GROUP BY trunc(CAST(order_date AS DATE), 'month') AS month_start
   |> ORDER BY month_start

@@ -33,9 +33,13 @@ CLOCK_NOTE = "latest change in the order feed"
 
 
 def _shift_summary(draft: Draft, current: DataFrame) -> None:
-    """Take the touched orders out of the status that they were counted under, and into their current one."""
-    history = draft[COUNTED_STATUSES].join(current, "order_id", "left_semi")
-    counted = newest_per_key(history, "order_id", CHANGE_ORDER)
+    """Take the touched orders out of the status that they were counted under, and into their current one.
+
+    What was counted is logged in files sorted by order, of which a batch reads only its own range of ids.
+    """
+    lowest, highest = current.agg(F.min("order_id"), F.max("order_id")).first()
+    in_range = draft[COUNTED_STATUSES].where(F.col("order_id").between(lowest, highest))
+    counted = newest_per_key(in_range.join(current, "order_id", "left_semi"), "order_id", CHANGE_ORDER)
     entries = [
         orders.select("status", F.lit(sign).alias("order_count"), (F.col("total_amount") * sign).alias("total_amount"))
         for orders, sign in ((counted, -1), (current, 1))
@@ -47,7 +51,7 @@ def _shift_summary(draft: Draft, current: DataFrame) -> None:
         .where(F.col("order_count") > 0)
     )
     draft.replace(STATUS_SUMMARY, with_share_of_orders(summary))
-    draft.append(COUNTED_STATUSES, current)
+    draft.append(COUNTED_STATUSES, current.orderBy("order_id"))
 
 
 def stream_order_status_summary(

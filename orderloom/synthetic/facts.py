@@ -9,11 +9,11 @@ from orderloom.errors import InputNotReady
 from orderloom.functions.dates import day_of, month_of, seconds
 from orderloom.functions.draws import SECONDS_PER_DAY, Dice
 from orderloom.functions.money import money_sum
-from orderloom.layout.monthly import next_id_note
 from orderloom.loading.batches import IdRange, load_in_batches
 from orderloom.loading.totals import with_totals_from_lines
 from orderloom.model.business import MAX_GENERATED_LINES, SEASON_END, SEASON_START
 from orderloom.model.tables import LINE, ORDER
+from orderloom.operators.keys import next_id_note
 from orderloom.operators.ordered import Numbered, number_rows
 from orderloom.operators.rules import REJECT_REASON, screen_rows
 from orderloom.operators.sales_lines import ORDER_KEY
@@ -158,16 +158,16 @@ def generate_order_facts(
     batch_size = batch_size or max(1, ceil(count / DEFAULT_BATCH_COUNT))
 
     def plan_batches() -> list[IdRange]:
-        return [(first, min(first + batch_size, count + 1)) for first in range(1, max(count, 1) + 1, batch_size)]
+        return [(first, min(first + batch_size, count + 1)) for first in range(1, count + 1, batch_size)]
 
     def write_batch(draft: Draft, batch: IdRange) -> None:
-        first_line_id = draft.notes[next_id_note(LINE)] if LINE.name in draft else 1
         orders = _orders(id_range(spark, ORDER, *batch), customers, seed)
-        lines = _lines(orders, products, seed, first_line_id)
+        lines = _lines(orders, products, seed, first_id=draft.notes[next_id_note(LINE.id_column)])
         written = draft.append(LINE.name, lines.rows)
         draft.append(ORDER.name, with_totals_from_lines(orders, written))
-        draft.notes.update({next_id_note(ORDER): batch[1], next_id_note(LINE): first_line_id + lines.count})
+        draft.notes[next_id_note(ORDER.id_column)] = batch[1]
+        draft.notes[next_id_note(LINE.id_column)] += lines.count
 
     identity = {"job": "generate", "count": count, "seed": seed}
-    load_in_batches(warehouse, identity, plan_batches, write_batch, max_batches)
+    load_in_batches(warehouse, identity, ORDER.schema, plan_batches, write_batch, max_batches)
     return audit_generated_facts(warehouse, tables).orderBy("month_start")

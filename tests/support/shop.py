@@ -48,11 +48,12 @@ def complete(table: str, rows: list[dict]) -> list[dict]:
 
 
 def add_file(folder: Path, table: str, rows: list[dict]) -> None:
-    """Give a table of an export one more file."""
+    """Give a table of an export one more file, which a stream never sees half written."""
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     contents = pa.Table.from_pylist(complete(table, rows), to_arrow_schema(TABLES[table].schema))
-    pq.write_table(contents, files / f"part-{len(list(files.iterdir())):03d}.parquet")
+    pq.write_table(contents, files / "_incomplete")
+    (files / "_incomplete").rename(files / f"part-{len(list(files.iterdir())):03d}.parquet")
 
 
 def write_shop(folder: Path, **tables: list[dict]) -> str:

@@ -8,7 +8,8 @@ import pytest
 
 from orderloom import layout, quality
 from orderloom.layout.clustering import SortKey, count_overlapping_files
-from orderloom.layout.monthly import append_by_month
+from orderloom.layout.monthly import append_facts, write_by_month
+from orderloom.model.tables import LINE
 from orderloom.sources.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
 from tests.support.checks import contents, fetch, killed_at_publish, text
@@ -43,8 +44,9 @@ def test_adding_a_month_touches_only_the_default_partition_and_only_once(spark,
 def test_compaction_changes_no_row_and_spares_compact_partitions(spark, corner_export, target):
     lines, warehouse = open_tables(spark, corner_export)["order_item"], Warehouse(spark, target)
     with warehouse.change() as draft:
-        for appended in ("<= 5", "= 6", "IN (7, 9)", "IN (8, 10)"):
-            append_by_month(draft, "order_item", lines.where(f"order_item_id {appended}"))
+        write_by_month(draft, LINE, lines.where("order_item_id <= 5"))
+        for appended in ("= 6", "IN (7, 9)", "IN (8, 10)"):
+            append_facts(draft, LINE, lines.where(f"order_item_id {appended}"))
     with killed_at_publish():
         layout.compact_order_partitions(spark, target)
     result = layout.compact_order_partitions(spark, target)

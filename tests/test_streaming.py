@@ -1,9 +1,13 @@
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from time import monotonic, sleep
 
 import pytest
 
 from orderloom import streaming
+from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import Pace
+from orderloom.streaming.statuses import STATUS_SUMMARY
 from tests.support.checks import assert_matches_definition, contents, killed_at_publish
 from tests.support.shop import add_file, rows_of
 
@@ -70,3 +74,23 @@ def test_a_product_outside_the_ranking_keeps_its_units(spark, export, target):
 
     assert leaders_after((1, 1, 5, 5), (2, 2, 4, 4)) == ["1 5"] * 4
     assert leaders_after((1, 1, 5, 5), (3, 2, 2, 2)) == ["2 6"] * 4
+
+
+def test_a_running_stream_publishes_each_file_as_it_arrives(spark, export, target):
+    source = export(order_feed=[{"status": "PLACED"}])
+
+    def wait_for(status):
+        deadline = monotonic() + 120
+        while contents(Warehouse(spark, target).get(STATUS_SUMMARY, spark.range(0))) != [f"{status} 1 1.00 100.00"]:
+            assert monotonic() < deadline and not running.done()
+            sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_order_status_summary, spark, source, target, pace=Pace(every="1 second"))
+        try:
+            wait_for("PLACED")
+            add_file(source, "order_feed", [{"feed_id": 2, "status": "PAID"}])
+            wait_for("PAID")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
