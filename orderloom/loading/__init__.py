@@ -1,6 +1,7 @@
 """Getting rows into the warehouse: bulk loads, and feeds that are checked, merged and quarantined.
 
-Every job here can be stopped at any point and run again without losing or doubling a row.
+Every job here can be stopped at any point and run again without losing or doubling a row. A feed is checked
+against the target's tables where it has them, so load customers and products first, then orders, then lines.
 """
 
 from orderloom.loading.bulk import load_dimension_tables, load_fact_tables

@@ -11,7 +11,7 @@ from orderloom.operators.messages import messages_for, unseen_messages
 from orderloom.operators.ordered import number_rows
 from orderloom.operators.rules import REJECT_REASON, accepted, reject_repeated_keys, rejected
 from orderloom.sources.scratch import staged
-from orderloom.sources.tables import Source, Target, open_tables, open_target
+from orderloom.sources.tables import Source, Target, open_for_merge
 
 REGISTERED = "customer_feed_registered"
 QUARANTINE = "customer_feed_quarantine"
@@ -24,7 +24,7 @@ def register_customers(spark: SparkSession, source: Source, target: Target = Non
     The target's customers start as those of ``source``. An email, compared exactly, goes to the first
     valid record that claims it. New ids continue from the highest stored one, in arrival order.
     """
-    tables, warehouse = open_tables(spark, source), open_target(spark, target)
+    tables, warehouse = open_for_merge(spark, source, target)
     if CUSTOMER.name not in warehouse:
         with warehouse.change() as draft:
             draft.replace(CUSTOMER.name, tables[CUSTOMER.name])

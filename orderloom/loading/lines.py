@@ -14,7 +14,7 @@ from orderloom.operators.partitions import merge_rows
 from orderloom.operators.rules import accepted, screen_rows, reject_repeated_keys, rejected
 from orderloom.operators.sales_lines import ORDER_KEY
 from orderloom.sources.scratch import materialize, staged
-from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
+from orderloom.sources.tables import Source, Tables, Target, open_for_merge, open_tables
 from orderloom.sources.warehouse import Draft
 
 LINE_ID = LINE.id_column
@@ -66,7 +66,7 @@ def append_order_items(spark: SparkSession, source: Source, target: Target = Non
     must not be stored yet, and goes to the first valid message that claims it. Lines and totals become
     visible together, and a message is only ever handled once.
     """
-    tables, warehouse = open_tables(spark, source), open_target(spark, target)
+    tables, warehouse = open_for_merge(spark, source, target)
     ensure_partitioned(warehouse, tables, [LINE, ORDER] if ORDER.name in warehouse else [LINE])
     feed, stored = tables[LINE_FEED.name], warehouse[LINE.name]
     messages = unseen_messages(feed, warehouse, APPENDED_MESSAGES, QUARANTINE)

@@ -10,7 +10,7 @@ from orderloom.operators.messages import CHANGE_ORDER, newer_than_applied, unsee
 from orderloom.operators.partitions import merge_rows, partitioned_months, with_order_month
 from orderloom.operators.rules import REJECT_REASON, accepted, screen_rows, rejected
 from orderloom.sources.scratch import staged
-from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
+from orderloom.sources.tables import Source, Tables, Target, open_for_merge
 
 ACCEPTED_MESSAGES = "order_feed_accepted"
 QUARANTINE = "order_feed_quarantine"
@@ -27,7 +27,7 @@ def quarantine_order_feed(spark: SparkSession, source: Source, target: Target =
 
     Returns the finding on every message filed so far; ``reject_reason`` lists the failing columns.
     """
-    tables, warehouse = open_tables(spark, source), open_target(spark, target)
+    tables, warehouse = open_for_merge(spark, source, target)
     findings = _screen_unseen(tables, warehouse, ACCEPTED_MESSAGES, QUARANTINE)
     with staged(spark, findings) as screened, warehouse.change() as draft:
         draft.append(ACCEPTED_MESSAGES, accepted(screened))
@@ -42,7 +42,7 @@ def upsert_orders(spark: SparkSession, source: Source, target: Target = None) ->
     The target's orders start as those of ``source``. Applied messages are remembered, so an older one
     that arrives in a later feed changes nothing. Only partitions in which an order changes are written.
     """
-    tables, warehouse = open_tables(spark, source), open_target(spark, target)
+    tables, warehouse = open_for_merge(spark, source, target)
     ensure_partitioned(warehouse, tables, [ORDER])
     stored = warehouse[ORDER.name]
     with staged(spark, _screen_unseen(tables, warehouse, QUARANTINE)) as screened, warehouse.change() as draft:

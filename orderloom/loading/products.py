@@ -8,7 +8,7 @@ from orderloom.operators.conform import conform_payloads
 from orderloom.operators.messages import messages_for, newer_than_applied, newest_per_key, unseen_messages
 from orderloom.operators.rules import REJECT_REASON, accepted, screen_further, rejected
 from orderloom.sources.scratch import staged
-from orderloom.sources.tables import Source, Target, open_tables, open_target
+from orderloom.sources.tables import Source, Target, open_for_merge, open_tables
 
 APPLIED_MESSAGES = "product_feed_applied"
 QUARANTINE = "product_feed_quarantine"
@@ -32,8 +32,8 @@ def upsert_product_catalog(spark: SparkSession, source: Source, target: Target =
     The target's catalogue starts as that of ``source``. Returns it with the ``outcome`` of each product's
     last applied record: ``inserted`` or ``replaced``, or ``kept`` if it had none.
     """
-    tables, warehouse = open_tables(spark, source), open_target(spark, target)
-    stored = warehouse[PRODUCT.name] if PRODUCT.name in warehouse else tables[PRODUCT.name]
+    tables, warehouse = open_for_merge(spark, source, target)
+    stored = tables[PRODUCT.name]
     messages = unseen_messages(messages_for(tables[DIMENSION_FEED.name], "product"), warehouse, QUARANTINE)
     parents = {key.parent: tables[key.parent] for key in PRODUCT.foreign_keys}
     findings = screen_further(conform_payloads(messages, PRODUCT.fields), PRODUCT, parents)

@@ -1,7 +1,7 @@
 """The network of items that share groups, with its degrees and PageRank.
 
 A group of n items stands for n * (n - 1) edges, so only narrow groups are turned into edges. A wide group
-stays a list of members, and everything about it is computed at a cost that is linear in that list.
+stays a list of members: it passes scores on as one pool, and gives neighbours by its size.
 """
 
 from dataclasses import dataclass
@@ -40,20 +40,25 @@ class Network:
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` with its exact ``neighbour_count``.
 
-        Items in the same wide groups reach the same items through them, so that reach is worked out once
-        per combination of wide groups.
+        An item's widest group counts by its size alone. What its other wide groups add to that is the same
+        for its whole circle, the items in exactly those groups, and so is worked out once per circle.
         """
         if self.wide is None:
             return self.edges.groupBy("item").agg(F.count("*").alias("neighbour_count"))
 
-        circles = materialize(self.wide.groupBy("item").agg(*set_fingerprint("group")))
-        delegates = materialize(circles.groupBy(FINGERPRINT).agg(F.min("item").alias("item")))
+        widest = [F.max_by("group", F.struct("size", "group")).alias("widest"), (F.max("size") - 1).alias("count")]
+        circles = materialize(self.wide.groupBy("item").agg(*set_fingerprint("group"), *widest))
+        delegates = materialize(circles.groupBy(*FINGERPRINT, "widest").agg(F.min("item").alias("item")))
         others = self.wide.selectExpr("item AS other", "group")
-        reached = self.wide.join(delegates, "item").join(others, "group")
-        reached = materialize(reached.select(*FINGERPRINT, "other").distinct())
-        others_reached = materialize(reached.groupBy(FINGERPRINT).agg((F.count("*") - 1).alias("count")))
-        only_narrow = self.edges.join(circles, "item", "left").join(reached, [*FINGERPRINT, "other"], "left_anti")
-        counts = union_all([only_narrow.groupBy("item").count(), circles.join(others_reached, FINGERPRINT)])
+
+        def beyond_widest(links: DataFrame) -> DataFrame:
+            return links.join(others.withColumnRenamed("group", "widest"), ["widest", "other"], "left_anti")
+
+        far = beyond_widest(self.wide.join(delegates, "item").where("group != widest").join(others, "group"))
+        far = materialize(far.select(*FINGERPRINT, "other").distinct())
+        near = beyond_widest(self.edges.join(circles, "item", "left")).join(far, [*FINGERPRINT, "other"], "left_anti")
+        far_counts = circles.drop("count").join(materialize(far.groupBy(FINGERPRINT).count()), FINGERPRINT)
+        counts = union_all([circles, far_counts, near.groupBy("item").count()])
         return counts.groupBy("item").agg(F.sum("count").alias("neighbour_count"))
 
     def _payments(self, rates: DataFrame) -> DataFrame:

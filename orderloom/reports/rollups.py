@@ -1,43 +1,59 @@
 """Revenue at several levels at once, with exact order counts, which do not add up from level to level."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.functions.money import cents_sum, money_or_zero, money_sum
-from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, sales_figures, sum_lines
+from orderloom.functions.money import cents_sum, money_or_zero
+from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, sum_lines
 from orderloom.sources.tables import Source, open_tables
 
 PRODUCT_DIMENSIONS = ["seller_id", "brand_id", "category_id"]
 
 
-def _itself_and_all(dimension: str) -> Column:
-    return F.explode(F.array(F.col(dimension), F.lit(None)))
+def _first_of_order_flags() -> dict[tuple[str, ...], Column]:
+    """For each subset of the product dimensions, whether a row is its order's first with those values.
+
+    Rows are unique in all three dimensions, and every smaller subset leads one of three sort orders.
+    """
+    flags = {tuple(PRODUCT_DIMENSIONS): F.lit(True)}
+    for leading in pairwise([*PRODUCT_DIMENSIONS, PRODUCT_DIMENSIONS[0]]):
+        in_order = Window.partitionBy(ORDER_KEY).orderBy(*leading)
+        is_first = flags[()] = F.row_number().over(in_order) == 1
+        for depth, dimension in enumerate(leading, 1):
+            is_first = flags[leading[:depth]] = is_first | (F.lag(dimension).over(in_order) != F.col(dimension))
+    return flags
 
 
 def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue report for every combination of month, seller, brand and category; null means all.
 
-    ``cube`` with a distinct count would shuffle every line sixteen times. Here the eight combinations of
-    product dimensions are formed where the join has already gathered an order's lines. An order lies in
-    one month, so the months are then simply added up.
+    ``cube`` with a distinct count would shuffle every line sixteen times. Here each order is marked once per
+    cell that it touches, which makes order counts add up, so only the finest cells are expanded. The windows
+    that do the marking see one row per seller, brand and category, however many lines an order has.
     """
-    lines = revenue_lines(open_tables(spark, source))
-    for dimension in PRODUCT_DIMENSIONS:
-        lines = lines.withColumn(dimension, _itself_and_all(dimension))
-    monthly = (
-        sum_lines(lines, *ORDER_KEY, *PRODUCT_DIMENSIONS)
-        .groupBy(month_of("order_date").alias("month_start"), *PRODUCT_DIMENSIONS)
-        .agg(*sales_figures())
+    flags = _first_of_order_flags()
+    counts = {subset: "_".join(["orders", *subset]) for subset in flags}
+    finest = (
+        sum_lines(revenue_lines(open_tables(spark, source)), *ORDER_KEY, *PRODUCT_DIMENSIONS)
+        .withColumns({counts[subset]: flag.cast("int") for subset, flag in flags.items()})
+        .groupBy(month_of("order_date").alias("month"), *PRODUCT_DIMENSIONS)
+        .agg(*[F.sum(column).alias(column) for column in ("quantity", "cents", *counts.values())])
     )
+    cells = [
+        F.struct(
+            *[(F.col(name) if name in subset else F.lit(None)).alias(name) for name in PRODUCT_DIMENSIONS],
+            F.col(count).alias("orders"),
+        )
+        for subset, count in counts.items()
+    ]
     return (
-        monthly.withColumn("month_start", _itself_and_all("month_start"))
+        finest.select("month", "quantity", "cents", F.inline(F.array(*cells)))
+        .withColumn("month_start", F.explode(F.array("month", F.lit(None))))
         .groupBy("month_start", *PRODUCT_DIMENSIONS)
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            F.sum("units_sold").alias("units_sold"),
-            money_sum("revenue").alias("revenue"),
-        )
+        .agg(F.sum("orders").alias("order_count"), F.sum("quantity").alias("units_sold"), cents_sum().alias("revenue"))
     )
 
 

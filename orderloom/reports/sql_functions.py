@@ -25,7 +25,7 @@ REPORT_FUNCTIONS = (
     "top_products_per_brand",
     "order_status_summary",
 )
-_HELPER_FUNCTIONS = ("report_orders_between", "report_revenue_orders", "report_product_lines")
+_HELPER_FUNCTIONS = ("report_orders_between", "report_revenue_orders", "report_lines_between", "report_product_lines")
 
 
 def _with_partition_column(facts: DataFrame) -> DataFrame:

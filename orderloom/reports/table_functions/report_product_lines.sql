@@ -8,11 +8,8 @@ CREATE OR REPLACE TEMPORARY FUNCTION report_product_lines(
 RETURNS TABLE
 COMMENT 'Lines of a range of whole days whose product passes all filters that are not null'
 RETURN
-  SELECT order_id, order_date, product_id, seller_id, brand_id, quantity, CAST(subtotal * 100 AS BIGINT) AS cents
-  FROM report_lines JOIN report_products USING (product_id)
-  WHERE order_date >= CAST(from_date AS TIMESTAMP_NTZ)
-    AND order_date < CAST(date_add(to_date, 1) AS TIMESTAMP_NTZ)
-    AND (order_month IS NULL OR order_month BETWEEN trunc(from_date, 'month') AND to_date)
-    AND nvl2(seller, seller_id = seller, true)
+  SELECT order_id, order_date, product_id, seller_id, brand_id, quantity, cents
+  FROM report_lines_between(from_date, to_date) JOIN report_products USING (product_id)
+  WHERE nvl2(seller, seller_id = seller, true)
     AND nvl2(brand, brand_id = brand, true)
     AND nvl2(category, category_id = category, true)

@@ -1,6 +1,7 @@
 """Opening the source that a job reads and the target that it writes."""
 
 import os
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,5 +72,11 @@ def open_target(spark: SparkSession, target: Target) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark).path if target is None else os.fspath(target))
 
 
+def open_for_merge(spark: SparkSession, source: Source, target: Target) -> tuple[Tables, Warehouse]:
+    """The target, and the tables to check new rows against: the target's own, or else those of the source."""
+    warehouse = open_target(spark, target)
+    return ChainMap(warehouse, open_tables(spark, source)), warehouse
+
+
 def stored_columns(tables: Tables, table: str) -> list[str]:
     return tables.stored_columns(table) if isinstance(tables, ParquetExport) else tables[table].columns

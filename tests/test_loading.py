@@ -116,3 +116,21 @@ def test_a_reload_empties_the_target_shows_whole_batches_and_resumes(spark, corn
 
     reloaded = loading.reload_facts_in_batches(spark, unruly_export, target, batch_count=1)
     assert_matches_definition(reloaded, "reload_facts_in_batches", unruly_export)
+
+
+def test_feeds_build_on_what_earlier_feeds_added_to_the_warehouse(spark, corner_export, export, target):
+    loading.load_fact_tables(spark, corner_export, target)
+    feeds = export(
+        dimension_feed=[
+            {"target_table": "customer", "payload": customer_payload("new@shop.example")},
+            {"target_table": "product", "product_id": 6, "payload": product_payload()},
+        ],
+        order_feed=[{"order_id": 6, "customer_id": 3, "total_amount": 0}],
+        order_item_feed=[{"order_item_id": None, "order_id": 6, "product_id": 6}],
+    )
+    loading.register_customers(spark, feeds, target)
+    loading.upsert_product_catalog(spark, feeds, target)
+    loading.upsert_orders(spark, feeds, target)
+    loading.append_order_items(spark, feeds, target)
+    assert text(quality.validate_warehouse(spark, target)) == ["6 11 1 2 1.83 0 0 3"]
+    assert Warehouse(spark, target).notes == {"next order_id": 7, "next order_item_id": 12}

@@ -14,6 +14,7 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.conform import conform_to_schema
 from orderloom.operators.frames import compare_rows
 from orderloom.operators.heavy_hitters import heavy_hitter_summary
+from orderloom.operators.network import Network
 from orderloom.operators.ordered import SLICE, OrderedRows, number_rows
 from orderloom.operators.overlap import Overlap, lower_item_first, overlapping_pairs
 from orderloom.sources.scratch import materialize
@@ -77,6 +78,15 @@ def test_groups_that_hold_every_item_are_never_paired_out(spark):
     assert text(pairs.groupBy("shared").count()) == ["3 100000"]
 
 
+def test_a_network_is_the_same_however_groups_are_split(spark):
+    random = Random(10)
+    groups = [random.sample(range(80), random.choice([1, 2, 3, 6, 6, 20])) for _ in range(40)]
+    rows = [(item, number) for number, group in enumerate(groups) for item in group]
+    network = Network.of(spark.createDataFrame(rows, "item long, group long"), narrow_size=3)
+    result = network.neighbour_counts().join(network.page_rank(iterations=3, damping=0.85), "item")
+    assert_same_rows(result.collect(), brute_force.page_rank(groups, iterations=3))
+
+
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     nodes = Random(4).sample(range(-(2**40), 2**40), 1500)
     edges = [*zip(nodes[:999], nodes[1:1000]), *[(leaf, nodes[1000]) for leaf in nodes[1000:1400]]]
