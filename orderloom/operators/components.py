@@ -3,13 +3,14 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis", 2020. Each pass merges every
 node into the member of its neighbourhood with the lowest hash. Whatever the shape of the graph, a constant
 share of the nodes is expected to go, so a chain of any length takes a logarithmic number of passes, and
-the edges only ever get fewer.
+the edges only ever get fewer. Every other pass ranks by id instead, which merges a star around its lowest
+node at once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Workspace, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -17,8 +18,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)))
 
 
-def _representatives(edges: DataFrame, salt: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "other")]
+def _representatives(edges: DataFrame, turn: int) -> DataFrame:
+    ranks = {end: F.xxhash64(F.lit(turn), end) if turn % 2 else F.lit(0) for end in ("node", "other")}
+    ranked = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
     return _both_ways(edges).groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("merged_into"))
 
 
@@ -33,13 +35,14 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _label_linked_nodes(edges: DataFrame) -> DataFrame:
+def _label_linked_nodes(edges: DataFrame, work: Workspace) -> DataFrame:
     """``node`` and a ``label`` that exactly the nodes of its component have."""
     passes = []
-    edges = materialize(_simple_edges(edges))
+    edges = work.write(_simple_edges(edges))
     while not passes or not edges.isEmpty():
-        passes.append(materialize(_representatives(edges, salt=len(passes))))
-        edges = materialize(_contract(edges, passes[-1]))
+        passes.append(work.write(_representatives(edges, turn=len(passes))))
+        edges, finished = work.write(_contract(edges, passes[-1])), edges
+        work.release(finished)
 
     # Later passes are smaller, so following the merges from the last one back keeps every join small.
     labels = passes.pop().toDF("node", "label")
@@ -54,7 +57,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has one column of distinct ids, and ``edges`` two columns of ids among them.
     """
-    labels = materialize(_label_linked_nodes(edges))
+    with Workspace(edges.sparkSession) as work:
+        labels = materialize(_label_linked_nodes(edges, work))
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     linked = labels.join(materialize(components), "label")
     return (

@@ -26,9 +26,9 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: TemporaryFolder, **options: str) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**{**PARQUET_OPTIONS, **options}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -43,11 +43,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_reopen(spark, rows, scratch_folder(spark))
 
 
+class Workspace:
+    """Intermediate tables that last until they are released, at most to the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[object, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def folder(self) -> str:
+        """The path of a new, empty folder."""
+        folder = scratch_folder(self._spark)
+        self._folders[folder.path] = folder
+        return folder.path
+
+    def write(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Like ``materialize``, with further options for the Parquet writer."""
+        path = self.folder()
+        table = _write_and_reopen(self._spark, rows, self._folders[path], **options)
+        self._folders[table] = self._folders.pop(path)
+        return table
+
+    def release(self, *tables: DataFrame | str) -> None:
+        """Remove tables or folders of this workspace that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table belongs to ``spark`` and is removed after the ``with`` block."""
-    folder = scratch_folder(spark)
-    try:
-        yield _write_and_reopen(spark, rows, folder)
-    finally:
-        folder.remove()
+    with Workspace(spark) as work:
+        yield work.write(rows)
