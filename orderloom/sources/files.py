@@ -28,6 +28,21 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_empty_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it is there and empty, and return its qualified path."""
+    if list_folder(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return qualified(spark, folder)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
