@@ -5,10 +5,23 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.decontamination import contamination
 from orderloom.llm.exact_dedup import HashIndex
+from orderloom.llm.html_extraction import extract_main_text
+from orderloom.llm.jaccard_join import JaccardJoin
 from orderloom.llm.language_id import LanguageIdentifier
+from orderloom.llm.lattice import Pieces
+from orderloom.llm.lm_scoring import SubwordModel
 from orderloom.llm.mixing import plan_mix
+from orderloom.llm.quality import QualityClassifier
+from orderloom.llm.storage import vocabulary_file
+from orderloom.llm.token_shards import TokenShards
+from orderloom.llm.tokens import Vocabulary
+from orderloom.llm.warc import archived_pages, write_archives
+from orderloom.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+GOOD_QUALITY = 0.7
+TOKEN_RANKS = "byte_bpe_multi_50k.tiktoken"
+SUBWORD_PIECES = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -45,6 +58,52 @@ def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def near_duplicate_components(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: the smallest id that it reaches over links of at least 90% similarity in three-word shingles."""
+    components = JaccardJoin(shingle_words=3, threshold=0.9).components(read_table(spark, corpus, "documents"))
+    return components.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def archive_round_trip(spark: SparkSession, corpus: str, folder: str | None = None) -> DataFrame:
+    """Per page: what web archives written to ``folder`` hold for it. Without one, they end with the application."""
+    return archived_pages(write_archives(read_table(spark, corpus, "pages"), folder or scratch_folder(spark).path))
+
+
+def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: its chance of being good, by a model that has not seen the labels of the held-out quarter."""
+    docs, held_out = read_table(spark, corpus, "documents"), _held_out(4, 2)
+    model = QualityClassifier.fit(docs, read_table(spark, corpus, "labels").where(~held_out), metadata=["n_chars"])
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int")
+    return model.score(docs).select("doc_id", held_out, "score", predicted.alias("predicted"))
+
+
+def training_sequences(
+    spark: SparkSession, corpus: str, folder: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Per training sequence: where it lies in the shards written to ``folder``, and which documents it draws on.
+
+    Without a folder, the shards end with the application.
+    """
+    docs = read_table(spark, corpus, "documents").select("doc_id", "text").orderBy("doc_id", F.xxhash64("text"))
+    vocabulary = Vocabulary.from_rank_file(vocabulary_file(TOKEN_RANKS, tokenizers))
+    return TokenShards.write(docs, folder or scratch_folder(spark).path, vocabulary).index()
+
+
+def document_likelihoods(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: its log10 probability under subword and word models that have not seen the held-out seventh."""
+    docs, held_out = read_table(spark, corpus, "documents"), _held_out(7, 2)
+    pieces = Pieces.from_sentencepiece(vocabulary_file(SUBWORD_PIECES, tokenizers))
+    model = SubwordModel.fit(docs.where(~held_out), pieces)
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def page_main_texts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per page: the article without the menus, notices, adverts and comments around it."""
+    extracted = extract_main_text(read_table(spark, corpus, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document: its language, by a model that has not seen the held-out third."""
     docs, held_out = read_table(spark, corpus, "documents"), _held_out(3, 1)
