@@ -95,8 +95,14 @@ def _matches(lists: _Lists, items: np.ndarray, terms: np.ndarray, slop: int) ->
     for offset in range(1, terms.shape[1]):
         term = terms[window, offset]
         last = np.where(term == NO_TERM, last, lists.next_position(term, last + 1))
-    gap = last - first + 1 - (terms != NO_TERM).sum(axis=1)[window]
-    return np.column_stack([items[window], first, last, gap])[(first == start) & (gap <= slop)]
+
+    # With room to spare, the same start can also lead to later occurrences of the final term.
+    length, found = (terms != NO_TERM).sum(axis=1)[window], []
+    for _ in range(slop + 1):
+        gap = last - first + 1 - length
+        found.append(np.column_stack([items[window], first, last, gap])[(first == start) & (gap <= slop)])
+        last = np.where(length > 1, lists.next_position(terms[window, length - 1], last + 1), MAX_POSITION)
+    return np.concatenate(found)
 
 
 def _merge_overlaps(matches: np.ndarray) -> np.ndarray:
