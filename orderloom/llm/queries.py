@@ -66,7 +66,8 @@ def near_duplicate_components(spark: SparkSession, corpus: str) -> DataFrame:
 
 def archive_round_trip(spark: SparkSession, corpus: str, folder: str | None = None) -> DataFrame:
     """Per page: what web archives written to ``folder`` hold for it. Without one, they end with the application."""
-    return archived_pages(write_archives(read_table(spark, corpus, "pages"), folder or scratch_folder(spark).path))
+    archives = write_archives(read_table(spark, corpus, "pages"), folder or scratch_folder(spark).path)
+    return archived_pages(archives).drop("url")
 
 
 def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
