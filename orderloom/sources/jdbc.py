@@ -1,4 +1,4 @@
-"""Tables of the order database itself, such as PostgreSQL. Its JDBC jar must be on Spark's class path."""
+"""Tables of the order system itself, in a JDBC database. Its JDBC jar must be on Spark's class path."""
 
 from collections.abc import Iterator, Mapping
 
