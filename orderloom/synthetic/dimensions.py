@@ -151,19 +151,18 @@ def _default_tree(spark: SparkSession) -> DataFrame:
 def generate_categories(spark: SparkSession, source: Source, *, seed: int = SEED, today: date = TODAY) -> DataFrame:
     """The source's category tree, or the standard one, under new ids with the roots first.
 
-    A category whose parent is unknown becomes a root, and a name that is too long for the column is shortened.
+    Names are kept whole, and a child of an unknown parent stays a child, without one. Seeding counts both as bad.
     """
     tables = open_tables(spark, source)
     tree = tables[CATEGORY.name] if CATEGORY.name in tables else _default_tree(spark)
     nodes = tree.select("category_id", "category_name", "parent_category_id").toDF("old_id", "name", "old_parent")
-    child_level = nodes.select(F.col("old_id").alias("old_parent"), F.lit(2).alias("level"))
-    levelled = nodes.join(child_level, "old_parent", "left").fillna({"level": 1})
+    levelled = nodes.withColumn("level", F.when(F.col("old_parent").isNull(), 1).otherwise(2))
     renumbered = number_rows(levelled, ["level", "old_id"], "category_id").rows
     new_parents = renumbered.select("old_id", "category_id").toDF("old_parent", "parent_category_id")
     return as_table(
         renumbered.join(new_parents, "old_parent", "left"),
         CATEGORY,
-        category_name=F.left("name", F.lit(CATEGORY.field("category_name").max_length)),
+        category_name=F.col("name"),
         created_at=Dice(seed, CATEGORY.name, "category_id").time("created", year_start(today), today),
     )
 
