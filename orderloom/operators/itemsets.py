@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import union_all
 from orderloom.operators.overlap import NARROW_GROUP_SIZE, Overlap, overlapping_pairs, with_count
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Workspace, materialize
 
 
 def _grow(holders: DataFrame, members: DataFrame, followers: DataFrame) -> DataFrame:
@@ -41,8 +41,11 @@ def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
 
     levels = [pairs.selectExpr("array(item_a, item_b) AS items", "shared AS count")]
     holders = _grow(sized.selectExpr("array(item) AS items", "group", "size"), members, followers)
-    while not levels[-1].isEmpty():
-        grown = materialize(_grow(holders, members, followers))
-        levels.append(materialize(grown.groupBy("items").count().where(F.col("count") >= min_groups)))
-        holders = grown.join(levels[-1], "items", "left_semi")
+    with Workspace(members.sparkSession) as work:
+        finished = []
+        while not levels[-1].isEmpty():
+            grown = work.write(_grow(holders, members, followers))
+            work.release(*finished)
+            levels.append(materialize(grown.groupBy("items").count().where(F.col("count") >= min_groups)))
+            holders, finished = grown.join(levels[-1], "items", "left_semi"), [grown]
     return union_all(levels)

@@ -1,18 +1,55 @@
 """The network of items that share groups, with its degrees and PageRank.
 
 A group of n items stands for n * (n - 1) edges, so only narrow groups are turned into edges. A wide group
-stays a list of members: it passes scores on as one pool, and gives neighbours by its size.
+stays a list of members: it passes scores on as one pool, and gives neighbours by counting.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.fingerprints import FINGERPRINT, set_fingerprint
 from orderloom.operators.frames import union_all
-from orderloom.operators.overlap import NARROW_GROUP_SIZE, with_count
-from orderloom.sources.scratch import materialize
+from orderloom.operators.overlap import NARROW_GROUP_SIZE, join_in_blocks, with_count
+from orderloom.sources.scratch import Workspace, materialize
+
+# So many of the widest groups have a bit in a ``mask``, the widest of all the lowest.
+MASK_BITS = 63
+
+
+def _with_bits(wide: DataFrame) -> DataFrame:
+    widest_first = [F.desc("size"), F.desc("group")]
+    widest = wide.select("group", "size").distinct().orderBy(widest_first).limit(MASK_BITS)
+    ranked = widest.select("group", F.row_number().over(Window.orderBy(widest_first)).alias("rank"))
+    bits = ranked.selectExpr("group", "shiftleft(1L, rank - 1) AS bit")
+    return wide.join(F.broadcast(bits), "group", "left").fillna({"bit": 0})
+
+
+def _count_beyond_widest(places: DataFrame) -> DataFrame:
+    """For each ``circle``, the items that share a wide group with it but are not in its widest one.
+
+    Two circles count each other in the widest group that they share. If that has a bit, their masks show it on
+    the spot, and meetings are summed as they happen. Only those in lesser groups must be made distinct.
+    """
+    seeking = places.where("group != widest").select("circle", "group", "bit", "mask", "widest")
+    others = places.selectExpr("circle AS other", "group", "mask AS other_mask", "items AS count")
+    has_bit, meet_in_no_wider = F.col("bit") != 0, F.expr("mask & other_mask & (bit - 1) = 0")
+    masked = join_in_blocks(seeking.where(has_bit), others, "other").where(meet_in_no_wider)
+    lesser = (
+        join_in_blocks(seeking.where(~has_bit), others, "other")
+        .where(meet_in_no_wider)
+        .select("circle", "widest", "other", "count")
+        .distinct()
+        .join(places.selectExpr("group AS widest", "circle AS other"), ["widest", "other"], "left_anti")
+    )
+    return union_all([masked, lesser]).groupBy("circle").agg(F.sum("count").alias("count"))
+
+
+def _sharing_a_group(pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """Those pairs of circles, ``a`` and ``b``, that have a group in common. The groups of ``a`` are looked up."""
+    in_a, in_b = (places.select(F.col("circle").alias(side), "group") for side in "ab")
+    return pairs.distinct().join(in_a, "a").join(in_b, ["b", "group"], "left_semi").select("a", "b").distinct()
 
 
 @dataclass(frozen=True)
@@ -35,49 +72,66 @@ class Network:
         wide = sized.where(F.col("size") > narrow_size)
         pairs = narrow.join(narrow.toDF("other", "group"), "group").where("item != other")
         edges = materialize(pairs.groupBy("item", "other").agg(F.count("*").alias("weight")))
-        return cls(sized, edges, None if wide.isEmpty() else materialize(wide))
+        return cls(sized, edges, None if wide.isEmpty() else materialize(_with_bits(wide)))
 
     def neighbour_counts(self) -> DataFrame:
         """Each ``item`` with its exact ``neighbour_count``.
 
-        An item's widest group counts by its size alone. What its other wide groups add to that is the same
-        for its whole circle, the items in exactly those groups, and so is worked out once per circle.
+        Items in exactly the same wide groups form a circle and have the same neighbours there. The widest group
+        counts by its size alone, and the others by the sizes of the circles in them. No pair of them is stored.
         """
         if self.wide is None:
             return self.edges.groupBy("item").agg(F.count("*").alias("neighbour_count"))
 
-        widest = [F.max_by("group", F.struct("size", "group")).alias("widest"), (F.max("size") - 1).alias("count")]
-        circles = materialize(self.wide.groupBy("item").agg(*set_fingerprint("group"), *widest))
-        delegates = materialize(circles.groupBy(*FINGERPRINT, "widest").agg(F.min("item").alias("item")))
-        others = self.wide.selectExpr("item AS other", "group")
-
-        def beyond_widest(links: DataFrame) -> DataFrame:
-            return links.join(others.withColumnRenamed("group", "widest"), ["widest", "other"], "left_anti")
-
-        far = beyond_widest(self.wide.join(delegates, "item").where("group != widest").join(others, "group"))
-        far = materialize(far.select(*FINGERPRINT, "other").distinct())
-        near = beyond_widest(self.edges.join(circles, "item", "left")).join(far, [*FINGERPRINT, "other"], "left_anti")
-        far_counts = circles.drop("count").join(materialize(far.groupBy(FINGERPRINT).count()), FINGERPRINT)
-        counts = union_all([circles, far_counts, near.groupBy("item").count()])
-        return counts.groupBy("item").agg(F.sum("count").alias("neighbour_count"))
-
-    def _payments(self, rates: DataFrame) -> DataFrame:
-        """The ``amount`` that reaches an ``item``, and over what ``weight``, when all pay their ``rate``."""
-        direct = self.edges.join(rates, "item").selectExpr("other AS item", "rate * weight AS amount", "weight")
-        if self.wide is None:
-            return direct
-        paying = self.wide.join(rates, "item")
-        pools = materialize(paying.groupBy("group").agg(F.sum("rate").alias("pool")))
-        return direct.union(paying.join(pools, "group").selectExpr("item", "pool - rate", "size - 1"))
+        with Workspace(self.edges.sparkSession) as work:
+            per_item = self.wide.groupBy("item").agg(
+                *set_fingerprint("group"),
+                F.count("*").alias("groups"),
+                F.max_by("group", F.struct("size", "group")).alias("widest"),
+                F.bit_or("bit").alias("mask"),
+                (F.max("size") - 1).alias("count"),
+            )
+            # Circles sort by their number of groups, so that the lesser of two is the cheaper one to look up.
+            items = work.write(per_item.withColumn("circle", F.struct("groups", *FINGERPRINT)))
+            circles = items.groupBy("circle", "widest", "mask").agg(F.min("item").alias("item"), F.count("*").alias("items"))
+            places = work.write(self.wide.join(work.write(circles), "item"))
+            far = items.select("item", "circle").join(work.write(_count_beyond_widest(places)), "circle")
+
+            own, theirs = items.selectExpr("item", "circle AS own"), items.selectExpr("item AS other", "circle AS theirs")
+            in_both = F.col("own").isNotNull() & F.col("theirs").isNotNull()
+            ends = {"a": F.when(in_both, F.least("own", "theirs")), "b": F.greatest("own", "theirs")}
+            edges = self.edges.join(own, "item", "left").join(theirs, "other", "left").withColumns(ends)
+            counted = work.write(_sharing_a_group(edges.select("a", "b"), places))
+            near = edges.join(counted, ["a", "b"], "left_anti").groupBy("item").count()
+            counts = union_all(part.select("item", "count") for part in (items, far, near))
+            return materialize(counts.groupBy("item").agg(F.sum("count").alias("neighbour_count")))
+
+    def _spread(self, scores: DataFrame, edges: DataFrame, score: Column, work: Workspace) -> DataFrame:
+        """One iteration: every item pays its score out over its edges, and into the pools of its wide groups."""
+        rates = scores.selectExpr("item", "score / strength AS rate")
+        payments = edges.join(rates, "item").selectExpr("other AS item", "rate * weight AS amount", "weight")
+        with Workspace(edges.sparkSession) as step:
+            if self.wide is not None:
+                paying = self.wide.join(rates, "item")
+                pools = step.write(paying.groupBy("group").agg(F.sum("rate").alias("pool")))
+                payments = payments.union(paying.join(pools, "group").selectExpr("item", "pool - rate", "size - 1"))
+            return work.write(payments.groupBy("item").agg(score.alias("score"), F.sum("weight").alias("strength")))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
-        """Each connected ``item`` with its weighted PageRank ``score``, starting from even scores."""
-        items = materialize(self.members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength")))
-        even_share = 1 / max(items.count(), 1)
-        score = (1 - damping) * even_share + damping * F.sum("amount")
-        updated = [score.alias("score"), F.sum("weight").alias("strength")]
-        scores = items.withColumn("score", F.lit(even_share))
-        for _ in range(iterations):
-            payments = self._payments(scores.selectExpr("item", "score / strength AS rate"))
-            scores = materialize(payments.groupBy("item").agg(*updated))
-        return scores.select("item", "score")
+        """Each connected ``item`` with its weighted PageRank ``score``, starting from even scores.
+
+        The edges are partitioned and sorted once, so each iteration shuffles only scores and their partial sums.
+        They are cached from a written table, from which a lost executor's share is simply read again.
+        """
+        edges = self.edges.repartition("item").sortWithinPartitions("item").cache()
+        with Workspace(edges.sparkSession) as work:
+            latest = work.write(self.members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength")))
+            even_share = 1 / max(latest.count(), 1)
+            score = (1 - damping) * even_share + damping * F.sum("amount")
+            scores = latest.withColumn("score", F.lit(even_share))
+            for _ in range(iterations):
+                scores = self._spread(scores, edges, score, work)
+                work.release(latest)
+                latest = scores
+            edges.unpersist()
+            return materialize(scores.select("item", "score"))

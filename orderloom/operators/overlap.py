@@ -18,6 +18,7 @@ from orderloom.operators.ordered import OrderedRows
 from orderloom.sources.scratch import materialize
 
 NARROW_GROUP_SIZE = 128
+BLOCK_MEMBERS = 512
 PAIR = ["item_a", "groups_a", "item_b", "groups_b"]
 
 
@@ -45,17 +46,32 @@ def with_count(rows: DataFrame, key: str, name: str, at_least: int = 1) -> DataF
     return rows.join(materialize(counts), key)
 
 
+def join_in_blocks(seeking: DataFrame, members: DataFrame, member: str) -> DataFrame:
+    """Join on ``group``, with each group's ``members`` dealt by their column ``member`` into blocks of bounded size.
+
+    Such a join reads little and makes much. Adaptive execution goes by what is read, so it would neither split a
+    wide group nor leave the partitions unmerged.
+    """
+    counts = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("_blocks"))
+    blocks, place = materialize(counts), ["group", "_block"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = members.join(blocks, "group").withColumn("_block", F.pmod(F.xxhash64(member), "_blocks"))
+    copied = seeking.join(blocks, "group").withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return copied.repartition(tasks, *place).join(dealt.repartition(tasks, *place), place).drop("_block", "_blocks")
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.selectExpr("group", f"item AS item_{side}", f"groups AS groups_{side}")
 
 
-def _meetings(seeking: DataFrame, members: DataFrame, overlap: Overlap) -> DataFrame:
+def _meetings(seeking: DataFrame, members: DataFrame, overlap: Overlap, wide: bool = False) -> DataFrame:
     """How often each ``seeking`` item shares a group with a commoner one, unless that is too common to qualify."""
     groups_a, groups_b = F.col("groups_a"), F.col("groups_b")
     is_rarer = (groups_a < groups_b) | ((groups_a == groups_b) & (F.col("item_a") < F.col("item_b")))
     is_comparable = groups_a * overlap.min_jaccard.denominator >= groups_b * overlap.min_jaccard.numerator
-    pairs = _side(seeking, "a").join(_side(members, "b"), "group").where(is_rarer & is_comparable)
-    return pairs.groupBy(PAIR).agg(F.count("*").alias("shared"))
+    one, other = _side(seeking, "a"), _side(members, "b")
+    pairs = join_in_blocks(one, other, "item_b") if wide else one.join(other, "group")
+    return pairs.where(is_rarer & is_comparable).groupBy(PAIR).agg(F.count("*").alias("shared"))
 
 
 def _mark_set_aside(wide: DataFrame, overlap: Overlap) -> DataFrame:
@@ -81,7 +97,7 @@ def overlapping_pairs(members: DataFrame, overlap: Overlap, narrow_size: int = N
     wide = materialize(_mark_set_aside(wide, overlap))
     set_aside = wide.where("set_aside").selectExpr("item AS item_a", "group")
     within_reach = materialize(
-        _meetings(union_all([narrow, wide.where("NOT set_aside")]), sized, overlap)
+        _meetings(union_all([narrow, wide.where("NOT set_aside")]), sized, overlap, wide=True)
         .join(materialize(set_aside.groupBy("item_a").count()), "item_a", "left")
         .where(F.col("shared") + F.zeroifnull("count") >= required)
     )

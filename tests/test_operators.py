@@ -17,6 +17,7 @@ from orderloom.operators.heavy_hitters import heavy_hitter_summary
 from orderloom.operators.network import Network
 from orderloom.operators.ordered import SLICE, OrderedRows, number_rows
 from orderloom.operators.overlap import Overlap, lower_item_first, overlapping_pairs
+from orderloom.sources import scratch
 from orderloom.sources.scratch import materialize
 from tests.support import brute_force
 from tests.support.checks import assert_same_rows, text
@@ -78,7 +79,10 @@ def test_groups_that_hold_every_item_are_never_paired_out(spark):
     assert text(pairs.groupBy("shared").count()) == ["3 100000"]
 
 
-def test_a_network_is_the_same_however_groups_are_split(spark):
+@pytest.mark.parametrize("mask_bits", [4, 63])
+def test_a_network_is_the_same_however_groups_are_split(spark, monkeypatch, mask_bits):
+    monkeypatch.setattr("orderloom.operators.network.MASK_BITS", mask_bits)
+    monkeypatch.setattr("orderloom.operators.overlap.BLOCK_MEMBERS", 4)
     random = Random(10)
     groups = [random.sample(range(80), random.choice([1, 2, 3, 6, 6, 20])) for _ in range(40)]
     rows = [(item, number) for number, group in enumerate(groups) for item in group]
@@ -87,6 +91,22 @@ def test_a_network_is_the_same_however_groups_are_split(spark):
     assert_same_rows(result.collect(), brute_force.page_rank(groups, iterations=3))
 
 
+def test_overlapping_wide_groups_store_nothing_larger_than_their_members(spark, monkeypatch):
+    random, write, sizes = Random(11), scratch._write_and_reopen, []
+    groups = [set(random.sample(range(2000), 500)) for _ in range(16)]
+    rows = [(item, number) for number, group in enumerate(groups) for item in group]
+
+    def counting(*arguments, **options):
+        table = write(*arguments, **options)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_write_and_reopen", counting)
+    counts = dict(Network.of(spark.createDataFrame(rows, "item long, group long")).neighbour_counts().collect())
+    assert counts == {item: len(set().union(*(g for g in groups if item in g))) - 1 for item in set().union(*groups)}
+    assert max(sizes) <= len(rows)
+
+
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
     nodes = Random(4).sample(range(-(2**40), 2**40), 1500)
     edges = [*zip(nodes[:999], nodes[1:1000]), *[(leaf, nodes[1000]) for leaf in nodes[1000:1400]]]
