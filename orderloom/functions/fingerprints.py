@@ -1,6 +1,6 @@
 """Naming a set of any size by a value of fixed size."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
@@ -12,3 +12,9 @@ def set_fingerprint(*columns: str) -> list[Column]:
     Sets can then be compared without ever being gathered in one row.
     """
     return [F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in FINGERPRINT]
+
+
+def checksum(rows: DataFrame) -> str:
+    """A short text that stands for all rows, repeats included, wherever and in whatever order they are stored."""
+    row_hash = F.xxhash64(*rows.columns)
+    return " ".join(map(str, rows.agg(F.count("*"), F.sum(row_hash % 2**20), F.bit_xor(row_hash)).first()))

@@ -11,6 +11,7 @@ from orderloom.functions.money import money_sum
 from orderloom.model.tables import CONTROL_AMOUNTS, TABLES
 from orderloom.operators.frames import side_by_side, union_labelled
 from orderloom.operators.partitions import ORDER_MONTH
+from orderloom.operators.resets import drop_before_copy
 from orderloom.session import run_concurrently
 from orderloom.sources.tables import Source, Target, open_tables, open_target
 
@@ -95,7 +96,8 @@ def cluster_tables_for_lookup(
 ) -> DataFrame:
     """Write copies of tables ordered by their lookup keys, and verify that no two files overlap.
 
-    ``keys`` gives each table's key columns, each optionally followed by ``asc`` or ``desc``.
+    ``keys`` gives each table's key columns, each optionally followed by ``asc`` or ``desc``. The copies are flat;
+    ``tune_partitioned_warehouse`` clusters within monthly partitions.
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     sort_keys = {table: [SortKey.parse(text) for text in texts] for table, texts in keys.items()}
@@ -106,6 +108,7 @@ def cluster_tables_for_lookup(
             file_count = max(MIN_FILES, ceil(rows.count() / rows_per_file))
             draft.replace(table, cluster_rows(rows, sort_keys[table], TABLES[table].id_column, file_count))
 
+        drop_before_copy(draft, tables, [TABLES[table] for table in sort_keys])
         run_concurrently(spark, write_copy, sort_keys)
     copies = {table: _describe_copy(warehouse[table], table, sort_keys[table]) for table in sort_keys}
     return union_labelled("table_name", copies)

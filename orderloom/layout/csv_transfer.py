@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from orderloom.model.tables import TABLES
 from orderloom.operators.frames import compare_rows, side_by_side, union_labelled
+from orderloom.operators.resets import drop_before_copy
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.tables import Source, Target, open_tables, open_target
@@ -50,5 +51,6 @@ def export_and_import_csv(
             write_csv(tables[name].select(TABLES[name].columns), f"{csv_folder}/{name}")
             draft.replace(name, read_csv(spark, f"{csv_folder}/{name}", TABLES[name]))
 
+        drop_before_copy(draft, tables, [TABLES[name] for name in table_names])
         run_concurrently(spark, round_trip, table_names)
     return union_labelled("table_name", {name: _describe_loaded(warehouse[name], tables[name]) for name in table_names})

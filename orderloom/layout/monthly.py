@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import money_sum
 from orderloom.model.business import SEASON_END
+from orderloom.model.companions import ORPHAN_REPORT
 from orderloom.model.declarations import Table
 from orderloom.model.tables import CONTROL_AMOUNTS, FACTS, LINE, ORDER
 from orderloom.operators.frames import union_all
@@ -23,6 +24,7 @@ from orderloom.operators.partitions import (
     partitioned_months,
     with_order_month,
 )
+from orderloom.operators.resets import drop_before_copy
 from orderloom.quality.reconcile import orphan_order_items
 from orderloom.session import run_concurrently
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
@@ -30,8 +32,6 @@ from orderloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-ORPHAN_REPORT = "orphan_order_item"
-
 # Within its files, each fact table is sorted by the columns that it is most often looked up by.
 LOOKUP_ORDER = {ORDER.name: ["order_date"], LINE.name: ["product_id"]}
 
@@ -103,6 +103,7 @@ def migrate_to_monthly_partitions(
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     with warehouse.change() as draft:
+        drop_before_copy(draft, tables, FACTS)
         orphans = draft.replace(ORPHAN_REPORT, orphan_order_items(spark, tables)).count()
         migrate_facts(draft, tables, months=months)
     if orphans:

@@ -10,6 +10,7 @@ from orderloom.loading.lines import append_order_items, assign_surrogate_keys
 from orderloom.loading.orders import quarantine_order_feed, upsert_orders
 from orderloom.loading.products import conform_product_records, upsert_product_catalog
 from orderloom.loading.reload import reload_facts_in_batches
+from orderloom.loading.resets import feed_status, reset_facts, reset_warehouse
 from orderloom.loading.totals import backfill_order_totals
 
 __all__ = [
@@ -17,11 +18,14 @@ __all__ = [
     "assign_surrogate_keys",
     "backfill_order_totals",
     "conform_product_records",
+    "feed_status",
     "load_dimension_tables",
     "load_fact_tables",
     "quarantine_order_feed",
     "register_customers",
     "reload_facts_in_batches",
+    "reset_facts",
+    "reset_warehouse",
     "upsert_orders",
     "upsert_product_catalog",
 ]

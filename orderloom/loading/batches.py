@@ -8,51 +8,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.model.tables import LINE, ORDER
-from orderloom.operators.keys import next_id_note
+from orderloom.model.companions import FACT_LOAD_NOTE
+from orderloom.model.tables import ORDER
+from orderloom.operators.resets import empty_facts
 from orderloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-PROGRESS_NOTE = "fact load"
+# Raise this with the size of the cluster, so that a batch keeps it busy.
+BATCH_ORDERS = 100_000
 
 # A batch holds the order ids from the first bound up to but excluding the second. None is open.
 IdRange = tuple[int | None, int | None]
 
 
 def in_id_range(batch: IdRange) -> Column:
+    """Rows without an order id go with the first batch."""
     low, high = batch
-    above = F.lit(True) if low is None else F.col("order_id") >= low
-    return above if high is None else above & (F.col("order_id") < high)
+    order_id = F.col("order_id")
+    below = F.lit(True) if high is None else order_id < high
+    return below | order_id.isNull() if low is None else below & (order_id >= low)
 
 
-def load_in_batches(
-    warehouse: Warehouse,
-    identity: dict[str, Any],
-    order_schema: StructType,
-    plan_batches: Callable[[], Sequence[IdRange]],
-    write_batch: Callable[[Draft, IdRange], None],
-    max_batches: int | None = None,
+def unfinished_load(warehouse: Warehouse) -> dict[str, Any] | None:
+    """The identity that a load was begun with, if it still has batches to write."""
+    progress = warehouse.notes.get(FACT_LOAD_NOTE)
+    return progress["identity"] if progress and progress["pending"] else None
+
+
+def begin_load(draft: Draft, identity: dict[str, Any], batches: Sequence[IdRange], order_schema: StructType) -> None:
+    """Empty both fact tables and record the plan. ``identity`` must hold all that decides the load's rows."""
+    empty_facts(draft, {ORDER.name: order_schema})
+    draft.notes[FACT_LOAD_NOTE] = {"identity": identity, "finished": [], "pending": list(batches)}
+
+
+def continue_load(
+    warehouse: Warehouse, write_batch: Callable[[Draft, IdRange], None], max_batches: int | None = None
 ) -> bool:
     """Publish one batch at a time, together with the record that it is finished; true once all are.
 
-    If the warehouse holds an unfinished load of the same ``identity``, that goes on with the batches it
-    had planned. Otherwise both fact tables are emptied and a new load begins. ``max_batches`` makes this
-    run stop early, to fit a maintenance window.
+    ``max_batches`` makes this run stop early, to fit a maintenance window.
     """
-    progress = warehouse.notes.get(PROGRESS_NOTE)
-    if not (progress and progress["identity"] == identity and progress["pending"]):
-        with warehouse.change() as draft:
-            draft.notes[PROGRESS_NOTE] = {"identity": identity, "finished": [], "pending": list(plan_batches())}
-            for fact, schema in ((ORDER, order_schema), (LINE, LINE.schema)):
-                draft.drop(fact.name)
-                draft.create(fact.name, schema)
-                draft.notes[next_id_note(fact.id_column)] = 1
-
-    for low, high in warehouse.notes[PROGRESS_NOTE]["pending"][:max_batches]:
+    for low, high in warehouse.notes[FACT_LOAD_NOTE]["pending"][:max_batches]:
         with warehouse.change() as draft:
             write_batch(draft, (low, high))
-            progress = draft.notes[PROGRESS_NOTE]
+            progress = draft.notes[FACT_LOAD_NOTE]
             progress["finished"].append(progress["pending"].pop(0))
         log.info("Finished batch %d, %d to go", len(progress["finished"]), len(progress["pending"]))
-    return not warehouse.notes[PROGRESS_NOTE]["pending"]
+    return unfinished_load(warehouse) is None

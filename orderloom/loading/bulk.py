@@ -6,57 +6,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.errors import InputNotReady, ResetRefused
+from orderloom.errors import InputNotReady
 from orderloom.layout.monthly import append_facts, write_by_month
+from orderloom.model.companions import rejects_of
 from orderloom.model.declarations import Table
 from orderloom.model.tables import DIMENSION_TIERS, DIMENSIONS, FACTS
 from orderloom.operators.frames import side_by_side, union_labelled
-from orderloom.operators.rules import accepted, screen_rows, reject_repeated_keys, rejected, strictest_unique_keys
+from orderloom.operators.resets import drop_dimensions, drop_tables
+from orderloom.operators.rules import (
+    accepted,
+    reject_repeated_keys,
+    rejected,
+    screen_rows,
+    strictest_foreign_keys,
+    strictest_unique_keys,
+)
 from orderloom.session import run_concurrently
-from orderloom.sources.scratch import staged
+from orderloom.sources.scratch import Workspace
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
 from orderloom.sources.warehouse import Draft
 
 
-def rejects_of(table: Table) -> str:
-    return f"{table.name}_rejected"
-
-
-def _drop(draft: Draft, tables: Sequence[Table]) -> None:
-    for table in tables:
-        draft.drop(table.name)
-        draft.drop(rejects_of(table))
-
-
-def reset_dimensions(draft: Draft) -> None:
-    """Empty the dimension tables, unless facts still refer to them."""
-    facts = [fact.name for fact in FACTS if fact.name in draft]
-    if facts:
-        raise ResetRefused(f"{draft.root} holds {' and '.join(facts)}, which need the present dimensions")
-    _drop(draft, DIMENSIONS)
+def _parent_keys(draft: Draft, table: Table, rows: DataFrame, work: Workspace) -> Tables:
+    """The distinct keys of each parent table. A row may refer to any row of its own table, stored or incoming."""
+    own = rows.unionByName(draft[table.name].select(table.columns)) if table.name in draft else rows
+    parents, keys = ChainMap({table.name: own}, draft), strictest_foreign_keys(table)
+    missing = sorted(key.parent for key in keys if key.parent not in parents)
+    if missing:
+        raise InputNotReady(f"Load {' and '.join(missing)} before {table.name}")
+    return {key.parent: work.write(parents[key.parent].select(*key.parent_columns).distinct()) for key in keys}
 
 
 def load_table(draft: Draft, table: Table, rows: DataFrame) -> None:
-    """Append the rows that keep the table's rules. Their parents must already be in the draft.
+    """Append the rows that keep the table's rules, and file each of the others with its reason.
 
-    ``rows`` must hold each id once. Of good rows that share another unique key, the lowest id is loaded.
-    A row may refer to any other row of its own table, stored or incoming.
+    Their parents must already be in the draft. Of good rows that share a unique key, the id included, one is
+    loaded: that with the lowest id, and then with the lowest hash of its values.
     """
-    rows = rows.select(table.columns)
-    stored = draft.get(table.name)
-    own_ids = rows.select(table.id_column)
-    if stored is not None:
-        own_ids = own_ids.union(stored.select(table.id_column)).distinct()
-    parents = ChainMap({table.name: own_ids}, draft)
-    missing = sorted({key.parent for key in table.foreign_keys if key.parent not in parents})
-    if missing:
-        raise InputNotReady(f"Load {' and '.join(missing)} before {table.name}")
-
-    screened = screen_rows(rows, table, parents)
-    for key in strictest_unique_keys(table):
-        if stored is not None or key.columns != (table.id_column,):
-            screened = reject_repeated_keys(screened, key.columns, table.id_column, stored, key.name)
-    with staged(draft.spark, screened) as screened:
+    rows, stored = rows.select(table.columns), draft.get(table.name)
+    turn = F.struct(table.id_column, F.xxhash64(*table.columns), F.monotonically_increasing_id())
+    with Workspace(draft.spark) as work:
+        screened = work.write(screen_rows(rows, table, _parent_keys(draft, table, rows, work)).withColumn("_turn", turn))
+        for key in strictest_unique_keys(table):
+            screened = reject_repeated_keys(screened, key.columns, "_turn", stored, key.name)
+        screened = screened.drop("_turn")
         if table not in FACTS:
             draft.append(table.name, accepted(screened))
         elif stored is None:
@@ -93,7 +86,7 @@ def load_dimension_tables(
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     with warehouse.change() as draft:
         if reset:
-            reset_dimensions(draft)
+            drop_dimensions(draft)
         _load_dimensions(draft, tables)
     return _load_report(warehouse, DIMENSIONS)
 
@@ -108,7 +101,7 @@ def load_fact_tables(spark: SparkSession, source: Source, target: Target = None,
         if not any(dimension.name in draft for dimension in DIMENSIONS):
             _load_dimensions(draft, tables)
         if reset:
-            _drop(draft, FACTS)
+            drop_tables(draft, FACTS)
         for fact in FACTS:
             load_table(draft, fact, tables[fact.name])
     return _load_report(warehouse, FACTS)

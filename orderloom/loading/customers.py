@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.model.companions import CUSTOMER_LOGS
 from orderloom.model.tables import CUSTOMER, DIMENSION_FEED
 from orderloom.operators.conform import conform_payloads
 from orderloom.operators.frames import union_all
@@ -13,8 +14,7 @@ from orderloom.operators.rules import REJECT_REASON, accepted, reject_repeated_k
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Source, Target, open_for_merge
 
-REGISTERED = "customer_feed_registered"
-QUARANTINE = "customer_feed_quarantine"
+REGISTERED, QUARANTINE = CUSTOMER_LOGS.applied, CUSTOMER_LOGS.quarantine
 DUPLICATE = "duplicate"
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import money_sum
 from orderloom.layout.monthly import LOOKUP_ORDER, append_facts, ensure_partitioned
 from orderloom.loading.totals import with_totals_from_lines
+from orderloom.model.companions import LINE_LOGS, ORDER_TOTALS
+from orderloom.model.declarations import Table
 from orderloom.model.tables import LINE, LINE_FEED, ORDER, ORDER_FEED
 from orderloom.operators.frames import union_all
-from orderloom.operators.keys import fill_missing_ids, next_free_id
-from orderloom.operators.messages import unseen_messages
+from orderloom.operators.keys import fill_missing_ids, next_free_id, next_id_note
+from orderloom.operators.messages import file_refusals, unseen_messages, with_waiting
 from orderloom.operators.partitions import merge_rows
 from orderloom.operators.rules import accepted, screen_rows, reject_repeated_keys, rejected
 from orderloom.operators.sales_lines import ORDER_KEY
@@ -18,9 +20,6 @@ from orderloom.sources.tables import Source, Tables, Target, open_for_merge, ope
 from orderloom.sources.warehouse import Draft
 
 LINE_ID = LINE.id_column
-APPENDED_MESSAGES = "order_item_feed_appended"
-QUARANTINE = "order_item_feed_quarantine"
-ORDER_TOTALS = "order_total"
 
 
 def assign_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,9 +29,8 @@ def assign_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
     return fill_missing_ids(feed.distinct(), LINE_ID, ["feed_id"], next_free_id(LINE_ID, feed, tables[LINE.name]))
 
 
-def _screen_lines(messages: DataFrame, tables: Tables) -> DataFrame:
-    """A line can arrive ahead of its order, so an order that is still in its own feed counts as a parent."""
-    orders = union_all(tables[table.name].select(ORDER_KEY) for table in (ORDER, ORDER_FEED))
+def _screen_lines(messages: DataFrame, tables: Tables, order_tables: list[Table]) -> DataFrame:
+    orders = union_all(tables[table.name].select(ORDER_KEY) for table in order_tables)
     wanted = orders.join(messages.select(ORDER_KEY).distinct(), ORDER_KEY, "left_semi").distinct()
     parents = {"product": tables["product"], ORDER.name: materialize(wanted)}
     return screen_rows(messages, LINE, parents, exempt=[LINE_ID])
@@ -59,22 +57,28 @@ def _update_totals(draft: Draft, appended: DataFrame) -> None:
             merge_rows(draft, ORDER.name, "order_id", corrected, sort_by=LOOKUP_ORDER[ORDER.name])
 
 
-def append_order_items(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def append_order_items(
+    spark: SparkSession, source: Source, target: Target = None, *, trust_order_feed: bool = True
+) -> DataFrame:
     """Append the feed's valid lines, quarantine the others, and return the totals of the orders that grew.
 
     The target's lines start as those of ``source``. A line without an id gets a new one. A supplied id
     must not be stored yet, and goes to the first valid message that claims it. Lines and totals become
-    visible together, and a message is only ever handled once.
+    visible together, and no message is appended twice.
+
+    A line can arrive ahead of its order. With ``trust_order_feed``, an order that is still in its own feed counts
+    as a parent. A line that lacks only its order or its product waits, and is tested again in each later run.
     """
     tables, warehouse = open_for_merge(spark, source, target)
     ensure_partitioned(warehouse, tables, [LINE, ORDER] if ORDER.name in warehouse else [LINE])
-    feed, stored = tables[LINE_FEED.name], warehouse[LINE.name]
-    messages = unseen_messages(feed, warehouse, APPENDED_MESSAGES, QUARANTINE)
-    with staged(spark, _screen_lines(messages, tables)) as screened, warehouse.change() as draft:
+    feed, stored = with_waiting(tables[LINE_FEED.name], warehouse, LINE_LOGS), warehouse[LINE.name]
+    messages = unseen_messages(feed, warehouse, LINE_LOGS.applied, LINE_LOGS.quarantine)
+    findings = _screen_lines(messages, tables, [ORDER, ORDER_FEED] if trust_order_feed else [ORDER])
+    with staged(spark, findings) as screened, warehouse.change() as draft:
         screened = reject_repeated_keys(screened, [LINE_ID], "feed_id", stored, reason=LINE_ID)
-        draft.append(QUARANTINE, rejected(screened))
-        keyed = fill_missing_ids(accepted(screened), LINE_ID, ["feed_id"], next_free_id(LINE_ID, feed, stored))
-        appended = draft.append(APPENDED_MESSAGES, keyed)
+        file_refusals(draft, LINE_LOGS, LINE, rejected(screened))
+        first_id = max(next_free_id(LINE_ID, feed, stored), draft.notes.get(next_id_note(LINE_ID), 1))
+        appended = draft.append(LINE_LOGS.applied, fill_missing_ids(accepted(screened), LINE_ID, ["feed_id"], first_id))
         append_facts(draft, LINE, appended.select(LINE.columns))
         _update_totals(draft, appended)
     return warehouse[ORDER_TOTALS]

@@ -3,36 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.layout.monthly import LOOKUP_ORDER, ensure_partitioned
+from orderloom.model.companions import ACCEPTED_ORDER_MESSAGES, ORDER_LOGS
 from orderloom.model.tables import ORDER, ORDER_FEED
 from orderloom.operators.frames import union_all
 from orderloom.operators.keys import note_ids_in_use
-from orderloom.operators.messages import CHANGE_ORDER, newer_than_applied, unseen_messages
+from orderloom.operators.messages import CHANGE_ORDER, file_refusals, newer_than_applied, unseen_messages, with_waiting
 from orderloom.operators.partitions import merge_rows, partitioned_months, with_order_month
 from orderloom.operators.rules import REJECT_REASON, accepted, screen_rows, rejected
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Source, Tables, Target, open_for_merge
 
-ACCEPTED_MESSAGES = "order_feed_accepted"
-QUARANTINE = "order_feed_quarantine"
-APPLIED_MESSAGES = "order_feed_applied"
-
 
 def _screen_unseen(tables: Tables, target: Tables, *logs: str) -> DataFrame:
-    messages = unseen_messages(tables[ORDER_FEED.name], target, *logs)
+    messages = unseen_messages(with_waiting(tables[ORDER_FEED.name], target, ORDER_LOGS), target, *logs)
     return screen_rows(messages, ORDER, {"shop_customer": tables["shop_customer"]})
 
 
 def quarantine_order_feed(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Put each order message through every order rule, and file it as accepted or in quarantine.
 
-    Returns the finding on every message filed so far; ``reject_reason`` lists the failing columns.
+    Returns the finding on every message filed so far; ``reject_reason`` lists the failing columns. A message
+    that fails only for an unknown customer is tested again in each later run.
     """
     tables, warehouse = open_for_merge(spark, source, target)
-    findings = _screen_unseen(tables, warehouse, ACCEPTED_MESSAGES, QUARANTINE)
+    findings = _screen_unseen(tables, warehouse, ACCEPTED_ORDER_MESSAGES, ORDER_LOGS.quarantine)
     with staged(spark, findings) as screened, warehouse.change() as draft:
-        draft.append(ACCEPTED_MESSAGES, accepted(screened))
-        draft.append(QUARANTINE, rejected(screened))
-    filed = union_all([warehouse[ACCEPTED_MESSAGES], warehouse[QUARANTINE]])
+        draft.append(ACCEPTED_ORDER_MESSAGES, accepted(screened))
+        file_refusals(draft, ORDER_LOGS, ORDER, rejected(screened))
+    filed = union_all(warehouse[log] for log in (ACCEPTED_ORDER_MESSAGES, ORDER_LOGS.quarantine, ORDER_LOGS.waiting))
     return filed.select("feed_id", "order_id", REJECT_REASON)
 
 
@@ -41,14 +39,16 @@ def upsert_orders(spark: SparkSession, source: Source, target: Target = None) ->
 
     The target's orders start as those of ``source``. Applied messages are remembered, so an older one
     that arrives in a later feed changes nothing. Only partitions in which an order changes are written.
+    A message that fails only for an unknown customer waits, and is tested again in each later run.
     """
     tables, warehouse = open_for_merge(spark, source, target)
     ensure_partitioned(warehouse, tables, [ORDER])
     stored = warehouse[ORDER.name]
-    with staged(spark, _screen_unseen(tables, warehouse, QUARANTINE)) as screened, warehouse.change() as draft:
-        draft.append(QUARANTINE, rejected(screened))
-        winners = newer_than_applied(accepted(screened), warehouse.get(APPLIED_MESSAGES), "order_id", CHANGE_ORDER)
-        versions = draft.append(APPLIED_MESSAGES, winners).select(ORDER.columns)
+    findings = _screen_unseen(tables, warehouse, ORDER_LOGS.quarantine)
+    with staged(spark, findings) as screened, warehouse.change() as draft:
+        file_refusals(draft, ORDER_LOGS, ORDER, rejected(screened))
+        winners = newer_than_applied(accepted(screened), warehouse.get(ORDER_LOGS.applied), "order_id", CHANGE_ORDER)
+        versions = draft.append(ORDER_LOGS.applied, winners).select(ORDER.columns)
         note_ids_in_use(draft, "order_id", versions)
         replaced = stored.select(ORDER.columns).join(versions.select("order_id"), "order_id", "left_semi")
         changed = versions.exceptAll(replaced)

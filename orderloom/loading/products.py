@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.model.companions import PRODUCT_LOGS
 from orderloom.model.tables import DIMENSION_FEED, PRODUCT
 from orderloom.operators.conform import conform_payloads
-from orderloom.operators.messages import messages_for, newer_than_applied, newest_per_key, unseen_messages
+from orderloom.operators.messages import (
+    file_refusals,
+    messages_for,
+    newer_than_applied,
+    newest_per_key,
+    unseen_messages,
+    with_waiting,
+)
 from orderloom.operators.rules import REJECT_REASON, accepted, screen_further, rejected
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Source, Target, open_for_merge, open_tables
 
-APPLIED_MESSAGES = "product_feed_applied"
-QUARANTINE = "product_feed_quarantine"
 VERSION_ORDER = ["received_at", "feed_id"]
 
 
@@ -30,24 +36,26 @@ def upsert_product_catalog(spark: SparkSession, source: Source, target: Target =
     """Merge raw product records into the catalogue, each product taking its newest valid version.
 
     The target's catalogue starts as that of ``source``. Returns it with the ``outcome`` of each product's
-    last applied record: ``inserted`` or ``replaced``, or ``kept`` if it had none.
+    last applied record: ``inserted`` or ``replaced``, or ``kept`` if it had none. A record that fails only for an
+    unknown category, brand or seller waits, and is tested again in each later run.
     """
     tables, warehouse = open_for_merge(spark, source, target)
     stored = tables[PRODUCT.name]
-    messages = unseen_messages(messages_for(tables[DIMENSION_FEED.name], "product"), warehouse, QUARANTINE)
+    feed = with_waiting(messages_for(tables[DIMENSION_FEED.name], "product"), warehouse, PRODUCT_LOGS)
+    messages = unseen_messages(feed, warehouse, PRODUCT_LOGS.quarantine)
     parents = {key.parent: tables[key.parent] for key in PRODUCT.foreign_keys}
     findings = screen_further(conform_payloads(messages, PRODUCT.fields), PRODUCT, parents)
 
     with staged(spark, findings) as screened, warehouse.change() as draft:
-        draft.append(QUARANTINE, rejected(screened).select(*DIMENSION_FEED.columns, REJECT_REASON))
+        file_refusals(draft, PRODUCT_LOGS, PRODUCT, rejected(screened).select(*DIMENSION_FEED.columns, REJECT_REASON))
         valid = accepted(screened).select(*VERSION_ORDER, *PRODUCT.columns)
-        winners = newer_than_applied(valid, warehouse.get(APPLIED_MESSAGES), "product_id", VERSION_ORDER)
+        winners = newer_than_applied(valid, warehouse.get(PRODUCT_LOGS.applied), "product_id", VERSION_ORDER)
         known = stored.select("product_id", F.lit("replaced").alias("outcome"))
         classified = winners.join(known, "product_id", "left").fillna({"outcome": "inserted"})
-        applied = draft.append(APPLIED_MESSAGES, classified)
+        applied = draft.append(PRODUCT_LOGS.applied, classified)
         kept = stored.join(applied, "product_id", "left_anti")
         draft.replace(PRODUCT.name, kept.unionByName(applied.select(PRODUCT.columns)))
 
-    outcomes = warehouse[APPLIED_MESSAGES].select("product_id", *VERSION_ORDER, "outcome")
+    outcomes = warehouse[PRODUCT_LOGS.applied].select("product_id", *VERSION_ORDER, "outcome")
     latest = newest_per_key(outcomes, "product_id", VERSION_ORDER).drop(*VERSION_ORDER)
     return warehouse[PRODUCT.name].join(latest, "product_id", "left").fillna({"outcome": "kept"})

@@ -1,60 +1,86 @@
 """Emptying the fact tables and loading them again."""
 
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.errors import InputNotReady
+from orderloom.functions.fingerprints import checksum
 from orderloom.functions.money import money
 from orderloom.layout.monthly import append_facts
-from orderloom.loading.batches import IdRange, in_id_range, load_in_batches
+from orderloom.loading.batches import BATCH_ORDERS, IdRange, begin_load, continue_load, in_id_range, unfinished_load
 from orderloom.loading.totals import with_totals_from_lines
-from orderloom.model.tables import LINE, ORDER
-from orderloom.operators.frames import single_value
+from orderloom.model.companions import reload_input_of
+from orderloom.model.tables import FACTS, LINE, ORDER
+from orderloom.operators.ordered import number_rows
 from orderloom.quality.profile import load_profile
-from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
+from orderloom.session import run_concurrently
+from orderloom.sources.tables import Source, Tables, Target, is_read_from, open_tables, open_target
 from orderloom.sources.warehouse import Draft, Warehouse
 
-BATCH_COUNT = 3
 
-
-def _even_batches(orders: DataFrame, count: int) -> list[IdRange]:
-    """Ranges of about equally many orders. The outer two are open, so they take in stray lines too."""
-    shares = [index / count for index in range(1, count)]
-    cuts = single_value(orders, F.percentile_approx("order_id", shares)) if shares else None
-    return list(pairwise([None, *sorted(set(cuts or [])), None]))
+def _batches(orders: DataFrame, size: int) -> list[IdRange]:
+    """Ranges of at most ``size`` orders. The outer two are open, so they take in stray lines too."""
+    numbered = number_rows(orders.select("order_id").dropna(), ["order_id"], "before", start=0).rows
+    cuts = numbered.where((F.col("before") > 0) & (F.col("before") % size == 0)).select("order_id").collect()
+    return list(pairwise([None, *sorted({order_id for order_id, in cuts}), None]))
 
 
 def reload_facts(
-    warehouse: Warehouse, tables: Tables, batch_count: int = BATCH_COUNT, max_batches: int | None = None
+    warehouse: Warehouse,
+    tables: Tables,
+    batch_size: int = BATCH_ORDERS,
+    max_batches: int | None = None,
+    set_totals: bool = True,
 ) -> bool:
-    """Start a reload, or continue one from the same ``tables``, and say whether it is complete.
+    """Start a reload, or continue one of the same rows, and say whether it is complete.
 
-    Totals are stored with reporting precision, so that the sum of any order's lines fits.
+    The input is first copied into the warehouse, sorted by order. A batch then reads only its own part, and the
+    warehouse can be its own source. Totals that are set from the lines are stored with reporting precision, so
+    that any order's sum fits.
     """
-    orders = tables[ORDER.name].select(ORDER.columns).withColumn("total_amount", money("total_amount"))
-    lines = tables[LINE.name].select(LINE.columns)
+    facts, stopped = {fact.name: tables[fact.name].select(fact.columns) for fact in FACTS}, unfinished_load(warehouse)
+    if stopped and any(is_read_from(warehouse, tables, name) for name in facts):
+        if stopped["job"] != "reload":
+            raise InputNotReady(f"The facts in {warehouse.root} are only partly written")
+        identity = stopped
+    else:
+        identity = {"job": "reload", "source": [checksum(rows) for rows in facts.values()], "set_totals": set_totals}
+
+    if identity != stopped:
+        if set_totals:
+            facts[ORDER.name] = facts[ORDER.name].withColumn("total_amount", money("total_amount"))
+        with warehouse.change() as draft:
+            begin_load(draft, identity, _batches(facts[ORDER.name], batch_size), facts[ORDER.name].schema)
+            inputs = {reload_input_of(fact): facts[fact.name].orderBy("order_id") for fact in FACTS}
+            run_concurrently(draft.spark, lambda name: draft.replace(name, inputs[name]), inputs)
 
     def write_batch(draft: Draft, batch: IdRange) -> None:
-        written = append_facts(draft, LINE, lines.where(in_id_range(batch)))
-        append_facts(draft, ORDER, with_totals_from_lines(orders.where(in_id_range(batch)), written))
+        orders, lines = (draft[reload_input_of(fact)].where(in_id_range(batch)) for fact in (ORDER, LINE))
+        written = append_facts(draft, LINE, lines)
+        append_facts(draft, ORDER, with_totals_from_lines(orders, written) if identity["set_totals"] else orders)
+        if batch[1] is None:
+            for fact in FACTS:
+                draft.drop(reload_input_of(fact))
 
-    plan_batches = partial(_even_batches, orders, batch_count)
-    return load_in_batches(warehouse, {"job": "reload"}, orders.schema, plan_batches, write_batch, max_batches)
+    return continue_load(warehouse, write_batch, max_batches)
 
 
 def reload_facts_in_batches(
-    spark: SparkSession, source: Source, target: Target = None, *, batch_count: int = BATCH_COUNT
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    batch_size: int = BATCH_ORDERS,
+    max_batches: int | None = None,
 ) -> DataFrame:
     """Empty and reload both fact tables, set order totals from their lines, and profile the load.
 
-    The load stops after a pilot batch and is then started again from what the target has recorded, which
-    proves early on that it can be resumed there.
+    Each batch of at most ``batch_size`` orders is published whole, in the layout that the target has. A run that
+    was stopped, or limited by ``max_batches``, continues if the source still has the same rows or is the target
+    itself. Any other source starts the load anew.
     """
-    tables, warehouse = open_tables(spark, source), open_target(spark, target)
-    facts = {fact.name: tables[fact.name] for fact in (ORDER, LINE)}
-    if not reload_facts(warehouse, facts, batch_count, max_batches=1):
-        warehouse.refresh()
-        reload_facts(warehouse, facts, batch_count)
+    warehouse = open_target(spark, target)
+    reload_facts(warehouse, open_tables(spark, source), batch_size, max_batches)
     return load_profile(warehouse)

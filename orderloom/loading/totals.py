@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.model.companions import CORRECTED_ORDERS
 from orderloom.model.tables import ORDER
 from orderloom.sources.tables import Source, Target, open_tables, open_target
 
-CORRECTED_ORDERS = "shop_order_corrected"
-
 
 def with_totals_from_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Set ``total_amount`` to the summed subtotal of the lines with the order's id.

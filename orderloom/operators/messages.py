@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model.business import ORDER_STATUSES
+from orderloom.model.companions import FeedLogs
+from orderloom.model.declarations import Table
 from orderloom.operators.frames import union_all
+from orderloom.operators.rules import lacks_only_parents
 from orderloom.sources.tables import Tables
+from orderloom.sources.warehouse import Draft
 
 # The changes of an order count in the order in which they happened, not in which they arrived.
 CHANGE_ORDER = ["changed_at", "feed_id"]
@@ -20,6 +24,17 @@ def unseen_messages(feed: DataFrame, tables: Tables, *logs: str) -> DataFrame:
     return messages.join(union_all(seen), "feed_id", "left_anti") if seen else messages
 
 
+def with_waiting(feed: DataFrame, tables: Tables, logs: FeedLogs) -> DataFrame:
+    """The feed together with the earlier messages that still wait for a parent."""
+    return feed.unionByName(tables[logs.waiting].select(feed.columns)) if logs.waiting in tables else feed
+
+
+def file_refusals(draft: Draft, logs: FeedLogs, table: Table, refused: DataFrame) -> None:
+    """Let the messages that lack only a parent wait for the next run, and quarantine the others for good."""
+    draft.replace(logs.waiting, refused.where(lacks_only_parents(table)))
+    draft.append(logs.quarantine, refused.where(~lacks_only_parents(table)))
+
+
 def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` for each key.
 

@@ -5,7 +5,7 @@ partition for it, else null, which is the default partition. The column's metada
 """
 
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +48,21 @@ def partitions_of(rows: DataFrame, column: Column | str) -> list[Partition]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def partitions_during(facts: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The months in a half-open range, and the default partition only if the range reaches beyond them."""
+    wanted = F.col(ORDER_MONTH).isNotNull()
+    if start is not None:
+        wanted &= F.col(ORDER_MONTH) >= month_start(start)
+    if end is not None:
+        wanted &= F.col(ORDER_MONTH).cast("timestamp_ntz") < instant(end)
+    covered = start and end and set(months_overlapping(start, end)) <= set(partitioned_months(facts))
+    return facts.where(wanted if covered else wanted | F.col(ORDER_MONTH).isNull())
+
+
 def during(facts: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """Facts dated from ``start`` up to but excluding ``end``. A missing bound is open.
+    """Facts dated from ``start`` up to but excluding ``end``, read from the partitions that can hold them.
 
-    Of a partitioned table only the months in range are read, and the default partition only if the
-    range reaches beyond them.
+    A missing bound is open.
     """
     if start is not None:
         facts = facts.where(F.col("order_date") >= instant(start))
@@ -60,14 +70,23 @@ def during(facts: DataFrame, start: date | None = None, end: date | None = None)
         facts = facts.where(F.col("order_date") < instant(end))
     if ORDER_MONTH not in facts.columns:
         return facts
+    return (partitions_during(facts, start, end) if start or end else facts).drop(ORDER_MONTH)
 
-    wanted = F.col(ORDER_MONTH).isNotNull()
-    if start is not None:
-        wanted &= F.col(ORDER_MONTH) >= month_start(start)
-    if end is not None:
-        wanted &= F.col(ORDER_MONTH).cast("timestamp_ntz") < instant(end)
-    covered = start and end and set(months_overlapping(start, end)) <= set(partitioned_months(facts))
-    return facts.where(wanted if covered else wanted | F.col(ORDER_MONTH).isNull()).drop(ORDER_MONTH)
+
+def _is_on(days: Sequence[date]) -> Column:
+    """A range test for each run of the sorted days. Unlike a test of the day itself, these reach the files."""
+    if (days[-1] - days[0]).days >= len(days):
+        return _is_on(days[: len(days) // 2]) | _is_on(days[len(days) // 2 :])
+    return F.col("order_date").between(instant(days[0]), instant(datetime.combine(days[-1], time.max)))
+
+
+def on_days(facts: DataFrame, days: Collection[date]) -> DataFrame:
+    """Facts dated on one of some days. Partitions and row groups between those days are skipped."""
+    if ORDER_MONTH in facts.columns:
+        months = partitioned_months(facts)
+        wanted = {month if month in months else None for month in map(month_start, days)}
+        facts = facts.where(in_partitions(ORDER_MONTH, wanted)).drop(ORDER_MONTH)
+    return facts.where(_is_on(sorted(days)))
 
 
 def whole_days(from_date: date | None, to_date: date | None) -> tuple[date, date | None]:
@@ -93,15 +112,25 @@ def merge_rows(
     changes: DataFrame,
     keep: Column | None = None,
     sort_by: Sequence[str] = (),
+    within: Collection[Partition] | None = None,
 ) -> None:
     """Let ``changes`` replace the stored rows of equal ``key``; those that fail ``keep`` only delete.
 
-    Only the partitions that lose or gain a row are written again.
+    Only the partitions that lose or gain a row are written again. If the rows to replace are known to lie
+    ``within`` some partitions, no others are searched.
     """
-    column, stored, keys = draft.partition_column(table), draft[table], changes.select(key)
-    leaving = stored.join(keys, key, "left_semi")
-    arriving = (changes if keep is None else changes.where(keep)).select(stored.columns)
+    column, keys = draft.partition_column(table), changes.select(key)
+    searched = draft[table] if within is None else draft.read_partitions(table, within)
+    leaving = searched.join(keys, key, "left_semi")
+    arriving = (changes if keep is None else changes.where(keep)).select(searched.columns)
     touched = partitions_of(leaving.unionByName(arriving), column)
     if touched:
-        staying = stored.where(in_partitions(column, touched)).join(keys, key, "left_anti")
+        staying = draft.read_partitions(table, touched).join(keys, key, "left_anti")
         draft.replace_partitions(table, touched, arrange_for_write(staying.unionByName(arriving), column, sort_by))
+
+
+def delete_rows(draft: Draft, table: str, keys: DataFrame, within: Collection[Partition]) -> None:
+    """Take the rows out of some partitions whose value in the one column of ``keys`` is listed there."""
+    [key] = keys.columns
+    leaving = draft.read_partitions(table, within).join(keys, key, "left_semi")
+    merge_rows(draft, table, key, leaving, keep=F.lit(False), within=within)

@@ -26,6 +26,13 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col(REJECT_REASON).isNotNull())
 
 
+def lacks_only_parents(table: Table) -> Column:
+    """Whether a rejected row would be good if the rows that it refers to existed."""
+    references = sorted({key.columns[0] for key in table.foreign_keys})
+    only_references = F.forall(F.split(REJECT_REASON, ","), lambda column: column.isin(references))
+    return only_references & ~reduce(or_, [F.col(column).isNull() for column in references], F.lit(False))
+
+
 def too_long(field: Field, value: Column) -> Column:
     return F.lit(False) if field.max_length is None else F.length(value) > field.max_length
 

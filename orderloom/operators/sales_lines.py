@@ -51,11 +51,22 @@ def revenue_lines(tables: Tables, start: date | None = None, end: date | None =
 
 
 def revenue_per_order(
-    tables: Tables, start: date | None = None, end: date | None = None, **product_filters: int | None
+    tables: Tables,
+    start: date | None = None,
+    end: date | None = None,
+    customer_id: int | None = None,
+    **product_filters: int | None,
 ) -> DataFrame:
-    """Each order's revenue lines of the wanted products, summed before they are shuffled to meet it."""
-    lines = where_equal(_with_product(plain_lines(tables, start, end), tables), **product_filters)
-    return _with_order(sum_lines(lines, *ORDER_KEY), tables, start, end).where(is_revenue())
+    """Each order's revenue lines of the wanted products, summed before they are shuffled to meet it.
+
+    The orders of a single customer are few, so those pick their lines first and nothing else is summed.
+    """
+    lines = plain_lines(tables, start, end)
+    if customer_id is None:
+        per_order = sum_lines(where_equal(_with_product(lines, tables), **product_filters), *ORDER_KEY)
+        return _with_order(per_order, tables, start, end).where(is_revenue())
+    own = where_equal(_with_order(lines, tables, start, end), customer_id=customer_id).where(is_revenue())
+    return sum_lines(where_equal(_with_product(own, tables), **product_filters), *ORDER_KEY, "customer_id", "status")
 
 
 def sum_lines(lines: DataFrame, *keys: Column | str) -> DataFrame:

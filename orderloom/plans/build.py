@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.layout.monthly import migrate_facts
-from orderloom.model.tables import DIMENSIONS, FACTS, STORED_TABLES
+from orderloom.layout.tuning import tune_facts
+from orderloom.model.companions import BUILD_RESULTS_NOTE, BUILD_STAGES_NOTE, flat_copy_of
+from orderloom.model.tables import DIMENSIONS, FACTS, STORED_TABLES, TABLES
+from orderloom.operators.resets import drop_before_copy
 from orderloom.plans.layout_suite import write_sales_queries
 from orderloom.plans.report_pack import pack_arguments, write_reports
 from orderloom.quality.profile import monthly_order_distribution
@@ -19,25 +22,24 @@ from orderloom.sources.warehouse import Draft
 
 log = logging.getLogger(__name__)
 
-FINISHED_STAGES_NOTE = "finished build stages"
-FLAT_SUFFIX = "_flat"
 VALIDATION = "validation"
 
 
 def _load(draft: Draft, tables: Tables) -> None:
     require_columns(tables, {table.name: table.columns for table in STORED_TABLES})
     input_readiness(draft.spark, tables)
-    copies = {table.name: table for table in DIMENSIONS} | {table.name + FLAT_SUFFIX: table for table in FACTS}
+    copies = {table.name: table for table in DIMENSIONS} | {flat_copy_of(table): table for table in FACTS}
     rows = {name: tables[table.name].select(table.columns) for name, table in copies.items()}
+    drop_before_copy(draft, tables, STORED_TABLES)
     run_concurrently(draft.spark, lambda name: draft.replace(name, rows[name]), rows)
 
 
 def _partition(draft: Draft) -> None:
-    migrate_facts(draft, {fact.name: draft[fact.name + FLAT_SUFFIX] for fact in FACTS})
+    migrate_facts(draft, {fact.name: draft[flat_copy_of(fact)] for fact in FACTS})
 
 
 def build_order_warehouse(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Check the input, load and partition it, run the queries and reports, take a snapshot and validate.
+    """Check the input, load, partition and tune it, run the queries and reports, take a snapshot and validate.
 
     Each stage is published together with the record that it is finished, so a build that is started again
     skips what is done. Only the first stage reads ``source``. Returns each month's orders and gross value
@@ -47,16 +49,19 @@ def build_order_warehouse(spark: SparkSession, source: Source, target: Target =
     stages = {
         "load": lambda draft: _load(draft, open_tables(spark, source)),
         "partition": _partition,
+        "tune": lambda draft: tune_facts(draft, warehouse),
         "query": lambda draft: write_sales_queries(draft, warehouse),
         "report": lambda draft: write_reports(draft, warehouse, pack_arguments()),
         "snapshot": lambda draft: append_snapshot(draft, warehouse),
         "validate": lambda draft: draft.replace(VALIDATION, validate_warehouse(spark, warehouse)),
     }
     for name, stage in stages.items():
-        if name not in warehouse.notes.get(FINISHED_STAGES_NOTE, []):
+        if name not in warehouse.notes.get(BUILD_STAGES_NOTE, []):
             with warehouse.change() as draft:
                 stage(draft)
-                draft.notes.setdefault(FINISHED_STAGES_NOTE, []).append(name)
+                results = draft.keys() - warehouse.keys() - TABLES.keys()
+                draft.notes.setdefault(BUILD_RESULTS_NOTE, []).extend(sorted(results))
+                draft.notes.setdefault(BUILD_STAGES_NOTE, []).append(name)
             log.info("Finished the stage %s", name)
 
     history = warehouse[HISTORY]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.layout.monthly import migrate_facts
 from orderloom.model.tables import FACTS
 from orderloom.operators.frames import compare_rows, union_labelled
+from orderloom.operators.resets import drop_before_copy
 from orderloom.reports import sales
 from orderloom.session import run_concurrently
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
@@ -38,6 +39,7 @@ def query_suite_on_both_layouts(spark: SparkSession, source: Source, target: Tar
     """Run the sales queries on the flat facts and on a partitioned copy, save and compare the results."""
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     with warehouse.change() as draft:
+        drop_before_copy(draft, tables, FACTS)
         flat = write_sales_queries(draft, tables, "_flat")
         migrate_facts(draft, tables)
         by_month = ChainMap({fact.name: draft[fact.name] for fact in FACTS}, tables)

@@ -1,4 +1,4 @@
-"""An exact profile of every column of a table."""
+"""Profiles of every column of a table, exact or in a single pass."""
 
 from collections.abc import Sequence
 
@@ -32,6 +32,22 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return union_labelled("column_name", profiles)
 
 
+def sketch_columns(rows: DataFrame) -> DataFrame:
+    """Like ``profile_columns``, but in one pass without shuffling values, so ``distinct_count`` is an estimate."""
+    profiles = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(field.name).isNull()).alias("null_count"),
+            F.approx_count_distinct(field.name).alias("distinct_count"),
+            format_text(F.min(field.name), field.dataType).alias("min_value"),
+            format_text(F.max(field.name), field.dataType).alias("max_value"),
+        )
+        for field in rows.schema
+    ]
+    return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+
+
 def column_statistics(
     spark: SparkSession, source: Source, *, table_names: Sequence[str] = PROFILED_TABLES
 ) -> DataFrame:

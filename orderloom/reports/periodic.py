@@ -47,8 +47,8 @@ def monthly_revenue_report(
     its children.
     """
     tables, period = open_tables(spark, source), whole_days(from_date, to_date)
-    orders = revenue_per_order(tables, *period, seller_id=seller_id, brand_id=brand_id, category_id=category_id)
-    return revenue_by_month(where_equal(orders, customer_id=customer_id)).orderBy("month_start")
+    products = {"seller_id": seller_id, "brand_id": brand_id, "category_id": category_id}
+    return revenue_by_month(revenue_per_order(tables, *period, customer_id, **products)).orderBy("month_start")
 
 
 def daily_revenue_report(

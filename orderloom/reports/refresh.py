@@ -1,23 +1,28 @@
 """Keeping a stored monthly revenue table in step with late payments, cancellations and returns."""
 
 from collections import ChainMap
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import month_of, month_start
 from orderloom.functions.money import money_or_zero
+from orderloom.model.companions import APPLIED_STATUSES, MONTHLY_REVENUE
 from orderloom.operators.frames import union_all
-from orderloom.operators.messages import CHANGE_ORDER, newest_per_key, status_messages
+from orderloom.operators.messages import CHANGE_ORDER, newer_than_applied, newest_per_key, status_messages
 from orderloom.operators.partitions import in_partitions, partitions_of
-from orderloom.operators.sales_lines import is_revenue, revenue_per_order
+from orderloom.operators.sales_lines import revenue_per_order
 from orderloom.reports.periodic import revenue_by_month
+from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
 from orderloom.sources.warehouse import Draft
 
-MONTHLY_REVENUE = "monthly_revenue"
-APPLIED_STATUSES = "monthly_revenue_applied_status"
+REVENUE_COLUMNS = (
+    "month_start date, order_count long, units_sold long, revenue decimal(18,2), previous_revenue decimal(18,2)"
+)
 
 
 def _with_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -26,10 +31,13 @@ def _with_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     return joined.withColumn("status", F.coalesce("newer_status", "status")).drop("newer_status")
 
 
-def _restate(draft: Draft, tables: Tables, months: list[date]) -> None:
+def restate_months(draft: Draft, tables: Tables, months: Collection[date]) -> None:
     """Compute ``months`` again, keeping the revenue that was stored for them as ``previous_revenue``."""
+    draft.create(MONTHLY_REVENUE, StructType.fromDDL(REVENUE_COLUMNS), "month_start")
+    if not months:
+        return
     orders = revenue_per_order(tables, min(months), month_start(max(months) + timedelta(days=31)))
-    fresh = revenue_by_month(orders.where(month_of("order_date").isin(months)))
+    fresh = revenue_by_month(orders.where(month_of("order_date").isin(*months)))
     stored = draft[MONTHLY_REVENUE].where(in_partitions("month_start", months))
     restated = fresh.join(stored.select("month_start", F.col("revenue").alias("stored")), "month_start", "full")
     draft.replace_partitions(
@@ -48,8 +56,8 @@ def _restate(draft: Draft, tables: Tables, months: list[date]) -> None:
 def refresh_monthly_revenue(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Apply the order feed's statuses to the stored monthly revenue, and show each month's restatement.
 
-    The first run stores the figures of the orders as they are. After that, only the months in which an
-    order starts or stops counting as revenue are computed again. The newest status of each order is
+    The first run stores the figures of the orders as they are. After that, only the months that hold
+    an order with a newer message are computed again. The newest status of each order is
     remembered, so a feed that is repeated or arrives late changes nothing that it should not.
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
@@ -58,14 +66,11 @@ def refresh_monthly_revenue(spark: SparkSession, source: Source, target: Target
         with warehouse.change() as draft:
             figures = revenue_by_month(revenue_per_order(tables))
             draft.replace(MONTHLY_REVENUE, figures.withColumn("previous_revenue", F.col("revenue")), "month_start")
-            draft.create(APPLIED_STATUSES, messages.schema)
 
-    with warehouse.change() as draft:
-        applied = draft[APPLIED_STATUSES]
-        newest = newest_per_key(union_all([applied, messages]), "order_id", CHANGE_ORDER)
-        before = _with_statuses(tables["shop_order"], applied).withColumn("was_revenue", is_revenue())
-        after = _with_statuses(before, draft.replace(APPLIED_STATUSES, newest))
-        months = partitions_of(after.where(is_revenue() != F.col("was_revenue")), month_of("order_date"))
-        if months:
-            _restate(draft, ChainMap({"shop_order": after}, tables), months)
+    news = newer_than_applied(messages, warehouse.get(APPLIED_STATUSES), "order_id", CHANGE_ORDER)
+    with staged(spark, news) as news, warehouse.change() as draft:
+        known = union_all([draft[APPLIED_STATUSES], news]) if APPLIED_STATUSES in draft else news
+        applied = draft.replace(APPLIED_STATUSES, newest_per_key(known, "order_id", CHANGE_ORDER))
+        months = partitions_of(tables["shop_order"].join(news, "order_id", "left_semi"), month_of("order_date"))
+        restate_months(draft, ChainMap({"shop_order": _with_statuses(tables["shop_order"], applied)}, tables), months)
     return warehouse[MONTHLY_REVENUE]

@@ -13,17 +13,18 @@ from orderloom.functions.dates import month_of
 from orderloom.functions.money import cents_sum, money_sum
 from orderloom.model.business import FOCUS_END, FOCUS_START
 from orderloom.model.tables import LINE
+from orderloom.operators.largest_totals import total_reached_by
 from orderloom.operators.partitions import during
 from orderloom.operators.sales_lines import ORDER_KEY, is_revenue, plain_lines, sales_figures, sales_lines, sum_lines
-from orderloom.sources.tables import Source, open_tables
+from orderloom.sources.tables import Source, Tables, open_tables
 
 ORDER_LISTING = ["order_id", "customer_id", "order_date", "status", "total_amount"]
 LINE_LISTING = ["order_item_id", "order_id", "order_date", "quantity", "unit_price", "subtotal"]
 
 
-def _has_id(column: str, wanted: int | None, dimension: DataFrame) -> Column:
+def _has_id(column: str, wanted: int | None, tables: Tables, dimension: str) -> Column:
     """Matches the wanted id or, without one, the dimension's lowest."""
-    return F.col(column) == (dimension.agg(F.min(column)).scalar() if wanted is None else wanted)
+    return F.col(column) == (tables[dimension].agg(F.min(column)).scalar() if wanted is None else wanted)
 
 
 def revenue_per_month(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,7 +51,7 @@ def orders_by_seller_and_date(
     The total is the whole order's, other sellers' lines included.
     """
     tables = open_tables(spark, source)
-    assortment = tables["product"].where(_has_id("seller_id", seller_id, tables["seller"]))
+    assortment = tables["product"].where(_has_id("seller_id", seller_id, tables, "seller"))
     lines = during(tables["order_item"], start, end).join(assortment, "product_id", "left_semi")
     return (
         during(tables["shop_order"], start, end)
@@ -63,22 +64,28 @@ def orders_by_seller_and_date(
 
 
 def items_by_product(
-    spark: SparkSession, source: Source, *, product_id: int | None = None, all_columns: bool = False
+    spark: SparkSession,
+    source: Source,
+    *,
+    product_id: int | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    all_columns: bool = False,
 ) -> DataFrame:
-    """Every line of one product, by default the one with the lowest id."""
+    """Every line of one product, by default the one with the lowest id, optionally within a period."""
     tables = open_tables(spark, source)
-    lines = tables["order_item"].where(_has_id("product_id", product_id, tables["product"]))
+    lines = during(tables["order_item"], start, end).where(_has_id("product_id", product_id, tables, "product"))
     return lines.select(LINE.columns if all_columns else LINE_LISTING)
 
 
 def highest_value_order(spark: SparkSession, source: Source, *, count: int = 1) -> DataFrame:
     """The ``count`` orders with the largest totals; ties go to the lower id.
 
-    Only the totals are read in full. Whole rows come from the few row groups that can hold such a total.
+    A tuned warehouse knows a total that so many orders reach, and only the row groups that can hold one are read.
     """
-    orders = open_tables(spark, source)["shop_order"]
-    largest = orders.select("total_amount").orderBy(F.desc("total_amount")).limit(count)
-    contenders = orders.where(F.col("total_amount") >= largest.agg(F.min("total_amount")).scalar())
+    tables = open_tables(spark, source)
+    orders, least = tables["shop_order"], total_reached_by(tables, count)
+    contenders = orders if least is None else orders.where(F.col("total_amount") >= least)
     return contenders.select(ORDER_LISTING).orderBy(F.desc("total_amount"), "order_id").limit(count)
 
 

@@ -19,11 +19,6 @@ from orderloom.sources.warehouse import Draft
 
 HISTORY = REVENUE_SNAPSHOT.name
 
-# Two nightly captures after the season has closed, the second of them retried.
-NIGHTLY_CAPTURES = (datetime(2025, 6, 5), datetime(2025, 6, 6), datetime(2025, 6, 6))
-# Two looks at the season while it ran and one after it.
-SEASON_CAPTURES = (datetime(2025, 3, 1), datetime(2025, 4, 16), datetime(2025, 6, 5))
-
 
 def append_snapshot(
     draft: Draft,
@@ -74,16 +69,16 @@ def snapshot_monthly_revenue(
     source: Source,
     target: Target = None,
     *,
-    capture_times: Sequence[datetime] = NIGHTLY_CAPTURES,
+    capture_times: Sequence[datetime] | None = None,
     from_date: date = SEASON_START,
     to_date: date = SEASON_LAST_DAY,
 ) -> DataFrame:
-    """Take a snapshot for each scheduled capture time, and return the whole history.
+    """Take a snapshot for each scheduled capture time, by default now, and return the whole history.
 
     A time that is already stored appends nothing, so a scheduler can retry the job safely.
     """
     warehouse = open_target(spark, target)
-    for time in capture_times:
+    for time in capture_times or [datetime.now()]:
         with suppress(SnapshotExists):
             take_revenue_snapshot(spark, source, warehouse, snapshot_at=time, from_date=from_date, to_date=to_date)
     return warehouse[HISTORY]
@@ -94,16 +89,18 @@ def snapshot_history(
     source: Source,
     target: Target = None,
     *,
-    capture_times: Sequence[datetime] = SEASON_CAPTURES,
+    capture_times: Sequence[datetime] = (),
     from_date: date = SEASON_START,
     to_date: date = SEASON_LAST_DAY,
 ) -> DataFrame:
-    """Show how late rows restated each month between captures.
+    """Show how late rows restated each month between the captures in the target's history.
 
-    Capture times that the history lacks are reconstructed first, from the orders and lines that had been
+    Any ``capture_times`` that it lacks are reconstructed first, from the orders and lines that had been
     entered by then.
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
+    with warehouse.change() as draft:
+        draft.create(HISTORY, REVENUE_SNAPSHOT.schema)
     for snapshot_at in capture_times:
         entered = F.col("created_at") < instant(snapshot_at)
         as_known_then = ChainMap({fact.name: tables[fact.name].where(entered) for fact in FACTS}, tables)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model.declarations import Table
 
+# A quoted field can hold line breaks, so no file can be split when it is read. This bounds a reader's task.
+ROWS_PER_FILE = 1_000_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -17,9 +20,10 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a folder of CSV files, which must not exist yet."""
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -3,15 +3,15 @@
 import os
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
+from urllib.parse import quote, unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model.declarations import Table
 from orderloom.model.tables import TABLES
-from orderloom.session import apply_defaults
 from orderloom.sources import files
 from orderloom.sources.scratch import scratch_folder
-from orderloom.sources.warehouse import MANIFESTS, Warehouse
+from orderloom.sources.warehouse import MANIFESTS, Warehouse, WarehouseState
 
 Folder = str | os.PathLike
 Tables = Mapping[str, DataFrame]
@@ -55,7 +55,6 @@ class ParquetExport(Tables):
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a Parquet export, of a warehouse folder, or of any mapping of names to DataFrames."""
-    apply_defaults(spark)
     if isinstance(source, Mapping):
         return source
     folder = os.fspath(source)
@@ -66,7 +65,6 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 def open_target(spark: SparkSession, target: Target) -> Warehouse:
     """The warehouse to write to. Without one, the run is a trial whose output ends with the application."""
-    apply_defaults(spark)
     if isinstance(target, Warehouse):
         return target
     return Warehouse(spark, scratch_folder(spark).path if target is None else os.fspath(target))
@@ -78,5 +76,14 @@ def open_for_merge(spark: SparkSession, source: Source, target: Target) -> tuple
     return ChainMap(warehouse, open_tables(spark, source)), warehouse
 
 
+def is_read_from(warehouse: WarehouseState, tables: Tables, table: str) -> bool:
+    """Whether a source's table is the warehouse's own table of that name, or is computed from it."""
+    folder = files.qualified(warehouse.spark, warehouse.path(table))
+    if isinstance(tables, WarehouseState):
+        return files.qualified(tables.spark, tables.path(table)) == folder
+    inside = urlparse(quote(folder, safe=":/")).path + "/"
+    return any(unquote(urlparse(file).path).startswith(unquote(inside)) for file in tables[table].inputFiles())
+
+
 def stored_columns(tables: Tables, table: str) -> list[str]:
     return tables.stored_columns(table) if isinstance(tables, ParquetExport) else tables[table].columns

@@ -64,6 +64,14 @@ class WarehouseState(Mapping[str, DataFrame]):
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table, self._entries[table]["folders"])
 
+    def read_partitions(self, table: str, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. The folders of the others are not even listed."""
+        return self._read(table, self._folders_of(table, partitions))
+
+    def _folders_of(self, table: str, partitions: Collection[Partition]) -> list[str]:
+        wanted = set(partitions)
+        return [folder for folder in self._entries[table]["folders"] if _partition_of(folder) in wanted]
+
     def partition_column(self, table: str) -> str | None:
         return self._entries[table]["partition_by"]
 
@@ -115,8 +123,7 @@ class Draft(WarehouseState):
 
     def replace_partitions(self, table: str, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the given partitions. The files of all others stay as they are."""
-        outgoing = [folder for folder in self._entries[table]["folders"] if _partition_of(folder) in partitions]
-        self._exchange(table, outgoing, rows)
+        self._exchange(table, self._folders_of(table, partitions), rows)
 
     def rewrite_folders(self, table: str, folders: list[str], reshape: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some of a table's folders by what ``reshape`` makes of their rows."""
@@ -151,11 +158,21 @@ class Warehouse(WarehouseState):
         self.refresh()
 
     def refresh(self) -> None:
-        """Pick up what has been published since the warehouse was opened."""
-        folder = f"{self.root}/{MANIFESTS}"
-        published = files.list_folder(self.spark, folder)
-        if published:
-            self.manifest = json.loads(files.read_text(self.spark, f"{folder}/{max(published)}"))
+        """Pick up what has been published since the warehouse was opened.
+
+        Versions have no gaps, so a few probes of growing and then shrinking stride find the last among any number.
+        """
+        version, stride = self.manifest["version"], 1
+        while stride:
+            if files.exists(self.spark, self._manifest_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self.manifest["version"]:
+            self.manifest = json.loads(files.read_text(self.spark, self._manifest_path(version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/{MANIFESTS}/{version:012d}.json"
 
     def unused_folders(self) -> list[str]:
         """The data folders that no current table refers to."""
@@ -178,9 +195,8 @@ class Warehouse(WarehouseState):
             self._publish({**draft.manifest, "version": draft.manifest["version"] + 1})
 
     def _publish(self, manifest: dict[str, Any]) -> None:
-        folder = f"{self.root}/{MANIFESTS}"
-        hidden = f"{folder}/_{uuid4().hex}"
+        hidden = f"{self.root}/{MANIFESTS}/_{uuid4().hex}"
         files.write_new_text(self.spark, hidden, json.dumps(manifest))
-        if not files.rename_unless_taken(self.spark, hidden, f"{folder}/{manifest['version']:012d}.json"):
+        if not files.rename_unless_taken(self.spark, hidden, self._manifest_path(manifest["version"])):
             raise ConcurrentChange(f"{self.root} was changed by another job; run this one again")
         self.manifest = manifest

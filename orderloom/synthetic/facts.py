@@ -1,15 +1,15 @@
 """Generators of orders and their lines over existing customers and products."""
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import InputNotReady
 from orderloom.functions.dates import day_of, month_of, seconds
 from orderloom.functions.draws import SECONDS_PER_DAY, Dice
+from orderloom.functions.fingerprints import checksum
 from orderloom.functions.money import money_sum
-from orderloom.loading.batches import IdRange, load_in_batches
+from orderloom.layout.monthly import append_facts
+from orderloom.loading.batches import BATCH_ORDERS, IdRange, begin_load, continue_load, unfinished_load
 from orderloom.loading.totals import with_totals_from_lines
 from orderloom.model.business import MAX_GENERATED_LINES, SEASON_END, SEASON_START
 from orderloom.model.tables import LINE, ORDER
@@ -18,15 +18,13 @@ from orderloom.operators.ordered import Numbered, number_rows
 from orderloom.operators.rules import REJECT_REASON, screen_rows
 from orderloom.operators.sales_lines import ORDER_KEY
 from orderloom.quality.readiness import priced_products, require_priced_products, require_rows
-from orderloom.sources.tables import Source, Tables, Target, open_tables, open_target
+from orderloom.sources.tables import Source, Tables, Target, is_read_from, open_tables, open_target
 from orderloom.sources.warehouse import Draft
 from orderloom.synthetic import settings
 from orderloom.synthetic.dimensions import as_table, id_range, size_of
 from orderloom.synthetic.positions import by_position, pick
 from orderloom.synthetic.settings import MIN_GENERATED_LINES, SEED
 
-DEFAULT_BATCH_COUNT = 2
-
 
 def _customer_choices(tables: Tables) -> Numbered:
     customers = by_position(tables["shop_customer"], "customer_id")
@@ -144,30 +142,34 @@ def generate_order_facts(
     *,
     count: int | None = None,
     seed: int = SEED,
-    batch_size: int | None = None,
+    batch_size: int = BATCH_ORDERS,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Write ``count`` synthetic orders with their lines and matching totals, and audit them by month.
 
     A fresh run empties both fact tables. Each batch of orders is published whole, and a run that was
-    stopped, or limited by ``max_batches``, continues where it left off. Neither changes a row.
+    stopped, or limited by ``max_batches``, continues where it left off. Neither changes a row. Another count,
+    another seed or other customers or products make a run a fresh one.
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     customers, products = _customer_choices(tables), _product_choices(tables)
+    stopped = unfinished_load(warehouse)
+    if stopped and count is None and ORDER.name in tables and is_read_from(warehouse, tables, ORDER.name):
+        if stopped["job"] != "generate":
+            raise InputNotReady(f"The orders in {warehouse.root} are only partly written, so they give no count")
+        count = stopped["count"]
     count = size_of(tables, ORDER, count)
-    batch_size = batch_size or max(1, ceil(count / DEFAULT_BATCH_COUNT))
-
-    def plan_batches() -> list[IdRange]:
-        return [(first, min(first + batch_size, count + 1)) for first in range(1, count + 1, batch_size)]
+    parents = [checksum(choices.rows) for choices in (customers, products)]
+    identity = {"job": "generate", "count": count, "seed": seed, "parents": parents}
+    if identity != stopped:
+        with warehouse.change() as draft:
+            batches = [(first, min(first + batch_size, count + 1)) for first in range(1, count + 1, batch_size)]
+            begin_load(draft, identity, batches, ORDER.schema)
 
     def write_batch(draft: Draft, batch: IdRange) -> None:
         orders = _orders(id_range(spark, ORDER, *batch), customers, seed)
         lines = _lines(orders, products, seed, first_id=draft.notes[next_id_note(LINE.id_column)])
-        written = draft.append(LINE.name, lines.rows)
-        draft.append(ORDER.name, with_totals_from_lines(orders, written))
-        draft.notes[next_id_note(ORDER.id_column)] = batch[1]
-        draft.notes[next_id_note(LINE.id_column)] += lines.count
+        append_facts(draft, ORDER, with_totals_from_lines(orders, append_facts(draft, LINE, lines.rows)))
 
-    identity = {"job": "generate", "count": count, "seed": seed}
-    load_in_batches(warehouse, identity, ORDER.schema, plan_batches, write_batch, max_batches)
+    continue_load(warehouse, write_batch, max_batches)
     return audit_generated_facts(warehouse, tables).orderBy("month_start")

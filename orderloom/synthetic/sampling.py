@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_of
 from orderloom.functions.draws import Dice
 from orderloom.model.tables import CUSTOMER, LINE, ORDER, PRODUCT
+from orderloom.operators.resets import drop_before_copy
 from orderloom.reports.sales import ORDER_LISTING
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, Target, open_tables, open_target
@@ -56,6 +57,7 @@ def sample_trial_dataset(
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     with warehouse.change() as draft:
+        drop_before_copy(draft, tables, [ORDER, LINE, CUSTOMER, PRODUCT])
         orders = draft.replace(ORDER.name, stratified_orders(tables[ORDER.name].select(ORDER.columns), share, seed))
         their_lines = tables[LINE.name].join(orders, "order_id", "left_semi")
         lines = draft.replace(LINE.name, their_lines.select(LINE.columns))

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_of, first_day_of_last_years
-from orderloom.loading.bulk import reset_dimensions
 from orderloom.model.declarations import Table
 from orderloom.model.tables import CATEGORY, DIMENSION_TIERS, DIMENSIONS
 from orderloom.operators.frames import union_all, union_labelled
+from orderloom.operators.resets import drop_dimensions
 from orderloom.operators.rules import REJECT_REASON, screen_rows
 from orderloom.quality.constraints import count_repeated_keys
 from orderloom.quality.readiness import input_readiness
@@ -102,7 +102,7 @@ def seed_dimension_tables(
             draft.replace(table.name, rows)
 
         if reset:
-            reset_dimensions(draft)
+            drop_dimensions(draft)
         for tier in DIMENSION_TIERS:
             run_concurrently(spark, seed_table, [table for table in tier if table.name not in draft])
         input_readiness(spark, draft)

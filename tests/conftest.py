@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.session import build_session
+from orderloom.session import apply_defaults, build_session
 from tests.support.shop import corner_shop, write_shop
 from tests.support.unruly import UnrulyShop
 
@@ -26,24 +26,31 @@ def spark():
 def spread_spark(spark):
     """A session that treats small data like large: it broadcasts nothing by size and merges no partitions."""
     session = spark.newSession()
+    apply_defaults(session)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
+def _given_export(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_export("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_export("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _given_export("sf0.1")
 
 
 @pytest.fixture(scope="session")

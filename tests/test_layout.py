@@ -6,13 +6,14 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from orderloom import layout, quality
+from orderloom import layout, quality, reports
+from orderloom.definitions import sql_definition
 from orderloom.layout.clustering import SortKey, count_overlapping_files
-from orderloom.layout.monthly import append_facts, write_by_month
+from orderloom.layout.monthly import append_facts, partition_summary, write_by_month
 from orderloom.model.tables import LINE
 from orderloom.sources.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
-from tests.support.checks import contents, fetch, killed_at_publish, text
+from tests.support.checks import contents, fetch, killed_at_publish, plan, text
 
 
 def test_a_migration_keeps_every_row_reports_orphans_and_can_be_rerun(spark, unruly_export, target):
@@ -101,3 +102,27 @@ def test_superseded_folders_are_those_that_no_table_reads(spark, corner_export,
     layout.split_default_partition(spark, corner_export, target)
     old_defaults = [migrated.path(fact, *migrated.partition_folders(fact)[None]) for fact in facts]
     assert contents(layout.superseded_folders(spark, target)) == old_defaults
+
+
+def test_tuned_lookups_skip_most_rows_and_change_no_answer(spark, large_export, target):
+    before = text(layout.migrate_to_monthly_partitions(spark, large_export, target))
+    lookups = {row.lookup: row for row in layout.tune_partitioned_warehouse(spark, large_export, target).collect()}
+    warehouse = Warehouse(spark, target)
+    assert text(partition_summary(warehouse)) == before
+    for name, amount in [("items_by_product", "subtotal"), ("highest_value_order", "total_amount")]:
+        summary = f"SELECT count(*), coalesce(sum({amount}), 0), min(order_id) FROM ({sql_definition(name)})"
+        assert [lookups[name][1:4]] == fetch(large_export, summary)
+    assert all(row.row_count <= row.rows_read for row in lookups.values()) and len(lookups) == 4
+    assert lookups["items_by_product"].rows_read < warehouse["order_item"].count() / 4
+    assert lookups["highest_value_order"].rows_read < warehouse["shop_order"].count() / 4
+    assert "(total_amount" in plan(reports.highest_value_order(spark, target)).partition("PushedFilters")[2]
+    assert warehouse["column_statistic"].count() == 6 + 8 + 11
+
+
+def test_the_largest_order_is_still_found_after_the_noted_one_has_shrunk(spark, export, target):
+    shop = corner_shop()
+    source = export(**shop, order_feed=[{**shop["shop_order"][n], "total_amount": 1} for n in (2, 4)])
+    layout.tune_partitioned_warehouse(spark, source, target)
+    assert [row.order_id for row in reports.highest_value_order(spark, target, count=3).collect()] == [3, 5, 2]
+    loading.upsert_orders(spark, source, target)
+    assert reports.highest_value_order(spark, target).first().order_id == 2

@@ -106,15 +106,15 @@ def test_dimensions_can_be_appended_but_not_reset_under_facts(spark, corner_expo
 
 def test_a_reload_empties_the_target_shows_whole_batches_and_resumes(spark, corner_export, unruly_export, target):
     with killed_at_publish(3):
-        reload_facts(Warehouse(spark, target), open_tables(spark, corner_export), batch_count=2)
+        reload_facts(Warehouse(spark, target), open_tables(spark, corner_export), batch_size=2)
     assert text(quality.validate_warehouse(spark, target)) == ["2 4 2 2 2.00 0 0 0"]
     first_files = set(Warehouse(spark, target)["order_item"].inputFiles())
 
-    loading.reload_facts_in_batches(spark, corner_export, target, batch_count=4)
+    loading.reload_facts_in_batches(spark, corner_export, target, batch_size=4)
     assert text(quality.validate_warehouse(spark, target)) == ["5 10 2 2 2.00 0 0 2"]
     assert first_files < set(Warehouse(spark, target)["order_item"].inputFiles())
 
-    reloaded = loading.reload_facts_in_batches(spark, unruly_export, target, batch_count=1)
+    reloaded = loading.reload_facts_in_batches(spark, unruly_export, target)
     assert_matches_definition(reloaded, "reload_facts_in_batches", unruly_export)
 
 

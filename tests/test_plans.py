@@ -4,19 +4,19 @@ import pytest
 
 from orderloom import plans
 from orderloom.errors import InputNotReady
-from orderloom.plans.build import FINISHED_STAGES_NOTE
+from orderloom.model.companions import BUILD_STAGES_NOTE
 from orderloom.sources.warehouse import Warehouse
 from tests.support.checks import assert_matches_definition, killed_at_publish, text
 from tests.support.shop import corner_shop
 
-STAGES = ["load", "partition", "query", "report", "snapshot", "validate"]
+STAGES = ["load", "partition", "tune", "query", "report", "snapshot", "validate"]
 
 
 def test_a_build_that_is_stopped_after_every_stage_ends_the_same(spark, corner_export, target):
     for finished in range(1, len(STAGES) + 1):
         with killed_at_publish(afterwards=True):
             plans.build_order_warehouse(spark, corner_export, target)
-        assert Warehouse(spark, target).notes[FINISHED_STAGES_NOTE] == STAGES[:finished]
+        assert Warehouse(spark, target).notes[BUILD_STAGES_NOTE] == STAGES[:finished]
 
     result = plans.build_order_warehouse(spark, corner_export, target)
     assert_matches_definition(result, "build_order_warehouse", corner_export)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import layout, quality, reports
+from orderloom.operators.partitions import on_days
 from orderloom.plans.layout_suite import SALES_QUERIES
 from orderloom.reports.sql_functions import REPORT_FUNCTIONS, call_report, register_report_functions
 from orderloom.sources.metastore import CatalogDatabase
@@ -74,3 +75,20 @@ def test_bucketed_facts_are_joined_without_a_shuffle(spread_spark, small_export,
     result = quality.mismatched_order_totals(spread_spark, CatalogDatabase(spread_spark, "bucketed"))
     assert "Exchange" not in plan(result)
     assert_matches_definition(result, "mismatched_order_totals", small_export)
+
+
+def test_a_customers_orders_pick_their_lines_before_any_are_summed(spark, corner_export):
+    register_report_functions(spark, corner_export)
+    for report in (
+        reports.monthly_revenue_report(spark, corner_export, customer_id=2),
+        call_report(spark, "monthly_revenue_report", customer_id=2),
+    ):
+        physical = plan(report)
+        assert physical.count("FileScan") == 3 and physical.rindex("Aggregate") < physical.index("Join")
+        assert text(report) == ["2025-02-01 1 6 50.02"]
+
+
+def test_scattered_days_reach_the_files_as_ranges(spark, corner_export):
+    orders = on_days(open_tables(spark, corner_export)["shop_order"], [date(2025, 1, 31), date(2025, 6, 1)])
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(order_date" in plan(orders)
+    assert text(orders.select("order_id")) == ["1", "5"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import ConcurrentChange, NoSharedFolder
 from orderloom.model.tables import BRAND
-from orderloom.session import RUNTIME_DEFAULTS
-from orderloom.sources.csv_files import read_csv
+from orderloom.session import RUNTIME_DEFAULTS, apply_defaults
+from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.jdbc import JdbcDatabase
 from orderloom.sources.scratch import shared_folder, staged
 from orderloom.sources.tables import open_tables
@@ -78,7 +78,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_the_users_settings_win_over_the_defaults(spark):
     session, key = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
     session.conf.set(key, "false")
-    open_tables(session, {})
+    apply_defaults(session)
     assert {name: session.conf.get(name) for name in RUNTIME_DEFAULTS} == {**RUNTIME_DEFAULTS, key: "false"}
 
 
@@ -108,8 +108,20 @@ def test_csv_tells_null_from_empty_text(spark, tmp_path):
 
 def test_a_database_table_is_read_in_ranges_of_its_id_and_given_its_declared_types(spark):
     # No database runs in the tests: the reader is a stand-in that answers the two requests.
-    session, url = Mock(), "jdbc:postgresql://db.example/shop"
+    session, url = Mock(), "jdbc:example://db.example/shop"
     session.read.jdbc.side_effect = [spark.sql("SELECT 5, 900"), spark.sql("SELECT 'PAID' AS status, 5 AS order_id")]
     orders = JdbcDatabase(session, url, connections=4)["shop_order"]
     assert session.read.jdbc.call_args.args == (url, '"order"', "order_id", 5, 900, 4)
     assert orders.dtypes == [("order_id", "bigint"), ("status", "string")]
+
+
+def test_csv_files_are_bounded_so_that_reading_them_spreads_out(spark, tmp_path):
+    write_csv(spark.range(25, numPartitions=1), str(tmp_path / "csv"), rows_per_file=10)
+    assert len(list(tmp_path.glob("csv/*.csv"))) == 3
+
+
+def test_opening_a_source_leaves_the_session_as_it_is(spark, corner_export):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    open_tables(session, corner_export)["brand"].count()
+    assert session.conf.getAll == settings

@@ -10,7 +10,7 @@ from orderloom import quality, synthetic
 from orderloom.errors import InputNotReady, ResetRefused
 from orderloom.sources.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
-from tests.support.checks import assert_near_chance, contents, killed_at_publish, text
+from tests.support.checks import assert_matches_definition, assert_near_chance, contents, killed_at_publish, text
 from tests.support.shop import corner_shop
 
 
@@ -173,3 +173,13 @@ def test_a_trial_sample_is_stratified_and_complete(spark, unruly_export, unruly_
     for table, column, children in [("shop_customer", "customer_id", drawn), ("product", "product_id", lines)]:
         written = Warehouse(spark, target)[table].collect()
         assert ids(written, column) == ids(children, column) & ids(unruly_tables[table], column)
+
+
+def test_long_names_and_unknown_parents_are_written_whole_and_counted_as_bad(spark, export, target):
+    categories = [{"category_name": "x" * 100 + end} for end in "ab"] + [{"parent_category_id": 99}, {}]
+    source = export(**{**corner_shop(), "category": categories})
+    seeded = synthetic.seed_dimension_tables(spark, source, target)
+    assert "category 4 1 4 3" in text(seeded)
+    assert_matches_definition(seeded, "seed_dimension_tables", source)
+    written = Warehouse(spark, target)["category"].selectExpr("length(category_name)", "parent_category_id", "level")
+    assert contents(written) == ["101 None 1", "101 None 1", "6 None 1", "6 None 2"]
