@@ -1,44 +1,44 @@
 """Logs of the messages that have arrived, which stay cheap to consult however long they grow.
 
-A repeated delivery carries the ``received_at`` of the first. A batch therefore only needs the part of a log
-that covers its own arrival times, where streaming state would have to keep every message for ever.
+A repeated delivery carries the ``received_at`` of the first. A batch therefore only needs the days of a log on
+which its own messages arrived, where streaming state would have to keep every message for ever.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import instant, month_of, month_start
-from orderloom.operators.partitions import arrange_for_write
+from orderloom.functions.dates import day_of
+from orderloom.operators.partitions import arrange_for_write, partitions_of
 from orderloom.sources.warehouse import Draft
 
-ARRIVAL_MONTH = "arrival_month"
+ARRIVAL_DAY = "arrival_day"
 
-TimeSpan = tuple[datetime, datetime]
 
+def arrival_days(messages: DataFrame, margin: timedelta = timedelta()) -> list[date]:
+    """The days on which the messages arrived, or would have if they had been up to ``margin`` earlier or later."""
+    first, last = ((F.col("received_at") + shift).cast("date") for shift in (-margin, margin))
+    return partitions_of(messages, F.explode(F.sequence(first, last)))
 
-def arrival_span(batch: DataFrame, margin: timedelta = timedelta()) -> TimeSpan | None:
-    """From a batch's first arrival to its last, widened by ``margin``; ``None`` for an empty batch."""
-    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-    return None if first is None else (first - margin, last + margin)
 
+def receipts(messages: DataFrame) -> DataFrame:
+    """All that a log needs to recognise a message."""
+    return messages.select("feed_id", "received_at")
 
-def with_arrival_month(messages: DataFrame) -> DataFrame:
-    return messages.withColumn(ARRIVAL_MONTH, month_of("received_at"))
 
+def _with_arrival_day(messages: DataFrame) -> DataFrame:
+    return messages.withColumn(ARRIVAL_DAY, day_of("received_at"))
 
-def received_within(log: DataFrame, span: TimeSpan) -> DataFrame:
-    """The logged messages of a span. Other months are not opened, and other times are skipped in the files."""
-    first, last = span
-    in_months = F.col(ARRIVAL_MONTH).between(month_start(first), month_start(last))
-    return log.where(in_months & F.col("received_at").between(instant(first), instant(last)))
 
+def create_log(draft: Draft, log: str, messages: DataFrame) -> None:
+    draft.create(log, _with_arrival_day(messages).schema, ARRIVAL_DAY)
 
-def not_yet_logged(draft: Draft, log: str, messages: DataFrame, span: TimeSpan) -> DataFrame:
+
+def not_yet_logged(draft: Draft, log: str, messages: DataFrame) -> DataFrame:
     """Each of ``messages`` once, unless the log has it."""
-    return messages.distinct().join(received_within(draft[log], span), "feed_id", "left_anti")
+    return messages.distinct().join(draft.read_partitions(log, arrival_days(messages)), "feed_id", "left_anti")
 
 
 def append_to_log(draft: Draft, log: str, messages: DataFrame) -> DataFrame:
-    return draft.append(log, arrange_for_write(with_arrival_month(messages), ARRIVAL_MONTH, ["received_at"]))
+    return draft.append(log, arrange_for_write(_with_arrival_day(messages), ARRIVAL_DAY, ["received_at"]))

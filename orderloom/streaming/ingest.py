@@ -1,5 +1,7 @@
 """Landing incoming lines in monthly partitions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from orderloom.operators.rules import accepted, screen_rows, rejected
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Folder, Target, open_tables, open_target
 from orderloom.sources.warehouse import Draft
-from orderloom.streaming.arrivals import ARRIVAL_MONTH, append_to_log, arrival_span, not_yet_logged, with_arrival_month
+from orderloom.streaming.arrivals import append_to_log, create_log, not_yet_logged, receipts
 from orderloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 LANDED = "order_item_landed"
@@ -25,22 +27,20 @@ QUARANTINE = "order_item_landed_quarantine"
 RECEIPTS = "order_item_landed_receipt"
 
 
-def _receipts(messages: DataFrame) -> DataFrame:
-    return messages.select("feed_id", "received_at")
+def _screened(messages: DataFrame, products: DataFrame) -> DataFrame:
+    return screen_rows(messages, LINE, {"product": products}, exempt=[LINE.id_column])
 
 
 def _routed(screened: DataFrame) -> DataFrame:
     return with_order_month(accepted(screened), SEASON_MONTHS)
 
 
-def _land(draft: Draft, batch: DataFrame) -> None:
-    span = arrival_span(batch)
-    if span is None:
-        return
-    with staged(draft.spark, not_yet_logged(draft, RECEIPTS, batch, span)) as screened:
+def _land(draft: Draft, batch: DataFrame, products: DataFrame) -> None:
+    """The catalogue is joined here, in a batch plan, where adaptive execution can split a hot product."""
+    with staged(draft.spark, _screened(not_yet_logged(draft, RECEIPTS, batch), products)) as screened:
         draft.append(LANDED, arrange_for_write(_routed(screened), ORDER_MONTH))
         draft.append(QUARANTINE, rejected(screened))
-        append_to_log(draft, RECEIPTS, _receipts(screened))
+        append_to_log(draft, RECEIPTS, receipts(screened))
 
 
 def stream_ingest_order_items(
@@ -51,13 +51,13 @@ def stream_ingest_order_items(
     Returns the rows, units and amount that each destination holds.
     """
     warehouse = open_target(spark, target)
-    parents = {"product": open_tables(spark, source)["product"]}
-    screened = screen_rows(read_stream(spark, source, LINE_FEED, pace), LINE, parents, exempt=[LINE.id_column])
+    messages, products = read_stream(spark, source, LINE_FEED, pace), open_tables(spark, source)["product"]
+    screened = _screened(messages, products)
     with warehouse.change() as draft:
         draft.create(LANDED, _routed(screened).schema, ORDER_MONTH)
         draft.create(QUARANTINE, screened.schema)
-        draft.create(RECEIPTS, with_arrival_month(_receipts(screened)).schema, ARRIVAL_MONTH)
-    run_stream(screened, warehouse, "line_ingest", _land, pace)
+        create_log(draft, RECEIPTS, receipts(messages))
+    run_stream(messages, warehouse, "line_ingest", partial(_land, products=products), pace)
 
     written = [
         warehouse[LANDED].withColumn("destination", partition_name(LINE.name)),

@@ -1,7 +1,7 @@
 """Pairing arriving lines with the message that opened their order.
 
 Spark's outer join of two streams needs a watermark, which drops late rows and holds back the newest
-unmatched ones. Both sides are kept in arrival logs instead, and each batch is joined to the hours around it.
+unmatched ones. Both sides are kept in arrival logs instead, and each batch is joined to the days around it.
 """
 
 from datetime import timedelta
@@ -13,23 +13,18 @@ from orderloom.functions.dates import instant, seconds
 from orderloom.model.business import OPENING_STATUS, SEASON_START
 from orderloom.model.tables import LINE_FEED, ORDER_FEED
 from orderloom.operators.frames import union_all, union_labelled
+from orderloom.operators.partitions import delete_rows
 from orderloom.operators.sales_lines import ORDER_KEY
 from orderloom.sources.tables import Folder, Target, open_target
 from orderloom.sources.warehouse import Draft
-from orderloom.streaming.arrivals import (
-    ARRIVAL_MONTH,
-    append_to_log,
-    arrival_span,
-    not_yet_logged,
-    received_within,
-    with_arrival_month,
-)
+from orderloom.streaming.arrivals import append_to_log, arrival_days, create_log, not_yet_logged
 from orderloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 MATCH_WINDOW = timedelta(hours=1)
 LINES = "arrived_line"
 OPENINGS = "arrived_opening"
 MATCHES = "line_match"
+UNMATCHED = "line_without_match"
 
 _MESSAGE = ["feed_id", "received_at", *ORDER_KEY]
 _LOGGED_COLUMNS = {LINES: [*_MESSAGE, "subtotal"], OPENINGS: [*_MESSAGE, "customer_id"]}
@@ -58,16 +53,18 @@ def _pair(lines: DataFrame, openings: DataFrame) -> DataFrame:
 
 
 def _match(draft: Draft, batch: DataFrame) -> None:
-    span = arrival_span(batch, margin=MATCH_WINDOW)
-    if span is None:
+    """Write the new pairs and the new lines without one, and withdraw the waiting lines that have found theirs."""
+    days = arrival_days(batch, margin=MATCH_WINDOW)
+    if not days:
         return
-    earlier_lines = received_within(draft[LINES], span)
-    new = {}
+    earlier_lines, new = draft.read_partitions(LINES, days), {}
     for log, columns in _LOGGED_COLUMNS.items():
         messages = batch.where(F.col("log") == log).select(columns)
-        new[log] = append_to_log(draft, log, not_yet_logged(draft, log, messages, span))
-    pairs = [_pair(new[LINES], received_within(draft[OPENINGS], span)), _pair(earlier_lines, new[OPENINGS])]
-    draft.append(MATCHES, union_all(pairs))
+        new[log] = append_to_log(draft, log, not_yet_logged(draft, log, messages))
+    pairs = [_pair(new[LINES], draft.read_partitions(OPENINGS, days)), _pair(earlier_lines, new[OPENINGS])]
+    matched = draft.append(MATCHES, union_all(pairs)).select(F.col("line_feed_id").alias("feed_id"))
+    delete_rows(draft, UNMATCHED, matched, within=days)
+    append_to_log(draft, UNMATCHED, new[LINES].join(matched, "feed_id", "left_anti"))
 
 
 def stream_match_lines_to_orders(
@@ -75,7 +72,8 @@ def stream_match_lines_to_orders(
 ) -> DataFrame:
     """Pair each line with the PLACED messages of its order that were received within an hour of it.
 
-    Returns every pair, and with nulls for the order every line that is still without one.
+    Returns every pair, and with nulls for the order every line that is still without one. The target holds
+    these after each batch, in the tables ``line_match`` and ``line_without_match``.
     """
     warehouse = open_target(spark, target)
     orders = read_stream(spark, source, ORDER_FEED, pace)
@@ -85,9 +83,10 @@ def stream_match_lines_to_orders(
     }
     with warehouse.change() as draft:
         for log, stream in streams.items():
-            draft.create(log, with_arrival_month(stream).schema, ARRIVAL_MONTH)
+            create_log(draft, log, stream)
+        create_log(draft, UNMATCHED, streams[LINES])
         draft.create(MATCHES, _pair(draft[LINES], draft[OPENINGS]).schema)
     run_stream(union_labelled("log", streams), warehouse, "line_matching", _match, pace)
 
-    lines = warehouse[LINES].select(F.col("feed_id").alias("line_feed_id"), "order_id", "subtotal")
-    return union_all([warehouse[MATCHES], lines.join(warehouse[MATCHES], "line_feed_id", "left_anti")])
+    unmatched = warehouse[UNMATCHED].select(F.col("feed_id").alias("line_feed_id"), "order_id", "subtotal")
+    return union_all([warehouse[MATCHES], unmatched])

@@ -1,7 +1,6 @@
 """A daily revenue report that follows the lines as they arrive."""
 
 from collections import ChainMap
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import day_of, month_of
 from orderloom.functions.money import from_cents
-from orderloom.model.tables import LINE
+from orderloom.model.tables import LINE, ORDER
 from orderloom.operators.frames import union_all
-from orderloom.operators.partitions import ORDER_MONTH, arrange_for_write, during, in_partitions, partitions_of
+from orderloom.operators.partitions import ORDER_MONTH, arrange_for_write, on_days, partitions_of
 from orderloom.operators.sales_lines import ORDER_KEY, revenue_per_order
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Folder, Target, open_tables, open_target
@@ -22,23 +21,26 @@ from orderloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 DAILY_REVENUE = "live_daily_revenue"
 REPORT_COLUMNS = "report_date date, order_count long, units_sold long, revenue decimal(18,2), order_month date"
 COUNTED_ORDERS = "live_daily_revenue_order"
-COUNTED_COLUMNS = "order_id long, order_date timestamp_ntz, order_month date"
+COUNTED_COLUMNS = "order_id long, order_date timestamp_ntz, order_day date"
+ORDER_DAY = "order_day"
 FIGURES = ["order_count", "units_sold", "revenue"]
 
 
 def _add_batch(draft: Draft, lines: DataFrame, source: Folder) -> None:
     """Add a batch's figures to their days. An order only counts with the first batch that has a line of it."""
-    first, last = lines.agg(F.min("order_date"), F.max("order_date")).first()
-    if first is None:
+    days = set(partitions_of(lines, day_of("order_date"))) - {None}
+    if not days:
         return
-    span = first, last + timedelta(microseconds=1)
-    tables = ChainMap({LINE.name: lines}, open_tables(draft.spark, source))
-    counted = during(draft[COUNTED_ORDERS], *span).select(*ORDER_KEY, F.lit(0).alias("order_count"))
-    per_order = revenue_per_order(tables, *span).join(counted, ORDER_KEY, "left")
+    tables, keys = open_tables(draft.spark, source), lines.select(ORDER_KEY).distinct()
+    their_orders = on_days(tables[ORDER.name], days).join(keys, ORDER_KEY, "left_semi")
+    counted = draft.read_partitions(COUNTED_ORDERS, days).join(keys, ORDER_KEY, "left_semi")
+    per_order = revenue_per_order(ChainMap({LINE.name: lines, ORDER.name: their_orders}, tables)).join(
+        counted.select(*ORDER_KEY, F.lit(0).alias("order_count")), ORDER_KEY, "left"
+    )
 
     with staged(draft.spark, per_order.fillna({"order_count": 1})) as orders:
-        newcomers = orders.where(F.col("order_count") == 1).withColumn(ORDER_MONTH, month_of("order_date"))
-        draft.append(COUNTED_ORDERS, arrange_for_write(newcomers, ORDER_MONTH, ["order_date"]))
+        newcomers = orders.where(F.col("order_count") == 1).withColumn(ORDER_DAY, day_of("order_date"))
+        draft.append(COUNTED_ORDERS, arrange_for_write(newcomers, ORDER_DAY, ["order_date"]))
 
         gains = orders.select(
             day_of("order_date").alias("report_date"),
@@ -48,9 +50,8 @@ def _add_batch(draft: Draft, lines: DataFrame, source: Folder) -> None:
             month_of("order_date").alias(ORDER_MONTH),
         )
         months = partitions_of(gains, ORDER_MONTH)
-        stored = draft[DAILY_REVENUE].where(in_partitions(ORDER_MONTH, months))
-        days = union_all([stored, gains]).groupBy(ORDER_MONTH, "report_date")
-        updated = days.agg(*[F.sum(figure).alias(figure) for figure in FIGURES])
+        by_day = union_all([draft.read_partitions(DAILY_REVENUE, months), gains]).groupBy(ORDER_MONTH, "report_date")
+        updated = by_day.agg(*[F.sum(figure).alias(figure) for figure in FIGURES])
         draft.replace_partitions(DAILY_REVENUE, months, updated)
 
 
@@ -59,12 +60,12 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep orders, units and revenue per day current as lines arrive, correcting past days for late ones.
 
-    Each batch reads only the orders, and rewrites only the report months, that its own dates reach.
+    Each batch reads only the orders of its own days, however far apart, and rewrites only their report months.
     """
     warehouse = open_target(spark, target)
     with warehouse.change() as draft:
         draft.create(DAILY_REVENUE, StructType.fromDDL(REPORT_COLUMNS), ORDER_MONTH)
-        draft.create(COUNTED_ORDERS, StructType.fromDDL(COUNTED_COLUMNS), ORDER_MONTH)
+        draft.create(COUNTED_ORDERS, StructType.fromDDL(COUNTED_COLUMNS), ORDER_DAY)
     lines = read_stream(spark, source, LINE, pace).drop("unit_price", "created_at")
     run_stream(lines, warehouse, "daily_revenue", partial(_add_batch, source=source), pace)
     return warehouse[DAILY_REVENUE].drop(ORDER_MONTH).orderBy("report_date")

@@ -1,14 +1,13 @@
 """Running a stream into a warehouse so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model.declarations import Table
 from orderloom.operators.small_files import merge_small_files
-from orderloom.session import temporary_defaults
+from orderloom.session import RUNTIME_DEFAULTS, temporary_defaults
 from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Folder, ParquetExport
 from orderloom.sources.warehouse import Draft, Warehouse
@@ -20,7 +19,6 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-SALT_LANES = 1024
 
 
 @dataclass(frozen=True)
@@ -44,16 +42,6 @@ def read_stream(spark: SparkSession, source: Folder, table: Table, pace: Pace) -
     return ParquetExport(spark, source).stream(table, pace.files_per_batch)
 
 
-def first_per_key(stream: DataFrame, key: Sequence[str], salt: Column) -> DataFrame:
-    """One row for each key, the first time it is seen.
-
-    Spark does not thin out duplicates before it shuffles a stream. They are therefore dropped within
-    lanes picked by ``salt`` first, which leaves a bounded number of rows for the task that owns a hot key.
-    """
-    in_lanes = stream.withColumn("_lane", F.pmod(salt, F.lit(SALT_LANES))).dropDuplicates([*key, "_lane"])
-    return in_lanes.drop("_lane").dropDuplicates(list(key))
-
-
 def _compact_changed_tables(draft: Draft, published: Warehouse) -> None:
     for table in published:
         if draft.partition_folders(table) != published.partition_folders(table):
@@ -86,9 +74,9 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
-    with temporary_defaults(spark, STATE_DEFAULTS):
+    with temporary_defaults(spark, STATE_DEFAULTS | RUNTIME_DEFAULTS):
         query = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -4,19 +4,22 @@ Spark's state holds one small aggregate per order. It is the same whatever the o
 however often they are repeated, and each batch hands on just the orders that it touched.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from orderloom.functions.dates import instant, month_of, seconds
-from orderloom.functions.money import money_or_zero
-from orderloom.model.business import OPENING_STATUS, ORDER_STATUSES
+from orderloom.functions.dates import day_of, instant, seconds
+from orderloom.functions.money import from_cents, money_or_zero, to_cents
+from orderloom.model.business import OPENING_STATUS, ORDER_STATUSES, SEASON_START
 from orderloom.model.tables import ORDER_FEED
 from orderloom.operators.frames import single_value, union_all
-from orderloom.operators.messages import CHANGE_ORDER, newest_per_key, status_messages
-from orderloom.operators.partitions import merge_rows
+from orderloom.operators.messages import status_messages
+from orderloom.operators.partitions import merge_rows, partitions_of
 from orderloom.reports.periodic import with_share_of_orders
 from orderloom.sources.tables import Folder, Target, open_target
 from orderloom.sources.warehouse import Draft
@@ -24,34 +27,57 @@ from orderloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 STATUS_SUMMARY = "live_status_summary"
 SUMMARY_COLUMNS = "status string, order_count long, total_amount decimal(18,2), percentage decimal(7,2)"
-COUNTED_STATUSES = "live_status_summary_order"
+_MESSAGE_STATE = "micros long, feed_id long, status string, cents long"
 
 ALERTS = "unpaid_order_alert"
 DEADLINES = "unpaid_order_deadline"
-DUE_MONTH = "due_month"
+DUE_DAY = "due_day"
 CLOCK_NOTE = "latest change in the order feed"
 
 
-def _shift_summary(draft: Draft, current: DataFrame) -> None:
-    """Take the touched orders out of the status that they were counted under, and into their current one.
+def _status_moves(messages: DataFrame) -> DataFrame:
+    """For each order with a new current message: minus one order for its old status, and plus one for the new.
 
-    What was counted is logged in files sorted by order, of which a batch reads only its own range of ids.
+    No built-in aggregate tells what its state was before, so this keeps the state itself. Each task first thins
+    its messages to the newest of each order, which keeps a hot order from flooding the task that owns it.
     """
-    lowest, highest = current.agg(F.min("order_id"), F.max("order_id")).first()
-    in_range = draft[COUNTED_STATUSES].where(F.col("order_id").between(lowest, highest))
-    counted = newest_per_key(in_range.join(current, "order_id", "left_semi"), "order_id", CHANGE_ORDER)
-    entries = [
-        orders.select("status", F.lit(sign).alias("order_count"), (F.col("total_amount") * sign).alias("total_amount"))
-        for orders, sign in ((counted, -1), (current, 1))
-    ]
+
+    # Everything that tasks run is nested here, so executors need no copy of the library.
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.sort_values(["micros", "feed_id"]).drop_duplicates("order_id", keep="last") for batch in batches)
+
+    def move(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = max(tuple(message[1:]) for batch in batches for message in batch.to_numpy().tolist())
+        earlier = state.getOption
+        if earlier is None or newest[:2] > earlier[:2]:
+            state.update(newest)
+            moves = [(message[2], sign, sign * message[3]) for message, sign in ((earlier, -1), (newest, 1)) if message]
+            yield pd.DataFrame(moves, columns=["status", "order_count", "cents"])
+
+    return (
+        messages.select(
+            "order_id",
+            F.timestamp_diff("MICROSECOND", instant(SEASON_START), "changed_at").alias("micros"),
+            "feed_id",
+            "status",
+            F.zeroifnull(to_cents("total_amount")).alias("cents"),
+        )
+        .mapInPandas(thin_out, f"order_id long, {_MESSAGE_STATE}")
+        .groupBy("order_id")
+        .applyInPandasWithState(
+            move, "status string, order_count long, cents long", _MESSAGE_STATE, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+
+
+def _shift_summary(draft: Draft, moves: DataFrame) -> None:
     summary = (
-        union_all([draft[STATUS_SUMMARY], *entries])
+        union_all([draft[STATUS_SUMMARY], moves.withColumn("total_amount", from_cents("cents"))])
         .groupBy("status")
         .agg(F.sum("order_count").alias("order_count"), money_or_zero(F.sum("total_amount")).alias("total_amount"))
         .where(F.col("order_count") > 0)
     )
     draft.replace(STATUS_SUMMARY, with_share_of_orders(summary))
-    draft.append(COUNTED_STATUSES, current.orderBy("order_id"))
 
 
 def stream_order_status_summary(
@@ -60,11 +86,9 @@ def stream_order_status_summary(
     """Keep a live count, value and share of the orders in each current status."""
     warehouse = open_target(spark, target)
     messages = status_messages(read_stream(spark, source, ORDER_FEED, pace), "total_amount")
-    current = newest_per_key(messages, "order_id", CHANGE_ORDER)
     with warehouse.change() as draft:
         draft.create(STATUS_SUMMARY, StructType.fromDDL(SUMMARY_COLUMNS))
-        draft.create(COUNTED_STATUSES, current.schema)
-    run_stream(current, warehouse, "status_summary", _shift_summary, pace, output_mode="update")
+    run_stream(_status_moves(messages), warehouse, "status_summary", _shift_summary, pace)
     return warehouse[STATUS_SUMMARY].orderBy(F.desc("order_count"), "status")
 
 
@@ -78,15 +102,19 @@ def _advance_clock(draft: Draft, orders: DataFrame) -> datetime | None:
 
 
 def _update_alerts(draft: Draft, orders: DataFrame) -> None:
-    """Check the touched orders, and the silent ones whose deadline was still ahead, against the clock."""
+    """Check the touched orders, and the silent ones whose deadline was still ahead, against the clock.
+
+    An earlier alert of a touched order lies on one of its ``due_days``, so no other days are searched.
+    """
     clock = _advance_clock(draft, orders)
     if clock is None:
         return
     silent = draft[DEADLINES].join(orders, "order_id", "left_anti")
-    watched = silent.unionByName(orders.drop("changed_at"))
+    watched = silent.unionByName(orders.drop("changed_at", "due_days"))
     has_not_moved = F.col("moved_at").isNull() | (F.col("moved_at") > F.col("due_at"))
     is_due = F.col("due_at") <= instant(clock)
-    merge_rows(draft, ALERTS, "order_id", watched, keep=has_not_moved & is_due)
+    due_days = partitions_of(orders, F.explode("due_days"))
+    merge_rows(draft, ALERTS, "order_id", watched, keep=has_not_moved & is_due, within=due_days)
     draft.replace(DEADLINES, watched.where(has_not_moved & ~is_due))
 
 
@@ -101,20 +129,23 @@ def stream_unpaid_order_alerts(
     warehouse = open_target(spark, target)
     status, changed_at = F.col("status"), F.col("changed_at")
     is_move = status.isin(*ORDER_STATUSES) & (status != OPENING_STATUS)
+    # Messages without an order form a group that is never placed and only moves the clock.
+    placed_at = F.when(F.col("order_id").isNotNull() & (status == OPENING_STATUS), changed_at)
+    grace = seconds(3600 * due_hours)
     orders = (
         read_stream(spark, source, ORDER_FEED, pace)
         .groupBy("order_id")
         .agg(
-            # Messages without an order form a group that is never placed and only moves the clock.
-            F.min(F.when(F.col("order_id").isNotNull() & (status == OPENING_STATUS), changed_at)).alias("placed_at"),
+            F.min(placed_at).alias("placed_at"),
             F.min(F.when(is_move, changed_at)).alias("moved_at"),
             F.max(changed_at).alias("changed_at"),
+            F.collect_set((placed_at + grace).cast("date")).alias("due_days"),
         )
-        .withColumn("due_at", F.col("placed_at") + seconds(3600 * due_hours))
-        .withColumn(DUE_MONTH, month_of("due_at"))
+        .withColumn("due_at", F.col("placed_at") + grace)
+        .withColumn(DUE_DAY, day_of("due_at"))
     )
     with warehouse.change() as draft:
-        draft.create(ALERTS, orders.drop("changed_at").schema, DUE_MONTH)
-        draft.create(DEADLINES, orders.drop("changed_at").schema)
+        draft.create(ALERTS, orders.drop("changed_at", "due_days").schema, DUE_DAY)
+        draft.create(DEADLINES, orders.drop("changed_at", "due_days").schema)
     run_stream(orders, warehouse, "unpaid_alerts", _update_alerts, pace, output_mode="update")
     return warehouse[ALERTS].select("order_id", "placed_at", "due_at", "moved_at")

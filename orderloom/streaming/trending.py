@@ -1,40 +1,72 @@
-"""The most ordered products of each sliding day."""
+"""The most ordered products of each sliding day.
 
+Units are kept per product and six-hour slot, in a partition per day. A batch adds to the slots that it touches
+and ranks just the windows around them, so no streaming state is needed.
+"""
+
+from collections.abc import Collection
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.dates import month_of
+from orderloom.functions.dates import day_of, seconds
 from orderloom.model.tables import LINE_FEED
-from orderloom.operators.frames import union_all
-from orderloom.operators.partitions import in_partitions, partitions_of
+from orderloom.operators.partitions import arrange_for_write, partitions_of
+from orderloom.sources.scratch import staged
 from orderloom.sources.tables import Folder, Target, open_target
 from orderloom.sources.warehouse import Draft
-from orderloom.streaming.runner import CATCH_UP, Pace, first_per_key, read_stream, run_stream
+from orderloom.streaming.arrivals import append_to_log, create_log, not_yet_logged, receipts
+from orderloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 RANKING = "trending_product"
-RANKING_COLUMNS = (
-    "window_start timestamp_ntz, product_id long, quantity_sold long, rank_in_window int, window_month date"
-)
-WINDOW_MONTH = "window_month"
-WINDOW_LENGTH = "24 hours"
-WINDOW_SLIDE = "6 hours"
+RANKING_COLUMNS = "window_start timestamp_ntz, product_id long, quantity_sold long, rank_in_window int, day date"
+SLOTS = "trending_product_slot"
+SLOT_COLUMNS = "day date, slot_start timestamp_ntz, product_id long, quantity long"
+RECEIPTS = "trending_product_receipt"
+DAY = "day"
+SLOT_HOURS = 6
+
 
+def _shifted(days: Collection[date], by: int) -> set[date]:
+    """The days, and those that lie ``by`` days from them within the calendar."""
+    return {*days, *(day + timedelta(days=by) for day in days if date.min < day < date.max)}
 
-def _rerank(draft: Draft, grown: DataFrame, top_n: int) -> None:
-    """Totals only ever grow, so a window's new leaders are among its old ones and the products that grew."""
-    months = partitions_of(grown, WINDOW_MONTH)
+
+def _rerank(draft: Draft, days: Collection[date], top_n: int) -> None:
+    """Rank the windows that start on some days. Each ends on the day after at the latest."""
+    starts = [F.col("slot_start") - seconds(3600 * hours) for hours in range(0, 24, SLOT_HOURS)]
     best_first = Window.partitionBy("window_start").orderBy(F.desc("quantity_sold"), "product_id")
     leaders = (
-        union_all([draft[RANKING].where(in_partitions(WINDOW_MONTH, months)), grown])
-        .groupBy(WINDOW_MONTH, "window_start", "product_id")
-        .agg(F.max("quantity_sold").alias("quantity_sold"))
-        .withColumn("rank_in_window", F.row_number().over(best_first))
+        draft.read_partitions(SLOTS, _shifted(days, 1))
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .where(day_of("window_start").isin(*days))
+        .groupBy("window_start", "product_id")
+        .agg(F.sum("quantity").alias("quantity_sold"))
+        .withColumns({"rank_in_window": F.row_number().over(best_first), DAY: day_of("window_start")})
         .where(F.col("rank_in_window") <= top_n)
     )
-    draft.replace_partitions(RANKING, months, leaders)
+    draft.replace_partitions(RANKING, days, arrange_for_write(leaders, DAY))
+
+
+def _add_batch(draft: Draft, batch: DataFrame, top_n: int) -> None:
+    with staged(draft.spark, not_yet_logged(draft, RECEIPTS, batch)) as sales:
+        days = partitions_of(sales, day_of("order_date"))
+        if not days:
+            return
+        append_to_log(draft, RECEIPTS, receipts(sales))
+        day, slot = day_of("order_date"), F.floor(F.hour("order_date") / SLOT_HOURS)
+        slot_start = day.cast("timestamp_ntz") + seconds(slot * SLOT_HOURS * 3600)
+        slots = (
+            draft.read_partitions(SLOTS, days)
+            .union(sales.select(day, slot_start, "product_id", "quantity"))
+            .groupBy(DAY, "slot_start", "product_id")
+            .agg(F.sum("quantity").alias("quantity"))
+        )
+        draft.replace_partitions(SLOTS, days, arrange_for_write(slots, DAY))
+    _rerank(draft, _shifted(days, -1), top_n)
 
 
 def stream_trending_products(
@@ -43,21 +75,15 @@ def stream_trending_products(
     """Keep the ``top_n`` products by units for each 24-hour window; a window starts every six hours."""
     warehouse = open_target(spark, target)
     is_sale = (F.col("quantity") > 0) & (F.col("subtotal") == F.col("quantity") * F.col("unit_price"))
-    place_in_feed = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     deliveries = (
         read_stream(spark, source, LINE_FEED, pace)
         .where(is_sale)
-        .select("feed_id", "product_id", "order_date", "quantity", place_in_feed.alias("delivery"))
+        .select("feed_id", "received_at", "product_id", "order_date", "quantity")
         .dropna()
     )
-    totals = (
-        first_per_key(deliveries, ["feed_id"], salt=F.col("delivery"))
-        .groupBy(F.window("order_date", WINDOW_LENGTH, WINDOW_SLIDE), "product_id")
-        .agg(F.sum("quantity").alias("quantity_sold"))
-        .select(F.col("window.start").alias("window_start"), "product_id", "quantity_sold")
-        .withColumn(WINDOW_MONTH, month_of("window_start"))
-    )
     with warehouse.change() as draft:
-        draft.create(RANKING, StructType.fromDDL(RANKING_COLUMNS), WINDOW_MONTH)
-    run_stream(totals, warehouse, "trending_products", partial(_rerank, top_n=top_n), pace, output_mode="update")
-    return warehouse[RANKING].drop(WINDOW_MONTH)
+        draft.create(RANKING, StructType.fromDDL(RANKING_COLUMNS), DAY)
+        draft.create(SLOTS, StructType.fromDDL(SLOT_COLUMNS), DAY)
+        create_log(draft, RECEIPTS, receipts(deliveries))
+    run_stream(deliveries, warehouse, "trending_products", partial(_add_batch, top_n=top_n), pace)
+    return warehouse[RANKING].drop(DAY)

@@ -1,4 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from random import Random
 from time import monotonic, sleep
 
@@ -56,12 +57,13 @@ def test_a_waiting_line_is_matched_when_its_order_comes_in_a_later_run(spark, ex
     source = export(order_item_feed=[{"received_at": "2025-06-30 23:30:00"}])
 
     def pairs():
-        return contents(streaming.stream_match_lines_to_orders(spark, source, target).select("order_feed_id"))
+        result = streaming.stream_match_lines_to_orders(spark, source, target)
+        return contents(result.select("order_feed_id")), Warehouse(spark, target)["line_without_match"].count()
 
-    assert pairs() == ["None"]
+    assert pairs() == (["None"], 1)
     arrivals = ["2025-07-01 00:30:00", "2025-07-01 00:30:00.000001"]
     add_file(source, "order_feed", [{"status": "PLACED", "received_at": arrival} for arrival in arrivals])
-    assert pairs() == ["1"]
+    assert pairs() == (["1"], 0)
 
 
 def test_a_product_outside_the_ranking_keeps_its_units(spark, export, target):
@@ -94,3 +96,41 @@ def test_a_running_stream_publishes_each_file_as_it_arrives(spark, export, targe
         finally:
             for query in spark.streams.active:
                 query.stop()
+
+
+def sale(day: str, number: int) -> dict:
+    """Values for a row of any fact or feed, in which everything happens on one day."""
+    times = dict.fromkeys(["order_date", "received_at", "changed_at"], f"2025-{day} 12:00:00")
+    return {**times, **dict.fromkeys(["feed_id", "order_id", "order_item_id"], number)}
+
+
+@pytest.mark.parametrize(
+    "job, streamed",
+    [
+        (streaming.stream_daily_revenue, "order_item"),
+        (streaming.stream_trending_products, "order_item_feed"),
+        (streaming.stream_unpaid_order_alerts, "order_feed"),
+        (streaming.stream_match_lines_to_orders, "order_item_feed"),
+    ],
+)
+def test_a_small_batch_leaves_the_days_between_its_own_unread(spark, export, target, job, streamed):
+    days = ["03-01", *(f"03-{day}" for day in range(12, 18)), "03-27", "03-02", "03-29"]
+    rows = [sale(day, number) for number, day in enumerate(days)]
+    source = export(product=[{}], shop_order=rows)
+    add_file(source, streamed, [{**row, "status": "PLACED"} for row in rows[:-2]])
+    job(spark, source, target)
+
+    history = {file: file.read_bytes() for file in Path(target).glob("*/*/*=2025-03-1?/*.parquet")}
+    for file in history:
+        file.write_text("made unreadable for the test")
+    add_file(source, streamed, [{**row, "status": "PLACED"} for row in rows[-2:]])
+    job(spark, source, target)
+    for file, original in history.items():
+        file.write_bytes(original)
+    assert len(history) >= 6
+    assert_matches_definition(job(spark, source, target), job.__name__, source)
+
+
+def test_the_status_summary_keeps_no_table_of_orders_to_read_back(spark, export, target):
+    streaming.stream_order_status_summary(spark, export(order_feed=[sale("03-01", n) for n in range(9)]), target)
+    assert list(Warehouse(spark, target)) == [STATUS_SUMMARY]
