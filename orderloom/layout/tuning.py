@@ -1,6 +1,5 @@
 """Clustering the facts within their monthly partitions, so that lookups skip both other months and other keys."""
 
-from collections import ChainMap
 from datetime import date
 from math import ceil
 
@@ -41,8 +40,9 @@ def tune_facts(draft: Draft, tables: Tables) -> None:
     """Cluster the draft's partitioned facts, and store fresh statistics of them and of the products in ``tables``."""
     run_concurrently(draft.spark, lambda fact: _cluster_within_months(draft, fact), FACTS)
     note_largest_totals(draft)
-    described = {fact.name: draft[fact.name].select(fact.columns) for fact in FACTS} | {PRODUCT.name: tables[PRODUCT.name]}
-    draft.replace(STATISTICS, union_labelled("table_name", {name: sketch_columns(described[name]) for name in described}))
+    rows = {ORDER: draft[ORDER.name], LINE: draft[LINE.name], PRODUCT: tables[PRODUCT.name]}
+    sketches = {table.name: sketch_columns(rows[table].select(table.columns)) for table in rows}
+    draft.replace(STATISTICS, union_labelled("table_name", sketches))
 
 
 def _files_read(rows: DataFrame, fact: Table, can_match: Column) -> DataFrame:
@@ -81,7 +81,7 @@ def tune_partitioned_warehouse(
     tables, warehouse = open_for_merge(spark, source, target)
     ensure_partitioned(warehouse, tables, FACTS)
     with warehouse.change() as draft:
-        tune_facts(draft, ChainMap(draft, tables))
+        tune_facts(draft, tables)
 
     if product_id is None:
         product_id = single_value(tables[PRODUCT.name], F.min("product_id"))

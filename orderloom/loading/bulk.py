@@ -46,7 +46,8 @@ def load_table(draft: Draft, table: Table, rows: DataFrame) -> None:
     rows, stored = rows.select(table.columns), draft.get(table.name)
     turn = F.struct(table.id_column, F.xxhash64(*table.columns), F.monotonically_increasing_id())
     with Workspace(draft.spark) as work:
-        screened = work.write(screen_rows(rows, table, _parent_keys(draft, table, rows, work)).withColumn("_turn", turn))
+        parents = _parent_keys(draft, table, rows, work)
+        screened = work.write(screen_rows(rows, table, parents).withColumn("_turn", turn))
         for key in strictest_unique_keys(table):
             screened = reject_repeated_keys(screened, key.columns, "_turn", stored, key.name)
         screened = screened.drop("_turn")

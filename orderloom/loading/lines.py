@@ -10,7 +10,7 @@ from orderloom.model.companions import LINE_LOGS, ORDER_TOTALS
 from orderloom.model.declarations import Table
 from orderloom.model.tables import LINE, LINE_FEED, ORDER, ORDER_FEED
 from orderloom.operators.frames import union_all
-from orderloom.operators.keys import fill_missing_ids, next_free_id, next_id_note
+from orderloom.operators.keys import fill_missing_ids, next_free_id
 from orderloom.operators.messages import file_refusals, unseen_messages, with_waiting
 from orderloom.operators.partitions import merge_rows
 from orderloom.operators.rules import accepted, screen_rows, reject_repeated_keys, rejected
@@ -58,13 +58,13 @@ def _update_totals(draft: Draft, appended: DataFrame) -> None:
 
 
 def append_order_items(
-    spark: SparkSession, source: Source, target: Target = None, *, trust_order_feed: bool = True
+    spark: SparkSession, source: Source, target: Target = None, *, trust_order_feed: bool = True, min_new_id: int = 1
 ) -> DataFrame:
     """Append the feed's valid lines, quarantine the others, and return the totals of the orders that grew.
 
-    The target's lines start as those of ``source``. A line without an id gets a new one. A supplied id
-    must not be stored yet, and goes to the first valid message that claims it. Lines and totals become
-    visible together, and no message is appended twice.
+    The target's lines start as those of ``source``. A line without an id gets a new one, above all known ones and
+    at least ``min_new_id``. A supplied id must not be stored yet, and goes to the first valid message that claims
+    it. Lines and totals become visible together, and no message is appended twice.
 
     A line can arrive ahead of its order. With ``trust_order_feed``, an order that is still in its own feed counts
     as a parent. A line that lacks only its order or its product waits, and is tested again in each later run.
@@ -77,7 +77,7 @@ def append_order_items(
     with staged(spark, findings) as screened, warehouse.change() as draft:
         screened = reject_repeated_keys(screened, [LINE_ID], "feed_id", stored, reason=LINE_ID)
         file_refusals(draft, LINE_LOGS, LINE, rejected(screened))
-        first_id = max(next_free_id(LINE_ID, feed, stored), draft.notes.get(next_id_note(LINE_ID), 1))
+        first_id = max(next_free_id(LINE_ID, feed, stored), min_new_id)
         appended = draft.append(LINE_LOGS.applied, fill_missing_ids(accepted(screened), LINE_ID, ["feed_id"], first_id))
         append_facts(draft, LINE, appended.select(LINE.columns))
         _update_totals(draft, appended)

@@ -93,11 +93,13 @@ class Network:
             )
             # Circles sort by their number of groups, so that the lesser of two is the cheaper one to look up.
             items = work.write(per_item.withColumn("circle", F.struct("groups", *FINGERPRINT)))
-            circles = items.groupBy("circle", "widest", "mask").agg(F.min("item").alias("item"), F.count("*").alias("items"))
+            by_circle = items.groupBy("circle", "widest", "mask")
+            circles = by_circle.agg(F.min("item").alias("item"), F.count("*").alias("items"))
             places = work.write(self.wide.join(work.write(circles), "item"))
             far = items.select("item", "circle").join(work.write(_count_beyond_widest(places)), "circle")
 
-            own, theirs = items.selectExpr("item", "circle AS own"), items.selectExpr("item AS other", "circle AS theirs")
+            own = items.selectExpr("item", "circle AS own")
+            theirs = items.selectExpr("item AS other", "circle AS theirs")
             in_both = F.col("own").isNotNull() & F.col("theirs").isNotNull()
             ends = {"a": F.when(in_both, F.least("own", "theirs")), "b": F.greatest("own", "theirs")}
             edges = self.edges.join(own, "item", "left").join(theirs, "other", "left").withColumns(ends)

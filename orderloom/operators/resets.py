@@ -25,7 +25,8 @@ def drop_tables(draft: Draft, tables: Iterable[Table]) -> None:
 
 def drop_before_copy(draft: Draft, source: Tables, tables: Iterable[Table]) -> None:
     """Drop the tables that ``source`` is about to replace. One that is only laid out anew keeps its companions."""
-    drop_tables(draft, [table for table in tables if table.name in draft and not is_read_from(draft, source, table.name)])
+    stored = [table for table in tables if table.name in draft]
+    drop_tables(draft, [table for table in stored if not is_read_from(draft, source, table.name)])
 
 
 def drop_dimensions(draft: Draft) -> None:

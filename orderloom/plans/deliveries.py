@@ -1,4 +1,4 @@
-"""The recurring load of a warehouse from its three feeds, and filling a warehouse again so that they can be replayed."""
+"""The recurring load of a warehouse from its three feeds, and filling it again so that they can be replayed."""
 
 from collections import ChainMap
 from datetime import date
@@ -21,6 +21,9 @@ from orderloom.session import run_concurrently
 from orderloom.sources.tables import Source, Tables, Target, open_for_merge, open_tables, open_target
 from orderloom.sources.warehouse import Draft
 
+# Lines without an id are numbered from here, out of the way of the ids that later deliveries will supply.
+MIN_NEW_LINE_ID = 2**48
+
 
 def _copy(draft: Draft, tables: Tables, names: list[str]) -> None:
     run_concurrently(draft.spark, lambda name: draft.replace(name, tables[name]), names)
@@ -39,7 +42,8 @@ def _restate_changed_months(draft: Draft) -> None:
     """Compare the tables with those that the stored revenue came from, so that a stop never hides a change."""
     earlier = draft.notes.get(REVENUE_BASIS_NOTE, {"facts": {}, "products": None})
     basis = draft.notes[REVENUE_BASIS_NOTE] = {"facts": _revenue_basis(draft), "products": draft[PRODUCT.name].count()}
-    names = [name for name in earlier["facts"] | basis["facts"] if earlier["facts"].get(name) != basis["facts"].get(name)]
+    then, now = earlier["facts"], basis["facts"]
+    names = [name for name in then | now if then.get(name) != now.get(name)]
     changed = {date.fromisoformat(name) if name else None for name in names}
     if earlier["products"] not in (None, basis["products"]):
         inserted = draft[PRODUCT_LOGS.applied].where(F.col("outcome") == "inserted")
@@ -54,7 +58,9 @@ def _restate_changed_months(draft: Draft) -> None:
     restate_months(draft, ChainMap(facts, draft), months - {None})
 
 
-def apply_feed_delivery(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def apply_feed_delivery(
+    spark: SparkSession, source: Source, target: Target = None, *, min_new_line_id: int = MIN_NEW_LINE_ID
+) -> DataFrame:
     """Apply one delivery of the three feeds, parents first, and restate the monthly revenue where it has changed.
 
     Tables that the target lacks start as those of ``source``. Here a line's order must be in the target. Messages
@@ -68,15 +74,15 @@ def apply_feed_delivery(spark: SparkSession, source: Source, target: Target = No
     loading.register_customers(spark, source, warehouse)
     loading.upsert_product_catalog(spark, source, warehouse)
     loading.upsert_orders(spark, source, warehouse)
-    loading.append_order_items(spark, source, warehouse, trust_order_feed=False)
+    loading.append_order_items(spark, source, warehouse, trust_order_feed=False, min_new_id=min_new_line_id)
     with warehouse.change() as draft:
         _restate_changed_months(draft)
 
     sizes = {"customer_count": CUSTOMER, "product_count": PRODUCT, "line_count": LINE}
-    months = warehouse[ORDER.name].groupBy(month_of("order_date").alias("month_start")).agg(F.count("*").alias("orders"))
+    months = warehouse[ORDER.name].groupBy(month_of("order_date").alias("month_start")).count()
     return months.join(warehouse[MONTHLY_REVENUE], "month_start", "left").select(
         "month_start",
-        "orders",
+        F.col("count").alias("orders"),
         F.zeroifnull("order_count").alias("order_count"),
         F.zeroifnull("units_sold").alias("units_sold"),
         money_or_zero("revenue").alias("revenue"),

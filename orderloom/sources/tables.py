@@ -3,7 +3,7 @@
 import os
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
-from urllib.parse import quote, unquote, urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,8 +81,8 @@ def is_read_from(warehouse: WarehouseState, tables: Tables, table: str) -> bool:
     folder = files.qualified(warehouse.spark, warehouse.path(table))
     if isinstance(tables, WarehouseState):
         return files.qualified(tables.spark, tables.path(table)) == folder
-    inside = urlparse(quote(folder, safe=":/")).path + "/"
-    return any(unquote(urlparse(file).path).startswith(unquote(inside)) for file in tables[table].inputFiles())
+    inside = f"{urlparse(folder).path}/"
+    return any(unquote(urlparse(file).path).startswith(inside) for file in tables[table].inputFiles())
 
 
 def stored_columns(tables: Tables, table: str) -> list[str]:

@@ -66,7 +66,8 @@ def test_a_feed_applies_again_after_each_way_of_resetting_the_facts(spark, expor
             gains = loading.append_order_items(spark, source, target)
             if step:
                 step(target)
-        return order_ids(spark, target), text(gains), Warehouse(spark, target)["order_item"].where("order_id = 6").count()
+        new_lines = Warehouse(spark, target)["order_item"].where("order_id = 6")
+        return order_ids(spark, target), text(gains), new_lines.count()
 
     assert run_concurrently(spark, feed_reset_feed, resets) == [([1, 2, 3, 4, 5, 6], ["6 1 1 1.00"], 1)] * len(resets)
 
