@@ -54,7 +54,7 @@ class Pieces:
             model.id_to_piece(n).replace("▁", " ").encode(): -np.log(rank) if ranked else model.get_score(n)
             for rank, n in enumerate(sorted(plain, key=model.get_score, reverse=True), 1)
         }
-        return cls.of({piece: score for piece, score in scores.items() if b" " not in piece[1:] and piece == piece.lower()})
+        return cls.of({piece: scores[piece] for piece in scores if b" " not in piece[1:] and piece == piece.lower()})
 
     def reestimated(self, counts: np.ndarray) -> "Pieces":
         return replace(self, scores=_normalised(np.logaddexp(self.scores + np.log(PRIOR_PIECES), _log(counts))))

@@ -43,7 +43,8 @@ def _record_id(kind: str, page_key: str) -> Column:
 def _revisits(pages: DataFrame, min_bytes: int, work: Workspace) -> DataFrame:
     """The ``page_key`` of each page whose payload is stored with another, and that ``original``'s."""
     large = work.write(pages.where(F.length("payload") >= min_bytes).select("page_id", "page_key", "digest"))
-    per_payload = large.groupBy("digest").agg(F.max(F.struct("page_id", "page_key")).alias("last"), F.count("*").alias("n"))
+    last = F.max(F.struct("page_id", "page_key"))
+    per_payload = large.groupBy("digest").agg(last.alias("last"), F.count("*").alias("n"))
     originals = work.write(per_payload.where(F.col("n") > 1).select("digest", F.col("last.page_key").alias("original")))
     repeats = look_up(large, originals, ["digest"], spread_by="page_key").where(F.col("page_key") != F.col("original"))
     return work.write(repeats.select("page_key", "original").distinct())
@@ -195,4 +196,5 @@ def archived_pages(archives: DataFrame) -> DataFrame:
     stored = pages.select(F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to"), *payload)
     revisited = materialize(stored.join(pages.select("original").distinct(), "original"))
     revisits = look_up(pages.where(revisiting).drop(*payload), revisited, ["original"], "capture_id", how="left")
-    return union_all([pages.where(~revisiting), revisits]).select("page_id", *payload, "record_type", "refers_to", "url")
+    resolved = union_all([pages.where(~revisiting), revisits])
+    return resolved.select("page_id", *payload, "record_type", "refers_to", "url")

@@ -28,13 +28,14 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
 
 def texts_frame(spark: SparkSession, texts: list[str | None], columns: str = "doc_id text") -> DataFrame:
     """The texts, numbered from 0."""
-    return spark.createDataFrame(pa.table([pa.array(range(len(texts)), "int64"), pa.array(texts, "string")], columns.split()))
+    values = [pa.array(range(len(texts)), "int64"), pa.array(texts, "string")]
+    return spark.createDataFrame(pa.table(values, columns.split()))
 
 
 def odd_documents() -> list[tuple]:
     """Ordinary rows of ``doc_id``, ``text``, ``lang`` and ``source``, followed by every kind of odd one."""
-    random = Random(1)
-    rows = [(n, prose(random, random.randint(20, 90), lang), lang, f"s{n % 4}") for n, lang in enumerate([*SYLLABLES] * 20)]
+    random, languages = Random(1), [*SYLLABLES] * 20
+    rows = [(n, prose(random, random.randint(20, 90), lang), lang, f"s{n % 4}") for n, lang in enumerate(languages)]
     long = prose(random, 30_000)
     return rows + [
         (100, None, "north", "s0"),
@@ -68,14 +69,15 @@ def odd_pages() -> list[tuple]:
     return rows + [rows[7], (None, "https://site.example/a b\r\nX: y", page(1000)), (20, None, "<p>No address")]
 
 
-def write_corpus(folder: Path, documents: list[tuple], pages: list[tuple], benchmark: list[tuple], labels: list[tuple]) -> str:
+def write_corpus(folder: Path, documents: list, pages: list, benchmark: list, labels: list) -> str:
     def write(name: str, rows: list[tuple], extra: list[str], **types: str) -> None:
         columns = {column: pa.array([row[n] for row in rows], kind) for n, (column, kind) in enumerate(types.items())}
         columns |= {column: pa.array([column] * len(rows), "string") for column in extra}
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
 
     sized = [(*row, row[1] and len(row[1]) or None) for row in documents]
-    write("documents", sized, CLASHING_COLUMNS, doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
+    texts = dict.fromkeys(["text", "lang", "source"], "string")
+    write("documents", sized, CLASHING_COLUMNS, doc_id="int64", **texts, n_chars="int64")
     write("pages", pages, [*CLASHING_COLUMNS, "text"], page_id="int64", url="string", html="string")
     write("benchmark", benchmark, CLASHING_COLUMNS, item_id="int64", text="string")
     write("labels", labels, ["text", "label"], doc_id="int64", quality="int32")

@@ -36,7 +36,8 @@ def test_buckets_split_and_a_hot_text_overflows(spark, tmp_path):
 
 @pytest.mark.parametrize("bucket_bytes", [900, 1 << 20])
 def test_colliding_texts_are_told_apart_by_their_bytes(spark, bucket_bytes):
-    index = HashIndex.build(texts_frame(spark, TEXTS), bucket_bytes=bucket_bytes, text_hash=lambda text: F.xxhash64(F.length(text)))
+    docs = texts_frame(spark, TEXTS)
+    index = HashIndex.build(docs, bucket_bytes=bucket_bytes, text_hash=lambda text: F.xxhash64(F.length(text)))
     assert entries(index) == expected_entries()
 
 

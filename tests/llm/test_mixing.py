@@ -50,13 +50,13 @@ def test_tilted_rates_meet_capped_targets_and_reruns_agree(docs):
         assert all(abs(row.copies - row.rate) < 1 and row.copies <= 3 for row in group)
         tilts = [log(row.rate) / row.size for row in group if 0 < row.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
-    assert Counter((row.doc_id, row.copies) for row in plan_mix(docs.repartition(5), (5, 2, 1)).collect()) == Counter(
-        (row.doc_id, row.copies) for row in rows
-    )
+    rerun = plan_mix(docs.repartition(5), (5, 2, 1)).select("doc_id", "copies")
+    assert sorted(rerun.collect()) == sorted((row.doc_id, row.copies) for row in rows)
 
     mixed = apply_mix(docs, mix)
     assert "Python" not in plan(mixed)
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in rows for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in rows for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_named_weights_a_smaller_budget_and_one_rate_per_source(docs):

@@ -11,9 +11,10 @@ from orderloom.llm.queries import document_quality, read_table
 def test_the_sum_of_squares_identity_gives_the_sum_over_all_pairs():
     random = np.random.default_rng(6)
     weights, values, features = random.normal(0, 0.5, (4, 9)), random.normal(size=5), np.array([0, 2, 3, 7, 8])
-    pairs = sum(weights[1:, features[i]] @ weights[1:, features[j]] * values[i] * values[j] for i, j in combinations(range(5), 2))
-    expected = 1 / (1 + np.exp(-(0.3 + weights[0, features] @ values + pairs)))
-    assert FactorisationMachine(0.3, weights).probability(SparseRows(features, values, np.array([5]))) == pytest.approx([expected])
+    own, vectors = weights[0, features], weights[1:, features].T
+    pairs = sum(vectors[i] @ vectors[j] * values[i] * values[j] for i, j in combinations(range(5), 2))
+    [found] = FactorisationMachine(0.3, weights).probability(SparseRows(features, values, np.array([5])))
+    assert found == pytest.approx(1 / (1 + np.exp(-(0.3 + own @ values + pairs))))
 
 
 def test_an_interaction_of_a_word_and_metadata_is_learned_where_neither_tells_alone(spark):

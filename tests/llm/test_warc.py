@@ -34,9 +34,19 @@ def test_pages_come_back_byte_for_byte_from_files_of_bounded_size(spark, odd_cor
 
 
 def test_records_are_joined_across_files_whichever_names_the_other(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("response", "a", "a-request"), record("metadata", "b-note", "b-request")]
-    second = [record("request", "a-request"), record("request", "b-request", "b"), record("revisit", "b")]
-    second += [record("request", "b-retry", "b"), record("metadata", "shared", "b", "a"), record("request", "lost", "gone")]
+    first = [
+        record("warcinfo", "info"),
+        record("response", "a", "a-request"),
+        record("metadata", "b-note", "b-request"),
+    ]
+    second = [
+        record("request", "a-request"),
+        record("request", "b-request", "b"),
+        record("revisit", "b"),
+        record("request", "b-retry", "b"),
+        record("metadata", "shared", "b", "a"),
+        record("request", "lost", "gone"),
+    ]
     (tmp_path / "first.warc").write_bytes(b"".join(first * 2))
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second)))
 
