@@ -21,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import to_lists
@@ -66,6 +66,12 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*[side if name == "family" else f"{side}_{name}" for name in rows.columns])
 
 
+def _shares(rows: DataFrame, load: Column, per_share: int) -> int:
+    """Into how many shares to hash some rows, so that each is bounded and every task gets a few."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max((single_value(rows, F.sum(load)) or 0) // per_share, 4 * tasks)
+
+
 def _members_of(sets: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
     families = work.write(pairs.select(F.explode(F.array("a", "b")).alias("family")).distinct())
     return look_up(sets, families, ["family"], spread_by="set_id")
@@ -165,10 +171,16 @@ class JaccardJoin:
             lambda batches: (index_entries(batch, threshold) for batch in batches),
             "shingle long, family long, size long, reach long",
         )
-        expected = (single_value(profiles, F.sum(F.col("size") * (1 - self.threshold) + 1)) or 0) // ENTRIES_PER_SCAN
-        scans = max(int(expected), 4 * int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        by_scan = entries.withColumn("scan", F.col("shingle") % scans).groupBy("scan")
-        return by_scan.applyInArrow(scan_lists, "a long, b long").distinct()
+        scans = _shares(profiles, F.size("prefix"), ENTRIES_PER_SCAN)
+        return (
+            entries.withColumn("scan", F.col("shingle") % scans)
+            .groupBy("scan")
+            .applyInArrow(lambda lists: scan_lists(lists, threshold), "a long, b long, lists long, needed long")
+            .groupBy("a", "b")
+            .agg((F.sum("lists") >= F.min("needed")).alias("witnessed"))
+            .where("witnessed")
+            .drop("witnessed")
+        )
 
     def _candidates(self, docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """The documents' profiles, the distinct sets, the pairs of families that may link, and those families' sets."""

@@ -7,7 +7,6 @@ so ascending order puts the shingles first that other documents are least likely
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -47,21 +46,34 @@ def count_repeats(sets: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"counter": shingles[counts > 1] % COUNTERS, "sets": counts[counts > 1]})
 
 
+def witnesses(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many shingles the prefixes of two linked sets must share, given the size of the smaller set.
+
+    Asking for more than one makes prefixes a little longer, and rules out the sets that share a phrase by chance
+    (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
+    """
+    return np.minimum(_least_overlap(sizes, threshold), 4 + sizes // 50)
+
+
+def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return -(-sizes * threshold.numerator // threshold.denominator)
+
+
 def profile(sets: list[np.ndarray], commonness: np.ndarray, threshold: Fraction) -> dict[str, pa.Array]:
     """Each set's ``digest``, ``size``, ``prefix`` and ``family``.
 
-    Shingles are ordered from rare to common, and a prefix is so long that linked sets share a shingle of theirs.
+    Shingles are ordered from rare to common, and a prefix is so long that it holds the ``witnesses`` of any link.
     The family is the first of the prefix's commonest shingles, on which near copies mostly agree.
     """
-    prefixes, families = [], []
-    for shingles in sets:
+    sizes, prefixes, families = np.fromiter(map(len, sets), np.int64), [], []
+    for shingles, length in zip(sets, sizes - _least_overlap(sizes, threshold) + witnesses(sizes, threshold)):
         levels = commonness[shingles & (COUNTERS - 1)]
-        chosen = np.argsort(levels, kind="stable")[: len(shingles) - ceil(threshold * len(shingles)) + 1]
+        chosen = np.argsort(levels, kind="stable")[:length]
         prefixes.append(shingles[chosen])
         families.append(shingles[chosen[levels[chosen].argmax()]] if len(shingles) else None)
     return {
         "digest": pa.array([xxh3_128_digest(shingles.tobytes()) for shingles in sets]),
-        "size": pa.array(map(len, sets), pa.int64()),
+        "size": pa.array(sizes),
         "prefix": to_lists(np.concatenate(prefixes), list(map(len, prefixes))),
         "family": pa.array(families, pa.int64()),
     }
@@ -78,17 +90,17 @@ def combine_entries(shingle: np.ndarray, family: np.ndarray, size: np.ndarray, r
 def index_entries(profiles: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     """The entries for some prefixes. An entry's position is kept as its ``reach``.
 
-    That is the size of the largest set with which enough overlap is still possible if none came before it.
+    That is the size of the largest set with which enough overlap is still possible if this shingle is a witness.
     """
     shingle, lengths = from_lists(profiles["prefix"])
     family, size = (np.repeat(profiles[name].to_numpy(), lengths) for name in ("family", "size"))
-    rest = size - ranges(0, lengths)
+    rest = size - np.maximum(ranges(1, lengths) - witnesses(size, threshold), 0)
     reach = rest * (threshold.numerator + threshold.denominator) // threshold.numerator - size
     return pa.record_batch(combine_entries(shingle, family, size, reach), ["shingle", "family", "size", "reach"])
 
 
-def scan_lists(entries: pa.Table) -> pa.Table:
-    """The pairs of families, ``a`` < ``b``, that meet in an index list at positions that leave a link possible.
+def scan_lists(entries: pa.Table, threshold: Fraction) -> pa.Table:
+    """In how many ``lists`` families ``a`` < ``b`` meet early enough for a link, and how many are ``needed``.
 
     A list is cut into blocks of equal set size, each ordered by position. An entry visits only the blocks from its
     own size up to its reach, and in each it skips everything from the first position that comes too late.
@@ -102,15 +114,17 @@ def scan_lists(entries: pa.Table) -> pa.Table:
     by_position = (block << 32) - reach
     visits = np.searchsorted((in_list + size)[blocks], in_list + reach, "right") - block
 
-    found = [pa.table({"a": family[:0], "b": family[:0]})]
+    found = []
     for some in slices(np.searchsorted(in_list, in_list, "right") - blocks[block], PAIRS_AT_ONCE):
         counts = np.maximum(visits[some], 0)
         probe, visited = owners_of(counts) + some.start, ranges(block[some], counts)
-        in_time = np.searchsorted(by_position, (visited << 32) - size[probe], "right") - blocks[visited]
-        a, b = family[np.repeat(probe, in_time)], family[ranges(blocks[visited], in_time)]
-        pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).filter(a != b)
-        found.append(pairs.group_by(["a", "b"], use_threads=False).aggregate([]))
-    return pa.concat_tables(found)
+        first = np.maximum(blocks[visited], probe + 1)
+        in_time = np.maximum(np.searchsorted(by_position, (visited << 32) - size[probe], "right") - first, 0)
+        probe = np.repeat(probe, in_time)
+        a, b = family[probe], family[ranges(first, in_time)]
+        pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "needed": witnesses(size[probe], threshold)})
+        found.append(pairs.group_by(["a", "b"], use_threads=False).aggregate([("needed", "count"), ("needed", "min")]))
+    return pa.concat_tables(found).rename_columns(["a", "b", "lists", "needed"])
 
 
 @dataclass(frozen=True)
