@@ -1,5 +1,7 @@
 """Results worked out by hand, on rows that sit on the bounds, ties and half cents of each job."""
 
+from datetime import datetime
+
 import pytest
 
 from orderloom import analytics, learning, quality, reports
@@ -54,6 +56,17 @@ def test_a_tree_counts_an_order_of_parent_and_child_once(spark, corner_export):
     assert rows == ["1 Sample None 140.00 202.03 3", "6 Sample 1 62.03 62.03 3"]
 
 
+def test_a_snapshot_sees_only_rows_entered_before_it(spark, export):
+    shop = corner_shop()
+    shop["order_item"][1]["created_at"] = "2025-02-01"
+    times = [datetime(2025, 2, 1), datetime(2025, 2, 2)]
+    assert contents(reports.snapshot_history(spark, export(**shop), capture_times=times)) == [
+        "2025-02-01 00:00:00 2025-01-01 1 4 40.00 None",
+        "2025-02-02 00:00:00 2025-01-01 1 5 45.01 5.01",
+        "2025-02-02 00:00:00 2025-02-01 1 6 50.02 None",
+    ]
+
+
 def test_extremes_follow_the_type_and_blanks_are_not_null(spark, status_export):
     assert {
         "shop_order total_amount 5 0 4 20.00 107.00",

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from orderloom import layout, quality, reports
+from orderloom import layout, loading, quality, reports
 from orderloom.definitions import sql_definition
 from orderloom.layout.clustering import SortKey, count_overlapping_files
 from orderloom.layout.monthly import append_facts, partition_summary, write_by_month
@@ -14,6 +14,7 @@ from orderloom.model.tables import LINE
 from orderloom.sources.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
 from tests.support.checks import contents, fetch, killed_at_publish, plan, text
+from tests.support.shop import corner_shop
 
 
 def test_a_migration_keeps_every_row_reports_orphans_and_can_be_rerun(spark, unruly_export, target):

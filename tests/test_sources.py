@@ -125,3 +125,14 @@ def test_opening_a_source_leaves_the_session_as_it_is(spark, corner_export):
     settings = session.conf.getAll
     open_tables(session, corner_export)["brand"].count()
     assert session.conf.getAll == settings
+
+
+def test_rows_are_appended_to_a_database_table_under_its_own_name_and_columns(spark):
+    # No database runs in the tests: the rows are a stand-in that records what is asked of them.
+    rows, url = Mock(), "jdbc:example://db.example/shop"
+    JdbcDatabase(spark, url, connections=4).append("brand", rows)
+    rows.select.assert_called_once_with(BRAND.columns)
+    option = rows.select.return_value.write.option
+    option.assert_called_once_with("numPartitions", 4)
+    written = option.return_value.jdbc.call_args
+    assert (written.args, written.kwargs["mode"]) == ((url, "brand"), "append")
