@@ -13,7 +13,7 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import owners_of, ranges, to_lists
@@ -132,28 +132,26 @@ class LanguageIdentifier:
         usable = labelled.select(F.col("lang").cast("string"), or_empty("text").alias("text"))
         usable = usable.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
         usable = usable.withColumn("draw", F.xxhash64("text"))
-        by_language = Window.partitionBy("lang")
-        drawn = (
-            usable.select("lang", "draw")
-            .distinct()
-            .withColumn("turn", F.row_number().over(by_language.orderBy("draw")))
-            .where(F.col("turn") <= sample_rows)
-            .select("lang", "draw", F.ceil(reference_chars / F.count("*").over(by_language)).alias("chars"))
-            .limit(MAX_LANGUAGES * sample_rows + 1)
-            .toArrow()
-        )
-        if len(drawn["lang"].unique()) > MAX_LANGUAGES:
+        counts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
+        if len(counts) > MAX_LANGUAGES:
             raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+        if not counts:
+            return cls([])
 
         def build(rows: pa.Table) -> pa.Table:
-            reference = _fold(pa.array([f" {' '.join(sorted(rows['passage'].to_pylist()))} "]))[0].tobytes()
+            passages = rows.sort_by("draw")["passage"][:sample_rows].to_pylist()
+            reference = _fold(pa.array([f" {' '.join(passages)} "]))[0].tobytes()
             moves = suffix_automaton(reference).ravel()
-            return pa.table({"lang": rows["lang"][:1], "size": [len(reference)], "moves": to_lists(moves, [len(moves)])})
-
-        start = F.pmod("draw", F.greatest(F.length("text") - F.col("chars") + 1, F.lit(1))) + 1
-        passage = F.lower(F.make_valid_utf8(F.substring("text", start.cast("int"), F.col("chars").cast("int"))))
-        sample = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(drawn)), ["lang", "draw"])
-        passages = sample.select("lang", passage.alias("passage")).distinct()
+            columns = [rows["lang"][:1], [len(reference)], to_lists(moves, [len(moves)])]
+            return pa.table(columns, ["lang", "size", "moves"])
+
+        # About twice the sample passes this test, so a language's task gets few rows however many it has.
+        texts = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+        drawn = usable.where(F.col("draw") / 2.0**64 + 0.5 <= 2 * (sample_rows + 16) / texts)
+        chars = F.ceil(reference_chars / F.least(texts, F.lit(sample_rows))).cast("int")
+        start = F.pmod("draw", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+        passage = F.lower(F.make_valid_utf8(F.substring("text", start, chars)))
+        passages = drawn.select("lang", "draw", passage.alias("passage")).distinct()
         built = passages.groupBy("lang").applyInArrow(build, "lang string, size long, moves array<int>").toArrow()
         return cls(
             [
