@@ -11,7 +11,6 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.llm.arrays import from_strings, owners_of, ranges, run_starts, to_lists, to_strings
+from orderloom.llm.arrays import bounds_of, from_strings, owners_of, ranges, run_starts, to_lists, to_strings
 from orderloom.llm.frames import or_empty, type_of, workspace
 from orderloom.llm.storage import new_file, open_seekable
 from orderloom.llm.tokens import Encoder, Vocabulary, permute
@@ -133,7 +132,7 @@ class TokenShards:
         key: str = "0",
         sequence_tokens: int = 2048,
         shard_sequences: int = 2048,
-        waves: int = 4,
+        waves: int = 2,
     ) -> "TokenShards":
         """Write every ``text`` of ``docs`` to a new folder. Another ``key`` gives another order of the sequences.
 
@@ -149,7 +148,7 @@ class TokenShards:
         with workspace(spark) as work:
             encoded = work.write(_encode(docs, vocabulary), compression="zstd")
             sizes = dict(encoded.groupBy("part").sum("n_tokens").collect())
-            starts = np.array([*accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)), initial=0)])
+            starts = bounds_of([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
             about_ids = vocabulary.name, vocabulary.dtype.str, vocabulary.end_id
             layout = Layout(*about_ids, sum(sizes.values()), sequence_tokens, shard_sequences, key)
             per_wave = max(1, -(-layout.shards // waves))

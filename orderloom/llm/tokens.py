@@ -10,12 +10,13 @@ import pyarrow as pa
 from tiktoken import Encoding
 from xxhash import xxh3_64_intdigest
 
-from orderloom.llm.arrays import from_strings, scramble, to_strings
+from orderloom.llm.arrays import bounds_of, from_strings, scramble, to_strings
 from orderloom.llm.words import SPACE, Words
 
 # How byte-level BPE vocabularies of the GPT-2 kind split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 600_000
+# The bytes with which no white space begins in UTF-8.
+_NEVER_WHITE = ~np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 FEISTEL_ROUNDS = 6
 
 
@@ -43,35 +44,48 @@ class Vocabulary:
         return Encoding(self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
 
-class Encoder:
-    """Gives the ids that encoding each whole text would give, but merges the bytes of a frequent word only once.
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Where a space precedes a character that is not white. ``SPLIT_PATTERN`` splits there, whatever came before."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == SPACE) & _NEVER_WHITE[data[1:]]
+    return starts
+
+
+def _well_formed(texts: pa.Array) -> pa.Array:
+    """The texts with any bytes that are not UTF-8 replaced."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode("utf-8", "replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
 
-    ``SPLIT_PATTERN`` always splits in front of a space that has a visible ASCII character on either side.
-    """
+
+class Encoder:
+    """Gives the ids that encoding each whole text would give, but merges the bytes of a repeated word only once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encode, self._dtype, self._end_id = vocabulary.encoding().encode_ordinary, vocabulary.dtype, vocabulary.end_id
-        self._known: dict[bytes, bytes] = {}
+        self._encoding, self._dtype, self._end_id = vocabulary.encoding(), vocabulary.dtype, vocabulary.end_id
+        self._token_bytes = np.zeros(self._end_id, np.int64)
+        self._token_bytes[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
 
-    def _learn(self, word: bytes) -> bytes:
-        ids = np.array(self._encode(word.decode("utf-8", "replace")), self._dtype).tobytes()
-        if len(self._known) < REMEMBERED_WORDS and len(word) < 64:
-            self._known[word] = ids
-        return ids
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self._encoding.encode_ordinary(text.decode()), self._dtype)
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Words that are sure to be split apart again are encoded together, and their ids parted by byte offset."""
+        data, bounds = from_strings(words)
+        follows_safely = _word_starts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        ids = np.concatenate([self._ids(run.tobytes()) for run in np.split(data, bounds[:-1][~follows_safely])])
+        return to_strings(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * self._dtype.itemsize)
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """For each text, its ids and the end id as packed integers."""
-        data, bounds = from_strings(texts)
-        visible = (data > SPACE) & (data < 127)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == SPACE) & (visible[:-2] | visible[2:])
-        cut[bounds] = True
+        data, bounds = from_strings(_well_formed(texts))
+        cut = _word_starts(data)
+        cut[bounds - 1], cut[bounds] = False, True
         cuts = np.flatnonzero(cut)
         words = Words.encode(to_strings(data, cuts), np.searchsorted(cuts, bounds))
-
-        recall, distinct = self._known.get, words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([recall(word) or self._learn(word) for word in distinct], pa.large_binary())
-        packed, word_bounds = from_strings(encoded.take(words.ids))
+        packed, word_bounds = from_strings(self._encode_words(words.vocabulary).take(words.ids))
         text_bounds = word_bounds[words.bounds] // self._dtype.itemsize
         ids = np.insert(packed.view(self._dtype), text_bounds[1:], self._end_id)
         return to_strings(ids, (text_bounds + np.arange(len(text_bounds))) * self._dtype.itemsize)

@@ -32,6 +32,12 @@ def test_encoding_by_words_equals_encoding_whole_texts(vocabulary, encoders, tex
     assert found == [[*whole.encode_ordinary(text), vocabulary.end_id] for text in texts]
 
 
+def test_bytes_that_are_not_utf_8_become_replacement_characters(vocabulary, encoders):
+    # The text is corrupted on purpose.
+    [ids] = encoders[0].encode(pa.array([b"a \xff b"]).view(pa.string())).to_pylist()
+    assert encoders[1].decode(np.frombuffer(ids, vocabulary.dtype)[:-1].tolist()) == "a \ufffd b"
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1000, 4097])
 def test_every_sequence_gets_a_slot_of_its_own(count):
     assert sorted(permute(np.arange(count), count, "key")) == list(range(count))
