@@ -58,7 +58,10 @@ FEATURES = Block._fields[1:]
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits. ``focus`` is 2 within an article and 1 within the page's main part."""
+    """An open element, with what it inherits. ``focus`` is 2 within an article and 1 within the page's main part.
+
+    ``furniture`` numbers the outermost two elements around it whose tag or name marks them as such.
+    """
 
     tag: str = ""
     container: int = 0
@@ -66,7 +69,7 @@ class _Element(NamedTuple):
     link: bool = False
     heading: bool = False
     header: bool = False
-    furniture: bool = False
+    furniture: tuple[int, ...] = ()
     focus: int = 0
 
     def open(self, tag: str, attributes: dict[str, str | None], number: int) -> "_Element":
@@ -76,6 +79,7 @@ class _Element(NamedTuple):
             names.update(name.lower() for name in _NAME.findall(_LAYOUT_CLASS.sub("", given)))
             hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         holds_text = tag in INLINE_TAGS or tag in SELF_ENDING_TAGS or tag in HEADING_TAGS
+        is_furniture = tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_NAMES)
         return _Element(
             tag,
             self.container if holds_text or tag in ("blockquote", "ol", "pre", "ul") else number,
@@ -83,7 +87,7 @@ class _Element(NamedTuple):
             self.link or tag == "a" and "href" in attributes,
             tag in HEADING_TAGS or self.heading and tag in INLINE_TAGS,
             self.header or "header" in names,
-            tag != "main" and (self.furniture or tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_NAMES)),
+            () if tag == "main" else (*self.furniture, number)[:2] if is_furniture else self.furniture,
             max(self.focus, 2 if names & ARTICLE_NAMES else 1 if names & MAIN_NAMES else 0),
         )
 
@@ -155,6 +159,13 @@ class _Flattener(HTMLParser):
             self._run = None
 
 
+def _unwrapped(elements: list[_Element]) -> list[_Element]:
+    """A form or the like that holds the whole page, article and all, is no furniture."""
+    if len({element.furniture[:1] for element in elements}) == 1 and any(element.focus for element in elements):
+        return [element._replace(furniture=element.furniture[1:]) for element in elements]
+    return elements
+
+
 def _core(elements: list[_Element], plain_words: list[float]) -> _Element:
     """The longest block of the most focused part of the page that still has a fifth of its plain words."""
     for focus in (2, 1, 0):
@@ -177,13 +188,14 @@ def text_blocks(html: str) -> list[Block]:
     words = [0, *(max(text.count(" ") + 1, len(text) // 12) for text in texts), 0]
     density = [0.0, *(min(run.linked_chars / len(text), 1.0) for run, text in zip(runs, texts)), 0.0]
 
-    plain = [0 if run.element.furniture else words[n] * (1 - density[n]) for n, run in enumerate(runs, 1)]
-    core = _core([run.element for run in runs], plain) if runs else None
+    elements = _unwrapped([run.element for run in runs])
+    plain = [0 if element.furniture else words[n] * (1 - density[n]) for n, element in enumerate(elements, 1)]
+    core = _core(elements, plain) if runs else None
     return [
         Block(
             text,
             *(words[n], density[n], words[n - 1], density[n - 1], words[n + 1], density[n + 1]),
             *(int(element.heading), int(element.container == core.container), element.region(core)),
         )
-        for n, (text, element) in enumerate(zip(texts, (run.element for run in runs)), 1)
+        for n, (text, element) in enumerate(zip(texts, elements), 1)
     ]

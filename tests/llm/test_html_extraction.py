@@ -25,6 +25,7 @@ PAGES = {
     ],
     f"{MENU}<div><p>{LONG}<p>We ran.<p>{LONG}</div>{MENU}<div>All rights reserved</div>": [LONG, "We ran.", LONG],
     "<article><p>Just <i>one</i> line</p></article>": ["Just one line"],
+    f"<form>{MENU}<article><p>{LONG}</article><footer>{LONG}</footer></form>": [LONG],
     MENU: [],
     None: [],
 }
