@@ -12,14 +12,18 @@ from orderloom.sources.scratch import Workspace
 MAX_BROADCAST_ROWS = 200_000
 SALTS = 1024
 
-# A step's result is a table in the shared folder, so its shuffle files can go as soon as it is written.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_DEFAULTS = {
+    # A step's result is a table in the shared folder, so its shuffle files can go as soon as it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches lie outside the heap, in both the executor and its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """Room for an operator's intermediate tables, which are removed after the ``with`` block."""
-    with temporary_defaults(spark, RUNTIME_DEFAULTS | _FREE_SHUFFLE_FILES), Workspace(spark) as work:
+    with temporary_defaults(spark, RUNTIME_DEFAULTS | _STEP_DEFAULTS), Workspace(spark) as work:
         yield work
 
 

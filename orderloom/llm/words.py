@@ -33,8 +33,16 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of batches of any size, regrouped so that ``column`` has about ``limit`` bytes in each."""
+    rest = []
     for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch[column], limit))
+        rows = pa.concat_batches([*rest, batch]) if rest else batch
+        parts = [rows[some] for some in text_slices(rows[column], limit)]
+        yield from parts[:-1]
+        rest = parts[-1:]
+    yield from rest
+    # A worker outlives its task, and would otherwise sit on this memory while other stages need it.
+    pa.default_memory_pool().release_unused()
 
 
 def respell(texts: pa.Array, spelling: bytes) -> tuple[np.ndarray, np.ndarray]:
