@@ -18,13 +18,14 @@ A null text, or one without words, has the empty set, which links with nothing.
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import to_lists
+from orderloom.llm.arrays import run_starts
 from orderloom.llm.frames import (
     broadcast_if_small,
     document_key,
@@ -206,17 +207,23 @@ class JaccardJoin:
         return work.write(members.groupBy("family", "part").agg(packs.alias("packs")))
 
     def _packs(self, members: DataFrame, parts: DataFrame, work: Workspace) -> DataFrame:
+        """One row per pack. Most packs are tiny, so many are built from one share of the texts."""
         width, address = self.shingle_words, ["family", "part", "pack"]
 
         def build(rows: pa.Table) -> pa.Table:
-            pack = Pack.of(rows["set_id"].to_numpy(), shingle_sets(rows["text"].combine_chunks(), width))
-            contents = [to_lists(values, [len(values)]) for values in vars(pack).values()]
-            return rows.select(address)[:1].append_column("sets", pa.StructArray.from_arrays(contents, PACK_FIELDS))
-
+            rows = rows.sort_by([(name, "ascending") for name in address])
+            sets = [one for chunk in chunks(rows.to_batches(), "text") for one in shingle_sets(chunk["text"], width)]
+            set_ids, starts = rows["set_id"].to_numpy(), run_starts(*(rows[name].to_numpy() for name in address))
+            packs = [vars(Pack.of(set_ids[a:b], sets[a:b])) for a, b in pairwise([*starts, len(rows)])]
+            contents = pa.array(packs, pa.struct(dict.fromkeys(PACK_FIELDS, pa.list_(pa.int64()))))
+            return rows.select(address).take(starts).append_column("sets", contents)
+
+        share = F.pmod(F.xxhash64(*address), F.lit(_shares(members, F.col("size"), PACK_SHINGLES)))
         dealt = look_up(members, parts, ["family", "part"], spread_by="set_id")
-        by_pack = dealt.withColumn("pack", F.pmod(F.xxhash64("set_id"), "packs")).groupBy(address)
+        dealt = dealt.withColumn("pack", F.pmod(F.xxhash64("set_id"), "packs"))
+        by_share = dealt.withColumn("share", share).groupBy("share")
         contents = ", ".join(f"{name}: array<long>" for name in PACK_FIELDS)
-        return work.write(by_pack.applyInArrow(build, f"family long, part long, pack long, sets struct<{contents}>"))
+        return work.write(by_share.applyInArrow(build, f"family long, part long, pack long, sets struct<{contents}>"))
 
     def _compare(self, meetings: DataFrame, packs: DataFrame, stars_only: bool) -> DataFrame:
         """The links between the two packs of each meeting, or just enough edges to connect the same sets."""
