@@ -24,7 +24,9 @@ LINE_LISTING = ["order_item_id", "order_id", "order_date", "quantity", "unit_pri
 
 def _has_id(column: str, wanted: int | None, tables: Tables, dimension: str) -> Column:
     """Matches the wanted id or, without one, the dimension's lowest."""
-    return F.col(column) == (tables[dimension].agg(F.min(column)).scalar() if wanted is None else wanted)
+    if wanted is not None:
+        return F.col(column) == wanted
+    return F.col(column) == tables[dimension].select(column).orderBy(F.asc_nulls_last(column)).limit(1).scalar()
 
 
 def revenue_per_month(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,8 +59,6 @@ def orders_by_seller_and_date(
         during(tables["shop_order"], start, end)
         .join(lines.select(ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
         .select(ORDER_LISTING)
-        # A sort reads its input twice. Behind this shuffle that is just the result, not the join.
-        .repartition("order_id")
         .orderBy("order_date", "order_id")
     )
 
