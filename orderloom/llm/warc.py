@@ -126,12 +126,16 @@ def read_records(archives: DataFrame) -> DataFrame:
 
 
 def _owners(records: DataFrame, work: Workspace) -> DataFrame:
-    """The ``capture_id`` of each ``record_id`` that a chain of links, in either direction, ties to a capture."""
+    """The ``capture_id`` of each ``record_id`` that a chain of links, in either direction, ties to a capture.
+
+    An id is listed once however often its record is repeated, so no join with it multiplies rows.
+    """
     is_capture = F.col("warc_type").isin(*CAPTURE_TYPES)
     both_ways = F.array(F.array("record_id", "other"), F.array("other", "record_id"))
     links = records.select("record_id", F.explode("concurrent_to").alias("other")).select(F.explode(both_ways))
     links = links.select(F.col("col")[0].alias("record_id"), F.col("col")[1].alias("other"))
-    reached = [records.where(is_capture).select("record_id", F.col("record_id").alias("capture_id"))]
+    captures = work.write(records.where(is_capture).select("record_id").distinct())
+    reached = [captures.withColumn("capture_id", F.col("record_id"))]
     while True:
         links = work.write(links.join(reached[-1], "record_id", "left_anti"))
         if links.isEmpty() or reached[-1].isEmpty():
@@ -155,7 +159,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         gathered = (
             nested.join(_owners(records, work), "record_id", "left")
             .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
-            .agg(F.array_distinct(F.sort_array(F.collect_list("record"))).alias("all"))
+            .agg(F.sort_array(F.collect_set("record")).alias("all"))
             .withColumns({name: F.filter("all", lambda one: one["warc_type"].isin(*kinds[name])) for name in kinds})
         )
         return materialize(

@@ -3,9 +3,11 @@ from datetime import datetime, timezone
 from io import BytesIO
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.llm.frames import workspace
 from orderloom.llm.queries import read_table
-from orderloom.llm.warc import assemble_captures, list_archives, read_records, write_archives
+from orderloom.llm.warc import _owners, assemble_captures, list_archives, read_records, write_archives
 from orderloom.llm.warc_records import parse_records
 from tests.llm.corpus import odd_pages
 
@@ -64,3 +66,15 @@ def test_records_are_joined_across_files_whichever_names_the_other(spark, tmp_pa
 def test_damage_is_an_error(damaged):
     with pytest.raises(ValueError, match="Record 1 of crawl"):
         list(parse_records(BytesIO(record("request", "whole") + damaged), "crawl"))
+
+
+def test_a_much_repeated_record_has_one_owner_and_counts_once(spread_spark):
+    transaction = spread_spark.createDataFrame(
+        [("a", "response", [], b"page"), ("a-request", "request", ["a"], b""), ("a-note", "metadata", ["a"], b"note")],
+        "record_id string, warc_type string, concurrent_to array<string>, payload binary",
+    )
+    repeated = transaction.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300)))).repartition(5).drop("copy")
+    with workspace(spread_spark) as work:
+        assert sorted(_owners(repeated, work).collect()) == [("a", "a"), ("a-note", "a"), ("a-request", "a")]
+    (capture,) = assemble_captures(repeated).collect()
+    assert (capture.response.payload, capture.other_requests, len(capture.metadata)) == (b"page", [], 1)
