@@ -73,12 +73,15 @@ def _route(keyed: DataFrame, directory: DataFrame, how: str = "inner") -> DataFr
 
 
 def _chain_pages(routed: DataFrame) -> DataFrame:
-    """The owners' work. ``link`` is a text's place in its key's chain, and ``head`` marks one copy of each text."""
+    """The owners' work. ``link`` is a text's place in its key's chain, and ``head`` marks one copy of each text.
+
+    Copies may share their id or have none, so the input partition takes part in choosing the page.
+    """
     chain = ["bucket", "page", "key"]
     copies = Window.partitionBy(*chain, "link").orderBy(F.desc_nulls_last("doc_id"))
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        routed.withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages"))
+        routed.withColumn("page", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages"))
         .repartition("bucket", "page")
         .withColumn("link", F.dense_rank().over(Window.partitionBy(*chain).orderBy("text")))
         .withColumns({"text_sha256": F.sha2("text", 256), "text": F.when(F.col("pages") > 1, F.col("text"))})
@@ -100,17 +103,16 @@ def _merge_overflow(pages: DataFrame, work: Workspace) -> DataFrame:
     place, same_bytes = ["key", "page", "link"], Window.partitionBy("key", "text")
     merged = pages.where(F.col("text").isNotNull()).select(
         *place,
-        F.max("page_keep_id").over(same_bytes).alias("keep_id"),
+        F.max(F.struct(F.col("page_keep_id").alias("id"), "page")).over(same_bytes).alias("keep"),
         F.sum("page_group_size").over(same_bytes).alias("group_size"),
     )
-    keep_id = F.coalesce("keep_id", "page_keep_id")
     return pages.join(broadcast_if_small(work.write(merged)), place, "left").select(
         "bucket",
         "key",
         "doc_id",
-        keep_id.alias("keep_id"),
+        F.coalesce("keep.id", "page_keep_id").alias("keep_id"),
         F.coalesce("group_size", "page_group_size").alias("group_size"),
-        (F.col("head") & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"),
+        (F.col("head") & (F.col("page") == F.coalesce("keep.page", "page"))).alias("kept"),
         "text_sha256",
     )
 

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.exact_dedup import HashIndex, drop_exact_duplicates
+from orderloom.llm.exact_dedup import HashIndex, _chain_pages, _keyed, _route, drop_exact_duplicates
 from orderloom.llm.queries import read_table
 from tests.llm.corpus import odd_documents, texts_frame
 
@@ -46,3 +46,12 @@ def test_one_whole_row_of_each_text_stays(spark, odd_corpus):
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.text or "" for row in kept.collect()) == sorted({row[1] or "" for row in odd_documents()})
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_copies_under_one_id_are_spread_over_owners_and_one_of_them_stays(spread_spark, doc_id):
+    docs = spread_spark.range(0, 3000, 1, 12).withColumns({"doc_id": F.lit(doc_id).cast("long"), "text": F.lit("hot")})
+    index = HashIndex.build(docs, bucket_bytes=900)
+    assert Counter(entries(index)) == {(doc_id, doc_id, 3000, False): 2999, (doc_id, doc_id, 3000, True): 1}
+    pages = _chain_pages(_route(_keyed(docs, F.xxhash64), index.directory())).groupBy("page").count()
+    assert max(row["count"] for row in pages.collect()) <= 750
