@@ -108,14 +108,15 @@ def _round(rated: DataFrame, seed: int, work: Workspace) -> DataFrame:
     """Add ``copies``: the rate rounded down, plus one for as many documents as it takes to fill the target.
 
     Those are drawn by Pareto order sampling (Rosén, 1997), with the fraction of its rate as a document's chance.
+    Repeats of a row draw alike, and their ``row`` numbers let any number of them span many tasks.
     """
     whole, size = F.floor("rate"), F.col("size")
     fraction = F.col("rate") - whole
     draw = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2.0**52
     turn = F.coalesce(F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction)), F.lit(float("inf")))
-    queued = OrderedRows.sort(rated.withColumn("turn", turn), ["turn", "key"], ["stratum"])
+    queued = OrderedRows.sort(rated.withColumn("turn", turn), ["turn", "key", "row"], ["stratum"])
     lacking = queued.rows.groupBy("stratum").agg((F.max("target") - F.sum(whole * size)).alias("lacking"))
-    rows = look_up(queued.with_running_sum("so_far", size).rows, work.write(lacking), ["stratum"], spread_by="key")
+    rows = look_up(queued.with_running_sum("so_far", size).rows, work.write(lacking), ["stratum"], spread_by="row")
     rounds_up = (fraction > 0) & (F.col("so_far") - size / 2 <= F.col("lacking"))
     return rows.withColumn("copies", (whole + rounds_up.cast("long")).cast("int"))
 
@@ -141,11 +142,12 @@ def plan_mix(
         raise ValueError("A mix needs weights, at least one copy, and no negative weight, budget or power")
     with workspace(docs.sparkSession) as work:
         size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
-        sized = work.write(docs.select(document_key("source").alias("key"), "source", _stratum(), size.alias("size")))
+        sized = docs.select(document_key("source").alias("key"), "source", _stratum(), size.alias("size"))
+        sized = work.write(sized.withColumn("row", F.monotonically_increasing_id()))
         sized = sized.withColumn("lever", F.pow("size", F.lit(size_power)))
         sources = work.write(sized.groupBy("stratum").agg(F.sum("size").alias("source_size")))
         tilts = _solve_tilts(sized, _share_out(_weigh(sources, weights), budget, max_copies), max_copies, work)
-        rated = look_up(sized, tilts, ["stratum"], spread_by="key").withColumn("rate", _rate(max_copies))
+        rated = look_up(sized, tilts, ["stratum"], spread_by="row").withColumn("rate", _rate(max_copies))
         plan = _round(rated, seed, work).withColumn("taken", F.col("copies") * F.col("size"))
         columns = ["key", "key.doc_id", "source", "size", "source_size", "target", "rate", "copies", "taken"]
         return materialize(plan.select(columns))

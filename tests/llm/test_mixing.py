@@ -3,8 +3,10 @@ from math import log
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderloom.llm.mixing import apply_mix, plan_mix
+from orderloom.llm.frames import workspace
+from orderloom.llm.mixing import _round, apply_mix, plan_mix
 from orderloom.sources.scratch import materialize
 from tests.support.checks import plan
 
@@ -69,6 +71,16 @@ def test_named_weights_a_smaller_budget_and_one_rate_per_source(docs):
     assert len({row.rate for row in groups["B"] if row.size}) == 1
 
 
+def test_repeats_of_one_row_are_rounded_across_tasks_and_meet_their_target(spread_spark):
+    repeats = spread_spark.range(0, 4000, 1, 4).selectExpr("7L AS doc_id", "'two words' AS text", "'only' AS source")
+    rated = repeats.select(F.monotonically_increasing_id().alias("row")).withColumns(
+        {"key": F.lit(7), "stratum": F.lit("+only"), "size": F.lit(2), "rate": F.lit(0.25), "target": F.lit(2000.0)}
+    )
+    with workspace(spread_spark) as work:
+        assert _round(rated, 0, work).select(F.spark_partition_id(), "copies").distinct().count() > 3
+    assert Counter(row.copies for row in plan_mix(repeats, (1,), budget=0.25).collect()) == {0: 3000, 1: 1000}
+
+
 @pytest.mark.parametrize("weights", [(), (1, -1)])
 def test_senseless_weights_are_refused(docs, weights):
     with pytest.raises(ValueError):
