@@ -110,7 +110,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
         index = PositionalIndex.build(docs, work.folder())
         earlier = Window.partitionBy("key").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
         covered_to = F.greatest(F.col("first_word") - 1, F.max("last_word").over(earlier))
-        hits = (
+        hits = work.write(
             index.search(items, window_words, slop)
             .withColumn("new_words", F.greatest(F.col("last_word") - covered_to, F.lit(0)))
             .groupBy("key")
