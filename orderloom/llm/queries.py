@@ -85,7 +85,9 @@ def training_sequences(
 
     Without a folder, the shards end with the application.
     """
-    docs = read_table(spark, corpus, "documents").select("doc_id", "text").orderBy("doc_id", F.xxhash64("text"))
+    docs = read_table(spark, corpus, "documents").select("doc_id", "text")
+    # The last term only orders equal rows, so it changes no byte, but it lets them span many tasks.
+    docs = docs.orderBy("doc_id", F.xxhash64("text"), F.spark_partition_id())
     vocabulary = Vocabulary.from_rank_file(vocabulary_file(TOKEN_RANKS, tokenizers))
     return TokenShards.write(docs, folder or scratch_folder(spark).path, vocabulary).index()
 
