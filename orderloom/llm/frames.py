@@ -11,6 +11,9 @@ from orderloom.sources.scratch import Workspace
 
 MAX_BROADCAST_ROWS = 200_000
 SALTS = 1024
+SIEVE_WORDS = 1 << 20
+# With this many keys, the sieve lets through about one in six of the rows that it should hold back.
+MAX_SIEVED_ROWS = 16 * SIEVE_WORDS
 
 _STEP_DEFAULTS = {
     # A step's result is a table in the shared folder, so its shuffle files can go as soon as it is written.
@@ -58,14 +61,46 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``on`` may occur in ``table``, where it has the same type, and those where it cannot.
+
+    The sieve is a blocked Bloom filter: a key sets three bits in one of ``SIEVE_WORDS`` longs, which are broadcast.
+    """
+    code = F.xxhash64(on)
+    word = F.pmod(code, F.lit(SIEVE_WORDS))
+    places = [(F.shiftrightunsigned(code, shift) % 64).cast("int") for shift in (46, 52, 58)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tried = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return tried.where(passes).drop(*words.columns), tried.where(~passes).drop(*words.columns)
+
+
+def join_wide(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An inner, left or left anti join of ``rows`` that carry whole texts with a written ``table`` of narrow rows.
+
+    A small table is broadcast. For a larger one, only the rows that pass its sieve are shuffled, at the price of
+    a second scan if the others are wanted too. All rows are shuffled only where the table would fill the sieve.
+    """
+    size = table.count()
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), on, how)
+    if size > MAX_SIEVED_ROWS:
+        return rows.join(table, on, how)
+    likely, unmatched = sieve(rows, table, on)
+    joined = likely.join(table, on, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the written table ``keys``."""
     packed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return packed.join(broadcast_if_small(keys.select("key")), "key", "left_anti").select("row.*")
+    return join_wide(packed, keys.select("key"), "key", "left_anti").select("row.*")
 
 
 def one_row_per_key(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """Each row of the written table ``keys`` with a ``row``: the columns of one document that has its key."""
-    found = docs.select(F.struct("*").alias("row"), key.alias("key")).join(broadcast_if_small(keys), "key")
+    found = join_wide(docs.select(F.struct("*").alias("row"), key.alias("key")), keys, "key")
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return found.withColumn("_turn", turn).where(F.col("_turn") == 1).drop("_turn")

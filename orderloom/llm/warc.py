@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.llm.frames import broadcast_if_small, look_up, or_empty, workspace
+from orderloom.llm.frames import join_wide, look_up, or_empty, workspace
 from orderloom.llm.storage import new_file, open_stream
 from orderloom.llm.warc_records import PAGE_ID_FIELD, Capture, Record, parse_records, render_capture
 from orderloom.llm.words import CHUNK_BYTES, chunks
@@ -85,7 +85,7 @@ def write_archives(
         .withColumn("page_key", F.md5(F.concat_ws(" ", or_empty("page_id"), "digest", "url")))
     )
     with workspace(spark) as work:
-        captures = prepared.join(broadcast_if_small(_revisits(prepared, min_revisit_bytes, work)), "page_key", "left")
+        captures = join_wide(prepared, _revisits(prepared, min_revisit_bytes, work), "page_key", "left")
         captures = captures.withColumns(
             {
                 "url": F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")),

@@ -39,6 +39,28 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spread_spa
     assert len({row.task for row in result if row.k == 0}) == 8
 
 
+def test_the_sieve_passes_every_key_and_holds_back_most_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SIEVE_WORDS", 64)
+    likely, unmatched = frames.sieve(spark.range(20_480), spark.range(0, 20_480, 20), "id")
+    passed, held = ([row.id for row in rows.collect()] for rows in (likely, unmatched))
+    assert sorted(passed + held) == list(range(20_480))
+    assert all(number % 20 for number in held) and len(held) > 0.8 * 19_456
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("max_sieved_rows", [0, 1000])
+def test_wide_rows_join_alike_whatever_the_size_of_the_table(spread_spark, monkeypatch, how, max_sieved_rows):
+    for name, value in {"MAX_BROADCAST_ROWS": 0, "SIEVE_WORDS": 4, "MAX_SIEVED_ROWS": max_sieved_rows}.items():
+        monkeypatch.setattr(frames, name, value)
+    rows = spread_spark.range(0, 600, 1, 2).selectExpr("id", "struct(nullif(id % 200, 0) AS n) AS key")
+    table = spread_spark.range(0, 300, 3, 1).selectExpr("struct(nullif(id, 0) AS n) AS key", "id AS found")
+    joined = frames.join_wide(rows, table, "key", how).collect()
+    wanted = {"inner": [True], "left": [True, False], "left_anti": [False]}[how]
+    assert sorted((row.id, row.asDict().get("found")) for row in joined) == [
+        (n, None if n % 200 % 3 else n % 200) for n in range(600) if (n % 200 % 3 == 0) in wanted
+    ]
+
+
 def test_a_failed_attempt_shows_no_file_and_the_next_one_completes_it(tmp_path):
     with pytest.raises(ConnectionError), new_file(tmp_path.as_uri(), "data.bin") as file:
         file.write(b"half")

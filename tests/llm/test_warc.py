@@ -5,11 +5,12 @@ from io import BytesIO
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import workspace
-from orderloom.llm.queries import read_table
+from orderloom.llm import frames
+from orderloom.llm.queries import archive_round_trip, read_table
 from orderloom.llm.warc import _owners, assemble_captures, list_archives, read_records, write_archives
 from orderloom.llm.warc_records import parse_records
-from tests.llm.corpus import odd_pages
+from tests.llm.corpus import by_definition, odd_pages
+from tests.support.checks import assert_same_rows
 
 
 def record(kind: str, name: str, *concurrent_to: str) -> bytes:
@@ -35,6 +36,11 @@ def test_pages_come_back_byte_for_byte_from_files_of_bounded_size(spark, odd_cor
         write_archives(pages, folder)
 
 
+def test_revisits_too_many_to_broadcast_are_written_alike(spark, odd_corpus, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(archive_round_trip(spark, odd_corpus).collect(), by_definition("archive_round_trip", odd_corpus))
+
+
 def test_records_are_joined_across_files_whichever_names_the_other(spark, tmp_path):
     first = [
         record("warcinfo", "info"),
@@ -74,7 +80,7 @@ def test_a_much_repeated_record_has_one_owner_and_counts_once(spread_spark):
         "record_id string, warc_type string, concurrent_to array<string>, payload binary",
     )
     repeated = transaction.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300)))).repartition(5).drop("copy")
-    with workspace(spread_spark) as work:
+    with frames.workspace(spread_spark) as work:
         assert sorted(_owners(repeated, work).collect()) == [("a", "a"), ("a-note", "a"), ("a-request", "a")]
     (capture,) = assemble_captures(repeated).collect()
     assert (capture.response.payload, capture.other_requests, len(capture.metadata)) == (b"page", [], 1)
