@@ -1,22 +1,35 @@
-"""Filling the fact tables in ranges of order ids, so that a long load loses little when it is stopped."""
+"""Filling the fact tables in ranges of order ids, so that a long load loses little when it is stopped.
 
+A batch is what becomes visible at once. It is too little work for a round of Spark jobs, so a wave of batches is
+computed together, each into folders of its own, and then published one by one. A stop costs one wave at most.
+"""
+
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.layout.monthly import LOOKUP_ORDER
 from orderloom.model.companions import FACT_LOAD_NOTE
-from orderloom.model.tables import ORDER
+from orderloom.model.declarations import Table
+from orderloom.model.tables import LINE, ORDER
+from orderloom.operators.keys import next_id_note
+from orderloom.operators.partitions import ORDER_MONTH, partitioned_months, with_order_month
 from orderloom.operators.resets import empty_facts
 from orderloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Raise this with the size of the cluster, so that a batch keeps it busy.
+# Raise this with the size of the cluster, so that a wave keeps it busy.
 BATCH_ORDERS = 100_000
+WAVE_BATCHES = 32
+BATCH = "batch"
 
 # A batch holds the order ids from the first bound up to but excluding the second. None is open.
 IdRange = tuple[int | None, int | None]
@@ -42,17 +55,73 @@ def begin_load(draft: Draft, identity: dict[str, Any], batches: Sequence[IdRange
     draft.notes[FACT_LOAD_NOTE] = {"identity": identity, "finished": [], "pending": list(batches)}
 
 
+def _with_batch(rows: DataFrame, wave: Sequence[IdRange]) -> DataFrame:
+    """Add the place of each row's batch in the wave, found by bisection."""
+    first_ids = F.from_json(F.lit(json.dumps([low for low, _ in wave])), "array<bigint>")
+    # This is 0. Given a literal, Spark would drop the column from a sort, and the writer would sort the rows anew.
+    rows = rows.withColumn(BATCH, F.pmod(F.hash("order_id"), F.lit(1)))
+    for bit in reversed(range((len(wave) - 1).bit_length())):
+        later = F.col(BATCH) + 2**bit
+        is_reached = F.col("order_id") >= F.get(first_ids, later)
+        rows = rows.withColumn(BATCH, F.when(is_reached, later).otherwise(F.col(BATCH)))
+    return rows
+
+
+@dataclass(frozen=True)
+class _WrittenWave:
+    """One fact table's unpublished rows of a wave, with the folders and the highest id of each batch."""
+
+    fact: Table
+    rows: DataFrame
+    folders: dict[int, list[str]]
+    highest_ids: dict[int, int | None]
+
+    @classmethod
+    def write(cls, warehouse: Warehouse, fact: Table, rows: DataFrame, wave: Sequence[IdRange]) -> "_WrittenWave":
+        levels, sort_by = [BATCH], ["order_id"]
+        if warehouse.partition_column(fact.name):
+            rows = with_order_month(rows, partitioned_months(warehouse.read_folders(fact.name, [])))
+            levels, sort_by = [BATCH, ORDER_MONTH], LOOKUP_ORDER[fact.name]
+        balanced = _with_batch(rows, wave).hint("rebalance", *map(F.col, levels))
+        folders = warehouse.write_ahead(fact.name, balanced.sortWithinPartitions(*levels, *sort_by), BATCH)
+        written = warehouse.read_folders(fact.name, chain(*folders.values()))
+        highest_ids = _with_batch(written, wave).groupBy(BATCH).agg(F.max(fact.id_column))
+        return cls(fact, written, folders, dict(highest_ids.collect()))
+
+    def attach(self, draft: Draft, batch: int) -> None:
+        draft.attach(self.fact.name, self.folders.get(batch, []))
+        note = next_id_note(self.fact.id_column)
+        draft.notes[note] = max(draft.notes.get(note, 1), (self.highest_ids.get(batch) or 0) + 1)
+
+
 def continue_load(
-    warehouse: Warehouse, write_batch: Callable[[Draft, IdRange], None], max_batches: int | None = None
+    warehouse: Warehouse,
+    lines_in: Callable[[IdRange], DataFrame],
+    orders_in: Callable[[IdRange, DataFrame], DataFrame],
+    wave_size: int,
+    max_batches: int | None = None,
+    inputs: Sequence[str] = (),
 ) -> bool:
     """Publish one batch at a time, together with the record that it is finished; true once all are.
 
-    ``max_batches`` makes this run stop early, to fit a maintenance window.
+    The two functions give the rows in the ids of ``wave_size`` batches; ``orders_in`` also gets the written lines.
+    ``max_batches`` makes this run stop early, to fit a maintenance window. The tables named by ``inputs`` are
+    dropped with the last batch.
     """
-    for low, high in warehouse.notes[FACT_LOAD_NOTE]["pending"][:max_batches]:
-        with warehouse.change() as draft:
-            write_batch(draft, (low, high))
-            progress = draft.notes[FACT_LOAD_NOTE]
-            progress["finished"].append(progress["pending"].pop(0))
-        log.info("Finished batch %d, %d to go", len(progress["finished"]), len(progress["pending"]))
+    batches = warehouse.notes[FACT_LOAD_NOTE]["pending"][:max_batches]
+    for first in range(0, len(batches), wave_size):
+        wave = batches[first : first + wave_size]
+        ids = (wave[0][0], wave[-1][1])
+        lines = _WrittenWave.write(warehouse, LINE, lines_in(ids), wave)
+        orders = _WrittenWave.write(warehouse, ORDER, orders_in(ids, lines.rows), wave)
+        for batch in range(len(wave)):
+            with warehouse.change() as draft:
+                lines.attach(draft, batch)
+                orders.attach(draft, batch)
+                progress = draft.notes[FACT_LOAD_NOTE]
+                progress["finished"].append(progress["pending"].pop(0))
+                if not progress["pending"]:
+                    for table in inputs:
+                        draft.drop(table)
+            log.info("Finished batch %d, %d to go", len(progress["finished"]), len(progress["pending"]))
     return unfinished_load(warehouse) is None

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderloom.errors import InputNotReady
 from orderloom.functions.fingerprints import checksum
 from orderloom.functions.money import money
-from orderloom.layout.monthly import append_facts
 from orderloom.loading.batches import BATCH_ORDERS, IdRange, begin_load, continue_load, in_id_range, unfinished_load
 from orderloom.loading.totals import with_totals_from_lines
 from orderloom.model.companions import reload_input_of
@@ -17,7 +16,7 @@ from orderloom.operators.ordered import number_rows
 from orderloom.quality.profile import load_profile
 from orderloom.session import run_concurrently
 from orderloom.sources.tables import Source, Tables, Target, is_read_from, open_tables, open_target
-from orderloom.sources.warehouse import Draft, Warehouse
+from orderloom.sources.warehouse import Warehouse
 
 
 def _batches(orders: DataFrame, size: int) -> list[IdRange]:
@@ -56,15 +55,15 @@ def reload_facts(
             inputs = {reload_input_of(fact): facts[fact.name].orderBy("order_id") for fact in FACTS}
             run_concurrently(draft.spark, lambda name: draft.replace(name, inputs[name]), inputs)
 
-    def write_batch(draft: Draft, batch: IdRange) -> None:
-        orders, lines = (draft[reload_input_of(fact)].where(in_id_range(batch)) for fact in (ORDER, LINE))
-        written = append_facts(draft, LINE, lines)
-        append_facts(draft, ORDER, with_totals_from_lines(orders, written) if identity["set_totals"] else orders)
-        if batch[1] is None:
-            for fact in FACTS:
-                draft.drop(reload_input_of(fact))
+    def lines_in(ids: IdRange) -> DataFrame:
+        return warehouse[reload_input_of(LINE)].where(in_id_range(ids))
 
-    return continue_load(warehouse, write_batch, max_batches)
+    def orders_in(ids: IdRange, lines: DataFrame) -> DataFrame:
+        orders = warehouse[reload_input_of(ORDER)].where(in_id_range(ids))
+        return with_totals_from_lines(orders, lines) if identity["set_totals"] else orders
+
+    copies = [reload_input_of(fact) for fact in FACTS]
+    return continue_load(warehouse, lines_in, orders_in, 1, max_batches, copies)
 
 
 def reload_facts_in_batches(

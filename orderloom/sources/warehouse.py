@@ -7,7 +7,7 @@ readable and can simply be run again. One job may write to a warehouse at a time
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
@@ -68,6 +68,33 @@ class WarehouseState(Mapping[str, DataFrame]):
         """The rows of some partitions. The folders of the others are not even listed."""
         return self._read(table, self._folders_of(table, partitions))
 
+    def read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        """The rows of some of a table's folders, whether or not these are listed."""
+        return self._read(table, list(folders))
+
+    def write_ahead(self, table: str, rows: DataFrame, part: str) -> dict[int, list[str]]:
+        """Write the rows of many changes in one job, and return the folders of each number in the column ``part``.
+
+        The table stays as it is until a draft is told to ``attach`` some of them.
+        """
+        write, partition_by = WRITE_PREFIX + uuid4().hex, self.partition_column(table)
+        path, schema = self.path(table, write), self._schema(table).add(part, "integer")
+        levels = [part, partition_by] if partition_by else [part]
+        rows.to(schema).write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=levels)
+        folders = {}
+        for name in files.list_folder(self.spark, path):
+            number = int(name.partition("=")[2])
+            # Spark reads folders as one table only if they lie equally deep.
+            if not files.rename_unless_taken(self.spark, f"{path}/{name}", f"{path}-{number}"):
+                raise OSError(f"Could not rename {path}/{name}")
+            folders[number] = self._written_folders(table, f"{write}-{number}")
+        return folders
+
+    def _written_folders(self, table: str, write: str) -> list[str]:
+        if not self.partition_column(table):
+            return [write]
+        return [f"{write}/{part}" for part in files.list_folder(self.spark, self.path(table, write))]
+
     def _folders_of(self, table: str, partitions: Collection[Partition]) -> list[str]:
         wanted = set(partitions)
         return [folder for folder in self._entries[table]["folders"] if _partition_of(folder) in wanted]
@@ -116,6 +143,11 @@ class Draft(WarehouseState):
         self.create(table, rows.schema, partition_by)
         return self._read(table, self._exchange(table, [], rows))
 
+    def attach(self, table: str, folders: list[str]) -> None:
+        """Add the rows of folders that came from ``write_ahead``."""
+        with self._lock:
+            self._entries[table]["folders"] += folders
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         self.drop(table)
@@ -143,7 +175,7 @@ class Draft(WarehouseState):
         write, partition_by = WRITE_PREFIX + uuid4().hex, self.partition_column(table)
         path = self.path(table, write)
         rows.to(self._schema(table)).write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
-        written = [f"{write}/{part}" for part in files.list_folder(self.spark, path)] if partition_by else [write]
+        written = self._written_folders(table, write)
         with self._lock:
             entry = self._entries[table]
             entry["folders"] = [folder for folder in entry["folders"] if folder not in outgoing] + written

@@ -1,5 +1,7 @@
 """Generators of orders and their lines over existing customers and products."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,7 @@ from orderloom.functions.dates import day_of, month_of, seconds
 from orderloom.functions.draws import SECONDS_PER_DAY, Dice
 from orderloom.functions.fingerprints import checksum
 from orderloom.functions.money import money_sum
-from orderloom.layout.monthly import append_facts
-from orderloom.loading.batches import BATCH_ORDERS, IdRange, begin_load, continue_load, unfinished_load
+from orderloom.loading.batches import BATCH_ORDERS, WAVE_BATCHES, IdRange, begin_load, continue_load, unfinished_load
 from orderloom.loading.totals import with_totals_from_lines
 from orderloom.model.business import MAX_GENERATED_LINES, SEASON_END, SEASON_START
 from orderloom.model.tables import LINE, ORDER
@@ -17,9 +18,9 @@ from orderloom.operators.keys import next_id_note
 from orderloom.operators.ordered import Numbered, number_rows
 from orderloom.operators.rules import REJECT_REASON, screen_rows
 from orderloom.operators.sales_lines import ORDER_KEY
+from orderloom.operators.tasks import tasks_to_hold
 from orderloom.quality.readiness import priced_products, require_priced_products, require_rows
 from orderloom.sources.tables import Source, Tables, Target, is_read_from, open_tables, open_target
-from orderloom.sources.warehouse import Draft
 from orderloom.synthetic import settings
 from orderloom.synthetic.dimensions import as_table, id_range, size_of
 from orderloom.synthetic.positions import by_position, pick
@@ -44,9 +45,13 @@ def _order_day() -> Column:
     return F.date_add(F.lit(SEASON_START), turn.cast("int"))
 
 
+def _order_date(seed: int) -> Column:
+    time_of_day = Dice(seed, ORDER.name, "order_id").integer("time", 0, SECONDS_PER_DAY - 1)
+    return _order_day().cast("timestamp_ntz") + seconds(time_of_day)
+
+
 def _orders(ids: DataFrame, customers: Numbered, seed: int) -> DataFrame:
-    dice = Dice(seed, ORDER.name, "order_id")
-    order_date = _order_day().cast("timestamp_ntz") + seconds(dice.integer("time", 0, SECONDS_PER_DAY - 1))
+    dice, order_date = Dice(seed, ORDER.name, "order_id"), _order_date(seed)
     return as_table(
         pick(ids, customers, dice.integer("customer", 0, customers.count - 1)),
         ORDER,
@@ -105,12 +110,14 @@ def audit_generated_facts(facts: Tables, dimensions: Tables) -> DataFrame:
     baskets = (
         screen_rows(facts[LINE.name], LINE, {})
         .join(prices, "product_id", "left")
+        .withColumn("is_bad", is_bad_line | ~F.col("quantity").between(*settings.QUANTITY_RANGE))
+        .repartition(tasks_to_hold(facts[LINE.name]), *ORDER_KEY)
         .groupBy(ORDER_KEY)
         .agg(
             F.count("*").alias("lines"),
             F.count_distinct("product_id").alias("products"),
             money_sum("subtotal").alias("line_value"),
-            F.bool_or(is_bad_line | ~F.col("quantity").between(*settings.QUANTITY_RANGE)).alias("has_bad_line"),
+            F.bool_or("is_bad").alias("has_bad_line"),
         )
     )
     is_good = (
@@ -166,10 +173,14 @@ def generate_order_facts(
             batches = [(first, min(first + batch_size, count + 1)) for first in range(1, count + 1, batch_size)]
             begin_load(draft, identity, batches, ORDER.schema)
 
-    def write_batch(draft: Draft, batch: IdRange) -> None:
-        orders = _orders(id_range(spark, ORDER, *batch), customers, seed)
-        lines = _lines(orders, products, seed, first_id=draft.notes[next_id_note(LINE.id_column)])
-        append_facts(draft, ORDER, with_totals_from_lines(orders, append_facts(draft, LINE, lines.rows)))
+    def lines_in(ids: IdRange) -> DataFrame:
+        orders = id_range(spark, ORDER, *ids).withColumn("order_date", _order_date(seed))
+        return _lines(orders, products, seed, first_id=warehouse.notes[next_id_note(LINE.id_column)]).rows
+
+    def orders_in(ids: IdRange, lines: DataFrame) -> DataFrame:
+        return with_totals_from_lines(_orders(id_range(spark, ORDER, *ids), customers, seed), lines)
 
-    continue_load(warehouse, write_batch, max_batches)
+    # A wave reads all customers and products. With at least as many orders in it, that work stays linear.
+    wave_size = max(WAVE_BATCHES, ceil((customers.count + products.count) / batch_size))
+    continue_load(warehouse, lines_in, orders_in, wave_size, max_batches)
     return audit_generated_facts(warehouse, tables).orderBy("month_start")

@@ -10,6 +10,9 @@ from orderloom.sources.tables import Source, open_tables
 
 POSITION = "_position"
 
+# Ascending ids and positions compress so well that Spark would broadcast far longer lists, through the driver.
+MAX_BROADCAST_CHOICES = 100_000
+
 
 def by_position(rows: DataFrame, id_column: str, *columns: str) -> Numbered:
     """The ids, with any further ``columns``, at positions from 0 in ascending order."""
@@ -18,7 +21,8 @@ def by_position(rows: DataFrame, id_column: str, *columns: str) -> Numbered:
 
 def pick(rows: DataFrame, choices: Numbered, position: Column) -> DataFrame:
     """Give each row the columns of the choice at ``position``."""
-    return rows.withColumn(POSITION, position).join(choices.rows, POSITION).drop(POSITION)
+    listed = choices.rows if choices.count <= MAX_BROADCAST_CHOICES else choices.rows.hint("merge")
+    return rows.withColumn(POSITION, position).join(listed, POSITION).drop(POSITION)
 
 
 def dense_key_map(spark: SparkSession, source: Source) -> DataFrame:
