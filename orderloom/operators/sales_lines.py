@@ -9,6 +9,7 @@ from orderloom.functions.money import cents_sum, to_cents
 from orderloom.model.business import REVENUE_STATUSES
 from orderloom.operators.frames import where_equal
 from orderloom.operators.partitions import during
+from orderloom.operators.tasks import has_oversized_key, tasks_to_hold
 from orderloom.sources.tables import Tables
 
 # A line belongs to the order of equal id and date. One whose date has drifted belongs to none.
@@ -50,6 +51,23 @@ def revenue_lines(tables: Tables, start: date | None = None, end: date | None =
     return sales_lines(tables, start, end).where(is_revenue())
 
 
+def sales_lines_by_order(tables: Tables, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The sales lines in tasks of bounded size that hold whole orders, for roll-ups that keep a row per order.
+
+    The join with the orders and any grouping or window by ``ORDER_KEY`` after it all use this one shuffle. An order
+    too large for a task must be split instead, so then the layout is left to adaptive execution.
+    """
+    lines = plain_lines(tables, start, end)
+    if has_oversized_key(lines, "order_id"):
+        return sales_lines(tables, start, end)
+    return _with_order(_with_product(lines, tables).repartition(tasks_to_hold(lines), *ORDER_KEY), tables, start, end)
+
+
+def revenue_lines_by_order(tables: Tables, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The revenue lines, laid out like ``sales_lines_by_order``."""
+    return sales_lines_by_order(tables, start, end).where(is_revenue())
+
+
 def revenue_per_order(
     tables: Tables,
     start: date | None = None,

@@ -7,10 +7,19 @@ leaves a given number of partitions alone, so with that a larger input makes mor
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HELD_ROWS_PER_TASK = 500_000
+PROBES_PER_TASK = 100
 
 
 def tasks_to_hold(rows: DataFrame) -> int:
     """Count the rows, and return enough tasks to give each a bounded share and to use every core."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() / HELD_ROWS_PER_TASK))
+
+
+def has_oversized_key(rows: DataFrame, key: str) -> bool:
+    """Estimate whether one ``key`` alone has more rows than a task should hold. This only serves to choose a plan."""
+    fraction = min(1.0, PROBES_PER_TASK / HELD_ROWS_PER_TASK)
+    hits = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return not hits.where(F.col("count") > fraction * HELD_ROWS_PER_TASK).isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
 from orderloom.functions.money import cents_sum, money_or_zero
-from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, sum_lines
+from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, revenue_lines_by_order, sum_lines
 from orderloom.sources.tables import Source, open_tables
 
 PRODUCT_DIMENSIONS = ["seller_id", "brand_id", "category_id"]
@@ -37,7 +37,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     flags = _first_of_order_flags()
     counts = {subset: "_".join(["orders", *subset]) for subset in flags}
     finest = (
-        sum_lines(revenue_lines(open_tables(spark, source)), *ORDER_KEY, *PRODUCT_DIMENSIONS)
+        sum_lines(revenue_lines_by_order(open_tables(spark, source)), *ORDER_KEY, *PRODUCT_DIMENSIONS)
         .withColumns({counts[subset]: flag.cast("int") for subset, flag in flags.items()})
         .groupBy(month_of("order_date").alias("month"), *PRODUCT_DIMENSIONS)
         .agg(*[F.sum(column).alias(column) for column in ("quantity", "cents", *counts.values())])
