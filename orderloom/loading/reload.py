@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from orderloom.errors import InputNotReady
 from orderloom.functions.fingerprints import checksum
 from orderloom.functions.money import money
-from orderloom.loading.batches import BATCH_ORDERS, IdRange, begin_load, continue_load, in_id_range, unfinished_load
+from orderloom.loading.batches import (
+    BATCH_ORDERS,
+    WAVE_BATCHES,
+    IdRange,
+    begin_load,
+    continue_load,
+    in_id_range,
+    unfinished_load,
+)
 from orderloom.loading.totals import with_totals_from_lines
 from orderloom.model.companions import reload_input_of
 from orderloom.model.tables import FACTS, LINE, ORDER
@@ -35,7 +43,7 @@ def reload_facts(
 ) -> bool:
     """Start a reload, or continue one of the same rows, and say whether it is complete.
 
-    The input is first copied into the warehouse, sorted by order. A batch then reads only its own part, and the
+    The input is first copied into the warehouse, sorted by order. A wave then reads only its own part, and the
     warehouse can be its own source. Totals that are set from the lines are stored with reporting precision, so
     that any order's sum fits.
     """
@@ -63,7 +71,7 @@ def reload_facts(
         return with_totals_from_lines(orders, lines) if identity["set_totals"] else orders
 
     copies = [reload_input_of(fact) for fact in FACTS]
-    return continue_load(warehouse, lines_in, orders_in, 1, max_batches, copies)
+    return continue_load(warehouse, lines_in, orders_in, WAVE_BATCHES, max_batches, copies)
 
 
 def reload_facts_in_batches(

@@ -1,14 +1,22 @@
 """Loads publish batch by batch, but their Spark work does not grow with the number of batches."""
 
+from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from orderloom import synthetic
+from orderloom import layout, loading, synthetic
 from orderloom.model.companions import FACT_LOAD_NOTE
 from orderloom.sources.warehouse import Warehouse
 from orderloom.synthetic import facts, positions
-from tests.support.checks import contents, plan
+from tests.support.checks import assert_matches_definition, contents, killed_at_publish, plan
+
+
+def counted_writes():
+    return patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet)
 
 
 def test_generation_looks_up_customers_and_products_once_for_many_batches(spark, corner_export, target):
@@ -33,3 +41,36 @@ def test_a_long_list_of_choices_is_not_broadcast(spark):
     choices = positions.by_position(spark.range(150_000).toDF("choice"), "choice")
     picked = positions.pick(spark.range(10**9), choices, F.col("id") % choices.count)
     assert "Broadcast" not in plan(picked)
+
+
+def test_a_reload_writes_each_table_once_a_wave_and_publishes_every_batch(spark, unruly_export, target):
+    with counted_writes() as writes:
+        profile = loading.reload_facts_in_batches(spark, unruly_export, target, batch_size=15)
+    assert_matches_definition(profile, "reload_facts_in_batches", unruly_export)
+    assert Warehouse(spark, target).manifest["version"] == 1 + 40
+    assert writes.call_count == 3 + 2 * 2
+
+
+def test_a_stop_within_a_wave_shows_only_the_rows_and_ids_of_finished_batches(spark, export, target):
+    lines = [{"order_id": order_id} for order_id in (None, -5, 1, 1, 3, 4, 5, 99)]
+    source = export(shop_order=[{"total_amount": 9}] * 5, order_item=lines)
+    with killed_at_publish(5):
+        loading.reload_facts_in_batches(spark, source, target, batch_size=1)
+    stopped = Warehouse(spark, target)
+    assert contents(stopped["shop_order"].select("order_id", "total_amount")) == ["1 2.00", "2 9.00", "3 1.00"]
+    assert contents(stopped["order_item"].select("order_item_id")) == list("12345")
+    assert (stopped.notes["next order_id"], stopped.notes["next order_item_id"]) == (4, 6)
+
+    loading.reload_facts_in_batches(spark, source, target)
+    assert contents(Warehouse(spark, target)["order_item"].select("order_item_id")) == list("12345678")
+
+
+@pytest.mark.parametrize("batch_size", [200, 600])
+def test_a_wave_keeps_monthly_files_in_their_lookup_order(spark, corner_export, unruly_export, target, batch_size):
+    layout.migrate_to_monthly_partitions(spark, corner_export, target, months=[date(2025, 3, 1)])
+    loading.reload_facts_in_batches(spark, unruly_export, target, batch_size=batch_size)
+    warehouse = Warehouse(spark, target)
+    assert set(warehouse.partition_folders("order_item")) == {date(2025, 3, 1), None}
+    for file in warehouse["order_item"].inputFiles():
+        products = pq.ParquetFile(file.removeprefix("file://")).read()["product_id"].to_pylist()
+        assert products == sorted(products)
