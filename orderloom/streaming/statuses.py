@@ -1,12 +1,13 @@
 """Following orders through their statuses.
 
 Spark's state holds one small aggregate per order. It is the same whatever the order of the messages and
-however often they are repeated, and each batch hands on just the orders that it touched.
+however often they are repeated, and each batch hands on just what it touched.
 """
 
 from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from orderloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 STATUS_SUMMARY = "live_status_summary"
 SUMMARY_COLUMNS = "status string, order_count long, total_amount decimal(18,2), percentage decimal(7,2)"
-_MESSAGE_STATE = "micros long, feed_id long, status string, cents long"
+STATE_GROUPS = 2**14
+STATE_GROUPS_NOTE = "state groups of the status summary"
 
 ALERTS = "unpaid_order_alert"
 DEADLINES = "unpaid_order_deadline"
@@ -35,37 +37,54 @@ DUE_DAY = "due_day"
 CLOCK_NOTE = "latest change in the order feed"
 
 
-def _status_moves(messages: DataFrame) -> DataFrame:
-    """For each order with a new current message: minus one order for its old status, and plus one for the new.
+def _status_moves(messages: DataFrame, groups: int) -> DataFrame:
+    """The orders and cents that each status gains or loses through new current messages.
 
-    No built-in aggregate tells what its state was before, so this keeps the state itself. Each task first thins
-    its messages to the newest of each order, which keeps a hot order from flooding the task that owns it.
+    No built-in aggregate tells what its state was before, so this keeps the state itself. Calling Python costs far
+    more than an order does, so orders are hashed into ``groups``, each with its current messages in one array.
+    Each task first thins its messages to the newest of each order, which keeps a hot order from flooding its group.
     """
+    fields = {
+        "order_id": F.col("order_id"),
+        "micros": F.ifnull(F.timestamp_diff("MICROSECOND", instant(SEASON_START), "changed_at"), F.lit(2**63 - 1)),
+        "feed_id": F.ifnull("feed_id", F.lit(2**63 - 1)),
+        "status": F.array_position(F.lit(list(ORDER_STATUSES)), F.col("status")) - 1,
+        "cents": F.zeroifnull(to_cents("total_amount")),
+    }
+    names = list(fields)
 
     # Everything that tasks run is nested here, so executors need no copy of the library.
     def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (batch.sort_values(["micros", "feed_id"]).drop_duplicates("order_id", keep="last") for batch in batches)
 
-    def move(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(message[1:]) for batch in batches for message in batch.to_numpy().tolist())
-        earlier = state.getOption
-        if earlier is None or newest[:2] > earlier[:2]:
-            state.update(newest)
-            moves = [(message[2], sign, sign * message[3]) for message, sign in ((earlier, -1), (newest, 1)) if message]
-            yield pd.DataFrame(moves, columns=["status", "order_count", "cents"])
+    def newest(rows: np.ndarray) -> np.ndarray:
+        order_ids, micros, feed_ids, *_ = rows.T
+        ranked = np.lexsort((feed_ids, micros, order_ids))
+        return rows[ranked[np.append(order_ids[ranked[1:]] != order_ids[ranked[:-1]], True)]]
+
+    def totals(rows: np.ndarray) -> np.ndarray:
+        *_, statuses, cents = rows.T
+        sums = np.zeros((2, len(ORDER_STATUSES)), np.int64)
+        np.add.at(sums[0], statuses, 1)
+        np.add.at(sums[1], statuses, cents)
+        return sums
 
+    def move(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        earlier = current = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(names))
+        for batch in batches:
+            current = newest(np.vstack([current, np.column_stack([batch[name].to_numpy() for name in names])]))
+        if not np.array_equal(current, earlier):
+            state.update((current.tobytes(),))
+            orders, cents = totals(current) - totals(earlier)
+            yield pd.DataFrame({"status": ORDER_STATUSES, "order_count": orders, "cents": cents})
+
+    numbers = messages.select([value.alias(name) for name, value in fields.items()])
     return (
-        messages.select(
-            "order_id",
-            F.timestamp_diff("MICROSECOND", instant(SEASON_START), "changed_at").alias("micros"),
-            "feed_id",
-            "status",
-            F.zeroifnull(to_cents("total_amount")).alias("cents"),
-        )
-        .mapInPandas(thin_out, f"order_id long, {_MESSAGE_STATE}")
-        .groupBy("order_id")
+        numbers.mapInPandas(thin_out, numbers.schema)
+        .withColumn("group", F.pmod(F.xxhash64("order_id"), F.lit(groups)))
+        .groupBy("group")
         .applyInPandasWithState(
-            move, "status string, order_count long, cents long", _MESSAGE_STATE, "append", GroupStateTimeout.NoTimeout
+            move, "status string, order_count long, cents long", "current binary", "append", GroupStateTimeout.NoTimeout
         )
     )
 
@@ -81,14 +100,24 @@ def _shift_summary(draft: Draft, moves: DataFrame) -> None:
 
 
 def stream_order_status_summary(
-    spark: SparkSession, source: Folder, target: Target = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Folder,
+    target: Target = None,
+    *,
+    pace: Pace = CATCH_UP,
+    state_groups: int = STATE_GROUPS,
 ) -> DataFrame:
-    """Keep a live count, value and share of the orders in each current status."""
+    """Keep a live count, value and share of the orders in each current status.
+
+    The state takes 40 bytes per order, and a batch rewrites those of the ``state_groups`` in which an order changes.
+    Choose about one group per thousand orders expected. A target keeps the number that it was started with.
+    """
     warehouse = open_target(spark, target)
     messages = status_messages(read_stream(spark, source, ORDER_FEED, pace), "total_amount")
     with warehouse.change() as draft:
         draft.create(STATUS_SUMMARY, StructType.fromDDL(SUMMARY_COLUMNS))
-    run_stream(_status_moves(messages), warehouse, "status_summary", _shift_summary, pace)
+        groups = draft.notes.setdefault(STATE_GROUPS_NOTE, state_groups)
+    run_stream(_status_moves(messages, groups), warehouse, "status_summary", _shift_summary, pace)
     return warehouse[STATUS_SUMMARY].orderBy(F.desc("order_count"), "status")
 
 

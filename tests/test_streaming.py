@@ -7,6 +7,7 @@ import pytest
 
 from orderloom import streaming
 from orderloom.sources.warehouse import Warehouse
+from orderloom.streaming import statuses
 from orderloom.streaming.runner import Pace
 from orderloom.streaming.statuses import STATUS_SUMMARY
 from tests.support.checks import assert_matches_definition, contents, killed_at_publish
@@ -134,3 +135,24 @@ def test_a_small_batch_leaves_the_days_between_its_own_unread(spark, export, tar
 def test_the_status_summary_keeps_no_table_of_orders_to_read_back(spark, export, target):
     streaming.stream_order_status_summary(spark, export(order_feed=[sale("03-01", n) for n in range(9)]), target)
     assert list(Warehouse(spark, target)) == [STATUS_SUMMARY]
+
+
+def test_the_status_summary_works_per_group_of_orders_and_resumes_with_its_groups(spark, export, target, monkeypatch):
+    shift, moved = statuses._shift_summary, []
+
+    def counting(draft, moves):
+        moved.append(moves.count())
+        shift(draft, moves)
+
+    def changes(first_id, day, status, step):
+        message = {"changed_at": f"2025-06-{day} 00:00:00", "status": status}
+        numbers = range(0, 300, step)
+        return [{**message, "feed_id": first_id + n, "order_id": 2**60 + n, "total_amount": n + day} for n in numbers]
+
+    monkeypatch.setattr(statuses, "_shift_summary", counting)
+    source = export(order_feed=changes(1000, 11, "PAID", 1))
+    streaming.stream_order_status_summary(spark, source, target, state_groups=4)
+    add_file(source, "order_feed", changes(2000, 12, "SHIPPED", 2) + changes(3000, 10, "PLACED", 3))
+    resumed = streaming.stream_order_status_summary(spark, source, target)
+    assert_matches_definition(resumed, "stream_order_status_summary", source)
+    assert moved == [4 * 6, 4 * 6]
