@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from orderloom import layout, loading, synthetic
+from orderloom import layout, loading, plans, synthetic
 from orderloom.model.companions import FACT_LOAD_NOTE
+from orderloom.sources.tables import open_tables
 from orderloom.sources.warehouse import Warehouse
 from orderloom.synthetic import facts, positions
 from tests.support.checks import assert_matches_definition, contents, killed_at_publish, plan
@@ -74,3 +75,16 @@ def test_a_wave_keeps_monthly_files_in_their_lookup_order(spark, corner_export,
     for file in warehouse["order_item"].inputFiles():
         products = pq.ParquetFile(file.removeprefix("file://")).read()["product_id"].to_pylist()
         assert products == sorted(products)
+
+
+def test_a_refill_takes_no_more_writes_for_many_batches_than_for_one(spark, unruly_export, target):
+    with counted_writes() as for_one:
+        plans.refill_warehouse(spark, unruly_export, target)
+    loading.reset_warehouse(spark, target)
+    with counted_writes() as for_many:
+        plans.refill_warehouse(spark, unruly_export, target, batch_size=50)
+    assert for_many.call_count == for_one.call_count
+    warehouse = Warehouse(spark, target)
+    assert len(warehouse.notes[FACT_LOAD_NOTE]["finished"]) == 12
+    for table in ("shop_order", "order_item"):
+        assert contents(warehouse[table]) == contents(open_tables(spark, unruly_export)[table])
