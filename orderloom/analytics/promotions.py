@@ -8,6 +8,7 @@ from orderloom.functions.money import CENT, from_cents, percent_change
 from orderloom.model.tables import STORED_MONEY
 from orderloom.operators.frames import union_all
 from orderloom.operators.sales_lines import revenue_lines, sum_lines
+from orderloom.operators.tasks import tasks_to_hold
 from orderloom.sources.tables import Source, Tables, open_tables
 
 
@@ -53,16 +54,18 @@ def promotion_sales_uplift(spark: SparkSession, source: Source) -> DataFrame:
 def best_promotion_per_line(spark: SparkSession, source: Source) -> DataFrame:
     """Attribute each line to the running promotion with the largest discount; ties go to the lower id.
 
-    A fixed amount applies once per line, and no discount exceeds the line's subtotal.
+    A fixed amount applies once per line, and no discount exceeds the line's subtotal. Lines stream past a hash table
+    of the offers and are dealt out by their own id before the choice, so no task sorts all lines of a hot product.
     """
     tables = open_tables(spark, source)
     kind, value, subtotal = F.col("discount_type"), F.col("discount_value"), F.col("subtotal")
     offered = F.when(kind == "percentage", F.round(subtotal * value * CENT, 2)).otherwise(value)
     choice = F.struct((subtotal - F.least(offered, subtotal)).alias("net"), "promotion_id")
+    lines, offers = tables["order_item"], _offers(tables).where(kind.isin("percentage", "fixed_amount"))
     return (
-        tables["order_item"]
-        .join(_offers(tables).where(kind.isin("percentage", "fixed_amount")), "product_id")
+        lines.join(offers.hint("shuffle_hash"), "product_id")
         .where(day_of("order_date").between(F.col("start_date"), F.col("end_date")))
+        .repartition(tasks_to_hold(lines), "order_item_id", "subtotal")
         .groupBy("order_item_id", "subtotal")
         .agg(F.count("*").alias("promotion_count"), F.min(choice).alias("best"))
         .select(

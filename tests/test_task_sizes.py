@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from orderloom import reports
+from orderloom import analytics, reports
 from orderloom.operators import tasks
 from tests.support.checks import assert_matches_definition, plan
 
@@ -31,6 +31,7 @@ def unmerged_tasks(result, key: str) -> int:
     "job, key",
     [
         (reports.revenue_cube, "order_id"),
+        (analytics.best_promotion_per_line, "order_item_id"),
     ],
 )
 def test_more_lines_make_more_tasks(spark, many_lines, job, key):
@@ -45,3 +46,7 @@ def test_an_order_too_large_for_a_task_is_not_forced_into_one(spark, export, mon
     result = reports.revenue_cube(spark, source)
     assert_matches_definition(result, "revenue_cube", source)
     assert unmerged_tasks(result, "order_id") == 0
+
+
+def test_the_lines_of_a_product_meet_its_promotions_unsorted(spread_spark, unruly_export):
+    assert "Sort [product_id" not in plan(analytics.best_promotion_per_line(spread_spark, unruly_export))
