@@ -5,6 +5,7 @@ stays a list of members: it passes scores on as one pool, and gives neighbours b
 """
 
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from orderloom.functions.fingerprints import FINGERPRINT, set_fingerprint
 from orderloom.operators.frames import union_all
 from orderloom.operators.overlap import NARROW_GROUP_SIZE, join_in_blocks, with_count
+from orderloom.operators.tasks import tasks_to_hold
 from orderloom.sources.scratch import Workspace, materialize
 
 # So many of the widest groups have a bit in a ``mask``, the widest of all the lowest.
 MASK_BITS = 63
+TILES_PER_CORE = 2
 
 
 def _with_bits(wide: DataFrame) -> DataFrame:
@@ -52,6 +55,36 @@ def _sharing_a_group(pairs: DataFrame, places: DataFrame) -> DataFrame:
     return pairs.distinct().join(in_a, "a").join(in_b, ["b", "group"], "left_semi").select("a", "b").distinct()
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Edges in square tiles: items are hashed into bands, and a tile has the edges from one band to another.
+
+    An item pays into one row of tiles and is paid from one column, however many neighbours it has.
+    """
+
+    edges: DataFrame
+    bands: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Grid":
+        bands = ceil(sqrt(TILES_PER_CORE * edges.sparkSession.sparkContext.defaultParallelism))
+        tiled = cls._in_tiles(edges, F.pmod(F.xxhash64("other"), F.lit(bands)), bands).cache()
+        # Spark only plans with the layout of a cache that is filled.
+        tiled.count()
+        return cls(tiled, bands)
+
+    @staticmethod
+    def _in_tiles(rows: DataFrame, to_band: Column, bands: int) -> DataFrame:
+        tile = F.pmod(F.xxhash64("item"), F.lit(bands)) * bands + F.col("to_band")
+        tiled = rows.withColumn("to_band", to_band).select(*rows.columns, tile.cast("int").alias("tile"))
+        return tiled.repartitionById(bands**2, "tile").sortWithinPartitions("item", "tile")
+
+    def with_edges(self, items: DataFrame) -> DataFrame:
+        """Join rows to the edges of their ``item``, which stay where they are."""
+        every_band = F.explode(F.sequence(F.lit(0), F.lit(self.bands - 1)))
+        return self.edges.join(self._in_tiles(items, every_band, self.bands).hint("merge"), ["item", "tile"])
+
+
 @dataclass(frozen=True)
 class Network:
     """The weight between two different items is the number of groups that hold both.
@@ -70,8 +103,10 @@ class Network:
         sized = materialize(with_count(members, "group", "size", at_least=2))
         narrow = sized.where(F.col("size") <= narrow_size).select("item", "group")
         wide = sized.where(F.col("size") > narrow_size)
-        pairs = narrow.join(narrow.toDF("other", "group"), "group").where("item != other")
-        edges = materialize(pairs.groupBy("item", "other").agg(F.count("*").alias("weight")))
+        by_group = narrow.repartition(tasks_to_hold(narrow), "group")
+        pairs = by_group.join(by_group.toDF("other", "group"), "group").where("item < other")
+        upward = materialize(pairs.groupBy("item", "other").agg(F.count("*").alias("weight")))
+        edges = upward.union(upward.select("other", "item", "weight"))
         return cls(sized, edges, None if wide.isEmpty() else materialize(_with_bits(wide)))
 
     def neighbour_counts(self) -> DataFrame:
@@ -108,11 +143,11 @@ class Network:
             counts = union_all(part.select("item", "count") for part in (items, far, near))
             return materialize(counts.groupBy("item").agg(F.sum("count").alias("neighbour_count")))
 
-    def _spread(self, scores: DataFrame, edges: DataFrame, score: Column, work: Workspace) -> DataFrame:
+    def _spread(self, scores: DataFrame, grid: _Grid, score: Column, work: Workspace) -> DataFrame:
         """One iteration: every item pays its score out over its edges, and into the pools of its wide groups."""
         rates = scores.selectExpr("item", "score / strength AS rate")
-        payments = edges.join(rates, "item").selectExpr("other AS item", "rate * weight AS amount", "weight")
-        with Workspace(edges.sparkSession) as step:
+        payments = grid.with_edges(rates).selectExpr("other AS item", "rate * weight AS amount", "weight")
+        with Workspace(scores.sparkSession) as step:
             if self.wide is not None:
                 paying = self.wide.join(rates, "item")
                 pools = step.write(paying.groupBy("group").agg(F.sum("rate").alias("pool")))
@@ -122,18 +157,18 @@ class Network:
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Each connected ``item`` with its weighted PageRank ``score``, starting from even scores.
 
-        The edges are partitioned and sorted once, so each iteration shuffles only scores and their partial sums.
+        The edges are tiled and sorted once, so an iteration shuffles one score and one partial sum per item and band.
         They are cached from a written table, from which a lost executor's share is simply read again.
         """
-        edges = self.edges.repartition("item").sortWithinPartitions("item").cache()
-        with Workspace(edges.sparkSession) as work:
+        grid = _Grid.of(self.edges)
+        with Workspace(self.edges.sparkSession) as work:
             latest = work.write(self.members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength")))
             even_share = 1 / max(latest.count(), 1)
             score = (1 - damping) * even_share + damping * F.sum("amount")
             scores = latest.withColumn("score", F.lit(even_share))
             for _ in range(iterations):
-                scores = self._spread(scores, edges, score, work)
+                scores = self._spread(scores, grid, score, work)
                 work.release(latest)
                 latest = scores
-            edges.unpersist()
+            grid.edges.unpersist()
             return materialize(scores.select("item", "score"))

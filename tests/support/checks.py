@@ -1,5 +1,6 @@
 """Assertions and views of results, plans and files."""
 
+import re
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from math import sqrt
@@ -65,12 +66,19 @@ def contents(result: DataFrame) -> list[str]:
     return sorted(text(result))
 
 
-def plan(result: DataFrame) -> str:
+def plan(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> list[float]:
+    """Run a query, and return the rows in each of its shuffles, to three digits."""
+    result.collect()
+    stages = re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([\d.E+]+)", plan(result, "formatted"))
+    return [float(rows) for rows in dict(stages).values()]
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 
