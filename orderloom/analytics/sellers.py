@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import day_of, each_day, month_of, months_overlapping
 from orderloom.functions.money import cents_sum, from_cents, money, money_or_zero, percent_change, percent_of
 from orderloom.model.business import SEASON_END, SEASON_LAST_DAY, SEASON_START
-from orderloom.operators.sales_lines import ORDER_KEY, is_revenue, revenue_lines, sales_lines, sum_lines
+from orderloom.operators.sales_lines import ORDER_KEY, is_revenue, revenue_lines, sales_lines_by_order, sum_lines
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, open_tables
 
@@ -87,7 +87,7 @@ def seller_cancel_return_rates(spark: SparkSession, source: Source) -> DataFrame
     def has(status: str) -> Column:
         return F.col("status") == status
 
-    lines = sales_lines(open_tables(spark, source))
+    lines = sales_lines_by_order(open_tables(spark, source))
     return (
         sum_lines(lines, *ORDER_KEY, "status", "seller_id")
         .groupBy("seller_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import day_of, each_day
 from orderloom.functions.money import money_or_zero
 from orderloom.model.business import SEASON_END, SEASON_START
-from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, sales_figures, sum_lines
+from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines_by_order, sales_figures, sum_lines
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, open_tables
 
@@ -70,7 +70,7 @@ def detect_seller_revenue_anomalies(
     ``anomaly`` is ``drop`` where the score is below minus ``threshold``, which points to a broken load,
     ``spike`` where it is above it, which points to a doubled load or unusual trade, and otherwise null.
     """
-    lines = revenue_lines(open_tables(spark, source), start, end)
+    lines = revenue_lines_by_order(open_tables(spark, source), start, end)
     anomaly = F.when(F.col("score") < -threshold, "drop").when(F.col("score") > threshold, "spike")
     return _fit_normal_days(_daily_series(lines, start, end)).select(
         "seller_id", "report_date", "revenue", "expected_revenue", "score", anomaly.alias("anomaly")

@@ -15,7 +15,14 @@ from orderloom.functions.money import cents_sum, money_sum, percent_of, ratio
 from orderloom.model.business import FOCUS_LAST_DAY, FOCUS_START, SEASON_LAST_DAY, SEASON_START
 from orderloom.operators.frames import where_equal
 from orderloom.operators.partitions import during, whole_days
-from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, revenue_per_order, sales_figures, sum_lines
+from orderloom.operators.sales_lines import (
+    ORDER_KEY,
+    revenue_lines,
+    revenue_lines_by_order,
+    revenue_per_order,
+    sales_figures,
+    sum_lines,
+)
 from orderloom.sources.tables import Source, open_tables
 
 
@@ -81,7 +88,7 @@ def seller_performance_report(
     period, paid for or not. All other figures come from revenue lines.
     """
     tables, period = open_tables(spark, source), whole_days(from_date, to_date)
-    lines = where_equal(revenue_lines(tables, *period), seller_id=seller_id)
+    lines = where_equal(revenue_lines_by_order(tables, *period), seller_id=seller_id)
     earnings = (
         sum_lines(lines, *ORDER_KEY, "customer_id", "seller_id")
         .groupBy("seller_id")

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -32,6 +33,7 @@ def unmerged_tasks(result, key: str) -> int:
     [
         (reports.revenue_cube, "order_id"),
         (analytics.best_promotion_per_line, "order_item_id"),
+        (analytics.seller_cancel_return_rates, "order_id"),
     ],
 )
 def test_more_lines_make_more_tasks(spark, many_lines, job, key):
@@ -50,3 +52,8 @@ def test_an_order_too_large_for_a_task_is_not_forced_into_one(spark, export, mon
 
 def test_the_lines_of_a_product_meet_its_promotions_unsorted(spread_spark, unruly_export):
     assert "Sort [product_id" not in plan(analytics.best_promotion_per_line(spread_spark, unruly_export))
+
+
+def test_the_tasks_of_a_report_follow_the_lines_of_its_period(spark, many_lines):
+    report = reports.seller_performance_report(spark, many_lines, from_date=date(1900, 1, 1), to_date=date.max)
+    assert unmerged_tasks(report, "order_id") >= NEEDED_TASKS
