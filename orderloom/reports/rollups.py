@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
 from orderloom.functions.money import cents_sum, money_or_zero
-from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines, revenue_lines_by_order, sum_lines
+from orderloom.operators.sales_lines import ORDER_KEY, revenue_lines_by_order, sum_lines
 from orderloom.sources.tables import Source, open_tables
 
 PRODUCT_DIMENSIONS = ["seller_id", "brand_id", "category_id"]
@@ -64,7 +64,7 @@ def category_tree_revenue(spark: SparkSession, source: Source) -> DataFrame:
     trees = F.array_distinct(F.array_compact(F.array("category_id", "parent_category_id")))
     is_own = F.col("category_id") == F.col("tree_id")
     figures = (
-        revenue_lines(tables)
+        revenue_lines_by_order(tables)
         .join(categories.select("category_id", F.explode(trees).alias("tree_id")), "category_id")
         .groupBy(*ORDER_KEY, "tree_id")
         .agg(F.sum(F.when(is_own, F.col("cents"))).alias("own"), F.sum("cents").alias("tree"))

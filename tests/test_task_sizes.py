@@ -34,6 +34,7 @@ def unmerged_tasks(result, key: str) -> int:
         (reports.revenue_cube, "order_id"),
         (analytics.best_promotion_per_line, "order_item_id"),
         (analytics.seller_cancel_return_rates, "order_id"),
+        (reports.category_tree_revenue, "order_id"),
     ],
 )
 def test_more_lines_make_more_tasks(spark, many_lines, job, key):
