@@ -19,18 +19,23 @@ from orderloom.sources.tables import Source, open_tables
 
 # The market's taste weighs as much as this many of the customer's own purchases.
 MARKET_WEIGHT = 8
+TOP_PLACES = 100
 PLACES_PER_BLOCK = 10_000
 
 
-def _chart_leaders(rows: DataFrame, chart: DataFrame, keys: list[str], depth: Column) -> DataFrame:
+def _chart_leaders(rows: DataFrame, chart: DataFrame, top: DataFrame, keys: list[str], depth: Column) -> DataFrame:
     """Each row with the products at places 1 to ``depth`` of its chart.
 
-    A deep list is dealt out to many tasks in blocks. Every place exists; the join is an outer one so that
-    the expanded side, whose size Spark underestimates, can never be the one that is broadcast.
+    Most lists end within the ``top`` of the charts, which is small enough to come to the rows. The rest of a deep
+    list is dealt out to many tasks in blocks. Every place exists; the joins are outer ones so that the expanded
+    side, whose size Spark underestimates, can never be the one that is broadcast.
     """
-    blocks = rows.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
+    shallow = rows.withColumn("place", F.explode(F.sequence(F.lit(1), F.least(depth, F.lit(TOP_PLACES)))))
+    firsts = F.explode(F.sequence(F.lit(TOP_PLACES + 1), depth, F.lit(PLACES_PER_BLOCK)))
+    blocks = rows.where(depth > TOP_PLACES).withColumn("first", firsts)
     places = F.explode(F.sequence("first", F.least(depth, F.col("first") + (PLACES_PER_BLOCK - 1))))
-    return blocks.repartition("customer_id", "first").withColumn("place", places).join(chart, [*keys, "place"], "left")
+    deep = blocks.repartition("customer_id", "first").withColumn("place", places).drop("first")
+    return union_all([shallow.join(top, [*keys, "place"], "left"), deep.join(chart, [*keys, "place"], "left")])
 
 
 def _product_charts(purchases: DataFrame) -> DataFrame:
@@ -48,31 +53,47 @@ def _candidates(purchases: DataFrame, count: int) -> DataFrame:
     Within a category, and among all the categories that a customer never bought from, scores follow the
     charts. Going ``count`` places deeper than the customer has purchases is therefore always enough, and
     the candidates grow with the purchases, not with customers times products.
+
+    Such a list holds ``count`` new products that score at least as high as its last place. The best last place
+    thus sets a bar for the customer, and what falls short of it is dropped before it is shuffled.
     """
     charts = materialize(_product_charts(purchases))
     tastes = materialize(purchases.groupBy("customer_id", "category_id").agg(F.count("*").alias("in_category")))
-    customers = materialize(tastes.groupBy("customer_id").agg(F.sum("in_category").alias("bought")))
     categories = materialize(
         charts.groupBy("category_id").agg(F.sum("buyers").alias("category_buyers"), F.count("*").alias("on_offer"))
     )
     product_count, purchase_count = charts.agg(F.count("*"), F.sum("buyers")).first()
+    by_category, market = (charts.withColumnRenamed(place, "place") for place in ("category_place", "market_place"))
+    category_tops = materialize(by_category.where(F.col("place") <= TOP_PLACES))
+    market_top = F.broadcast(market.where(F.col("place") <= TOP_PLACES))
+
+    own_pull = F.zeroifnull(F.col("in_category") / F.col("category_buyers"))
+    market_pull = MARKET_WEIGHT / (purchase_count or 1)
+    weight = F.col("bought") + MARKET_WEIGHT
+    last_places = tastes.withColumn("place", F.when(F.col("customer_id").isNotNull(), F.col("in_category") + count))
+    customers = materialize(
+        last_places.join(categories, "category_id", "left")
+        .join(category_tops, ["category_id", "place"], "left")
+        .groupBy("customer_id")
+        .agg(F.sum("in_category").alias("bought"), F.max(F.col("buyers") * (own_pull + market_pull)).alias("bar"))
+    )
+
+    def contenders(leaders: DataFrame, pull: Column | float) -> DataFrame:
+        scored = leaders.withColumn("score", F.col("buyers") * pull / weight)
+        # A test that rejected nulls would let Spark turn the outer joins with the charts into inner ones.
+        return scored.where(F.ifnull(F.col("score") >= F.col("bar") / weight, F.lit(True)))
 
     familiar = _chart_leaders(
         tastes.join(categories, "category_id").join(customers, "customer_id"),
-        charts.withColumnRenamed("category_place", "place"),
+        by_category,
+        category_tops,
         ["category_id"],
         depth=F.least(F.col("in_category") + count, "on_offer"),
     )
-    unfamiliar = _chart_leaders(
-        customers,
-        charts.withColumnRenamed("market_place", "place"),
-        [],
-        depth=F.least(F.col("bought") + count, F.lit(product_count)),
-    ).join(tastes, ["customer_id", "category_id"], "left_anti")
-    own_pull = F.zeroifnull(F.col("in_category") / F.col("category_buyers"))
-    market_pull = MARKET_WEIGHT / (purchase_count or 1)
-    score = F.col("buyers") * (own_pull + market_pull) / (F.col("bought") + MARKET_WEIGHT)
-    return union_all([familiar, unfamiliar]).select("customer_id", "product_id", score.alias("score"))
+    popular = _chart_leaders(customers, market, market_top, [], F.least(F.col("bought") + count, F.lit(product_count)))
+    unfamiliar = contenders(popular, market_pull).join(tastes, ["customer_id", "category_id"], "left_anti")
+    candidates = union_all([contenders(familiar, own_pull + market_pull), unfamiliar])
+    return candidates.select("customer_id", "product_id", "score")
 
 
 def recommend_products(

@@ -1,5 +1,6 @@
 """Steps that expand their input many times over do not shuffle what they expand."""
 
+from orderloom.learning import recommend
 from orderloom.operators.network import Network
 from orderloom.sources import scratch
 from tests.support import brute_force
@@ -23,3 +24,19 @@ def test_page_rank_shuffles_its_edges_once_and_then_only_scores(spread_spark, mo
     for shuffles in rounds:
         # The largest is the one that filled the cache, which the plan of every round shows again.
         assert sorted(shuffles)[-2] < edge_count / 4
+
+
+def test_candidates_that_cannot_be_recommended_are_not_shuffled(spark):
+    # Each customer bought the leader of category 0 and, in each of nine others, a product that few want.
+    rows = [(customer, 0, product) for customer in range(200) for product in (0, 1 + customer % 4)]
+    rows += [(customer, shelf, 100 * shelf + customer % 50) for customer in range(200) for shelf in range(1, 10)]
+    purchases = spark.createDataFrame(rows, "customer_id long, category_id long, product_id long")
+    candidates = recommend._candidates(purchases, count=3)
+    assert sum(shuffled_rows(candidates)) < len(rows) / 2
+    assert sorted(row[:2] for row in candidates.collect()) == [(c, p) for c in range(200) for p in range(5)]
+
+
+def test_recommendations_do_not_depend_on_where_the_top_of_a_chart_ends(spark, unruly_export, monkeypatch):
+    expected = sorted(recommend.recommend_products(spark, unruly_export, count=3).collect())
+    monkeypatch.setattr(recommend, "TOP_PLACES", 2)
+    assert sorted(recommend.recommend_products(spark, unruly_export, count=3).collect()) == expected
