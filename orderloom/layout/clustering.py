@@ -49,24 +49,35 @@ def cluster_rows(rows: DataFrame, keys: Sequence[SortKey], row_id: str, file_cou
     return rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
 
 
+def _outer_keys(keyed: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
+    """The keys that can be a file's first or last: those whose last column is least, greatest or null.
+
+    Unlike the least of a whole key, the least of one number or time is found without sorting the rows.
+    """
+    *leading, last = dict.fromkeys(key.column for key in keys)
+    null_if_any = F.when(F.count(last) == F.count("*"), F.min(last))
+    outer = keyed.groupBy("file", *leading).agg(F.array(F.min(last), F.max(last), null_if_any).alias(last))
+    return outer.withColumn(last, F.explode(F.array_distinct(last)))
+
+
 def count_overlapping_files(keyed: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
     """``file_count`` and the pairs of files whose key ranges overlap, from rows of ``file`` and its keys.
 
     Each file's first and last key are found, and one sweep over those two rows per file counts the files
     that are still open when another begins.
     """
-    in_file = Window.partitionBy("file")
+    outer, in_file = _outer_keys(keyed, keys), Window.partitionBy("file")
     ends = union_labelled(
         "end",
         {
-            end: keyed.withColumn("place", F.row_number().over(in_file.orderBy([k.order(reverse) for k in keys])))
+            end: outer.withColumn("place", F.row_number().over(in_file.orderBy([k.order(reverse) for k in keys])))
             .where(F.col("place") == 1)
             .drop("place")
             for end, reverse in (("first", False), ("last", True))
         },
     )
     # At one key, files close (-1) before single-key files (0) are met and others open (+1).
-    events = ends.groupBy(keyed.columns).agg(F.sum(F.when(F.col("end") == "first", 1).otherwise(-1)).alias("step"))
+    events = ends.groupBy(outer.columns).agg(F.sum(F.when(F.col("end") == "first", 1).otherwise(-1)).alias("step"))
     before = Window.orderBy(*(key.order() for key in keys), "step", "file").rowsBetween(Window.unboundedPreceding, -1)
     return (
         events.withColumn("open_files", F.sum("step").over(before))

@@ -7,8 +7,9 @@ from datetime import date
 import pytest
 
 from orderloom import analytics, reports
+from orderloom.layout.clustering import SortKey, count_overlapping_files
 from orderloom.operators import tasks
-from tests.support.checks import assert_matches_definition, plan
+from tests.support.checks import assert_matches_definition, plan, text
 
 NEEDED_TASKS = 40
 
@@ -58,3 +59,13 @@ def test_the_lines_of_a_product_meet_its_promotions_unsorted(spread_spark, unrul
 def test_the_tasks_of_a_report_follow_the_lines_of_its_period(spark, many_lines):
     report = reports.seller_performance_report(spark, many_lines, from_date=date(1900, 1, 1), to_date=date.max)
     assert unmerged_tasks(report, "order_id") >= NEEDED_TASKS
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_the_key_ranges_of_files_are_found_without_sorting_their_rows(spark, descending):
+    # The null stretches the third file over the first two.
+    keyed = spark.range(400).selectExpr("id div 100 AS file", "'PAID' AS status", "nullif(id, 250) AS day")
+    overlaps = count_overlapping_files(keyed, [SortKey("status"), SortKey("day", descending)])
+    steps = " ".join(re.findall(r"\b(Sort|HashAggregate|Range)\b", plan(overlaps)))
+    assert "HashAggregate Range" in steps and "Sort Range" not in steps
+    assert text(overlaps) == ["4 2"]
