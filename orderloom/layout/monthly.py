@@ -46,10 +46,15 @@ def append_facts(draft: Draft, fact: Table, rows: DataFrame) -> DataFrame:
     return written
 
 
-def write_by_month(draft: Draft, fact: Table, rows: DataFrame, months: Collection[date] = SEASON_MONTHS) -> None:
-    """Replace a fact table by ``rows``, with a partition for each of ``months`` and a default one."""
+def create_by_month(draft: Draft, fact: Table, rows: DataFrame, months: Collection[date]) -> None:
+    """Replace a fact table by an empty one that can take ``rows`` in the partitions of ``months``."""
     draft.drop(fact.name)
     draft.create(fact.name, with_order_month(rows, months).schema, ORDER_MONTH)
+
+
+def write_by_month(draft: Draft, fact: Table, rows: DataFrame, months: Collection[date] = SEASON_MONTHS) -> None:
+    """Replace a fact table by ``rows``, with a partition for each of ``months`` and a default one."""
+    create_by_month(draft, fact, rows, months)
     append_facts(draft, fact, rows)
 
 

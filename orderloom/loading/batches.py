@@ -20,7 +20,7 @@ from orderloom.model.companions import FACT_LOAD_NOTE
 from orderloom.model.declarations import Table
 from orderloom.model.tables import LINE, ORDER
 from orderloom.operators.keys import next_id_note
-from orderloom.operators.partitions import ORDER_MONTH, partitioned_months, with_order_month
+from orderloom.operators.partitions import ORDER_MONTH, partitioned_months, sort_for_write, with_order_month
 from orderloom.operators.resets import empty_facts
 from orderloom.sources.warehouse import Draft, Warehouse
 
@@ -78,12 +78,14 @@ class _WrittenWave:
 
     @classmethod
     def write(cls, warehouse: Warehouse, fact: Table, rows: DataFrame, wave: Sequence[IdRange]) -> "_WrittenWave":
-        levels, sort_by = [BATCH], ["order_id"]
+        rows = _with_batch(rows, wave)
         if warehouse.partition_column(fact.name):
             rows = with_order_month(rows, partitioned_months(warehouse.read_folders(fact.name, [])))
-            levels, sort_by = [BATCH, ORDER_MONTH], LOOKUP_ORDER[fact.name]
-        balanced = _with_batch(rows, wave).hint("rebalance", *map(F.col, levels))
-        folders = warehouse.write_ahead(fact.name, balanced.sortWithinPartitions(*levels, *sort_by), BATCH)
+            levels = [BATCH, ORDER_MONTH]
+            arranged = sort_for_write(rows.hint("rebalance", *map(F.col, levels)), levels, LOOKUP_ORDER[fact.name])
+        else:
+            arranged = rows.hint("rebalance", F.col(BATCH)).sortWithinPartitions(BATCH, "order_id")
+        folders = warehouse.write_ahead(fact.name, arranged, BATCH)
         written = warehouse.read_folders(fact.name, chain(*folders.values()))
         highest_ids = _with_batch(written, wave).groupBy(BATCH).agg(F.max(fact.id_column))
         return cls(fact, written, folders, dict(highest_ids.collect()))

@@ -1,6 +1,6 @@
 """Loading the feed of order lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import money_sum
@@ -10,11 +10,12 @@ from orderloom.model.companions import LINE_LOGS, ORDER_TOTALS
 from orderloom.model.declarations import Table
 from orderloom.model.tables import LINE, LINE_FEED, ORDER, ORDER_FEED
 from orderloom.operators.frames import union_all
-from orderloom.operators.keys import fill_missing_ids, next_free_id
+from orderloom.operators.keys import fill_missing_ids, in_id_span, next_free_id
 from orderloom.operators.messages import file_refusals, unseen_messages, with_waiting
 from orderloom.operators.partitions import merge_rows
 from orderloom.operators.rules import accepted, screen_rows, reject_repeated_keys, rejected
 from orderloom.operators.sales_lines import ORDER_KEY
+from orderloom.session import run_together
 from orderloom.sources.scratch import materialize, staged
 from orderloom.sources.tables import Source, Tables, Target, open_for_merge, open_tables
 from orderloom.sources.warehouse import Draft
@@ -29,17 +30,18 @@ def assign_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
     return fill_missing_ids(feed.distinct(), LINE_ID, ["feed_id"], next_free_id(LINE_ID, feed, tables[LINE.name]))
 
 
-def _screen_lines(messages: DataFrame, tables: Tables, order_tables: list[Table]) -> DataFrame:
-    orders = union_all(tables[table.name].select(ORDER_KEY) for table in order_tables)
+def _screen_lines(messages: DataFrame, tables: Tables, order_tables: list[Table], is_nearby: Column) -> DataFrame:
+    orders = union_all(tables[table.name].select(ORDER_KEY) for table in order_tables).where(is_nearby)
     wanted = orders.join(messages.select(ORDER_KEY).distinct(), ORDER_KEY, "left_semi").distinct()
     parents = {"product": tables["product"], ORDER.name: materialize(wanted)}
     return screen_rows(messages, LINE, parents, exempt=[LINE_ID])
 
 
-def _update_totals(draft: Draft, appended: DataFrame) -> None:
+def _update_totals(draft: Draft, stored: DataFrame, appended: DataFrame) -> None:
     """Recompute the totals of the orders that gained lines, in the order table too if there is one."""
     gains = materialize(appended.groupBy("order_id").agg(F.count("*").alias("lines_added")))
-    lines = draft[LINE.name].join(gains, "order_id", "left_semi")
+    is_nearby, earlier = in_id_span("order_id", gains), stored.select("order_id", "subtotal")
+    lines = earlier.where(is_nearby).join(gains, "order_id", "left_semi").unionByName(appended.to(earlier.schema))
     sums = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), money_sum("subtotal").alias("total_amount"))
     totals = gains.join(sums, "order_id")
     if ORDER_TOTALS in draft:
@@ -51,12 +53,22 @@ def _update_totals(draft: Draft, appended: DataFrame) -> None:
     totals = draft.replace(ORDER_TOTALS, totals)
 
     if ORDER.name in draft:
-        orders = draft[ORDER.name].join(gains, "order_id", "left_semi")
+        orders = draft[ORDER.name].where(is_nearby).join(gains, "order_id", "left_semi")
         line_sums = totals.select("order_id", F.col("total_amount").alias("subtotal"))
         with staged(draft.spark, with_totals_from_lines(orders, line_sums)) as corrected:
             merge_rows(draft, ORDER.name, "order_id", corrected, sort_by=LOOKUP_ORDER[ORDER.name])
 
 
+def _append_lines(draft: Draft, lines: DataFrame, first_id: int) -> None:
+    stored = draft[LINE.name]
+    appended = draft.append(LINE_LOGS.applied, fill_missing_ids(lines, LINE_ID, ["feed_id"], first_id))
+    run_together(
+        draft.spark,
+        lambda: append_facts(draft, LINE, appended.select(LINE.columns)),
+        lambda: _update_totals(draft, stored, appended),
+    )
+
+
 def append_order_items(
     spark: SparkSession, source: Source, target: Target = None, *, trust_order_feed: bool = True, min_new_id: int = 1
 ) -> DataFrame:
@@ -73,12 +85,14 @@ def append_order_items(
     ensure_partitioned(warehouse, tables, [LINE, ORDER] if ORDER.name in warehouse else [LINE])
     feed, stored = with_waiting(tables[LINE_FEED.name], warehouse, LINE_LOGS), warehouse[LINE.name]
     messages = unseen_messages(feed, warehouse, LINE_LOGS.applied, LINE_LOGS.quarantine)
-    findings = _screen_lines(messages, tables, [ORDER, ORDER_FEED] if trust_order_feed else [ORDER])
+    order_tables = [ORDER, ORDER_FEED] if trust_order_feed else [ORDER]
+    findings = _screen_lines(messages, tables, order_tables, in_id_span("order_id", feed))
     with staged(spark, findings) as screened, warehouse.change() as draft:
-        screened = reject_repeated_keys(screened, [LINE_ID], "feed_id", stored, reason=LINE_ID)
-        file_refusals(draft, LINE_LOGS, LINE, rejected(screened))
-        first_id = max(next_free_id(LINE_ID, feed, stored), min_new_id)
-        appended = draft.append(LINE_LOGS.applied, fill_missing_ids(accepted(screened), LINE_ID, ["feed_id"], first_id))
-        append_facts(draft, LINE, appended.select(LINE.columns))
-        _update_totals(draft, appended)
+        nearby = stored.where(in_id_span(LINE_ID, screened))
+        screened = reject_repeated_keys(screened, [LINE_ID], "feed_id", nearby, reason=LINE_ID)
+        run_together(
+            spark,
+            lambda: file_refusals(draft, LINE_LOGS, LINE, rejected(screened)),
+            lambda: _append_lines(draft, accepted(screened), max(next_free_id(LINE_ID, feed, stored), min_new_id)),
+        )
     return warehouse[ORDER_TOTALS]

@@ -6,7 +6,7 @@ from orderloom.layout.monthly import LOOKUP_ORDER, ensure_partitioned
 from orderloom.model.companions import ACCEPTED_ORDER_MESSAGES, ORDER_LOGS
 from orderloom.model.tables import ORDER, ORDER_FEED
 from orderloom.operators.frames import union_all
-from orderloom.operators.keys import note_ids_in_use
+from orderloom.operators.keys import in_id_span, note_ids_in_use
 from orderloom.operators.messages import CHANGE_ORDER, file_refusals, newer_than_applied, unseen_messages, with_waiting
 from orderloom.operators.partitions import merge_rows, partitioned_months, with_order_month
 from orderloom.operators.rules import REJECT_REASON, accepted, screen_rows, rejected
@@ -50,7 +50,8 @@ def upsert_orders(spark: SparkSession, source: Source, target: Target = None) ->
         winners = newer_than_applied(accepted(screened), warehouse.get(ORDER_LOGS.applied), "order_id", CHANGE_ORDER)
         versions = draft.append(ORDER_LOGS.applied, winners).select(ORDER.columns)
         note_ids_in_use(draft, "order_id", versions)
-        replaced = stored.select(ORDER.columns).join(versions.select("order_id"), "order_id", "left_semi")
+        nearby = stored.select(ORDER.columns).where(in_id_span("order_id", versions))
+        replaced = nearby.join(versions.select("order_id"), "order_id", "left_semi")
         changed = versions.exceptAll(replaced)
         with staged(spark, with_order_month(changed, partitioned_months(stored))) as changed:
             merge_rows(draft, ORDER.name, "order_id", changed, sort_by=LOOKUP_ORDER[ORDER.name])

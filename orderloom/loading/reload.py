@@ -1,6 +1,9 @@
 """Emptying the fact tables and loading them again."""
 
+from collections.abc import Collection
+from datetime import date
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import InputNotReady
 from orderloom.functions.fingerprints import checksum
 from orderloom.functions.money import money
+from orderloom.layout.monthly import create_by_month
 from orderloom.loading.batches import (
     BATCH_ORDERS,
     WAVE_BATCHES,
@@ -18,7 +22,7 @@ from orderloom.loading.batches import (
     unfinished_load,
 )
 from orderloom.loading.totals import with_totals_from_lines
-from orderloom.model.companions import reload_input_of
+from orderloom.model.companions import FACT_LOAD_NOTE, reload_input_of
 from orderloom.model.tables import FACTS, LINE, ORDER
 from orderloom.operators.ordered import number_rows
 from orderloom.quality.profile import load_profile
@@ -26,6 +30,9 @@ from orderloom.session import run_concurrently
 from orderloom.sources.tables import Source, Tables, Target, is_read_from, open_tables, open_target
 from orderloom.sources.warehouse import Warehouse
 
+# A source in no particular order is scanned whole by every wave, so a larger one gets larger waves and not more.
+MAX_SOURCE_SCANS = 4
+
 
 def _batches(orders: DataFrame, size: int) -> list[IdRange]:
     """Ranges of at most ``size`` orders. The outer two are open, so they take in stray lines too."""
@@ -40,38 +47,52 @@ def reload_facts(
     batch_size: int = BATCH_ORDERS,
     max_batches: int | None = None,
     set_totals: bool = True,
+    *,
+    copy_input: bool = True,
+    months: Collection[date] | None = None,
 ) -> bool:
     """Start a reload, or continue one of the same rows, and say whether it is complete.
 
-    The input is first copied into the warehouse, sorted by order. A wave then reads only its own part, and the
-    warehouse can be its own source. Totals that are set from the lines are stored with reporting precision, so
-    that any order's sum fits.
+    With ``copy_input`` the input is first copied into the warehouse, sorted by order. A wave then reads only its
+    own part, and the warehouse can be its own source. Without it each row is written just once, and a stopped load
+    needs its source again. A new load is partitioned by ``months`` if they are given, else like the tables that it
+    empties. Totals that are set from the lines are stored with reporting precision, so that any order's sum fits.
     """
     facts, stopped = {fact.name: tables[fact.name].select(fact.columns) for fact in FACTS}, unfinished_load(warehouse)
+    copies = {fact.name: reload_input_of(fact) for fact in FACTS}
     if stopped and any(is_read_from(warehouse, tables, name) for name in facts):
-        if stopped["job"] != "reload":
+        if stopped["job"] != "reload" or copies[ORDER.name] not in warehouse:
             raise InputNotReady(f"The facts in {warehouse.root} are only partly written")
         identity = stopped
     else:
-        identity = {"job": "reload", "source": [checksum(rows) for rows in facts.values()], "set_totals": set_totals}
+        checksums = run_concurrently(warehouse.spark, checksum, facts.values())
+        identity = {"job": "reload", "source": checksums, "set_totals": set_totals}
 
     if identity != stopped:
         if set_totals:
             facts[ORDER.name] = facts[ORDER.name].withColumn("total_amount", money("total_amount"))
         with warehouse.change() as draft:
+            if months is not None:
+                for fact in FACTS:
+                    create_by_month(draft, fact, facts[fact.name], months)
             begin_load(draft, identity, _batches(facts[ORDER.name], batch_size), facts[ORDER.name].schema)
-            inputs = {reload_input_of(fact): facts[fact.name].orderBy("order_id") for fact in FACTS}
-            run_concurrently(draft.spark, lambda name: draft.replace(name, inputs[name]), inputs)
+            if copy_input:
+                inputs = {copy: facts[name].orderBy("order_id") for name, copy in copies.items()}
+                run_concurrently(draft.spark, lambda name: draft.replace(name, inputs[name]), inputs)
+
+    if copies[ORDER.name] in warehouse:
+        facts, wave_size = {name: warehouse[copy] for name, copy in copies.items()}, WAVE_BATCHES
+    else:
+        wave_size = max(WAVE_BATCHES, ceil(len(warehouse.notes[FACT_LOAD_NOTE]["pending"]) / MAX_SOURCE_SCANS))
 
     def lines_in(ids: IdRange) -> DataFrame:
-        return warehouse[reload_input_of(LINE)].where(in_id_range(ids))
+        return facts[LINE.name].where(in_id_range(ids))
 
     def orders_in(ids: IdRange, lines: DataFrame) -> DataFrame:
-        orders = warehouse[reload_input_of(ORDER)].where(in_id_range(ids))
+        orders = facts[ORDER.name].where(in_id_range(ids))
         return with_totals_from_lines(orders, lines) if identity["set_totals"] else orders
 
-    copies = [reload_input_of(fact) for fact in FACTS]
-    return continue_load(warehouse, lines_in, orders_in, WAVE_BATCHES, max_batches, copies)
+    return continue_load(warehouse, lines_in, orders_in, wave_size, max_batches, list(copies.values()))
 
 
 def reload_facts_in_batches(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import single_value, union_all
@@ -16,6 +16,14 @@ def next_free_id(key: str, *holders: DataFrame) -> int:
     return 1 if highest is None else highest + 1
 
 
+def in_id_span(key: str, rows: DataFrame) -> Column:
+    """Whether ``key`` lies between the lowest and the highest one of ``rows``.
+
+    Nothing outside can join with them, and unlike the join, this test lets Spark skip row groups unread.
+    """
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
 def next_id_note(key: str) -> str:
     """The name of the warehouse note from which other systems can read the next free ``key``."""
     return f"next {key}"

@@ -97,12 +97,24 @@ def whole_days(from_date: date | None, to_date: date | None) -> tuple[date, date
     return as_datetime(from_date).date(), None if last_day == date.max else last_day + timedelta(days=1)
 
 
+def sort_for_write(rows: DataFrame, levels: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    """Sort each task's rows by the columns that name their folder, and within a folder by ``sort_by``.
+
+    Spark sorts slowly where the first column ties, as it does for all rows of a folder. A quick sort by ``sort_by``
+    alone therefore comes first and leaves the full one little to do.
+    """
+    if sort_by:
+        # The filter passes every row. Without it, Spark would drop the first sort as redundant.
+        rows = rows.sortWithinPartitions(*sort_by).where(F.spark_partition_id() >= 0)
+    return rows.sortWithinPartitions(*levels, *sort_by)
+
+
 def arrange_for_write(rows: DataFrame, partition_by: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Shape rows into files of even size: a large partition is split over many tasks, small ones share one.
 
     Sorting within the files lets Parquet's statistics skip pages when rows are looked up by ``sort_by``.
     """
-    return rows.hint("rebalance", F.col(partition_by)).sortWithinPartitions(partition_by, *sort_by)
+    return sort_for_write(rows.hint("rebalance", F.col(partition_by)), [partition_by], sort_by)
 
 
 def merge_rows(

@@ -1,6 +1,7 @@
 """The recurring load of a warehouse from its three feeds, and filling it again so that they can be replayed."""
 
 from collections import ChainMap
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,12 +92,18 @@ def apply_feed_delivery(
 
 
 def refill_warehouse(
-    spark: SparkSession, source: Source, target: Target = None, *, batch_size: int = BATCH_ORDERS
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    batch_size: int = BATCH_ORDERS,
+    months: Sequence[date] | None = None,
 ) -> DataFrame:
     """Copy the nine stored tables unchanged into a new or fully reset warehouse, the facts in batches of orders.
 
     A target that holds facts is refused, unless a load of them was stopped. That load continues if the source has
-    the same facts, and starts anew if not. Returns the ``feed_status`` afterwards.
+    the same facts, and starts anew if not. With ``months`` the facts go straight into monthly partitions, so that
+    the next delivery need not write them all again. Returns the ``feed_status`` afterwards.
     """
     tables, warehouse = open_tables(spark, source), open_target(spark, target)
     with warehouse.change() as draft:
@@ -105,5 +112,5 @@ def refill_warehouse(
         else:
             drop_dimensions(draft)
         _copy(draft, tables, [table.name for table in DIMENSIONS])
-    reload_facts(warehouse, tables, batch_size, set_totals=False)
+    reload_facts(warehouse, tables, batch_size, set_totals=False, copy_input=False, months=months)
     return loading.feed_status(spark, warehouse)

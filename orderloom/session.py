@@ -67,3 +67,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """``run_concurrently`` for different actions, none of which needs another's outcome."""
+    run_concurrently(spark, lambda action: action(), actions)

@@ -42,6 +42,7 @@ class WarehouseState(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = root
         self.manifest = manifest
+        self._opened: dict[str, tuple[dict[str, Any], DataFrame]] = {}
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -62,7 +63,14 @@ class WarehouseState(Mapping[str, DataFrame]):
         return table in self._entries
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._read(table, self._entries[table]["folders"])
+        """A written folder never changes, so a table's files are listed again only once its entry has changed."""
+        entry, rows = self._opened.get(table, (None, None))
+        if entry != self._entries[table]:
+            entry = deepcopy(self._entries[table])
+            rows = self._read(table, entry["folders"])
+            self._opened[table] = entry, rows
+        # Fresh columns let Spark tell two readings apart in a join of the table with itself.
+        return rows.toDF(*rows.columns)
 
     def read_partitions(self, table: str, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. The folders of the others are not even listed."""
@@ -131,6 +139,7 @@ class Draft(WarehouseState):
 
     def __init__(self, published: WarehouseState):
         super().__init__(published.spark, published.root, deepcopy(published.manifest))
+        self._opened = published._opened
         self._lock = Lock()
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
